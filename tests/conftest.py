@@ -16,7 +16,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "4",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.ui.showConsoleProgress": "false",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.driver.memory": "4g",
             # An offset of 5:45 exposes any hour or date that is wrongly taken in the session's zone.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
         },
@@ -31,6 +31,16 @@ def sample_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_sample_dir():
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
+@pytest.fixture(params=["awkward_dir", "sample_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))

@@ -2,13 +2,17 @@
 
 import json
 import math
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from thermotrail.catalog import with_definitions
@@ -80,6 +84,14 @@ def write_tables(folder, **rows_by_table):
     return str(folder)
 
 
+@contextmanager
+def stopped_at(owner, method):
+    """Expect the ``with`` block to die when it gets to a method, as if its machine had been lost there."""
+    with mock.patch.object(owner, method, side_effect=RuntimeError("stopped for the test")):
+        with pytest.raises((RuntimeError, StreamingQueryException), match="stopped for the test"):
+            yield
+
+
 def run_sql(data_dir, statement):
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")

@@ -1,5 +1,6 @@
 """The JSON text in which devices and probes report their position."""
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -7,8 +8,12 @@ from pyspark.sql import functions as F
 
 from thermotrail.functions.values import ColumnOrName, as_column, fixed_point
 
-_DECIMAL_NUMBER = r"\A\s*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\s*+\z"
-_PLAIN_NUMBER = r"-?(?:0|[1-9][0-9]{0,2})\.[0-9]{1,20}"
+# The texts that producers are known to write, with # for a number. The most frequent comes first.
+LOG_LAYOUT = '{"latitude": "#", "longitude": "#"}'
+_USUAL_LAYOUTS = (LOG_LAYOUT, '{"longitude": #, "latitude": #}', '{"longitude":"#","latitude":"#"}')
+
+_PLAIN_NUMBER = r"-?(?!0\d)\d++\.\d++"
+_DECIMAL_NUMBER = r"\A\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
@@ -18,36 +23,24 @@ def parse_location(name: str) -> Column:
     The struct is null unless the text is a well-formed JSON object. A field is null unless that member is a
     decimal number, quoted or not.
 
-    Nearly all rows hold just the two members. A pattern recognises those and the numbers are cut out
-    directly, which is several times cheaper than starting a JSON parser. All other rows get the parser.
+    Nearly all rows have one of a few layouts, from which the numbers are cut out directly at a fraction of the
+    cost of starting a JSON parser. All other rows get the parser.
     """
     text = f"`{name}`"
-    quoted = _in_member_order(
-        text,
-        f"""substring_index(substring_index({text}, '"', 4), '"', -1)""",
-        f"""substring_index(substring_index({text}, '"', -2), '"', 1)""",
-    )
-    unquoted = _in_member_order(
-        text,
-        f"substring_index(substring_index({text}, ',', 1), ':', -1)",
-        f"substring_index(substring_index({text}, ':', -1), '}}', 1)",
-    )
-    quoted_pattern, unquoted_pattern = _two_members(f'"{_PLAIN_NUMBER}"'), _two_members(_PLAIN_NUMBER)
-    return F.expr(f"""
-        CASE WHEN {text} RLIKE r'{quoted_pattern}' THEN {quoted}
-             WHEN {text} RLIKE r'{unquoted_pattern}' THEN {unquoted}
-             ELSE {_fully_parsed(text)} END""")
-
-
-def _two_members(number: str) -> str:
-    """A pattern for an object that holds the two coordinates, in either order, and nothing else."""
-    return rf'\A\{{"(?:latitude": ?{number}, ?"longitude|longitude": ?{number}, ?"latitude)": ?{number}\}}\z'
+    shortcuts = " ".join(_shortcut(text, layout) for layout in _USUAL_LAYOUTS)
+    return F.expr(f"CASE {shortcuts} ELSE {_fully_parsed(text)} END")
 
 
-def _in_member_order(text: str, first: str, second: str) -> str:
-    return f"""if(startswith({text}, '{{"latitude'),
-                  named_struct('latitude', double({first}), 'longitude', double({second})),
-                  named_struct('latitude', double({second}), 'longitude', double({first})))"""
+def _shortcut(text: str, layout: str) -> str:
+    """A CASE branch that reads text of exactly this layout."""
+    opening, middle, closing = layout.split("#")
+    pattern = _PLAIN_NUMBER.join(map(re.escape, (opening, middle, closing)))
+    inside = f"string(substr(binary({text}), {len(opening) + 1}, octet_length({text}) - {len(opening + closing)}))"
+    first = f"double(substring_index({inside}, '{middle[0]}', 1))"
+    second = f"double(substring_index({inside}, '{middle[-1]}', -1))"
+    latitude, longitude = (first, second) if "latitude" in opening else (second, first)
+    return rf"""WHEN startswith({text}, '{opening}') AND {text} RLIKE r'\A{pattern}\z'
+                THEN named_struct('latitude', {latitude}, 'longitude', {longitude})"""
 
 
 def _fully_parsed(text: str) -> str:
@@ -87,5 +80,6 @@ def encode_location(
     digits: Callable[[ColumnOrName], Column] = six_decimals,
 ) -> Column:
     """The raw log's text for a position, or null if the position is not on the globe."""
-    text = F.format_string('{"latitude": "%s", "longitude": "%s"}', digits(latitude), digits(longitude))
+    opening, middle, closing = map(F.lit, LOG_LAYOUT.split("#"))
+    text = F.concat(opening, digits(latitude), middle, digits(longitude), closing)
     return F.when(on_globe(latitude, longitude), text)

@@ -70,7 +70,7 @@ def forecast_landings(readings: DataFrame, confidence: float = 0.9) -> DataFrame
         "device_id",
         "phase",
         F.timestamp_seconds("last.epoch_s").alias("last_heard"),
-        F.col("last.height").alias("last_height"),
+        *(F.col(f"last.{name}").alias(f"last_{name}") for name in ("height", *HERE)),
         F.expr("timestamp_seconds(last.epoch_s + ceil(remaining_s)) AS landing_time"),
         *HERE,
         (F.col("km_per_second") * time_left_s).alias("radius_km"),

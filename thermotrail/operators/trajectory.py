@@ -14,6 +14,7 @@ from thermotrail.functions.sphere import great_circle_m
 from thermotrail.functions.totals import Total, Totals, counted, over_parts, over_rows
 from thermotrail.operators.pieces import PIECE, split_by_time, split_evenly, with_neighbours
 from thermotrail.operators.readings import in_period, with_coordinates
+from thermotrail.sources.scratch import materialize
 
 # The logs have no key. Readings that tie on both are at one place, so their order changes no leg.
 READING_ORDER = ("epoch_s", "location")
@@ -81,8 +82,8 @@ def period_with_context(readings: DataFrame, start_s: int | None, end_s: int | N
     if start_s is not None:
         earlier = in_period(readings, end_s=start_s).groupBy("device_id")
         last = earlier.agg(F.max(F.struct(*READING_ORDER)).alias("last")).select("device_id", "last.*")
-        period = period.unionByName(last, allowMissingColumns=True)
+        period = period.unionByName(materialize(last, "last-readings"), allowMissingColumns=True)
     if end_s is not None:
-        returning = in_period(readings, start_s=end_s).select("device_id").distinct()
+        returning = materialize(in_period(readings, start_s=end_s).select("device_id").distinct(), "returning")
         period = period.unionByName(returning.withColumn("epoch_s", F.lit(end_s)), allowMissingColumns=True)
     return period
