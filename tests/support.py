@@ -113,8 +113,8 @@ def rows_of(result):
 def as_pandas(result):
     """A result as a pandas frame, with times as seconds since the epoch."""
     table = result.toArrow()
-    seconds = {field.name: table[field.name].cast("int64") for field in table.schema if pa.types.is_timestamp(field.type)}
-    return table.to_pandas().assign(**{name: micros.to_numpy() // 10**6 for name, micros in seconds.items()})
+    times = [field.name for field in table.schema if pa.types.is_timestamp(field.type)]
+    return table.to_pandas().assign(**{name: table[name].cast("int64").to_numpy() // 10**6 for name in times})
 
 
 def assert_same_rows(actual, expected, rel=1e-9, absolute=1e-6):

@@ -97,9 +97,10 @@ def test_geodesics_of_known_length(spark):
         (0, 0, 0.5, 179.5): 19_936.288579,
         (0, 0, 0.5, 179.7): 19_944.127421,
         (-30, 0, 29.9, 179.8): 19_989.832828,
-        (None, None, 1, 1): None,
     }
-    assert evaluate(spark, LEG, kilometres, ellipsoid.geodesic_km()) == pytest.approx([*kilometres.values()], rel=1e-8)
+    unknown, *known = evaluate(spark, LEG, [(None, None, 1, 1), *kilometres], ellipsoid.geodesic_km())
+    assert unknown is None
+    assert known == pytest.approx([*kilometres.values()], rel=1e-8)
 
 
 def walk_straight(latitude, longitude, bearing, kilometres, steps=2000):

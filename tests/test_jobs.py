@@ -45,7 +45,8 @@ def test_hourly_load_sets_bad_rows_aside_and_can_be_repeated(spark, awkward_dir,
     ],
 )
 def test_updates_survive_a_stop_keep_ids_and_can_be_repeated(spark, awkward_dir, stored_table, job, period, query):
-    arguments, original = (spark, DEVICE_LOG.path_in(awkward_dir), stored_table.folder.path, *period), stored_table.read()
+    arguments = (spark, DEVICE_LOG.path_in(awkward_dir), stored_table.folder.path, *period)
+    original = stored_table.read()
     with stopped_at(VersionedTable, "publish"):
         job(*arguments)
     assert_same_rows(read_table(spark, stored_table.folder.path), original)

@@ -186,7 +186,9 @@ def test_each_fault_raises_the_risk_and_is_named(spark):
         "dead_share": ("true", "if(is_late, NULL, usual)"),
         "temperature_drift": ("true", "if(is_late, usual + 12, usual)"),
     }
-    seconds = spark.range(7200).selectExpr("id % 3600 AS second", "id >= 3600 AS is_late", "int(20 + id % 7 div 3) AS usual")
+    seconds = spark.range(7200).selectExpr(
+        "id % 3600 AS second", "id >= 3600 AS is_late", "int(20 + id % 7 div 3) AS usual"
+    )
     devices = ", ".join(f"'{name}', {heard}, {temperature}" for name, (heard, temperature) in faults.items())
     readings = seconds.selectExpr(
         f"{ORIGIN} + second + if(is_late, 5 * 86400, 0) AS epoch_s",
@@ -203,5 +205,5 @@ def test_each_fault_raises_the_risk_and_is_named(spark):
 
 def test_every_device_gets_a_risk(spark, data_dir):
     scores = as_pandas(failure_risk.device_failure_risk(spark, data_dir))
-    assert sorted(scores["device_id"]) == sorted(select(data_dir, "SELECT DISTINCT device_id FROM readings")["device_id"])
+    assert sorted(scores["device_id"]) == sorted(set(select(data_dir, "FROM readings")["device_id"]))
     assert scores["risk"].between(0, 1).all()

@@ -47,20 +47,21 @@ def test_one_crowded_second_is_cut_into_small_pieces(spark, spread_degrees):
 
 
 def test_a_silence_of_centuries_is_filled(spark):
-    buckets = frame(spark, {"device_id": "string", "bucket_s": "bigint", "n": "int"}, [("a", 0, 1), ("a", 9 * 10**9, 2)])
-    filled = fill_empty_buckets(buckets, 3600, {"n": 0})
-    hours = 2_500_000
+    hours, columns = 2_500_000, {"device_id": "string", "bucket_s": "bigint", "n": "int"}
+    filled = fill_empty_buckets(frame(spark, columns, [("a", 0, 1), ("a", hours * 3600, 2)]), 3600, {"n": 0})
     summary = filled.agg(F.count("n"), F.sum("n"), F.sum("bucket_s")).first()
     assert summary == (hours + 1, 3, 3600 * hours * (hours + 1) // 2)
 
 
 def test_exact_quantiles(spark):
-    generator = np.random.default_rng(2)
-    groups = {"one": [4.0], "two": [-1.0, 50.0], "ties": [3.0] * 9 + [7.5], "many": generator.normal(0, 9, 999).tolist()}
+    many = np.random.default_rng(2).normal(0, 9, 999).tolist()
+    groups = {"one": [4.0], "two": [-1.0, 50.0], "ties": [3.0] * 9 + [7.5], "many": many}
     rows = frame(spark, {"key": "string", "x": "double"}, [(key, x) for key, xs in groups.items() for x in xs])
     fractions = {"least": 0, "median": 0.5, "high": 0.95, "most": 1}
     found = {key: rest for key, *rest in exact_quantiles(rows, ["key"], "x", fractions, bin_width=2).collect()}
-    assert found == {key: pytest.approx([len(xs), *np.quantile(xs, [*fractions.values()])]) for key, xs in groups.items()}
+    for key, xs in groups.items():
+        assert found.pop(key) == pytest.approx([len(xs), *np.quantile(xs, [*fractions.values()])])
+    assert not found
 
 
 def test_new_ids_are_unique_and_independent_of_partitioning(spark):

@@ -1,5 +1,7 @@
 """Analyses on cases worked out by hand, their options, and those that SQL cannot state."""
 
+from itertools import pairwise
+
 import numpy as np
 import pytest
 
@@ -93,7 +95,7 @@ def test_stacking_undoes_side_by_side(spark):
 
 
 def test_recent_temperatures_as_of_a_chosen_time(spark):
-    rows = [log_row("a", second, temperature) for second, temperature in ((90, 1), (91, 2), (100, 3), (100, 6), (101, 9))]
+    rows = [log_row("a", *measurement) for measurement in ((90, 1), (91, 2), (100, 3), (100, 6), (101, 9))]
     recent = exploration.recent_temperatures(readings_of(spark, rows), span_s=10, as_of=instant(100))
     assert sorted(rows_of(recent)) == [(instant(91), "a", 2), (instant(100), "a", 4.5)]
 
@@ -119,7 +121,9 @@ def test_loading_progress(spark, stored, expected):
 
 
 def test_samples_are_repeatable_and_uniform(spark):
-    points = spark.range(12_005).selectExpr("string(id div 400) AS device_id", "id % 400 AS epoch_s", "7 AS temperature")
+    points = spark.range(12_005).selectExpr(
+        "string(id div 400) AS device_id", "id % 400 AS epoch_s", "7 AS temperature"
+    )
     sample = exploration.sample_points(points)
     assert_same_rows(sample, exploration.sample_points(points.repartition(5)))
 
@@ -187,7 +191,7 @@ def test_simplified_tracks_stay_close_and_are_as_short_as_by_recursion(spark, da
     for _, track in fixes.groupby(["device_id", fixes["epoch_s"] // 3600]):
         spots, corners = unit_vector(track["latitude"], track["longitude"]), np.flatnonzero(track["side"] == "both")
         assert (corners[0], corners[-1]) == (0, len(track) - 1)
-        for start, end in zip(corners, corners[1:], strict=False):
+        for start, end in pairwise(corners):
             assert metres_to_arc(spots[start:end], spots[start], spots[end]).max() <= 25
         recursive_total += recursive_corner_count(spots)
     assert len(kept) == pytest.approx(recursive_total, rel=0.01)

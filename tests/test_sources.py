@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 
 from tests.support import ORIGIN, frame, location, write_file
 from thermotrail.plans.decoding import decode
-from thermotrail.session import overridden
 from thermotrail.sources.scratch import materialize, shared_folder
 from thermotrail.sources.tables import DEVICE_LOG, Table
 from thermotrail.sources.versioned import Snapshot, VersionedTable, read_table, unused_folders
@@ -63,11 +62,10 @@ def test_reading_an_absent_table_creates_nothing(spark, tmp_path):
     assert list(tmp_path.iterdir()) == []
 
 
-def test_intermediate_results_go_to_the_folder_that_the_session_names(spark, tmp_path):
-    with overridden(spark, {"spark.checkpoint.dir": tmp_path.as_uri()}):
-        files = materialize(spark.range(3), "numbers").inputFiles()
+def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
+    files = materialize(spark.range(3), "numbers").inputFiles()
     assert files
-    assert all(file.startswith(tmp_path.as_uri()) for file in files)
+    assert all(file.startswith(Path(spark.conf.get("spark.checkpoint.dir")).as_uri()) for file in files)
 
 
 def test_a_cluster_must_name_a_shared_folder():

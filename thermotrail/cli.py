@@ -79,9 +79,11 @@ def _add_command(add_parser: Callable[..., argparse.ArgumentParser], name: str,
     command.set_defaults(function=function)
     for parameter in inspect.signature(function).parameters.values():
         if option := _OPTION_OF_TYPE.get(types[parameter.name]):
-            required = parameter.default is parameter.empty
-            presence = {"required": True} if required else {"default": parameter.default, "help": "default: %(default)s"}
-            command.add_argument(f"--{parameter.name.replace('_', '-')}", **option, **presence)
+            flag = f"--{parameter.name.replace('_', '-')}"
+            if parameter.default is parameter.empty:
+                command.add_argument(flag, required=True, **option)
+            else:
+                command.add_argument(flag, default=parameter.default, help="default: %(default)s", **option)
     if types["return"] is DataFrame:
         command.add_argument("--rows", type=int, default=100, help="how many rows to print (default: %(default)s)")
         command.add_argument("--save-to", metavar="FOLDER", help="write all rows to a new Parquet folder instead")

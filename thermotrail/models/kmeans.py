@@ -11,6 +11,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from thermotrail.functions.values import clamp
+
 # Cells widen away from the mean and stop at this index, which bounds the summary at 41 cells per column.
 _OUTERMOST_CELL = 20
 _CELLS_PER_DEVIATION = 5
@@ -22,10 +24,7 @@ _SETTLED_SHIFT = 1e-3
 def with_clusters(rows: DataFrame, columns: Sequence[str], count: int, label: str, seed: int = 0) -> DataFrame:
     """Add ``label``: the number, from 0, of the nearest of at most ``count`` centres."""
     scaled = _standardized(rows, columns)
-    cells = [
-        F.greatest(F.least(F.round(F.asinh(axis) * _CELLS_PER_DEVIATION), F.lit(_OUTERMOST_CELL)), F.lit(-_OUTERMOST_CELL))
-        for axis in scaled
-    ]
+    cells = [clamp(F.round(F.asinh(axis) * _CELLS_PER_DEVIATION), -_OUTERMOST_CELL, _OUTERMOST_CELL) for axis in scaled]
     sizes, summary = _centroids(rows, scaled, F.array(*cells))
     if not len(summary):
         return rows.withColumn(label, F.lit(0))
@@ -57,7 +56,10 @@ def _centroids(rows: DataFrame, axes: Sequence[Column], group: Column) -> tuple[
 
 
 def _nearest(axes: Sequence[Column], centres: np.ndarray) -> Column:
-    distances = F.array(*(sum((axis - at) ** 2 for axis, at in zip(axes, centre, strict=True)) for centre in centres.tolist()))
+    def squared_distance(centre: list[float]) -> Column:
+        return sum((axis - at) ** 2 for axis, at in zip(axes, centre, strict=True))
+
+    distances = F.array(*map(squared_distance, centres.tolist()))
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 

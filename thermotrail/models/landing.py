@@ -1,18 +1,20 @@
 """Where and when a probe that is still aloft, or was lost in flight, comes down.
 
 A balloon climbs until it bursts and then falls on a parachute through the winds that it measured on its way up.
-The fleet's flights tell how high balloons burst and how fast they fall. The uncertainty is not assumed but
-measured: finished flights are cut short, forecast in the same way, and compared with their real landing.
+Until a probe shows it itself, the fleet's flights tell how high it will burst and how fast it will fall. The
+uncertainty is measured: finished flights are cut short, forecast in the same way, and compared with their landing.
 """
 
 import math
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from thermotrail.catalog import query
 from thermotrail.functions.clock import floor_to
 from thermotrail.functions.sphere import HERE, PREVIOUS, displaced, displacement, great_circle_km, point
+from thermotrail.functions.totals import Total, largest, over_rows, smallest
 from thermotrail.operators.blocks import with_recent_previous
 from thermotrail.operators.readings import located, probe_readings
 from thermotrail.operators.trajectory import leg_speed
@@ -24,49 +26,55 @@ _WAYPOINT_S = 10
 _MAX_STEP_S = 120
 _MAX_WIND_SPEED = 150
 _BAND_M = 500
-_NEAR_GROUND_M = 150
-_PAST_PEAK_M = 30
+_BURST_QUANTILES = 200
 
 # A parachute falls e times faster for every so many metres of height, because the air thins.
 _THINNING_M = 18_000
-# Metres per second near the ground, for a fleet that has not shown its own yet.
+# Metres per second near the ground, for a probe or a fleet that has not shown its own yet.
 _USUAL_CLIMB_RATE = 5.0
 _USUAL_FALL_RATE = 7.0
 
 # The shares of their duration at which finished flights are cut short.
 _REHEARSALS = (0.2, 0.4, 0.6, 0.8, 0.9)
 
+# A probe first heard above any launch site is expected to land at sea level.
+_GROUND_M = "if(launch.height < 4000, launch.height, 0D)"
+_HAS_BURST = "last.height < peak.height - 30"
+_HAS_LANDED = f"{_HAS_BURST} AND last.height < {_GROUND_M} + 150"
+
+# A case is a flight as far as it was known at some time.
 _CASE = ["device_id", "cut_s"]
-_WAYPOINT = "struct(epoch_s, height, latitude, longitude)"
 
 
 def forecast_landings(readings: DataFrame, confidence: float = 0.9) -> DataFrame:
-    """One row per probe that was seen moving and has not landed: its last state and its expected landing.
+    """One row per probe that has a height and position and has not landed: its last state and expected landing.
 
     In rehearsal, a share ``confidence`` of probes in the same ``phase`` came down within ``radius_km`` and
     ``margin_s`` of the forecast, in proportion to the time they had left. Both are null until a flight has
     finished. The ground is taken to be as high as the launch site.
     """
-    steps = materialize(_flight_steps(readings), "flight-steps")
-    flights = materialize(_flights(steps), "flights")
+    waypoints = materialize(_waypoints(readings), "waypoints")
+    flights = materialize(waypoints.groupBy("device_id").agg(*over_rows(_course())), "flights")
 
-    cuts = f"transform(array{_REHEARSALS}, share -> bigint(launch.epoch_s + share * (last.epoch_s - launch.epoch_s)))"
+    cuts = ", ".join(f"bigint(launch.epoch_s + {share} * (last.epoch_s - launch.epoch_s))" for share in _REHEARSALS)
     cases = flights.selectExpr(
         "device_id",
-        f"explode(if(has_landed, array_distinct({cuts}), array(last.epoch_s))) AS cut_s",
-        "if(has_landed, last, NULL) AS truth",
+        f"explode(if({_HAS_LANDED}, array_distinct(array({cuts})), array(last.epoch_s))) AS cut_s",
+        f"if({_HAS_LANDED}, last, NULL) AS truth",
     )
-    seen = steps.join(cases.drop("truth"), "device_id").where("epoch_s <= cut_s")
-    forecasts = _fly_on(_winds_by_band(seen), _burst_height(flights), _fall_rate(flights)).join(cases, _CASE)
-    forecasts = materialize(forecasts, "landings")
+    seen = waypoints.join(cases.drop("truth"), "device_id").where("epoch_s <= cut_s")
+    fall_rate, burst_heights = _learn_from(flights.where(_HAS_BURST))
+    forecasts = materialize(_fly_on(_winds_by_band(seen), fall_rate, burst_heights).join(cases, _CASE), "landings")
 
-    time_left_s = F.expr(f"remaining_s + {_WAYPOINT_S}")
-    miss_km, miss_s = great_circle_km(HERE, point("truth.")), F.expr("abs(last.epoch_s + remaining_s - truth.epoch_s)")
+    time_left_s = F.col("remaining_s") + _WAYPOINT_S
+    miss_km = great_circle_km(HERE, point("truth."))
+    miss_s = F.expr("abs(last.epoch_s + remaining_s - truth.epoch_s)")
     errors = forecasts.groupBy("phase").agg(
         F.percentile_approx(miss_km / time_left_s, confidence).alias("km_per_second"),
         F.percentile_approx(miss_s / time_left_s, confidence).alias("seconds_per_second"),
     )
-    return forecasts.where("truth IS NULL").join(errors, "phase").select(
+    aloft = forecasts.where("truth IS NULL").join(errors, "phase")
+    return aloft.select(
         "device_id",
         "phase",
         F.timestamp_seconds("last.epoch_s").alias("last_heard"),
@@ -78,87 +86,82 @@ def forecast_landings(readings: DataFrame, confidence: float = 0.9) -> DataFrame
     )
 
 
-def _flight_steps(readings: DataFrame) -> DataFrame:
-    """Steps between waypoints some seconds apart, without those that no wind could explain."""
+def _waypoints(readings: DataFrame) -> DataFrame:
+    """A height and position every few seconds, without jumps that no wind could explain.
+
+    Where the waypoint before is recent, ``east_m``, ``north_m`` and ``step_s`` tell the drift since then.
+    """
     plausible = located(readings.where(F.col("height").between(LOWEST_HEIGHT_M, HIGHEST_HEIGHT_M)))
     slots = plausible.groupBy(floor_to("epoch_s", _WAYPOINT_S), "device_id")
-    waypoints = slots.agg(F.expr(f"max({_WAYPOINT}) AS waypoint")).select("device_id", "waypoint.*")
-    steps = with_recent_previous(waypoints, _MAX_STEP_S).where(F.col("follows") & (leg_speed() <= _MAX_WIND_SPEED))
+    thinned = slots.agg(F.max(F.struct("epoch_s", "height", *HERE)).alias("last")).select("device_id", "last.*")
+    steps = with_recent_previous(thinned, _MAX_STEP_S).where(~F.col("follows") | (leg_speed() <= _MAX_WIND_SPEED))
     east_m, north_m = displacement(PREVIOUS, HERE)
-    return steps.select(*waypoints.columns, "prev_epoch_s", "prev_height", east_m.alias("east_m"), north_m.alias("north_m"))
-
-
-def _course() -> list[Column]:
-    """Aggregate steps to where they began, peaked and ended."""
-    return [
-        F.expr("min(struct(prev_epoch_s AS epoch_s, prev_height AS height)) AS launch"),
-        F.expr("max(struct(height, epoch_s)) AS peak"),
-        F.expr(f"max({_WAYPOINT}) AS last"),
-    ]
-
+    drift = {"east_m": east_m, "north_m": north_m, "step_s": F.expr("epoch_s - prev_epoch_s")}
+    return steps.select(*thinned.columns, *(F.when(steps.follows, value).alias(name) for name, value in drift.items()))
 
-def _flights(steps: DataFrame) -> DataFrame:
-    flights = steps.groupBy("device_id").agg(*_course())
-    flights = flights.withColumn("has_burst", F.expr(f"last.height < peak.height - {_PAST_PEAK_M}"))
-    return flights.withColumn("has_landed", F.expr(f"has_burst AND last.height < {_ground_m()} + {_NEAR_GROUND_M}"))
 
+def _course() -> dict[str, Total]:
+    """Where waypoints begin, peak and end."""
+    return {
+        "launch": smallest(F.struct("epoch_s", "height")),
+        "peak": largest(F.struct("height", "epoch_s")),
+        "last": largest(F.struct("epoch_s", "height", *HERE)),
+    }
 
-def _ground_m() -> str:
-    """The launch height, or sea level for a probe that was first heard higher than any launch site."""
-    return "if(launch.height < 4000, launch.height, 0D)"
 
-
-def _fall_work(from_m: str, to_m: str) -> str:
+def _slowest_fall_s(from_m: str, to_m: str) -> str:
     """The seconds of a fall between two heights, for a parachute that falls 1 m/s at sea level."""
-    return f"greatest(0D, {_THINNING_M} * (exp(-({to_m}) / {_THINNING_M}) - exp(-({from_m}) / {_THINNING_M})))"
+    return f"greatest(0D, {_THINNING_M} * (exp(-{to_m} / {_THINNING_M}) - exp(-{from_m} / {_THINNING_M})))"
 
 
-def _fall_rate(flights: DataFrame) -> float:
-    """The fleet's median speed of descent at sea level."""
-    rate = F.expr(f"try_divide({_fall_work('peak.height', 'last.height')}, last.epoch_s - peak.epoch_s)")
-    return flights.where("has_burst").agg(F.percentile_approx(rate, 0.5)).first()[0] or _USUAL_FALL_RATE
+def _observed_fall_rate() -> str:
+    """The speed at sea level that a flight's descent so far implies; null until it has lasted a few waypoints."""
+    fallen_s = "(last.epoch_s - peak.epoch_s)"
+    rate = f"nullif({_slowest_fall_s('peak.height', 'last.height')}, 0) / {fallen_s}"
+    return f"if({_HAS_BURST} AND {fallen_s} >= {3 * _WAYPOINT_S}, {rate}, NULL)"
 
 
-def _burst_height(flights: DataFrame) -> Column:
-    """The median burst height of the balloons that got higher than ``last.height``, or else that height."""
-    shares = [(index + 0.5) / 200 for index in range(200)]
-    peaks = flights.where("has_burst").agg(F.percentile_approx("peak.height", shares)).first()[0] or [-math.inf]
-    higher = F.filter(F.lit(peaks), lambda peak: peak > F.col("last.height"))
-    return F.coalesce(F.get(higher, (F.size(higher) / 2).cast("int")), "last.height")
+def _learn_from(burst_flights: DataFrame) -> tuple[float, list[float]]:
+    """The fleet's median speed of descent at sea level, and evenly spaced quantiles of its burst heights."""
+    fall_rate = F.expr(_observed_fall_rate())
+    fractions = [(index + 0.5) / _BURST_QUANTILES for index in range(_BURST_QUANTILES)]
+    learned = burst_flights.agg(F.percentile_approx(fall_rate, 0.5), F.percentile_approx("peak.height", fractions))
+    median_fall_rate, burst_heights = learned.first()
+    return median_fall_rate or _USUAL_FALL_RATE, burst_heights or [-math.inf]
 
 
 def _winds_by_band(seen: DataFrame) -> DataFrame:
-    """The mean wind in each height band of each case, with the case's course.
+    """The mean wind in each height band of each case, with the case's course. Without any wind, it is calm.
 
     A band's wind holds from ``floor_m`` to ``ceiling_m``, which reach as far as nothing better was measured.
     """
-    bands = seen.groupBy(*_CASE, F.expr(f"floor((height + prev_height) / {2 * _BAND_M}) * {_BAND_M} AS band_m")).agg(
-        *(F.expr(f"sum({axis}_m) / sum(epoch_s - prev_epoch_s) AS {axis}_speed") for axis in ("east", "north")),
-        *_course(),
+    course, case = _course(), Window.partitionBy(*_CASE)
+    bands = seen.groupBy(*_CASE, F.expr(f"floor(height / {_BAND_M}) * {_BAND_M} AS band_m")).agg(
+        *(F.expr(f"coalesce(sum({axis}_m) / sum(step_s), 0) AS {axis}_speed") for axis in ("east", "north")),
+        F.count("step_s").alias("steps"),
+        *over_rows(course),
     )
-    case = Window.partitionBy(*_CASE)
+    whole_case = {name: total.aggregate(name).over(case) for name, total in course.items()}
+    measured = bands.withColumns({**whole_case, "all_steps": F.sum("steps").over(case)})
     upward = case.orderBy("band_m")
-    return bands.withColumns(
+    return measured.where("steps > 0 OR all_steps = 0").withColumns(
         {
             "floor_m": F.when(F.row_number().over(upward) == 1, LOWEST_HEIGHT_M).otherwise(F.col("band_m")),
             "ceiling_m": F.lead("band_m", default=HIGHEST_HEIGHT_M).over(upward),
-            "launch": F.min("launch").over(case),
-            "peak": F.max("peak").over(case),
-            "last": F.max("last").over(case),
         }
     )
 
 
-def _fly_on(bands: DataFrame, burst_height: Column, fall_rate: float) -> DataFrame:
+def _fly_on(bands: DataFrame, fall_rate: float, burst_heights: list[float]) -> DataFrame:
     """Add up the time that each case will still spend in each band, rising or falling, and its drift there."""
-    is_falling = F.expr(f"last.height < peak.height - {_PAST_PEAK_M}")
     observed_climb = "try_divide(last.height - launch.height, last.epoch_s - launch.epoch_s)"
     climb_rate = f"if({observed_climb} >= 1, {observed_climb}, {_USUAL_CLIMB_RATE}D)"
     rising_s = f"greatest(0D, least(ceiling_m, top_m) - greatest(floor_m, last.height)) / {climb_rate}"
-    falling_s = f"{_fall_work('least(ceiling_m, top_m)', f'greatest(floor_m, {_ground_m()})')} / {fall_rate}D"
+    slowest_fall_s = _slowest_fall_s("least(ceiling_m, top_m)", f"greatest(floor_m, {_GROUND_M})")
+    falling_s = f"{slowest_fall_s} / coalesce({_observed_fall_rate()}, {fall_rate}D)"
     drifts = (
-        bands.withColumn("phase", F.when(is_falling, "descending").otherwise("ascending"))
-        .withColumn("top_m", F.when(is_falling, F.col("last.height")).otherwise(burst_height))
+        bands.withColumn("phase", F.expr(f"if({_HAS_BURST}, 'descending', 'ascending')"))
+        .withColumn("top_m", F.when(F.expr(_HAS_BURST), F.col("last.height")).otherwise(_likely_top(burst_heights)))
         .withColumn("stay_s", F.expr(f"{rising_s} + {falling_s}"))
         .groupBy(*_CASE, "phase", "last")
         .agg(
@@ -166,7 +169,14 @@ def _fly_on(bands: DataFrame, burst_height: Column, fall_rate: float) -> DataFra
             *(F.expr(f"sum({axis}_speed * stay_s) AS {axis}_m") for axis in ("east", "north")),
         )
     )
-    return drifts.withColumns(dict(zip(HERE, displaced(point("last."), "east_m", "north_m"), strict=True)))
+    latitude, longitude = displaced(point("last."), "east_m", "north_m")
+    return drifts.withColumns({"latitude": latitude, "longitude": longitude})
+
+
+def _likely_top(burst_heights: list[float]) -> Column:
+    """The median burst height of the balloons that got higher than this one is, or else its own height."""
+    higher = F.filter(F.lit(np.array(burst_heights)), lambda height: height > F.col("last.height"))
+    return F.coalesce(F.get(higher, (F.size(higher) / 2).cast("int")), "last.height")
 
 
 @query

@@ -44,9 +44,12 @@ def land_readings(spark: SparkSession, inbox: str, target: str, every_s: int | N
     """Decode arriving log files into the target's folder readings, by day, and keep other rows in rejected."""
     log = DEVICE_LOG.stream(spark, inbox)
     landed = decode(log).withColumn("day", utc_date("epoch_s")).select(*_LANDED_COLUMNS)
-    writers = {"readings": landed.writeStream.partitionBy("day"), "rejected": log.where(~is_device_reading()).writeStream}
-    files = {name: writer.format("parquet").option("path", f"{target}/{name}") for name, writer in writers.items()}
-    run_streams(files, target, every_s)
+    rejected = log.where(~is_device_reading())
+    writers = {
+        "readings": landed.writeStream.format("parquet").partitionBy("day").option("path", f"{target}/readings"),
+        "rejected": rejected.writeStream.format("parquet").option("path", f"{target}/rejected"),
+    }
+    run_streams(writers, target, every_s)
 
 
 def landed_readings(spark: SparkSession, target: str) -> DataFrame:
@@ -114,8 +117,8 @@ def keep_sliding_windows(spark: SparkSession, inbox: str, target: str, every_s:
         measured = device_readings(batch).where("temperature IS NOT NULL")
         minutes = measured.groupBy("device_id", floor_to("epoch_s", MINUTE).alias("minute_s")).agg(*over_rows(totals))
         ends = F.expr(f"explode(sequence(minute_s + {MINUTE}, minute_s + {SLIDING_WINDOW_S}, {MINUTE}L))")
-        shares = minutes.withColumn("end_s", ends).selectExpr("device_id", "timestamp_seconds(end_s) AS window_end", *totals)
-        table.merge(shares, add_up, note)
+        shares = minutes.withColumn("end_s", ends).withColumn("window_end", F.timestamp_seconds("end_s"))
+        table.merge(shares.select("device_id", "window_end", *totals), add_up, note)
 
     apply_batches(DEVICE_LOG.stream(spark, inbox), table, apply, every_s)
 

@@ -44,7 +44,8 @@ def drop_resends(
 
 def distinct_readings(spark: SparkSession, target: str) -> DataFrame:
     """What `drop_resends` has passed on so far."""
-    return spark.read.schema(schema_of({name: UPLINKS.columns[name] for name in _READING})).parquet(f"{target}/readings")
+    columns = {name: UPLINKS.columns[name] for name in _READING}
+    return spark.read.schema(schema_of(columns)).parquet(f"{target}/readings")
 
 
 @query

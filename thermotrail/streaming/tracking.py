@@ -44,13 +44,14 @@ _ALERT_COLUMNS = {"device_id": "string", "last_heard": "timestamp", "resumed_at"
 
 
 def track_positions(spark: SparkSession, inbox: str, target: str, every_s: int | None = None) -> None:
-    """Keep a table of each device's newest position current from arriving uplinks, which may come in any order."""
+    """Keep a table of each device's newest position current from arriving uplinks, which may come in any order.
+
+    Of uplinks that were measured at the same instant, the one with the lowest id counts.
+    """
     table = VersionedTable(spark, target, _POSITION_COLUMNS, F.lit("newest"), "positions")
     usable = UPLINKS.stream(spark, inbox).where(is_valid_uplink() & on_globe())
-    newest = usable.groupBy("device_id").agg(
-        F.expr("max(struct(measured_at, ~uplink_id AS lowest_first, uplink_id, temperature, latitude, longitude)) AS best"),
-        F.count("*").alias("positions_seen"),
-    )
+    ranked = F.struct("measured_at", F.bitwise_not("uplink_id"), "uplink_id", "temperature", *HERE)
+    newest = usable.groupBy("device_id").agg(F.max(ranked).alias("best"), F.count("*").alias("positions_seen"))
     changes = newest.select("device_id", "best.*", "positions_seen").select(*_POSITION_COLUMNS)
 
     def upsert(batch: DataFrame, _batch_id: int) -> None:
@@ -86,11 +87,12 @@ def track_legs(spark: SparkSession, inbox: str, target: str, every_s: int | None
     partition = F.when(F.col("is_settled"), day_partition("epoch_s")).otherwise(OPEN)
     table = VersionedTable(spark, target, _LEG_COLUMNS, partition)
     received_us, tolerance_us = F.unix_micros("received_at"), LATE_AFTER_S * MICROS
-    accepted = is_valid_uplink() & on_globe() & (received_us - F.unix_micros("measured_at") <= tolerance_us)
+    in_time = received_us - F.unix_micros("measured_at") <= tolerance_us
+    accepted = F.coalesce(is_valid_uplink() & on_globe() & in_time, F.lit(False))
 
     def apply(batch: DataFrame, note: Notes) -> None:
-        *span_us, refused = batch.agg(F.min(received_us), F.max(received_us), F.count("*") - F.count_if(accepted)).first()
-        clock_us = _advance_clock(table, *span_us)
+        first_us, last_us, refused = batch.agg(F.min(received_us), F.max(received_us), F.count_if(~accepted)).first()
+        clock_us = _advance_clock(table, first_us, last_us)
         positions = table.read([OPEN]).unionByName(batch.where(accepted), allowMissingColumns=True)
         legs = _relink(positions.select(*_LEG_COLUMNS))
         is_settled = F.unix_micros("next_measured_at") + tolerance_us < F.lit(clock_us)
