@@ -5,7 +5,8 @@ Until a probe shows it itself, the fleet's flights tell how high it will burst a
 uncertainty is measured: finished flights are cut short, forecast in the same way, and compared with their landing.
 """
 
-import math
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -27,12 +28,7 @@ _MAX_STEP_S = 120
 _MAX_WIND_SPEED = 150
 _BAND_M = 500
 _BURST_QUANTILES = 200
-
-# A parachute falls e times faster for every so many metres of height, because the air thins.
-_THINNING_M = 18_000
-# Metres per second near the ground, for a probe or a fleet that has not shown its own yet.
 _USUAL_CLIMB_RATE = 5.0
-_USUAL_FALL_RATE = 7.0
 
 # The shares of their duration at which finished flights are cut short.
 _REHEARSALS = (0.2, 0.4, 0.6, 0.8, 0.9)
@@ -46,6 +42,42 @@ _HAS_LANDED = f"{_HAS_BURST} AND last.height < {_GROUND_M} + 150"
 _CASE = ["device_id", "cut_s"]
 
 
+@dataclass(frozen=True)
+class _Balloons:
+    """How a fleet's balloons behave. The defaults are those of a common weather balloon."""
+
+    braking: float = 1.5
+    """As the air thickens, a parachute slows down by a factor of exp(braking) between burst and ground."""
+    fall_rate: float = 7.0
+    """Metres per second at the ground."""
+    burst_heights: Sequence[float] = (30_000.0,)
+    """Evenly spaced quantiles, in metres."""
+
+    def slowest_fall_s(self, burst_m: str, from_m: str, to_m: str) -> str:
+        """The seconds of a fall between two heights, for a parachute that reaches the ground at 1 m/s."""
+        scale_m = self._scale_m(burst_m)
+        lower, upper = (f"exp(({_GROUND_M} - {height}) / {scale_m})" for height in (to_m, from_m))
+        return f"greatest(0D, {scale_m} * ({lower} - {upper}))"
+
+    def observed_fall_rate(self) -> str:
+        """The speed at the ground that a flight's latest step of descent implies; null without such a step.
+
+        The time since the peak would mislead, as the real peak may have been passed during an outage.
+        """
+        rate = f"sinking.speed * exp(({_GROUND_M} - sinking.height) / {self._scale_m('peak.height')})"
+        return f"if({_HAS_BURST} AND sinking.since_s >= peak.epoch_s, {rate}, NULL)"
+
+    def burst_height(self) -> Column:
+        """Where a flight burst, or else the median for the balloons that got higher than it is."""
+        higher = F.filter(F.lit(np.array(self.burst_heights)), lambda height: height > F.col("peak.height"))
+        median = F.get(higher, (F.size(higher) / 2).cast("int"))
+        return F.coalesce(F.when(~F.expr(_HAS_BURST), median), "peak.height")
+
+    def _scale_m(self, burst_m: str) -> str:
+        """The metres over which a fall slows down by a factor of e."""
+        return f"(greatest({burst_m} - {_GROUND_M}, {_BAND_M}) / {self.braking}D)"
+
+
 def forecast_landings(readings: DataFrame, confidence: float = 0.9) -> DataFrame:
     """One row per probe that has a height and position and has not landed: its last state and expected landing.
 
@@ -63,8 +95,8 @@ def forecast_landings(readings: DataFrame, confidence: float = 0.9) -> DataFrame
         f"if({_HAS_LANDED}, last, NULL) AS truth",
     )
     seen = waypoints.join(cases.drop("truth"), "device_id").where("epoch_s <= cut_s")
-    fall_rate, burst_heights = _learn_from(flights.where(_HAS_BURST))
-    forecasts = materialize(_fly_on(_winds_by_band(seen), fall_rate, burst_heights).join(cases, _CASE), "landings")
+    forecasts = _fly_on(_winds_by_band(seen), _learn_from(flights, waypoints))
+    forecasts = materialize(forecasts.join(cases, _CASE), "landings")
 
     time_left_s = F.col("remaining_s") + _WAYPOINT_S
     miss_km = great_circle_km(HERE, point("truth."))
@@ -89,51 +121,54 @@ def forecast_landings(readings: DataFrame, confidence: float = 0.9) -> DataFrame
 def _waypoints(readings: DataFrame) -> DataFrame:
     """A height and position every few seconds, without jumps that no wind could explain.
 
-    Where the waypoint before is recent, ``east_m``, ``north_m`` and ``step_s`` tell the drift since then.
+    ``top`` is the highest reading of those seconds. Where the waypoint before is recent, ``east_m``, ``north_m``,
+    ``down_m`` and ``step_s`` tell the drift since then.
     """
     plausible = located(readings.where(F.col("height").between(LOWEST_HEIGHT_M, HIGHEST_HEIGHT_M)))
     slots = plausible.groupBy(floor_to("epoch_s", _WAYPOINT_S), "device_id")
-    thinned = slots.agg(F.max(F.struct("epoch_s", "height", *HERE)).alias("last")).select("device_id", "last.*")
+    thinned = slots.agg(
+        F.max(F.struct("epoch_s", "height", *HERE)).alias("last"), F.max(F.struct("height", "epoch_s")).alias("top")
+    ).select("device_id", "last.*", "top")
     steps = with_recent_previous(thinned, _MAX_STEP_S).where(~F.col("follows") | (leg_speed() <= _MAX_WIND_SPEED))
     east_m, north_m = displacement(PREVIOUS, HERE)
-    drift = {"east_m": east_m, "north_m": north_m, "step_s": F.expr("epoch_s - prev_epoch_s")}
+    down_m, step_s = F.expr("prev_height - height"), F.expr("epoch_s - prev_epoch_s")
+    drift = {"east_m": east_m, "north_m": north_m, "down_m": down_m, "step_s": step_s}
     return steps.select(*thinned.columns, *(F.when(steps.follows, value).alias(name) for name, value in drift.items()))
 
 
 def _course() -> dict[str, Total]:
-    """Where waypoints begin, peak and end."""
+    """Where waypoints begin, peak and end, and their latest clear step downward."""
+    step = "struct(epoch_s - step_s AS since_s, height + down_m / 2 AS height, down_m / step_s AS speed)"
     return {
+        "sinking": largest(F.expr(f"if(2 * step_s > {_WAYPOINT_S} AND down_m > step_s, {step}, NULL)")),
         "launch": smallest(F.struct("epoch_s", "height")),
-        "peak": largest(F.struct("height", "epoch_s")),
+        "peak": largest("top"),
         "last": largest(F.struct("epoch_s", "height", *HERE)),
     }
 
 
-def _slowest_fall_s(from_m: str, to_m: str) -> str:
-    """The seconds of a fall between two heights, for a parachute that falls 1 m/s at sea level."""
-    return f"greatest(0D, {_THINNING_M} * (exp(-{to_m} / {_THINNING_M}) - exp(-{from_m} / {_THINNING_M})))"
-
-
-def _observed_fall_rate() -> str:
-    """The speed at sea level that a flight's descent so far implies; null until it has lasted a few waypoints."""
-    fallen_s = "(last.epoch_s - peak.epoch_s)"
-    rate = f"nullif({_slowest_fall_s('peak.height', 'last.height')}, 0) / {fallen_s}"
-    return f"if({_HAS_BURST} AND {fallen_s} >= {3 * _WAYPOINT_S}, {rate}, NULL)"
-
+def _learn_from(flights: DataFrame, waypoints: DataFrame) -> _Balloons:
+    """Fit the fleet's balloons. What no flight has shown yet keeps its default."""
+    descents = waypoints.join(flights.where(_HAS_LANDED), "device_id").where("epoch_s > peak.epoch_s")
+    halfway = descents.where("try_divide(peak.height - height, peak.height - last.height) BETWEEN 0.4 AND 0.6")
+    # The lower half of a fall takes exp(braking / 2) times as long as the upper half.
+    braking = F.expr("2 * ln((last.epoch_s - epoch_s) / (epoch_s - peak.epoch_s))")
+    balloons = _Balloons()
+    if (median_braking := halfway.agg(F.percentile_approx(braking, 0.5)).first()[0]) is not None:
+        balloons = _Balloons(max(median_braking, 0.01))
 
-def _learn_from(burst_flights: DataFrame) -> tuple[float, list[float]]:
-    """The fleet's median speed of descent at sea level, and evenly spaced quantiles of its burst heights."""
-    fall_rate = F.expr(_observed_fall_rate())
     fractions = [(index + 0.5) / _BURST_QUANTILES for index in range(_BURST_QUANTILES)]
-    learned = burst_flights.agg(F.percentile_approx(fall_rate, 0.5), F.percentile_approx("peak.height", fractions))
-    median_fall_rate, burst_heights = learned.first()
-    return median_fall_rate or _USUAL_FALL_RATE, burst_heights or [-math.inf]
+    fitted = flights.where(_HAS_BURST).agg(
+        F.percentile_approx(F.expr(balloons.observed_fall_rate()), 0.5).alias("fall_rate"),
+        F.percentile_approx("peak.height", F.lit(np.array(fractions))).alias("burst_heights"),
+    )
+    return replace(balloons, **{name: value for name, value in fitted.first().asDict().items() if value})
 
 
 def _winds_by_band(seen: DataFrame) -> DataFrame:
     """The mean wind in each height band of each case, with the case's course. Without any wind, it is calm.
 
-    A band's wind holds from ``floor_m`` to ``ceiling_m``, which reach as far as nothing better was measured.
+    A band's wind holds from ``floor_m`` to ``ceiling_m``: wherever no other measured band is nearer.
     """
     course, case = _course(), Window.partitionBy(*_CASE)
     bands = seen.groupBy(*_CASE, F.expr(f"floor(height / {_BAND_M}) * {_BAND_M} AS band_m")).agg(
@@ -144,24 +179,23 @@ def _winds_by_band(seen: DataFrame) -> DataFrame:
     whole_case = {name: total.aggregate(name).over(case) for name, total in course.items()}
     measured = bands.withColumns({**whole_case, "all_steps": F.sum("steps").over(case)})
     upward = case.orderBy("band_m")
+    below, above = ((F.col("band_m") + _BAND_M + other("band_m").over(upward)) / 2 for other in (F.lag, F.lead))
     return measured.where("steps > 0 OR all_steps = 0").withColumns(
-        {
-            "floor_m": F.when(F.row_number().over(upward) == 1, LOWEST_HEIGHT_M).otherwise(F.col("band_m")),
-            "ceiling_m": F.lead("band_m", default=HIGHEST_HEIGHT_M).over(upward),
-        }
+        {"floor_m": F.coalesce(below, F.lit(LOWEST_HEIGHT_M)), "ceiling_m": F.coalesce(above, F.lit(HIGHEST_HEIGHT_M))}
     )
 
 
-def _fly_on(bands: DataFrame, fall_rate: float, burst_heights: list[float]) -> DataFrame:
+def _fly_on(bands: DataFrame, balloons: _Balloons) -> DataFrame:
     """Add up the time that each case will still spend in each band, rising or falling, and its drift there."""
     observed_climb = "try_divide(last.height - launch.height, last.epoch_s - launch.epoch_s)"
     climb_rate = f"if({observed_climb} >= 1, {observed_climb}, {_USUAL_CLIMB_RATE}D)"
-    rising_s = f"greatest(0D, least(ceiling_m, top_m) - greatest(floor_m, last.height)) / {climb_rate}"
-    slowest_fall_s = _slowest_fall_s("least(ceiling_m, top_m)", f"greatest(floor_m, {_GROUND_M})")
-    falling_s = f"{slowest_fall_s} / coalesce({_observed_fall_rate()}, {fall_rate}D)"
+    highest_ahead_m = f"least(ceiling_m, if({_HAS_BURST}, last.height, burst_m))"
+    rising_s = f"greatest(0D, {highest_ahead_m} - greatest(floor_m, last.height)) / {climb_rate}"
+    slowest_fall_s = balloons.slowest_fall_s("burst_m", highest_ahead_m, f"greatest(floor_m, {_GROUND_M})")
+    falling_s = f"{slowest_fall_s} / coalesce({balloons.observed_fall_rate()}, {balloons.fall_rate}D)"
     drifts = (
         bands.withColumn("phase", F.expr(f"if({_HAS_BURST}, 'descending', 'ascending')"))
-        .withColumn("top_m", F.when(F.expr(_HAS_BURST), F.col("last.height")).otherwise(_likely_top(burst_heights)))
+        .withColumn("burst_m", balloons.burst_height())
         .withColumn("stay_s", F.expr(f"{rising_s} + {falling_s}"))
         .groupBy(*_CASE, "phase", "last")
         .agg(
@@ -173,12 +207,6 @@ def _fly_on(bands: DataFrame, fall_rate: float, burst_heights: list[float]) -> D
     return drifts.withColumns({"latitude": latitude, "longitude": longitude})
 
 
-def _likely_top(burst_heights: list[float]) -> Column:
-    """The median burst height of the balloons that got higher than this one is, or else its own height."""
-    higher = F.filter(F.lit(np.array(burst_heights)), lambda height: height > F.col("last.height"))
-    return F.coalesce(F.get(higher, (F.size(higher) / 2).cast("int")), "last.height")
-
-
 @query
 def landing_site_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The expected landing place and time of every probe that has not been heard landing, with a search radius."""
