@@ -5,7 +5,19 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_same_rows, instant, log_row, rows_of, run_sql, select, stopped_at, write_file
+from tests.support import (
+    KM_PER_DEGREE,
+    assert_same_rows,
+    frame,
+    instant,
+    log_row,
+    rows_of,
+    run_sql,
+    select,
+    stopped_at,
+    uplink,
+    write_file,
+)
 from thermotrail.catalog import plain_sql, with_definitions
 from thermotrail.jobs import hourly, late_data, probes, raw_log
 from thermotrail.jobs.targets import HourlyTable
@@ -73,6 +85,26 @@ def test_refreshing_a_growing_log_equals_one_load(spark, tmp_path):
     assert_unique_ids(table.read())
 
 
+def test_refreshing_no_longer_needs_readings_that_earlier_runs_have_passed(spark, tmp_path):
+    rows = [log_row("rare", 0), log_row("busy", 7200), log_row("busy", 14_400), log_row("rare", 18_000, 1, (0, 1))]
+    for number, retained in enumerate([rows[:2], rows[:3], rows[1:]]):
+        log = write_file(tmp_path / f"{number}.parquet", DEVICE_LOG, retained)
+        table = hourly.refresh_hourly(spark, log, str(tmp_path / "hourly"))
+    assert_same_rows(table.figures(), all_hours(device_readings(frame(spark, DEVICE_LOG.columns, rows))))
+
+
+def test_a_refresh_starts_from_a_reading_that_a_repair_has_added(spark, tmp_path):
+    log, target = str(tmp_path / "log"), str(tmp_path / "hourly")
+    write_file(f"{log}/old.parquet", DEVICE_LOG, [log_row("rare", 0), log_row("busy", 7200)])
+    for _ in range(2):
+        hourly.refresh_hourly(spark, log, target)
+    delivery = write_file(tmp_path / "late.parquet", UPLINKS, [uplink(1, "rare", 9000, 60, (0.0, 5.0))])
+    late_data.repair_late_data(spark, delivery, log, target)
+    write_file(f"{log}/new.parquet", DEVICE_LOG, [log_row("rare", 9999, 1, (0, 6))])
+    newest = hourly.refresh_hourly(spark, log, target).read().where("device_id = 'rare'").orderBy("hour").tail(1)
+    assert newest[0].distance == pytest.approx(1000 * KM_PER_DEGREE)
+
+
 def test_compaction_loses_nothing_and_can_be_repeated(spark, awkward_dir, stored_table):
     target, without_hour = stored_table.folder.path, stored_table.read().where("hour IS NULL")
     with stopped_at(HourlyTable, "publish"):

@@ -39,6 +39,12 @@ def test_the_hourly_rollup_reads_parses_and_shuffles_the_log_once(spark, awkward
     assert (plan.count("FileScan"), plan.count("from_json")) == (1, 1)
 
 
+@pytest.mark.parametrize("name", ["leg_distances", "device_roster", "gps_spikes", "probe_outages", "geodesic_distance"])
+def test_looking_across_pieces_does_not_read_the_log_twice(spark, awkward_dir, plan_of, name):
+    with overridden(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert plan_of(QUERIES[name](spark, awkward_dir)).count("FileScan") == 1
+
+
 def test_filtering_on_coordinates_does_not_parse_again(spark, awkward_dir, plan_of):
     assert plan_of(QUERIES["cell_flows"](spark, awkward_dir)).count("from_json") == 1
 

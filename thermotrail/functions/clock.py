@@ -69,6 +69,11 @@ def epoch_text(instant: ColumnOrName) -> Column:
     return F.unix_seconds(instant).cast("string")
 
 
+def next_whole_hour(epoch_s: int) -> int:
+    """The first whole hour at or after a second."""
+    return epoch_s + -epoch_s % HOUR
+
+
 def epoch_of(moment: datetime) -> int:
     """The epoch second of a Python time. One without a zone is taken as UTC."""
     return math.floor((moment if moment.tzinfo else moment.replace(tzinfo=UTC)).timestamp())

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermotrail.catalog import query
-from thermotrail.functions.clock import epoch_of
-from thermotrail.jobs.targets import HourlyTable, set_aside
+from thermotrail.functions.clock import epoch_of, next_whole_hour
+from thermotrail.jobs.targets import HourlyTable, LastReadings, set_aside
 from thermotrail.operators.readings import device_readings, is_device_reading
 from thermotrail.plans.hourly import DEVICE_HOUR, FIGURES, all_hours, hours_in_period
 from thermotrail.plans.stored_hours import current_hours
@@ -39,6 +39,7 @@ def load_hourly(spark: SparkSession, source: str, target: str) -> HourlyTable:
     """Roll the whole device log up into the hourly table, and set aside the rows that are not readings."""
     log, table = DEVICE_LOG.read(spark, source), HourlyTable(spark, target)
     set_aside(log, is_device_reading(), table)
+    LastReadings(table).forget()
     table.upsert_hours(all_hours(device_readings(log)))
     return table
 
@@ -54,10 +55,14 @@ def refresh_hourly(spark: SparkSession, source: str, target: str, lookback_s: in
 
     ``lookback_s`` starts that much earlier, to take in readings that arrived late.
     """
-    table = HourlyTable(spark, target)
-    mark = table.mark()
-    start_s = None if mark is None else mark - lookback_s
-    table.upsert_hours(hours_in_period(device_readings(DEVICE_LOG.read(spark, source)), start_s))
+    readings, table = device_readings(DEVICE_LOG.read(spark, source)), HourlyTable(spark, target)
+    mark_s = table.mark()
+    if mark_s is None:
+        table.upsert_hours(all_hours(readings))
+    else:
+        start_s = next_whole_hour(mark_s - lookback_s)
+        preceding = LastReadings(table).advance(readings, start_s)
+        table.upsert_hours(hours_in_period(readings, start_s, preceding=preceding))
     return table
 
 
@@ -74,6 +79,7 @@ def backfill_hourly(spark: SparkSession, source: str, target: str, start: dateti
         raise ValueError(f"the range from {start} to {end} is empty")
     table = HourlyTable(spark, target)
     hours = hours_in_period(device_readings(DEVICE_LOG.read(spark, source)), start_s, end_s)
+    LastReadings(table).forget()
     table.replace_period(hours, start_s, end_s)
     return table
 

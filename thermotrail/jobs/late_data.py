@@ -7,7 +7,7 @@ from thermotrail.catalog import query
 from thermotrail.functions.clock import HOUR, floor_to
 from thermotrail.functions.location import all_decimals
 from thermotrail.jobs.raw_log import writable_log_copy
-from thermotrail.jobs.targets import HourlyTable
+from thermotrail.jobs.targets import HourlyTable, LastReadings
 from thermotrail.operators.ranking import first_per_group
 from thermotrail.operators.readings import device_readings, encode_uplinks, is_valid_uplink
 from thermotrail.plans.hourly import hours_around_changes, recompute_hours
@@ -18,16 +18,15 @@ from thermotrail.sources.tables import DEVICE_LOG, UPLINKS
 def unlogged_rows(uplinks: DataFrame, log: DataFrame) -> DataFrame:
     """Log rows for the first valid uplink of each device and second that the log does not have yet."""
     valid = uplinks.where(is_valid_uplink()).withColumn("epoch_s", F.unix_seconds("measured_at"))
-    offered = encode_uplinks(first_per_group(valid, ["epoch_s", "device_id"], ["uplink_id"]), all_decimals)
-    second = ["device_id", "time"]
+    earliest = first_per_group(valid, ["epoch_s", "device_id"], ["uplink_id"])
+    offered, second = materialize(encode_uplinks(earliest, all_decimals), "offered"), ["device_id", "time"]
     logged = log.select(*second).join(offered, second, "left_semi").distinct()
     return offered.join(logged, second, "left_anti").select(*DEVICE_LOG.columns)
 
 
 def affected_hours(old: DataFrame, new: DataFrame) -> DataFrame:
     """The rollup, over old and new readings, of the hours that the new ones change, with ``new_readings``."""
-    concerned = old.join(new, "device_id", "left_semi")
-    readings = concerned.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+    readings = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
     hours = readings.groupBy("device_id", F.timestamp_seconds(floor_to("epoch_s", HOUR)).alias("hour")).agg(
         F.count_if("is_new").alias("new_readings"),
         F.bool_or("is_new").alias("has_new"),
@@ -46,7 +45,9 @@ def repair_late_data(spark: SparkSession, delivery: str, log: str, target: str)
     new_rows = materialize(unlogged_rows(UPLINKS.read(spark, delivery), logged), "new-readings")
     hours = materialize(affected_hours(device_readings(logged), device_readings(new_rows)), "repaired-hours")
     if not new_rows.isEmpty():
-        HourlyTable(spark, target).upsert_hours(hours.drop("new_readings"))
+        table = HourlyTable(spark, target)
+        LastReadings(table).forget()
+        table.upsert_hours(hours.drop("new_readings"))
         DEVICE_LOG.append(new_rows, log)
     return hours
 

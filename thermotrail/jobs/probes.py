@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from thermotrail.catalog import query
 from thermotrail.functions.clock import HOUR, TEN_MINUTES
-from thermotrail.jobs.targets import probe_interval_table, set_aside
+from thermotrail.jobs.targets import LastReadings, probe_interval_table, set_aside
 from thermotrail.operators.ranking import fill_ids
 from thermotrail.operators.readings import is_probe_reading, probe_readings
 from thermotrail.operators.trajectory import period_with_context
@@ -28,6 +28,7 @@ def load_probes(spark: SparkSession, source: str, target: str, widths: Sequence[
     """Roll the whole probe log up at each width, and set aside the rows that are not readings."""
     log, table = PROBE_LOG.read(spark, source), probe_interval_table(spark, target)
     set_aside(log, is_probe_reading(), table)
+    LastReadings(table).forget()
     table.upsert(roll_up_probes(probe_readings(log), widths), PROBE_INTERVAL)
     return table
 
@@ -79,7 +80,7 @@ def catch_up_probes(spark: SparkSession, source: str, run_log: str, target: str)
     if not count:
         return 0
 
-    recent = readings if start_s <= first_s else period_with_context(readings, start_s)
+    recent = period_with_context(readings, start_s, preceding=LastReadings(table).advance(readings, start_s))
     wanted = due.withColumnRenamed("interval_end", "time_interval_end")
     table.upsert(roll_up_probes(recent).join(wanted, ["width_s", "time_interval_end"], "left_semi"), PROBE_INTERVAL)
 

@@ -1,6 +1,7 @@
 """Jobs on the device log itself: appending, validating, removing repeats and archiving."""
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,10 +88,11 @@ def dedupe_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_log(spark: SparkSession, source: str, archive: str) -> DataFrame:
     """Archive the device log in one folder per UTC day, with every file sorted by device and time.
 
-    Rows that are not readings go to ``day=undated``. Days that the source holds are replaced and others stay.
-    Returns the archive's manifest.
+    Days that the source holds are replaced and others stay. Rows that are not readings have no day, so each
+    source gets a folder ``day=undated-...`` of its own for them. Returns the archive's manifest.
     """
-    day = day_partition(F.when(is_device_reading(), F.expr("bigint(time)")))
+    undated = f"{UNDATED}-{uuid.uuid5(uuid.NAMESPACE_URL, source).hex}"
+    day = F.when(is_device_reading(), day_partition(F.expr("bigint(time)"))).otherwise(undated)
     table = VersionedTable(spark, archive, DEVICE_LOG.columns, day)
     table.replace_partitions(DEVICE_LOG.read(spark, source), sorted_by=["device_id", "time"])
     return archive_manifest(table)
@@ -98,7 +100,7 @@ def archive_log(spark: SparkSession, source: str, archive: str) -> DataFrame:
 
 def archive_manifest(archive: Snapshot) -> DataFrame:
     """Counts and checksums of each archived day, taken from its files, to compare with the source."""
-    readings = device_readings(archive.read(day for day in archive.partitions if day != UNDATED))
+    readings = device_readings(archive.read(day for day in archive.partitions if not day.startswith(UNDATED)))
     return (
         readings.withColumn("file", F.input_file_name())
         .groupBy(utc_date("epoch_s").alias("day"), "file", "device_id")

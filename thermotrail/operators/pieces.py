@@ -22,7 +22,9 @@ _RANGES_PER_TASK = 4
 
 def split_by_time(rows: DataFrame, width_s: int = HOUR) -> DataFrame:
     """Add ``bucket_s`` and ``piece``, with one piece per bucket. Enough for at most one row per second."""
-    return rows.withColumns({"bucket_s": floor_to("epoch_s", width_s), "piece": F.lit(0)})
+    buckets = rows.withColumn("bucket_s", floor_to("epoch_s", width_s)).repartition("device_id", "bucket_s")
+    # Added after the shuffle, so that branches of a plan can share it whether or not they use the number.
+    return buckets.withColumn("piece", F.lit(0))
 
 
 def split_evenly(rows: DataFrame, width_s: int, order: Sequence[str], *, read_once: bool = False) -> DataFrame:
@@ -34,22 +36,24 @@ def split_evenly(rows: DataFrame, width_s: int, order: Sequence[str], *, read_on
     Spark draws new range bounds for each branch of a plan, so the pieces are then written down, unless the
     caller promises that its plan reads them only once.
     """
-    spark, rows = rows.sparkSession, split_by_time(rows, width_s)
-    if not _has_crowded_bucket(rows, int(spark.conf.get(PIECE_ROWS_SETTING, str(_DEFAULT_PIECE_ROWS)))):
-        return rows.repartition("device_id", "bucket_s")
+    spark, bucket_s = rows.sparkSession, floor_to("epoch_s", width_s)
+    piece_rows = int(spark.conf.get(PIECE_ROWS_SETTING, str(_DEFAULT_PIECE_ROWS)))
+    if not _has_group_above(rows.select("device_id", bucket_s.alias("bucket_s")), piece_rows):
+        return split_by_time(rows, width_s)
 
     ranges = _RANGES_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
     # The input split tells identical rows apart, and unlike a random salt it is the same when a task retries.
     ranged = rows.withColumn("piece", F.spark_partition_id())
     ranged = ranged.repartitionByRange(ranges, "device_id", *order, "piece")
-    pieces = ranged.withColumn("piece", F.spark_partition_id())
+    pieces = ranged.withColumns({"piece": F.spark_partition_id(), "bucket_s": bucket_s})
     return (pieces if read_once else materialize(pieces, "pieces")).repartition(*PIECE)
 
 
-def _has_crowded_bucket(rows: DataFrame, piece_rows: int) -> bool:
-    fraction = min(1.0, _SAMPLED_ROWS_PER_PIECE / piece_rows)
-    sizes = rows.select("device_id", "bucket_s").sample(fraction, seed=0).groupBy("device_id", "bucket_s")
-    return not sizes.count().where(F.col("count") > piece_rows * fraction).isEmpty()
+def _has_group_above(keys: DataFrame, limit: int) -> bool:
+    """Whether, going by a sample, some row occurs more than ``limit`` times."""
+    fraction = min(1.0, _SAMPLED_ROWS_PER_PIECE / limit)
+    sizes = keys.sample(fraction, seed=0).groupBy(keys.columns).count()
+    return not sizes.where(F.col("count") > limit * fraction).isEmpty()
 
 
 def with_neighbours(
@@ -75,15 +79,23 @@ def with_neighbours(
         for name in names
     }
     ends = inside.where("is_first OR is_last").withColumns(over_the_cut)
-    return inside.where("NOT (is_first OR is_last)").unionByName(ends).drop("is_first", "is_last", "piece")
+    # Spark simplifies a union's first branch less than the others, and would then not share their shuffle.
+    # Naming its columns afresh confines that difference to the last step.
+    middles = inside.where("NOT (is_first OR is_last)").toDF(*inside.columns)
+    return middles.unionByName(ends).drop("is_first", "is_last", "piece")
 
 
 def with_earlier_maximum(pieces: DataFrame, order: Sequence[str], value: str) -> DataFrame:
     """Add ``earlier_maximum``: the greatest value among all earlier rows of the device."""
-    before = (Window.unboundedPreceding, -1)
+    within, before = Window.partitionBy(*PIECE).orderBy(*order), (Window.unboundedPreceding, -1)
+    inside = pieces.withColumns(
+        {
+            "earlier_maximum": F.max(value).over(within.rowsBetween(*before)),
+            "is_last": F.lead("bucket_s").over(within).isNull(),
+        }
+    )
     across = Window.partitionBy("device_id").orderBy("bucket_s", "piece").rowsBetween(*before)
-    carried = pieces.groupBy(*PIECE).agg(F.max(value).alias("carried"))
-    carried = carried.withColumn("carried", F.max("carried").over(across))
-    within = Window.partitionBy(*PIECE).orderBy(*order).rowsBetween(*before)
-    joined = pieces.withColumn("earlier_maximum", F.max(value).over(within)).join(carried, list(PIECE))
-    return joined.withColumn("earlier_maximum", F.greatest("earlier_maximum", "carried")).drop("carried", "piece")
+    carried = F.max(F.greatest(value, "earlier_maximum")).over(across).alias("carried")
+    joined = inside.join(inside.where("is_last").select(*PIECE, carried), list(PIECE))
+    complete = joined.withColumn("earlier_maximum", F.greatest("earlier_maximum", "carried"))
+    return complete.drop("carried", "is_last", "piece")

@@ -39,12 +39,13 @@ def exact_quantiles(
     A histogram with bins of ``bin_width`` locates the few bins that hold a wanted position. Only the values in
     those are then ranked, one bin per task.
     """
-    counts = rows.groupBy(*keys, value).count().withColumn("bin", F.floor(F.col(value) / bin_width))
-    bins = with_ranks(counts.groupBy(*keys, "bin").agg(F.sum("count").alias("count")), keys, "bin")
+    binned = rows.withColumn("bin", F.floor(F.col(value) / bin_width))
+    bins = with_ranks(binned.groupBy(*keys, "bin").count(), keys, "bin")
     positions = [f"{fraction}D * (size - 1)" for fraction in fractions.values()]
     holds_one = reduce(or_, (F.expr(f"below <= ceil({p}) AND floor({p}) < below + count") for p in positions))
     wanted = bins.where(holds_one).selectExpr(*keys, "bin", "below AS below_bin", "size AS group_size")
 
+    counts = binned.groupBy(*keys, "bin", value).count()
     ranked = with_ranks(counts.join(wanted, [*keys, "bin"]), [*keys, "bin"], value)
     ranked = ranked.selectExpr(*keys, value, "below_bin + below AS below", "group_size AS size")
     return ranked.groupBy(*keys).agg(

@@ -36,9 +36,14 @@ def is_valid_uplink() -> Column:
     return F.isnotnull("device_id") & has_time
 
 
+def _has_text_times(rows: DataFrame) -> bool:
+    return dict(rows.dtypes)["time"] == "string"
+
+
 def device_readings(log: DataFrame) -> DataFrame:
     """The readings of a device log whose ``time`` is text or an integer, with ``epoch_s`` added."""
-    log = log.withColumn("time", F.expr("string(time)"))
+    if not _has_text_times(log):
+        log = log.withColumn("time", F.col("time").cast("string"))
     return log.where(is_device_reading()).withColumn("epoch_s", F.expr("try_cast(time AS bigint)"))
 
 
@@ -64,10 +69,9 @@ def in_period(readings: DataFrame, start_s: int | None = None, end_s: int | None
 
     The bounds are also stated on the stored ``time`` column, in its own type, so that the source skips data.
     """
-    stored_as_text = dict(readings.dtypes)["time"] == "string"
 
     def as_stored(epoch_s: int) -> int | str:
-        return f"{min(max(epoch_s, 0), LAST_EPOCH):010d}" if stored_as_text else epoch_s
+        return f"{min(max(epoch_s, 0), LAST_EPOCH):010d}" if _has_text_times(readings) else epoch_s
 
     if start_s is not None:
         readings = readings.where((F.col("time") >= as_stored(start_s)) & (F.col("epoch_s") >= start_s))

@@ -71,18 +71,27 @@ def _path_totals(pieces: DataFrame, order: Sequence[str], totals: Totals, leg_to
     return complete.groupBy("device_id", "bucket_s").agg(*over_parts({**totals, **leg_totals}))
 
 
-def period_with_context(readings: DataFrame, start_s: int | None, end_s: int | None = None) -> DataFrame:
+def last_readings(readings: DataFrame) -> DataFrame:
+    """The ``epoch_s`` and ``location`` of each device's last reading: all that its next leg needs to know."""
+    devices = readings.groupBy("device_id").agg(F.max(F.struct(*READING_ORDER)).alias("last"))
+    return devices.select("device_id", "last.*")
+
+
+def period_with_context(
+    readings: DataFrame, start_s: int | None, end_s: int | None = None, preceding: DataFrame | None = None
+) -> DataFrame:
     """The readings of a period, plus at most two stand-ins per device for all others.
 
     One is the last reading before the period, where the first leg starts. The other sits at ``end_s`` and
     shows that the device reports again later. Buckets inside the period then come out as from the whole log,
-    which is reduced where it is read and never shuffled.
+    which is reduced where it is read and never shuffled. A caller who knows the `last_readings` before the period
+    passes them as ``preceding``, and the earlier log is not read at all.
     """
     period = in_period(readings, start_s, end_s)
     if start_s is not None:
-        earlier = in_period(readings, end_s=start_s).groupBy("device_id")
-        last = earlier.agg(F.max(F.struct(*READING_ORDER)).alias("last")).select("device_id", "last.*")
-        period = period.unionByName(materialize(last, "last-readings"), allowMissingColumns=True)
+        if preceding is None:
+            preceding = materialize(last_readings(in_period(readings, end_s=start_s)), "last-readings")
+        period = period.unionByName(preceding, allowMissingColumns=True)
     if end_s is not None:
         returning = materialize(in_period(readings, start_s=end_s).select("device_id").distinct(), "returning")
         period = period.unionByName(returning.withColumn("epoch_s", F.lit(end_s)), allowMissingColumns=True)

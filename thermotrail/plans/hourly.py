@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from thermotrail.catalog import query
-from thermotrail.functions.clock import HOUR, floor_to
+from thermotrail.functions.clock import HOUR, floor_to, next_whole_hour
 from thermotrail.functions.sphere import great_circle_m
 from thermotrail.functions.totals import counted, largest, summed
 from thermotrail.operators.buckets import fill_empty_buckets
@@ -26,10 +26,15 @@ def all_hours(readings: DataFrame) -> DataFrame:
     return _as_hourly_rows(fill_empty_buckets(_hour_totals(readings), HOUR, {"data_points": 0}))
 
 
-def hours_in_period(readings: DataFrame, start_s: int | None, end_s: int | None = None) -> DataFrame:
-    """The rows of `all_hours` that start in a period, without sorting or parsing the readings outside it."""
-    start_s, end_s = (None if bound is None else -(-bound // HOUR) * HOUR for bound in (start_s, end_s))
-    hours = all_hours(period_with_context(readings, start_s, end_s))
+def hours_in_period(
+    readings: DataFrame, start_s: int | None, end_s: int | None = None, preceding: DataFrame | None = None
+) -> DataFrame:
+    """The rows of `all_hours` that start in a period, without sorting or parsing the readings outside it.
+
+    ``preceding`` may supply each device's last reading before the period's first whole hour.
+    """
+    start_s, end_s = (None if bound is None else next_whole_hour(bound) for bound in (start_s, end_s))
+    hours = all_hours(period_with_context(readings, start_s, end_s, preceding))
     if start_s is not None:
         hours = hours.where(F.unix_seconds("hour") >= start_s)
     return hours if end_s is None else hours.where(F.unix_seconds("hour") < end_s)

@@ -23,6 +23,11 @@ def current_hours(stored: DataFrame) -> DataFrame:
     return newest.select("newest.id", *DEVICE_HOUR, *(f"newest.{name}" for name in FIGURES), "versions")
 
 
+def newest_hour(stored: DataFrame) -> int | None:
+    """The mark at which loading resumes: the greatest stored hour, in epoch seconds."""
+    return stored.agg(F.ceil(F.unix_micros(F.max("hour")) / MICROS)).first()[0]
+
+
 def loading_progress(readings: DataFrame, stored: DataFrame) -> DataFrame:
     """Per device: its last stored hour, and the readings that the next incremental load will read or miss.
 
@@ -57,6 +62,18 @@ def high_water_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     return loading_progress(device_readings(DEVICE_LOG.load(spark, data_dir)), STORED_HOURS.load(spark, data_dir))
 
 
+def readings_from_mark(readings: DataFrame, stored: DataFrame) -> DataFrame:
+    """The readings at or after the newest stored hour; all of them if there is none."""
+    return in_period(readings, start_s=newest_hour(stored))
+
+
+@query
+def pending_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the device log that the next incremental load will roll up, as they are stored."""
+    readings = device_readings(DEVICE_LOG.load(spark, data_dir))
+    return readings_from_mark(readings, STORED_HOURS.load(spark, data_dir)).select(*DEVICE_LOG.columns)
+
+
 def reconcile(readings: DataFrame, stored: DataFrame, tolerance_m: float = 1.0) -> DataFrame:
     """The device-hours that are ``missing``, ``duplicated`` or that ``differs`` from the log, with true figures.
 

@@ -1,5 +1,8 @@
 """Folders and small files on any storage that Spark can reach: local disk, HDFS or an object store."""
 
+from collections.abc import Sequence
+from typing import Any
+
 from pyspark.sql import SparkSession
 
 
@@ -17,13 +20,12 @@ class Folder:
 
     def find(self, pattern: str) -> list[str]:
         """The sorted names that match a glob pattern."""
-        depth = pattern.count("/") + 1
-        matches = self._file_system.globStatus(self._hadoop_path(self / pattern)) or []
-        return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
+        return [_name_of(match, pattern) for match in self._matches(pattern)]
 
-    def has(self, pattern: str) -> bool:
-        """Whether anything matches a glob pattern."""
-        return bool(self._file_system.globStatus(self._hadoop_path(self / pattern)))
+    def find_last(self, pattern: str) -> str | None:
+        """The last name of `find`, if there is any, without fetching the others."""
+        matches = self._matches(pattern)
+        return _name_of(matches[-1], pattern) if matches else None
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
@@ -58,3 +60,10 @@ class Folder:
         self._file_system.mkdirs(path)
         self._file_system.deleteOnExit(path)
         return self / name
+
+    def _matches(self, pattern: str) -> Sequence[Any]:
+        return self._file_system.globStatus(self._hadoop_path(self / pattern)) or []
+
+
+def _name_of(match: Any, pattern: str) -> str:
+    return "/".join(match.getPath().toString().split("/")[-1 - pattern.count("/") :])

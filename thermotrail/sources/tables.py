@@ -75,11 +75,13 @@ class Table:
 
 
 def _cast(rows: DataFrame, columns: Columns) -> DataFrame:
-    return rows.selectExpr(*(f"CAST(`{name}` AS {data_type}) AS `{name}`" for name, data_type in columns.items()))
+    present = dict(rows.dtypes)
+    casts = {name: rows[name].cast(data_type) for name, data_type in columns.items() if present[name] != data_type}
+    return rows.withColumns(casts).selectExpr(*columns)
 
 
 def _has_files(spark: SparkSession, path: str) -> bool:
-    return Folder(spark, path).has("[^_.]*")
+    return Folder(spark, path).find_last("[^_.]*") is not None
 
 
 DEVICE_LOG = Table(

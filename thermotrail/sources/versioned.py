@@ -21,12 +21,16 @@ from pyspark.sql import functions as F
 
 from thermotrail.functions.clock import utc_date
 from thermotrail.functions.values import ColumnOrName
+from thermotrail.session import overridden
 from thermotrail.sources.files import Folder
 from thermotrail.sources.scratch import cached
 from thermotrail.sources.tables import Columns, no_rows, schema_of
 
 UNDATED = "undated"
 
+# Creating a file takes time however small it is, so even a few rows for many days should use all cores.
+_SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k"}
+
 Notes = Mapping[str, Any]
 
 
@@ -45,10 +49,10 @@ class Snapshot:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
-        versions = self.folder.find("_versions/*.json")
-        if not versions:
+        newest = self.folder.find_last("_versions/*.json")
+        if newest is None:
             raise FileNotFoundError(f"there is no versioned table at {path}")
-        self._version = json.loads(self.folder.read_text(versions[-1]))
+        self._version = json.loads(self.folder.read_text(newest))
 
     @property
     def notes(self) -> Notes:
@@ -117,7 +121,8 @@ class VersionedTable(Snapshot):
         else:
             rows = rows.hint("rebalance", key)
         rows = rows.withColumn("write", F.lit(write)).sortWithinPartitions(key, "write", *sorted_by)
-        rows.write.mode("append").partitionBy(key, "write").parquet(self.folder.path)
+        with overridden(rows.sparkSession, _SPREAD_SMALL_WRITES):
+            rows.write.mode("append").partitionBy(key, "write").parquet(self.folder.path)
         return self.folder.find(f"{key}=*/write={write}")
 
     def publish(self, staged: Sequence[str], replacing: Iterable[str] = (), notes: Notes | None = None) -> None:
@@ -137,9 +142,9 @@ class VersionedTable(Snapshot):
         """Add rows."""
         self.publish(self.stage(rows), notes=notes)
 
-    def replace_all(self, rows: DataFrame) -> None:
+    def replace_all(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Make the rows the table's whole content."""
-        self.publish(self.stage(rows), replacing=self.partitions)
+        self.publish(self.stage(rows), self.partitions, notes)
 
     def replace_partitions(self, rows: DataFrame, sorted_by: Sequence[str] = ()) -> None:
         """Make the rows the whole content of the partitions they belong to."""

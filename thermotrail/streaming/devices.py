@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from thermotrail.catalog import query
 from thermotrail.functions.clock import HOUR, MINUTE, floor_to, utc_date
 from thermotrail.functions.totals import counted, largest, over_parts, over_rows, summed
+from thermotrail.functions.values import clamp
 from thermotrail.jobs.targets import HourlyTable
 from thermotrail.operators.readings import device_readings, is_device_reading
 from thermotrail.plans.decoding import decode
-from thermotrail.plans.hourly import DEVICE_HOUR, hours_around_changes, recompute_hours
+from thermotrail.plans.hourly import hours_around_changes, recompute_hours
 from thermotrail.sources.scratch import cached
 from thermotrail.sources.tables import DEVICE_LOG, schema_of
 from thermotrail.sources.versioned import Notes, Snapshot, VersionedTable, day_partition
@@ -29,7 +30,13 @@ _LANDED_COLUMNS = {
     "latitude": "double",
     "longitude": "double",
 }
-_HISTORY_COLUMNS = {"device_id": "string", "epoch_s": "bigint", "temperature": "int", "location": "string"}
+_HISTORY_COLUMNS = {
+    "device_id": "string",
+    "hour_s": "bigint",
+    "epoch_s": "bigint",
+    "temperature": "int",
+    "location": "string",
+}
 _WINDOW_COLUMNS = {
     "device_id": "string",
     "window_end": "timestamp",
@@ -74,21 +81,35 @@ def keep_hours_current(spark: SparkSession, inbox: str, target: str, every_s: in
     history = VersionedTable(spark, table.folder / "_readings", _HISTORY_COLUMNS, day_partition("epoch_s"))
 
     def apply(batch: DataFrame, note: Notes) -> None:
-        readings = device_readings(batch)
+        readings = device_readings(batch).withColumn("hour_s", floor_to("epoch_s", HOUR))
         if not is_applied(note, history):
             history.append(readings, note)
-        with cached(_hours_to_revisit(readings, table.read())) as needed:
-            table.upsert_hours(recompute_hours(history.read(table.partitions_of(needed)), needed), note)
+        with (
+            cached(readings.select("device_id", "hour_s").distinct()) as touched,
+            cached(_hours_to_revisit(touched, table.read())) as needed,
+        ):
+            table.upsert_hours(recompute_hours(_readings_at(history, needed), needed), note)
 
     apply_batches(DEVICE_LOG.stream(spark, inbox), table, apply, every_s)
 
 
-def _hours_to_revisit(new_readings: DataFrame, stored: DataFrame) -> DataFrame:
-    hour = F.timestamp_seconds(floor_to("epoch_s", HOUR)).alias("hour")
-    touched = new_readings.select("device_id", hour, F.lit(True).alias("has_new"))
-    reported = touched.unionByName(stored.select(*DEVICE_HOUR, F.lit(False).alias("has_new")))
-    hours = reported.groupBy(*DEVICE_HOUR).agg(F.bool_or("has_new").alias("has_new"))
-    return hours_around_changes(hours.withColumn("ends_with_new", F.col("has_new")))
+def _hours_to_revisit(touched: DataFrame, stored: DataFrame) -> DataFrame:
+    """The touched hours and their neighbours. Outside the batch's span, only a device's nearest hours are shuffled."""
+    first_s, last_s = touched.agg(F.min("hour_s"), F.max("hour_s")).fillna(0).first()
+    known = stored.selectExpr("device_id", "unix_seconds(hour) AS hour_s", "false AS has_new")
+    reported = touched.withColumn("has_new", F.lit(True)).unionByName(known)
+    hours = reported.groupBy("device_id", clamp(F.col("hour_s"), first_s - HOUR, last_s + HOUR).alias("slot_s")).agg(
+        F.expr(f"timestamp_seconds(if(max(hour_s) < {first_s}, max(hour_s), min(hour_s))) AS hour"),
+        F.bool_or("has_new").alias("has_new"),
+    )
+    return hours_around_changes(hours.drop("slot_s").withColumn("ends_with_new", F.col("has_new")))
+
+
+def _readings_at(history: Snapshot, needed: DataFrame) -> DataFrame:
+    """The readings of the clock hours that some device needs. Other days and files are skipped unread."""
+    hour_s = F.unix_seconds("hour")
+    day_of_hour = dict(needed.select(hour_s, day_partition(hour_s)).distinct().collect())
+    return history.read(day_of_hour.values()).where(F.col("hour_s").isin(list(day_of_hour)))
 
 
 @query
