@@ -13,7 +13,7 @@ NAN, INF = math.nan, math.inf
 IDS = ["a", "A", "a ", "", "é", "é", "测", "￮", "🎈", "🎈" * 50, "x" * 51]
 
 BAD_TIMES = [None, "", "n/a", "-1", "12", "1708905600.5", "1708905600000", " 708905600", "1708905600\n", "+708905600"]
-BAD_TIMES += ["١٧٠٨٩٠٥٦٠٠", "2024-02-26", "1708905600 ", "17089056e1"]
+BAD_TIMES += ["١٧٠٨٩٠٥٦٠٠", "2024-02-26", "1708905600 ", "17089056e1", "1708905600" * 9]
 
 ODD_LOCATIONS = [
     None,
@@ -53,8 +53,8 @@ SITES = [(0.0, 179.9998), (89.9998, 10.0), (-33.5, -70.0), (0.0001, -0.0001)]
 PAUSES = [1] * 40 + [0, 0, 2, 5, 29, 30, 59, 60, 61, 119, 299, 300, 301]
 
 
-def write_awkward_tables(folder):
-    dice = random.Random(7)
+def write_awkward_tables(folder, seed=7):
+    dice = random.Random(seed)
     devices = _devices(dice)
     return write_tables(
         folder,

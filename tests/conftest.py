@@ -17,8 +17,9 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
-            # An offset of 5:45 exposes any hour or date that is wrongly taken in the session's zone.
+            # Odd offsets expose any hour or date that is wrongly taken in the session's or the JVM's zone.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
+            "spark.driver.extraJavaOptions": "-Duser.timezone=America/St_Johns",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

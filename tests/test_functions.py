@@ -66,7 +66,8 @@ def test_great_circle_distances(spark):
     }
     distances = evaluate(spark, LEG, degrees_apart, sphere.great_circle_km())
     assert distances == pytest.approx([degrees * KM_PER_DEGREE for degrees in degrees_apart.values()], rel=1e-12)
-    assert evaluate(spark, LEG, [(8, 8, 8, 8), (None, None, 8, 8)], sphere.great_circle_km()) == [0, None]
+    standing = [(8, 8, 8, 8), (8, 180, 8, -180), (-90, 10, -90, 70), (None, None, 8, 8)]
+    assert evaluate(spark, LEG, standing, sphere.great_circle_km()) == [0, 0, 0, None]
 
 
 def test_the_legacy_formula_takes_a_degree_for_a_radian(spark):
@@ -139,14 +140,14 @@ def test_geodesics_match_a_straight_walk(spark, formula, shortest_km, longest_km
 
 
 def test_times_are_utc_in_any_session_zone(spark):
-    times = frame(spark, {"at": "timestamp"}, [(instant(86_399.75),)]).withColumn("wall", clock.to_wall_clock("at"))
+    times = frame(spark, {"at": "timestamp"}, [(instant(86_399.75),)])
     converted = times.select(
         clock.utc_text("at"),
         clock.utc_date(F.unix_seconds("at")).cast("string"),
         clock.epoch_text("at"),
-        clock.from_wall_clock("wall"),
+        clock.from_utc_text(clock.utc_text("at")),
     )
-    assert rows_of(converted) == [("2024-02-26 23:59:59", "2024-02-26", "1708991999", instant(86_399.75))]
+    assert rows_of(converted) == [("2024-02-26 23:59:59", "2024-02-26", "1708991999", instant(86_399))]
 
 
 def test_kilometre_labels(spark):

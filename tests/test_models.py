@@ -93,8 +93,10 @@ def scatter_around_means(points, labels):
     return sum(((points[labels == label] - points[labels == label].mean(0)) ** 2).sum() for label in set(labels))
 
 
-def test_clusters_are_as_tight_as_the_best_of_all_assignments(spark):
+@pytest.mark.parametrize("outlier_factor", [1, 10_000])
+def test_clusters_are_as_tight_as_the_best_of_all_assignments(spark, outlier_factor):
     points = np.random.default_rng(6).lognormal(size=(8, 2)) * [1, 1e6]
+    points[0] *= outlier_factor
     rows = frame(spark, dict.fromkeys("xyz", "double"), [(*point, 0.1) for point in points.tolist()])
     labels = np.array([row.cluster for row in with_clusters(rows, "xyz", 4, "cluster").collect()])
     scaled = points / points.std(axis=0)

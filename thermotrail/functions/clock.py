@@ -21,8 +21,6 @@ MICROS = 1_000_000
 FIRST_EPOCH = 1_000_000_000
 LAST_EPOCH = 9_999_999_999
 
-_WALL_CLOCK_ORIGIN = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-
 
 def is_epoch_text(time: ColumnOrName) -> Column:
     """True for exactly ten ASCII digits."""
@@ -49,19 +47,14 @@ def utc_date(epoch_s: ColumnOrName) -> Column:
     return F.date_from_unix_date(F.floor(as_column(epoch_s) / DAY).cast("int"))
 
 
-def to_wall_clock(instant: str) -> Column:
-    """What a UTC clock shows at the instant in the named column, as a timestamp without a zone."""
-    return F.expr(f"{_WALL_CLOCK_ORIGIN} + INTERVAL 1 MICROSECOND * unix_micros(`{instant}`)")
-
-
-def from_wall_clock(wall_clock: str) -> Column:
-    """The instant at which a UTC clock shows the zoneless timestamp in the named column."""
-    return F.expr(f"timestamp_micros(timestampdiff(MICROSECOND, {_WALL_CLOCK_ORIGIN}, `{wall_clock}`))")
-
-
 def utc_text(instant: str) -> Column:
     """The instant in the named column, written like ``2024-02-26 09:05:00``."""
-    return F.substring(to_wall_clock(instant).cast("string"), 1, len("yyyy-MM-dd HH:mm:ss"))
+    return F.expr(f"string(TIMESTAMP_NTZ '1970-01-01 00:00:00' + INTERVAL 1 SECOND * unix_seconds(`{instant}`))")
+
+
+def from_utc_text(text: ColumnOrName) -> Column:
+    """The inverse of `utc_text`."""
+    return F.concat(F.trim(text), F.lit("Z")).cast("timestamp")
 
 
 def epoch_text(instant: ColumnOrName) -> Column:

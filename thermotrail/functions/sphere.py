@@ -31,28 +31,31 @@ PREVIOUS = point("prev_")
 NEXT = point("next_")
 
 
-def _central_angle(start: Point, end: Point, radians_per_unit: float) -> Column:
-    """The angle of the spherical law of cosines, from sums of squares of half angles.
+def _central_angle(start: Point, end: Point, half_turn: float = 180.0) -> Column:
+    """The angle of the spherical law of cosines in radians, for coordinates in which ``half_turn`` is half a turn.
 
-    Taking ``acos`` instead loses legs of a few centimetres and gives NaN for a device that stands still.
+    It is taken from sums of squares of half angles. ``acos`` would lose legs of a few centimetres and give NaN for
+    a device that stands still. Angles are reduced first, so that two names for one place, at a pole or on the
+    antimeridian, are exactly 0 apart.
     """
-    half = f"{radians_per_unit / 2!r}D"
+    half, turn = f"{math.pi / half_turn / 2}D", f"{2 * half_turn}D"
+    eastward = f"({end.longitude} - {start.longitude})"
+    east = f"({eastward} - {turn} * rint({eastward} / {turn})) * {half}"
     north = f"({end.latitude} - {start.latitude}) * {half}"
-    east = f"({end.longitude} - {start.longitude}) * {half}"
-    middle = f"({end.latitude} + {start.latitude}) * {half}"
+    from_pole = f"({half_turn}D - abs({end.latitude} + {start.latitude})) * {half}"
     return F.expr(f"""
-        2 * atan2(sqrt(pow(sin({north}) * cos({east}), 2) + pow(cos({middle}) * sin({east}), 2)),
-                  sqrt(pow(cos({north}) * cos({east}), 2) + pow(sin({middle}) * sin({east}), 2)))""")
+        2 * atan2(sqrt(pow(sin({north}) * cos({east}), 2) + pow(sin({from_pole}) * sin({east}), 2)),
+                  sqrt(pow(cos({north}) * cos({east}), 2) + pow(cos({from_pole}) * sin({east}), 2)))""")
 
 
 def great_circle_km(start: Point = PREVIOUS, end: Point = HERE, radius_km: float = EARTH_RADIUS_KM) -> Column:
     """The shortest distance in kilometres: 0 for equal positions, null if either is missing."""
-    return _central_angle(start, end, math.pi / 180) * radius_km
+    return _central_angle(start, end) * radius_km
 
 
 def great_circle_m(start: Point = PREVIOUS, end: Point = HERE) -> Column:
     """The shortest distance in metres."""
-    return _central_angle(start, end, math.pi / 180) * EARTH_RADIUS_M
+    return _central_angle(start, end) * EARTH_RADIUS_M
 
 
 def cosine_law_km(start: Point = PREVIOUS, end: Point = HERE) -> Column:
@@ -65,7 +68,7 @@ def legacy_cosine_law_km(start: Point = PREVIOUS, end: Point = HERE) -> Column:
 
     It is not a distance. Use it only to reproduce or audit those reports.
     """
-    return _central_angle(start, end, 1.0) * REPORT_RADIUS_KM
+    return _central_angle(start, end, half_turn=math.pi) * REPORT_RADIUS_KM
 
 
 def initial_bearing(start: Point, end: Point) -> Column:

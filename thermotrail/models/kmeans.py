@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 
 from thermotrail.functions.values import clamp
 
-# Cells widen away from the mean and stop at this index, which bounds the summary at 41 cells per column.
-_OUTERMOST_CELL = 20
-_CELLS_PER_DEVIATION = 5
+# Each column is cut at its quantiles, which resolve where the rows are, and at steps that widen away from the mean,
+# which keep outliers apart. Together they make at most 48 cells per column.
+_QUANTILE_CELLS = 16
+_STEPS_PER_SIDE = 16
+_STEPS_PER_DEVIATION = 4
+
 _TRIALS = 48
 _MAX_STEPS = 50
 _SETTLED_SHIFT = 1e-3
@@ -24,8 +27,7 @@ _SETTLED_SHIFT = 1e-3
 def with_clusters(rows: DataFrame, columns: Sequence[str], count: int, label: str, seed: int = 0) -> DataFrame:
     """Add ``label``: the number, from 0, of the nearest of at most ``count`` centres."""
     scaled = _standardized(rows, columns)
-    cells = [clamp(F.round(F.asinh(axis) * _CELLS_PER_DEVIATION), -_OUTERMOST_CELL, _OUTERMOST_CELL) for axis in scaled]
-    sizes, summary = _centroids(rows, scaled, F.array(*cells))
+    sizes, summary = _centroids(rows, scaled, _grid_cell(rows, scaled))
     if not len(summary):
         return rows.withColumn(label, F.lit(0))
 
@@ -48,6 +50,17 @@ def _standardized(rows: DataFrame, columns: Sequence[str]) -> list[Column]:
     ]
 
 
+def _grid_cell(rows: DataFrame, axes: Sequence[Column]) -> Column:
+    fractions = [number / _QUANTILE_CELLS for number in range(1, _QUANTILE_CELLS)]
+    quantiles = rows.agg(*(F.percentile_approx(axis, fractions) for axis in axes)).first()
+
+    def index(axis: Column, cuts: list[float] | None) -> Column:
+        step = clamp(F.round(F.asinh(axis) * _STEPS_PER_DEVIATION), -_STEPS_PER_SIDE, _STEPS_PER_SIDE)
+        return step + F.size(F.filter(F.lit(cuts or [0.0]), lambda cut: cut < axis))
+
+    return F.array(*map(index, axes, quantiles))
+
+
 def _centroids(rows: DataFrame, axes: Sequence[Column], group: Column) -> tuple[np.ndarray, np.ndarray]:
     """The sizes and mean positions of a bounded number of groups, in the order of the groups."""
     groups = sorted(rows.groupBy(group.alias("group")).agg(F.count("*"), *map(F.avg, axes)).collect())

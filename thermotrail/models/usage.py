@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from thermotrail.catalog import query
-from thermotrail.functions.clock import DAY, epoch_of
+from thermotrail.functions.clock import DAY, HOUR, MICROS, epoch_of
 from thermotrail.functions.values import clamp, is_finite
 from thermotrail.models.kmeans import with_clusters
 from thermotrail.models.least_squares import product_sums, ridge_weights
@@ -16,6 +16,7 @@ from thermotrail.plans.stored_hours import current_hours
 from thermotrail.sources.scratch import materialize
 from thermotrail.sources.tables import STORED_HOURS
 
+_HOUR_US = HOUR * MICROS
 _HISTORY_ROWS = 24
 _GLITCH_DEGREES = 20
 _LARGEST_LESSON_DEGREES = 8.0
@@ -29,20 +30,20 @@ def forecast_temperatures(hours: DataFrame, train_until: datetime) -> DataFrame:
     the hours before ``train_until``, learns how strongly a device returns to its recent level and how the time
     of day moves it.
     """
-    earlier = Window.partitionBy("device_id").orderBy("hour")
-    recent = earlier.rowsBetween(-_HISTORY_ROWS, -1)
+    in_order = Window.partitionBy("device_id").orderBy("hour_us")
+    recent, hour_before = in_order.rowsBetween(-_HISTORY_ROWS, -1), in_order.rangeBetween(-_HOUR_US, -_HOUR_US)
     phase = F.expr(f"2 * pi() * pmod(unix_seconds(hour), {DAY}) / {DAY}")
-    known = hours.where(is_finite("max_temperature")).select(
+    measured = hours.where(is_finite("max_temperature")).withColumn("hour_us", F.unix_micros("hour"))
+    known = measured.select(
         *DEVICE_HOUR,
         "max_temperature",
-        F.lag("hour").over(earlier).alias("previous_hour"),
-        F.lag("max_temperature").over(earlier).alias("previous_temperature"),
+        F.max("max_temperature").over(hour_before).alias("previous_temperature"),
         F.percentile("max_temperature", 0.5).over(recent).alias("level"),
         (F.sin(phase) - F.avg(F.sin(phase)).over(recent)).alias("daytime_sin"),
         (F.cos(phase) - F.avg(F.cos(phase)).over(recent)).alias("daytime_cos"),
     )
     start = F.expr(f"if(abs(previous_temperature - level) > {_GLITCH_DEGREES}, level, previous_temperature)")
-    cases = known.where("previous_hour = hour - INTERVAL 1 HOUR").withColumn("start", start)
+    cases = known.where("previous_temperature IS NOT NULL").withColumn("start", start)
     cases = materialize(cases.withColumn("to_level", F.expr("level - start")), "forecast-cases")
 
     features, is_training = ["to_level", "daytime_sin", "daytime_cos"], F.unix_seconds("hour") < epoch_of(train_until)

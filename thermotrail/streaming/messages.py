@@ -9,11 +9,10 @@ from thermotrail.catalog import query
 from thermotrail.functions.clock import MICROS, epoch_text
 from thermotrail.functions.sphere import HERE
 from thermotrail.operators.readings import is_valid_uplink
-from thermotrail.session import overridden
 from thermotrail.sources.scratch import cached
 from thermotrail.sources.tables import DEVICE_LOG, UPLINKS, schema_of
 from thermotrail.sources.versioned import Notes, Snapshot, VersionedTable
-from thermotrail.streaming.running import STATE_ON_DISK, apply_batches, replay, run_streams
+from thermotrail.streaming.running import apply_batches, replay, run_stateful_stream
 
 LATE_AFTER_S = 600
 
@@ -38,8 +37,7 @@ def drop_resends(
     else:
         distinct = valid.withWatermark("received_at", f"{remember_s} seconds").dropDuplicatesWithinWatermark(identity)
     writer = distinct.select(*_READING).writeStream.format("parquet").option("path", f"{target}/readings")
-    with overridden(spark, STATE_ON_DISK):
-        run_streams({"readings": writer}, target, every_s)
+    run_stateful_stream(spark, writer, target, every_s)
 
 
 def distinct_readings(spark: SparkSession, target: str) -> DataFrame:

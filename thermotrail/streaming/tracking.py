@@ -17,11 +17,10 @@ from thermotrail.functions.sphere import HERE, great_circle_km
 from thermotrail.operators.pieces import split_evenly, with_neighbours
 from thermotrail.operators.ranking import first_per_group
 from thermotrail.operators.readings import is_valid_uplink
-from thermotrail.session import overridden
 from thermotrail.sources.tables import UPLINKS
 from thermotrail.sources.versioned import Notes, Snapshot, VersionedTable, day_partition
 from thermotrail.streaming.messages import LATE_AFTER_S
-from thermotrail.streaming.running import STATE_ON_DISK, apply_batches, replay, run_streams
+from thermotrail.streaming.running import apply_batches, replay, run_stateful_stream
 
 _log = logging.getLogger(__name__)
 
@@ -58,8 +57,7 @@ def track_positions(spark: SparkSession, inbox: str, target: str, every_s: int |
         """The count only grows, so it tells which row is newer, and a repeated batch changes nothing."""
         table.replace_all(first_per_group(table.read().unionByName(batch), ["device_id"], [F.desc("positions_seen")]))
 
-    with overridden(spark, STATE_ON_DISK):
-        run_streams({"positions": changes.writeStream.outputMode("update").foreachBatch(upsert)}, target, every_s)
+    run_stateful_stream(spark, changes.writeStream.outputMode("update").foreachBatch(upsert), target, every_s)
 
 
 @query
