@@ -27,23 +27,31 @@ MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 SITE = {"device_id": "string", "latitude": "double", "longitude": "double"}
 
 
+@pytest.mark.parametrize("piece_rows", ["1", "6"], ids=["into ranges", "into slices of time"])
 @pytest.mark.parametrize(
     "name", ["hourly_rollup", "leg_distances", "reporting_sessions", "probe_rollup", "arrival_lag", "stream_legs"]
 )
-def test_results_do_not_change_when_crowded_buckets_are_cut(spark, awkward_dir, name):
+def test_results_do_not_change_when_crowded_buckets_are_cut(spark, awkward_dir, name, piece_rows):
     function = all_queries()[name]
-    with overridden(spark, {PIECE_ROWS_SETTING: "2", "spark.sql.shuffle.partitions": "13"}):
+    with overridden(spark, {PIECE_ROWS_SETTING: piece_rows, "spark.sql.shuffle.partitions": "13"}):
         assert_same_rows(function(spark, awkward_dir), run_sql(awkward_dir, plain_sql(function)))
 
 
-@pytest.mark.parametrize("spread_degrees", [0, 1e-3], ids=["identical rows", "stuck clock"])
-def test_one_crowded_second_is_cut_into_small_pieces(spark, spread_degrees):
-    rows = [log_row("hot", 0, position=(at * spread_degrees, 0)) for at in range(2000)]
+@pytest.mark.parametrize(
+    ("seconds", "step_degrees", "needs_ranges"),
+    [(1, 0, True), (1, 1e-3, True), (200, 1e-3, False)],
+    ids=["identical rows", "stuck clock", "many rows a second"],
+)
+def test_a_crowded_bucket_is_cut_into_small_pieces(spark, capsys, seconds, step_degrees, needs_ranges):
+    rows = [log_row("hot", at % seconds, position=(at * step_degrees, 0)) for at in range(2000)]
     readings = device_readings(frame(spark, DEVICE_LOG.columns, rows).repartition(20))
     with overridden(spark, {PIECE_ROWS_SETTING: "100"}):
-        sizes = [row["count"] for row in split_evenly(readings, 3600, READING_ORDER).groupBy(*PIECE).count().collect()]
+        pieces = split_evenly(readings, 3600, READING_ORDER, read_once=True)
+    sizes = [row["count"] for row in pieces.groupBy(*PIECE).count().collect()]
     assert sum(sizes) == 2000
     assert max(sizes) <= 300
+    pieces.explain()
+    assert ("rangepartitioning" in capsys.readouterr().out) == needs_ranges
 
 
 def test_a_silence_of_centuries_is_filled(spark):

@@ -23,7 +23,7 @@ from thermotrail.jobs.targets import HourlyTable
 from thermotrail.sources.tables import DEVICE_LOG, PROBE_LOG, UPLINKS
 from thermotrail.sources.versioned import Snapshot, read_table
 from thermotrail.streaming import devices, messages, probes, tracking
-from thermotrail.streaming.running import replay
+from thermotrail.streaming.replay import replay
 
 STREAMS = {
     "stream_ingest": (DEVICE_LOG, devices.land_readings, devices.landed_readings),

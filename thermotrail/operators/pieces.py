@@ -5,19 +5,24 @@ and only each piece's first and last row meet the rest of their device.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermotrail.functions.clock import HOUR, floor_to
+from thermotrail.session import shuffle_tasks
 from thermotrail.sources.scratch import materialize
 
 PIECE = ("device_id", "bucket_s", "piece")
 
+# The most rows that a piece should have. If unset, it is a task's fair share of the input, or the minimum below.
 PIECE_ROWS_SETTING = "spark.thermotrail.pieceRows"
-_DEFAULT_PIECE_ROWS = 100_000
+_MIN_PIECE_ROWS = 100_000
+
 _SAMPLED_ROWS_PER_PIECE = 100
-_RANGES_PER_TASK = 4
+_MAX_BUSY_DEVICES = 100
+_PIECES_PER_TASK = 4
 
 
 def split_by_time(rows: DataFrame, width_s: int = HOUR) -> DataFrame:
@@ -30,30 +35,58 @@ def split_by_time(rows: DataFrame, width_s: int = HOUR) -> DataFrame:
 def split_evenly(rows: DataFrame, width_s: int, order: Sequence[str], *, read_once: bool = False) -> DataFrame:
     """Add ``bucket_s`` and ``piece`` to rows of which any number may share a device and second.
 
-    ``order`` must follow ``epoch_s``. A sample shows whether some device's bucket is too large for one task.
-    If so, range partitioning cuts it wherever needed, even inside one second or a heap of identical rows.
+    ``order`` must follow ``epoch_s``. A sample decides on the cheapest cut that is fine enough: whole buckets,
+    shorter slices of time for a few busy devices, or else ranges of the order. Only ranges cost another shuffle,
+    but they can cut anywhere, even inside one second or a heap of identical rows.
 
-    Spark draws new range bounds for each branch of a plan, so the pieces are then written down, unless the
-    caller promises that its plan reads them only once.
+    Spark draws new range bounds for each branch of a plan, so ranges are written down, unless the caller promises
+    that its plan reads the pieces only once.
     """
-    spark, bucket_s = rows.sparkSession, floor_to("epoch_s", width_s)
-    piece_rows = int(spark.conf.get(PIECE_ROWS_SETTING, str(_DEFAULT_PIECE_ROWS)))
-    if not _has_group_above(rows.select("device_id", bucket_s.alias("bucket_s")), piece_rows):
+    crowding, bucket_s = _measure_crowding(rows, width_s), floor_to("epoch_s", width_s)
+    if not crowding.busy_devices:
         return split_by_time(rows, width_s)
 
-    ranges = _RANGES_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if crowding.seconds_per_piece and len(crowding.busy_devices) <= _MAX_BUSY_DEVICES:
+        slice_s = max(1, crowding.seconds_per_piece // _PIECES_PER_TASK)
+        piece = F.when(F.col("device_id").isin(crowding.busy_devices), floor_to("epoch_s", slice_s)).otherwise(0)
+        return rows.withColumns({"bucket_s": bucket_s, "piece": piece}).repartition(*PIECE)
+
     # The input split tells identical rows apart, and unlike a random salt it is the same when a task retries.
-    ranged = rows.withColumn("piece", F.spark_partition_id())
-    ranged = ranged.repartitionByRange(ranges, "device_id", *order, "piece")
-    pieces = ranged.withColumns({"piece": F.spark_partition_id(), "bucket_s": bucket_s})
+    salted = rows.withColumn("piece", F.spark_partition_id())
+    count = _PIECES_PER_TASK * shuffle_tasks(rows.sparkSession)
+    ranges = salted.repartitionByRange(count, "device_id", *order, "piece")
+    pieces = ranges.withColumns({"bucket_s": bucket_s, "piece": F.spark_partition_id()})
     return (pieces if read_once else materialize(pieces, "pieces")).repartition(*PIECE)
 
 
-def _has_group_above(keys: DataFrame, limit: int) -> bool:
-    """Whether, going by a sample, some row occurs more than ``limit`` times."""
-    fraction = min(1.0, _SAMPLED_ROWS_PER_PIECE / limit)
-    sizes = keys.sample(fraction, seed=0).groupBy(keys.columns).count()
-    return not sizes.where(F.col("count") > limit * fraction).isEmpty()
+class _Crowding(NamedTuple):
+    busy_devices: list[str]
+    """Devices with a bucket too large for one piece; one more than ``_MAX_BUSY_DEVICES`` at most."""
+    seconds_per_piece: int
+    """How many times the fullest second of any device fits into a piece."""
+
+
+def _measure_crowding(rows: DataFrame, width_s: int) -> _Crowding:
+    configured_rows = int(rows.sparkSession.conf.get(PIECE_ROWS_SETTING, "0"))
+    fraction = min(1.0, _SAMPLED_ROWS_PER_PIECE / (configured_rows or _MIN_PIECE_ROWS))
+    fullest = (
+        rows.select("device_id", "epoch_s")
+        .sample(fraction, seed=0)
+        .groupBy("device_id", "epoch_s")
+        .agg((F.count("*") / fraction).alias("in_second"))
+        .groupBy("device_id", floor_to("epoch_s", width_s))
+        .agg(F.sum("in_second").alias("in_bucket"), F.max("in_second").alias("in_second"))
+        .rollup("device_id")
+        .agg(F.sum("in_bucket").alias("total"), *(F.max(name).alias(name) for name in ("in_bucket", "in_second")))
+        .orderBy(F.desc("in_bucket"), F.asc_nulls_first("device_id"))
+        .take(_MAX_BUSY_DEVICES + 2)
+    )
+    if not fullest:
+        return _Crowding([], width_s)
+    fleet, *devices = fullest
+    piece_rows = configured_rows or max(_MIN_PIECE_ROWS, fleet.total / shuffle_tasks(rows.sparkSession))
+    busy_devices = [device.device_id for device in devices if device.in_bucket > piece_rows]
+    return _Crowding(busy_devices, int(piece_rows / fleet.in_second))
 
 
 def with_neighbours(

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from thermotrail.functions.sphere import AXES, HERE, great_circle_m, point, to_cartesian
 from thermotrail.operators.boxes import SLACK_M, bounding_box, gap_between, grid_cell, least_distance_to
+from thermotrail.session import shuffle_tasks
 from thermotrail.sources.scratch import materialize
 
 _TILE_DEVICES = 256
@@ -100,6 +101,6 @@ class Neighbourhoods:
             "latitude AS host_latitude",
             "longitude AS host_longitude",
         )
-        tasks = int(hosts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = shuffle_tasks(hosts.sparkSession)
         visitors, hosts = (side.repartition(tasks, "bucket_s", "host_cube", "tile") for side in (visitors, hosts))
         return visitors, hosts

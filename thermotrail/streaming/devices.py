@@ -18,7 +18,8 @@ from thermotrail.plans.hourly import hours_around_changes, recompute_hours
 from thermotrail.sources.scratch import cached
 from thermotrail.sources.tables import DEVICE_LOG, schema_of
 from thermotrail.sources.versioned import Notes, Snapshot, VersionedTable, day_partition
-from thermotrail.streaming.running import apply_batches, is_applied, replay, run_streams
+from thermotrail.streaming.replay import replay
+from thermotrail.streaming.running import apply_batches, is_applied, run_streams
 
 SLIDING_WINDOW_S = 300
 

@@ -12,7 +12,8 @@ from thermotrail.operators.readings import is_valid_uplink
 from thermotrail.sources.scratch import cached
 from thermotrail.sources.tables import DEVICE_LOG, UPLINKS, schema_of
 from thermotrail.sources.versioned import Notes, Snapshot, VersionedTable
-from thermotrail.streaming.running import apply_batches, replay, run_stateful_stream
+from thermotrail.streaming.replay import replay
+from thermotrail.streaming.running import apply_batches, run_stateful_stream
 
 LATE_AFTER_S = 600
 

@@ -13,7 +13,8 @@ from thermotrail.operators.readings import probe_readings
 from thermotrail.plans.probe_intervals import as_interval_rows, measure_totals, widen
 from thermotrail.sources.tables import PROBE_LOG
 from thermotrail.sources.versioned import Notes, Snapshot, VersionedTable, day_partition
-from thermotrail.streaming.running import apply_batches, replay
+from thermotrail.streaming.replay import replay
+from thermotrail.streaming.running import apply_batches
 
 _log = logging.getLogger(__name__)
 

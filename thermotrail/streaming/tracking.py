@@ -20,7 +20,8 @@ from thermotrail.operators.readings import is_valid_uplink
 from thermotrail.sources.tables import UPLINKS
 from thermotrail.sources.versioned import Notes, Snapshot, VersionedTable, day_partition
 from thermotrail.streaming.messages import LATE_AFTER_S
-from thermotrail.streaming.running import apply_batches, replay, run_stateful_stream
+from thermotrail.streaming.replay import replay
+from thermotrail.streaming.running import apply_batches, run_stateful_stream
 
 _log = logging.getLogger(__name__)
 
