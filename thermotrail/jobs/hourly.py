@@ -53,7 +53,8 @@ def hourly_rollup_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_hourly(spark: SparkSession, source: str, target: str, lookback_s: int = 0) -> HourlyTable:
     """Bring the hourly table up to date, starting with its newest hour, which may have been incomplete.
 
-    ``lookback_s`` starts that much earlier, to take in readings that arrived late.
+    ``lookback_s`` starts that much earlier, to take in readings that arrived late. Older hours stay as they are,
+    so a device that returns from a silence gets empty rows only from the start on.
     """
     readings, table = device_readings(DEVICE_LOG.read(spark, source)), HourlyTable(spark, target)
     mark_s = table.mark()
