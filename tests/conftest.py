@@ -7,6 +7,15 @@ from tests.awkward import write_awkward_tables
 from tests.support import write_tables
 from thermotrail.session import build_session
 
+JVM_OPTIONS = (
+    # No result may depend on the machine's time zone.
+    "-Duser.timezone=America/St_Johns",
+    # The test queries end before optimizing their code would pay off.
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseParallelGC",
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,9 +26,9 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
-            # Odd offsets expose any hour or date that is wrongly taken in the session's or the JVM's zone.
+            # An offset of 5:45 exposes any hour or date that is wrongly taken in the session's zone.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
-            "spark.driver.extraJavaOptions": "-Duser.timezone=America/St_Johns",
+            "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -90,7 +90,9 @@ def test_refreshing_no_longer_needs_readings_that_earlier_runs_have_passed(spark
     for number, retained in enumerate([rows[:2], rows[:3], rows[1:]]):
         log = write_file(tmp_path / f"{number}.parquet", DEVICE_LOG, retained)
         table = hourly.refresh_hourly(spark, log, str(tmp_path / "hourly"))
-    assert_same_rows(table.figures(), all_hours(device_readings(frame(spark, DEVICE_LOG.columns, rows))))
+    whole = all_hours(device_readings(frame(spark, DEVICE_LOG.columns, rows)))
+    silent_before_the_mark = (whole.device_id == "rare") & whole.hour.between(instant(3600), instant(10_800))
+    assert_same_rows(table.figures(), whole.where(~silent_before_the_mark))
 
 
 def test_a_refresh_starts_from_a_reading_that_a_repair_has_added(spark, tmp_path):

@@ -1,5 +1,7 @@
 """Every query that SQL can state returns what its statement returns, and every query copes with empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import assert_same_rows, run_sql
@@ -9,22 +11,31 @@ QUERIES = all_queries()
 STATED_IN_SQL = [name for name, function in QUERIES.items() if plain_sql(function)]
 
 
-@pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_awkward_rows(spark, awkward_dir, name):
-    expected = run_sql(awkward_dir, plain_sql(QUERIES[name]))
-    assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, awkward_dir), expected)
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The future result of each selected test's query. Small queries leave most cores idle, so several run at once."""
+
+    def run(name, path):
+        return QUERIES[name](spark.newSession(), path).toArrow()
+
+    selected = [test.callspec.params for test in request.session.items if test.module is request.module]
+    pool = ThreadPoolExecutor(6)
+    yield {
+        (case["name"], case["folder"]): pool.submit(run, case["name"], request.getfixturevalue(case["folder"]))
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_sample_data(spark, sample_dir, name):
-    assert_same_rows(QUERIES[name](spark, sample_dir), run_sql(sample_dir, plain_sql(QUERIES[name])))
+@pytest.mark.parametrize("folder", ["awkward_dir", "sample_dir", "empty_dir"])
+def test_query_matches_its_statement(request, results, folder, name):
+    expected = run_sql(request.getfixturevalue(folder), plain_sql(QUERIES[name]))
+    assert expected.num_rows > 0 or folder == "empty_dir"
+    assert_same_rows(results[name, folder].result(), expected)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    if name in STATED_IN_SQL:
-        assert_same_rows(result, run_sql(empty_dir, plain_sql(QUERIES[name])))
-    else:
-        assert result.collect() == []
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATED_IN_SQL])
+@pytest.mark.parametrize("folder", ["empty_dir"])
+def test_query_finds_nothing_in_empty_tables(results, folder, name):
+    assert results[name, folder].result().num_rows == 0

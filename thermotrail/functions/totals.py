@@ -14,29 +14,33 @@ from thermotrail.functions.values import ColumnOrName, as_column
 
 @dataclass(frozen=True)
 class Total:
-    """A value per row, the aggregate that folds many of them, and the same fold for just two."""
+    """A value per row, the name of the SQL aggregate that folds many of them, and the same fold for just two."""
 
     value: Column
-    aggregate: Callable[[ColumnOrName], Column]
+    function: str
     combine: Callable[[Column, Column], Column]
 
+    def aggregate(self, expression: str) -> Column:
+        """The fold over a SQL expression in place of the value."""
+        return F.expr(f"{self.function}({expression})")
+
 
 Totals = Mapping[str, Total]
 
 
 def largest(value: ColumnOrName) -> Total:
     """The greatest non-null value."""
-    return Total(as_column(value), F.max, F.greatest)
+    return Total(as_column(value), "max", F.greatest)
 
 
 def smallest(value: ColumnOrName) -> Total:
     """The least non-null value."""
-    return Total(as_column(value), F.min, F.least)
+    return Total(as_column(value), "min", F.least)
 
 
 def summed(value: ColumnOrName) -> Total:
     """The sum of the non-null values, null if there are none."""
-    return Total(as_column(value), F.sum, lambda left, right: F.coalesce(left + right, left, right))
+    return Total(as_column(value), "sum", lambda left, right: F.coalesce(left + right, left, right))
 
 
 def counted(value: ColumnOrName) -> Total:
@@ -46,14 +50,14 @@ def counted(value: ColumnOrName) -> Total:
 
 def united(bits: Column) -> Total:
     """The bits that are set in any row."""
-    return Total(bits, F.bit_or, lambda left, right: left.bitwiseOR(right))
+    return Total(bits, "bit_or", lambda left, right: left.bitwiseOR(right))
 
 
 def over_rows(totals: Totals) -> list[Column]:
     """Aggregates that compute the totals from rows."""
-    return [total.aggregate(total.value).alias(name) for name, total in totals.items()]
+    return [F.call_function(total.function, total.value).alias(name) for name, total in totals.items()]
 
 
 def over_parts(totals: Totals) -> list[Column]:
     """Aggregates that merge totals computed earlier, found in columns of the same names."""
-    return [total.aggregate(name).alias(name) for name, total in totals.items()]
+    return [F.expr(f"{total.function}({name}) AS {name}") for name, total in totals.items()]

@@ -63,30 +63,28 @@ class _Crowding(NamedTuple):
     busy_devices: list[str]
     """Devices with a bucket too large for one piece; one more than ``_MAX_BUSY_DEVICES`` at most."""
     seconds_per_piece: int
-    """How many times the fullest second of any device fits into a piece."""
+    """How many times their fullest second fits into a piece."""
 
 
 def _measure_crowding(rows: DataFrame, width_s: int) -> _Crowding:
     configured_rows = int(rows.sparkSession.conf.get(PIECE_ROWS_SETTING, "0"))
     fraction = min(1.0, _SAMPLED_ROWS_PER_PIECE / (configured_rows or _MIN_PIECE_ROWS))
-    fullest = (
-        rows.select("device_id", "epoch_s")
-        .sample(fraction, seed=0)
-        .groupBy("device_id", "epoch_s")
-        .agg((F.count("*") / fraction).alias("in_second"))
-        .groupBy("device_id", floor_to("epoch_s", width_s))
-        .agg(F.sum("in_second").alias("in_bucket"), F.max("in_second").alias("in_second"))
-        .rollup("device_id")
-        .agg(F.sum("in_bucket").alias("total"), *(F.max(name).alias(name) for name in ("in_bucket", "in_second")))
-        .orderBy(F.desc("in_bucket"), F.asc_nulls_first("device_id"))
-        .take(_MAX_BUSY_DEVICES + 2)
+    sample = rows.select("device_id", "epoch_s").sample(fraction, seed=0)
+    sizes = sample.rollup("device_id", floor_to("epoch_s", width_s).alias("bucket_s"), "epoch_s").count()
+    per_device = sizes.groupBy("device_id").agg(
+        F.expr(f"max(count) / {fraction}D AS total"),
+        F.expr(f"max(count) FILTER (WHERE bucket_s IS NOT NULL) / {fraction}D AS in_bucket"),
+        F.expr(f"max(count) FILTER (WHERE epoch_s IS NOT NULL) / {fraction}D AS in_second"),
     )
+    # The rollup's grand total has no device and no bucket, and so comes first.
+    fullest = per_device.orderBy(F.desc_nulls_first("in_bucket")).take(_MAX_BUSY_DEVICES + 2)
     if not fullest:
         return _Crowding([], width_s)
     fleet, *devices = fullest
     piece_rows = configured_rows or max(_MIN_PIECE_ROWS, fleet.total / shuffle_tasks(rows.sparkSession))
-    busy_devices = [device.device_id for device in devices if device.in_bucket > piece_rows]
-    return _Crowding(busy_devices, int(piece_rows / fleet.in_second))
+    busy = [device for device in devices if device.in_bucket > piece_rows]
+    fullest_second = max((device.in_second for device in busy), default=1)
+    return _Crowding([device.device_id for device in busy], int(piece_rows / fullest_second))
 
 
 def with_neighbours(

@@ -37,8 +37,8 @@ def trailing_statistics(readings: DataFrame, span_s: int = 300) -> DataFrame:
     windows = events.withColumns(
         {
             name: total.combine(
-                total.aggregate(F.expr(f"if(enters, {name}, NULL)")).over(forwards),
-                total.aggregate(F.expr(f"if(enters, NULL, {name})")).over(backwards),
+                total.aggregate(f"if(enters, {name}, NULL)").over(forwards),
+                total.aggregate(f"if(enters, NULL, {name})").over(backwards),
             )
             for name, total in totals.items()
         }
