@@ -56,6 +56,12 @@ def test_a_writer_that_missed_a_change_cannot_publish(spark, tmp_path):
     assert content(spark, tmp_path) == [(1, "first")]
 
 
+def test_a_folder_of_other_files_is_not_taken_for_an_empty_table(spark, tmp_path):
+    write_file(tmp_path / "export.parquet", DEVICE_LOG, [])
+    with pytest.raises(FileExistsError, match="no versioned table"):
+        open_table(spark, tmp_path)
+
+
 def test_reading_an_absent_table_creates_nothing(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_table(spark, str(tmp_path))

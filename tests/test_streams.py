@@ -24,6 +24,7 @@ from thermotrail.sources.tables import DEVICE_LOG, PROBE_LOG, UPLINKS
 from thermotrail.sources.versioned import Snapshot, read_table
 from thermotrail.streaming import devices, messages, probes, tracking
 from thermotrail.streaming.replay import replay
+from thermotrail.streaming.running import is_applied
 
 STREAMS = {
     "stream_ingest": (DEVICE_LOG, devices.land_readings, devices.landed_readings),
@@ -109,6 +110,25 @@ def test_each_run_reads_only_new_rows(spark, deliver, target):
     assert probes.daily_totals(spark, target).select("readings", "avg_temperature").collect() == [(2, 2.5)]
 
 
+def test_a_backlog_is_worked_off_in_several_batches(spark, tmp_path, deliver, target, monkeypatch):
+    monkeypatch.setattr("thermotrail.sources.tables.BATCH_BYTES", 1)
+    for hour in (2, 0):
+        write_file(tmp_path / "inbox" / f"waiting-{hour}.parquet", DEVICE_LOG, [log_row("a", hour * 3600)])
+    deliver(devices.keep_hours_current, DEVICE_LOG, [log_row("a", 3600, position=(0, 1))])
+
+    table = HourlyTable(spark, target)
+    assert table.notes["batch"] == 2
+    assert sum(row.distance for row in table.read().collect()) == pytest.approx(2000 * KM_PER_DEGREE)
+
+
+def test_a_batch_older_than_the_tables_last_is_refused(spark, target):
+    table = HourlyTable(spark, target)
+    table.publish([], notes={"batch": 5})
+    assert [is_applied({"batch": number}, table) for number in (5, 6)] == [True, False]
+    with pytest.raises(ValueError, match="ahead of its stream"):
+        is_applied({"batch": 0}, table)
+
+
 def test_resends_are_forgotten_only_on_request(spark, deliver, target):
     run = partial(deliver, partial(messages.drop_resends, remember_s=60), UPLINKS)
     run([uplink(1, "a", 10, 0)])

@@ -40,6 +40,9 @@ def nearest_devices(
     for level in range(1, depth + 1):
         finer = sites.groupBy(_cell(level - 1).alias("cell"), _cell(level).alias("finer_cell"))
         finer = finer.agg(F.count("*").alias("devices"), bounding_box().alias("box"))
+        if level == 1:
+            # All seekers start in the same cell. It has at most _SPLIT ** 3 parts, which can go to them instead.
+            finer = F.broadcast(finer)
         promising = _drop_hopeless_cells(frontier.join(finer, "cell"), seeker_id, count)
         frontier = promising.select(seeker_id, *HERE, *AXES, F.col("finer_cell").alias("cell"))
 

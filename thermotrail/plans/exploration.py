@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from thermotrail.catalog import query
-from thermotrail.functions.clock import DAY, epoch_of
+from thermotrail.functions.clock import DAY, HOUR, epoch_of, floor_to
 from thermotrail.operators.pieces import split_by_time, with_neighbours
 from thermotrail.operators.quantiles import QUARTILES, quantile_of_ranked, with_ranks
 from thermotrail.operators.ranking import first_per_group
@@ -93,16 +93,28 @@ def downsample_for_chart(readings: DataFrame, slices: int = 100) -> DataFrame:
 
     A line through these looks like the full line at one slice per pixel (Jugel et al., 2014).
     """
-    measured = readings.where("temperature IS NOT NULL")
-    spans = measured.groupBy("device_id").agg(F.min("epoch_s").alias("first_s"), F.max("epoch_s").alias("last_s"))
+    hour_s, device = floor_to("epoch_s", HOUR).alias("hour_s"), Window.partitionBy("device_id")
+    # A device's span is repeated for each of its hours, so that the join does not gather its points in one task.
+    spans = (
+        readings.where("temperature IS NOT NULL")
+        .groupBy("device_id", hour_s)
+        .agg(F.min("epoch_s").alias("first_s"), F.max("epoch_s").alias("last_s"))
+        .withColumns({"first_s": F.min("first_s").over(device), "last_s": F.max("last_s").over(device)})
+    )
     slice_number = F.expr(f"int({slices} * (epoch_s - first_s) div (last_s - first_s + 1)) AS slice")
     candidates = [
         F.expr(f"min(struct({rank} AS rank, epoch_s, temperature))").dropFields("rank")
         for rank in ("epoch_s", "-epoch_s", "temperature", "-bigint(temperature)")
     ]
-    kept = temperature_points(readings).join(spans, "device_id").groupBy("device_id", slice_number)
-    points = kept.agg(F.array_distinct(F.array(*candidates)).alias("kept")).select("*", F.inline("kept"))
-    return points.selectExpr("device_id", "timestamp_seconds(epoch_s) AS time", "slice", "temperature")
+    return (
+        temperature_points(readings)
+        .select("*", hour_s)
+        .join(spans, ["device_id", "hour_s"])
+        .groupBy("device_id", slice_number)
+        .agg(F.array_distinct(F.array(*candidates)).alias("kept"))
+        .select("device_id", "slice", F.inline("kept"))
+        .selectExpr("device_id", "timestamp_seconds(epoch_s) AS time", "slice", "temperature")
+    )
 
 
 @query

@@ -27,6 +27,10 @@ class Folder:
         matches = self._matches(pattern)
         return _name_of(matches[-1], pattern) if matches else None
 
+    def has_data(self) -> bool:
+        """Whether the folder holds anything that Spark would read: a name that starts with neither ``_`` nor ``.``."""
+        return self.find_last("[^_.]*") is not None
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._file_system.open(self._hadoop_path(self / name))

@@ -9,6 +9,8 @@ from thermotrail.sources.files import Folder
 
 Columns = Mapping[str, str]
 
+BATCH_BYTES = 100 * 2**30
+
 # What a probe measures: the name in rollup columns, and the column of the probe log that feeds it.
 PROBE_MEASURES = {
     "temperature": "temperature",
@@ -53,7 +55,7 @@ class Table:
 
     def read_or_empty(self, spark: SparkSession, path: str) -> DataFrame:
         """Like `read`, for a folder that has no rows until the first `append`."""
-        return self.read(spark, path) if _has_files(spark, path) else no_rows(spark, self.columns)
+        return self.read(spark, path) if Folder(spark, path).has_data() else no_rows(spark, self.columns)
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """The declared columns, in their order and types."""
@@ -62,12 +64,16 @@ class Table:
     def append(self, rows: DataFrame, path: str) -> None:
         """Add rows to a folder, in the types of the files already there, or create it."""
         spark = rows.sparkSession
-        columns = self._as_stored(spark, path) if _has_files(spark, path) else self.columns
+        columns = self._as_stored(spark, path) if Folder(spark, path).has_data() else self.columns
         _cast(rows, columns).write.mode("append").parquet(path)
 
-    def stream(self, spark: SparkSession, inbox: str) -> DataFrame:
-        """Read the files that arrive anywhere below ``inbox`` as a stream with the declared schema."""
-        return spark.readStream.schema(schema_of(self.columns)).parquet(inbox, recursiveFileLookup=True)
+    def stream(self, spark: SparkSession, inbox: str, *, all_at_once: bool = False) -> DataFrame:
+        """Read the files that arrive anywhere below ``inbox`` as a stream with the declared schema.
+
+        A backlog is worked off in batches of about ``BATCH_BYTES``, unless it must be taken ``all_at_once``.
+        """
+        reader = spark.readStream.schema(schema_of(self.columns)).option("recursiveFileLookup", True)
+        return (reader if all_at_once else reader.option("maxBytesPerTrigger", BATCH_BYTES)).parquet(inbox)
 
     def _as_stored(self, spark: SparkSession, path: str) -> Columns:
         stored = dict(spark.read.parquet(path).dtypes) if self.converted else {}
@@ -80,10 +86,6 @@ def _cast(rows: DataFrame, columns: Columns) -> DataFrame:
     return rows.withColumns(casts).selectExpr(*columns)
 
 
-def _has_files(spark: SparkSession, path: str) -> bool:
-    return Folder(spark, path).find_last("[^_.]*") is not None
-
-
 DEVICE_LOG = Table(
     "devices",
     {"device_id": "string", "temperature": "int", "location": "string", "time": "string"},

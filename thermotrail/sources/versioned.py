@@ -95,6 +95,8 @@ class VersionedTable(Snapshot):
         try:
             super().__init__(spark, path)
         except FileNotFoundError:
+            if self.folder.has_data():
+                raise FileExistsError(f"{path} holds files, but no versioned table") from None
             self._save({"number": 0, "columns": dict(columns), "folders": [], "notes": {}})
         self._version["columns"].update(columns)
         self._partition = partition

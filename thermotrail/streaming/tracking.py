@@ -67,6 +67,11 @@ def stream_latest_position(spark: SparkSession, data_dir: str) -> DataFrame:
     return Snapshot(spark, replay(UPLINKS.load(spark, data_dir), track_positions)).read()
 
 
+def _in_order_of_arrival(spark: SparkSession, inbox: str) -> DataFrame:
+    """The uplinks in batches of whole deliveries, since the files of one delivery have no order among them."""
+    return UPLINKS.stream(spark, inbox, all_at_once=True)
+
+
 def _advance_clock(table: VersionedTable, first_us: int | None, last_us: int | None) -> int | None:
     """The newest arrival after a batch whose arrivals span the given microseconds, or None before any."""
     clock_us = table.notes.get("clock_us")
@@ -99,7 +104,7 @@ def track_legs(spark: SparkSession, inbox: str, target: str, every_s: int | None
         table.publish(table.stage(legs.withColumn("is_settled", is_settled)), [OPEN], notes)
         _log.info("refused %d uplinks of batch %d", refused, note["batch"])
 
-    apply_batches(UPLINKS.stream(spark, inbox), table, apply, every_s)
+    apply_batches(_in_order_of_arrival(spark, inbox), table, apply, every_s)
     return table.notes.get("refused", 0)
 
 
@@ -150,7 +155,7 @@ def watch_for_silence(spark: SparkSession, inbox: str, target: str, every_s: int
         staged = table.stage(pauses.where("is_overdue OR resumed_at IS NULL"))
         table.publish(staged, [OPEN, IN_CONTACT], {**note, "clock_us": clock_us})
 
-    apply_batches(UPLINKS.stream(spark, inbox), table, apply, every_s)
+    apply_batches(_in_order_of_arrival(spark, inbox), table, apply, every_s)
 
 
 def silence_alerts(spark: SparkSession, target: str) -> DataFrame:
