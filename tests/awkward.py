@@ -89,7 +89,9 @@ def _devices(dice):
 
 
 def _spell(dice, device_id, second, site):
-    (latitude, longitude), temperature, speed = site, dice.choice([25, 41, 44]), 0.0
+    latitude, longitude = site
+    temperature = dice.choice([25, 41, 44])
+    speed = 0.0
     for _ in range(110):
         second += dice.choice(PAUSES)
         speed = _sometimes(dice, speed, 0.0, 0.0, 1e-5, 1e-4)
@@ -104,7 +106,8 @@ def _probes(dice):
     rows = [("a", time, 1.0, 1.0, 1.0, 1.0, None) for time in (None, 12, -ORIGIN, ORIGIN * 1000)]
     rows += [(None, ORIGIN, 1.0, 1.0, 1.0, 1.0, None), ("blank", ORIGIN + 9000, None, NAN, INF, -INF, "{}")]
     for number, device_id in enumerate(IDS[:6]):
-        launch, (latitude, longitude) = (85_800 if number < 4 else 3000), SITES[number % len(SITES)]
+        launch = 85_800 if number < 4 else 3000
+        latitude, longitude = SITES[number % len(SITES)]
         for elapsed in range(1300 - 150 * number):
             in_blackout = 585 <= elapsed < 625 and number != 0
             if in_blackout or 200 <= elapsed < 258 + number or dice.random() < 0.04:

@@ -133,7 +133,8 @@ def walk_straight(latitude, longitude, bearing, kilometres, steps=2000):
 )
 def test_geodesics_match_a_straight_walk(spark, formula, shortest_km, longest_km):
     random = np.random.default_rng(1)
-    start, kilometres = random.uniform([-90, -180], [90, 180], (300, 2)).T, np.linspace(shortest_km, longest_km, 300)
+    start = random.uniform([-90, -180], [90, 180], (300, 2)).T
+    kilometres = np.linspace(shortest_km, longest_km, 300)
     end = walk_straight(*start, random.uniform(0, 360, 300), kilometres)
     legs = np.column_stack([*start, *end]).tolist()
     assert evaluate(spark, LEG, legs, formula()) == pytest.approx(kilometres, rel=1e-6)

@@ -108,7 +108,8 @@ def test_a_refresh_starts_from_a_reading_that_a_repair_has_added(spark, tmp_path
 
 
 def test_compaction_loses_nothing_and_can_be_repeated(spark, awkward_dir, stored_table):
-    target, without_hour = stored_table.folder.path, stored_table.read().where("hour IS NULL")
+    target = stored_table.folder.path
+    without_hour = stored_table.read().where("hour IS NULL")
     with stopped_at(HourlyTable, "publish"):
         hourly.compact_hourly(spark, target)
     expected = run_sql(awkward_dir, plain_sql(hourly.stored_rollup_compact))
@@ -118,7 +119,8 @@ def test_compaction_loses_nothing_and_can_be_repeated(spark, awkward_dir, stored
 
 
 def test_a_repaired_table_agrees_with_the_repaired_log(spark, awkward_dir, tmp_path):
-    log, target = raw_log.writable_log_copy(spark, awkward_dir), str(tmp_path)
+    log = raw_log.writable_log_copy(spark, awkward_dir)
+    target = str(tmp_path)
 
     def from_the_log():
         return reported_hours(device_readings(DEVICE_LOG.read(spark, log)))
@@ -145,7 +147,8 @@ def test_probe_widths_load_separately_and_without_duplicates(spark, awkward_dir,
 
 
 def test_catching_up_retries_without_duplicates_and_then_rests(spark, awkward_dir, tmp_path):
-    run_log, target = str(tmp_path / "runs"), str(tmp_path / "probes")
+    run_log = str(tmp_path / "runs")
+    target = str(tmp_path / "probes")
     arguments = (spark, PROBE_LOG.path_in(awkward_dir), run_log, target)
     ROLLUP_RUNS.append(ROLLUP_RUNS.load(spark, awkward_dir), run_log)
     with stopped_at(Table, "append"):

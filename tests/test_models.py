@@ -22,7 +22,8 @@ def filter_one_by_one(samples):
             elapsed = sample.epoch_s - previous.epoch_s
             level += speed * elapsed
             error = sample.height - level
-            level, speed = level + 0.3 * error, speed + 0.05 * error / elapsed
+            level = level + 0.3 * error
+            speed = speed + 0.05 * error / elapsed
         else:
             level, speed = sample.height, 0
         previous = sample
@@ -41,7 +42,8 @@ def test_heights_from_pressure_are_far_better_than_the_mean(spark, sample_dir):
     rows = as_pandas(heights.height_from_pressure(spark, sample_dir))
     assert len(rows) == len(select(sample_dir, "FROM samples WHERE air_pressure > 0"))
     assert np.isfinite(rows["predicted_height"]).all()
-    error, spread = rows["predicted_height"] - rows["height"], rows["height"] - rows["height"].mean()
+    error = rows["predicted_height"] - rows["height"]
+    spread = rows["height"] - rows["height"].mean()
     assert error.abs().mean() < 0.05 * spread.abs().mean()
 
 
@@ -80,7 +82,8 @@ def test_temperature_forecast_beats_the_previous_hour(spark, sample_dir):
 
 
 def test_temperature_forecast_does_not_look_ahead(spark, awkward_dir):
-    hours, turn = current_hours(STORED_HOURS.load(spark, awkward_dir)), F.lit(instant(5 * 3600))
+    hours = current_hours(STORED_HOURS.load(spark, awkward_dir))
+    turn = F.lit(instant(5 * 3600))
     altered = hours.withColumn("max_temperature", F.col("max_temperature") + (F.col("hour") >= turn).cast("int") * 9)
     before, after = (
         usage.forecast_temperatures(given, instant(0)).where(F.col("hour") <= turn).drop("max_temperature")
@@ -183,6 +186,8 @@ def test_each_fault_raises_the_risk_and_is_named(spark):
     faults = {
         "healthy": ("true", "usual"),
         "slow": ("second % 30 = 0", "usual"),
+        "always lossy": ("second % 5 < 2", "usual"),
+        "new and lossy": ("second % 5 < 2 AND is_late", "usual"),
         "gap_growth": ("second % 5 < 2 OR NOT is_late", "usual"),
         "stuck_share": ("true", "if(is_late, 22, usual)"),
         "dead_share": ("true", "if(is_late, NULL, usual)"),
@@ -199,8 +204,9 @@ def test_each_fault_raises_the_risk_and_is_named(spark):
     history = [(0, name, instant(-3600 * back), 21.0 + back % 3, 1, 0.0) for name in faults for back in range(30)]
 
     scores = as_pandas(failure_risk.score_failure_risk(readings, frame(spark, STORED_HOURS.columns, history)))
-    sound, failing = (scores[scores["device_id"].isin(["healthy", "slow"]) == is_sound] for is_sound in (True, False))
-    assert (len(sound), len(failing)) == (2, 4)
+    is_failing = scores["device_id"].isin(failure_risk.HALF_RISK_AT)
+    sound, failing = scores[~is_failing], scores[is_failing]
+    assert (len(sound), len(failing)) == (4, 4)
     assert sound["risk"].max() < 0.05 < 0.8 < failing["risk"].min()
     assert failing["cause"].tolist() == failing["device_id"].tolist()
 

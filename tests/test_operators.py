@@ -55,7 +55,8 @@ def test_a_crowded_bucket_is_cut_into_small_pieces(spark, capsys, seconds, step_
 
 
 def test_a_silence_of_centuries_is_filled(spark):
-    hours, columns = 2_500_000, {"device_id": "string", "bucket_s": "bigint", "n": "int"}
+    hours = 2_500_000
+    columns = {"device_id": "string", "bucket_s": "bigint", "n": "int"}
     filled = fill_empty_buckets(frame(spark, columns, [("a", 0, 1), ("a", hours * 3600, 2)]), 3600, {"n": 0})
     summary = filled.agg(F.count("n"), F.sum("n"), F.sum("bucket_s")).first()
     assert summary == (hours + 1, 3, 3600 * hours * (hours + 1) // 2)
@@ -133,7 +134,8 @@ def test_neighbourhoods_miss_no_pair_and_link_crowds_sparsely(spark):
     neighbourhoods = Neighbourhoods(places, 50, tile_devices=5)
 
     assert sorted(neighbourhoods.close_pairs().select("device_a", "device_b").collect()) == sorted(close)
-    links, ids = neighbourhoods.spanning_links().collect(), [site[0] for site in sites]
+    links = neighbourhoods.spanning_links().collect()
+    ids = [site[0] for site in sites]
     assert components_of(ids, links) == components_of(ids, close)
     assert len(links) < len(close) / 10
 

@@ -89,7 +89,8 @@ def test_resampling_to_another_width(spark):
 
 def test_stacking_undoes_side_by_side(spark):
     readings = readings_of(spark, JOURNEY)
-    series, devices = resampling.resample(readings, 3600), resampling.busiest_devices(readings, 3)
+    series = resampling.resample(readings, 3600)
+    devices = resampling.busiest_devices(readings, 3)
     assert devices == ["a", "b", None]
     assert_same_rows(resampling.stacked(resampling.side_by_side(series, devices)), series)
 
@@ -136,7 +137,8 @@ def test_samples_are_repeatable_and_uniform(spark):
 def test_geodesic_totals_mix_short_and_long_legs(spark):
     positions = [(0, 0), (0, 0), (0, 1), None, (0, 0), (90, 0), (0, 0), (90, 0)]
     log = frame(spark, PROBE_LOG.columns, [probe_row("p", at, position=p) for at, p in enumerate(positions)])
-    geodesic_km, sphere_km = 111.319491 + 3 * 10_001.965729, 271 * KM_PER_DEGREE
+    geodesic_km = 111.319491 + 3 * 10_001.965729
+    sphere_km = 271 * KM_PER_DEGREE
     assert rows_of(distances.compare_earth_models(probe_readings(log))) == [
         ("p", instant(0), 5, pytest.approx(geodesic_km, rel=1e-8), pytest.approx(sphere_km))
     ]
@@ -189,7 +191,8 @@ def test_simplified_tracks_stay_close_and_are_as_short_as_by_recursion(spark, da
 
     recursive_total = 0
     for _, track in fixes.groupby(["device_id", fixes["epoch_s"] // 3600]):
-        spots, corners = unit_vector(track["latitude"], track["longitude"]), np.flatnonzero(track["side"] == "both")
+        spots = unit_vector(track["latitude"], track["longitude"])
+        corners = np.flatnonzero(track["side"] == "both")
         assert (corners[0], corners[-1]) == (0, len(track) - 1)
         for start, end in pairwise(corners):
             assert metres_to_arc(spots[start:end], spots[start], spots[end]).max() <= 25

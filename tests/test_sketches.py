@@ -39,7 +39,8 @@ def test_active_devices_of_a_large_fleet(spark):
 
 
 def assert_finds_busy_cells(estimates, counts):
-    total, found = sum(counts.values()), {(row.cell_y, row.cell_x): row for row in estimates.collect()}
+    total = sum(counts.values())
+    found = {(row.cell_y, row.cell_x): row for row in estimates.collect()}
     assert {cell for cell, count in counts.items() if count >= 0.005 * total} <= set(found)
     for cell, row in found.items():
         assert counts[cell] >= 0.004 * total

@@ -49,7 +49,8 @@ def test_rows_of_a_stopped_write_never_show(spark, tmp_path):
 
 
 def test_a_writer_that_missed_a_change_cannot_publish(spark, tmp_path):
-    first, second = open_table(spark, tmp_path), open_table(spark, tmp_path)
+    first = open_table(spark, tmp_path)
+    second = open_table(spark, tmp_path)
     first.append(frame(spark, COLUMNS, [(1, "first")]))
     with pytest.raises(FileExistsError):
         second.append(frame(spark, COLUMNS, [(1, "second")]))

@@ -96,7 +96,8 @@ def test_a_late_reading_corrects_its_hour_and_the_next_even_after_a_stop(spark,
         run([log_row("a", day, position=(0, 1))])
     run([])
 
-    table, degree_m = HourlyTable(spark, target), pytest.approx(1000 * KM_PER_DEGREE)
+    table = HourlyTable(spark, target)
+    degree_m = pytest.approx(1000 * KM_PER_DEGREE)
     hours = table.figures().orderBy("hour").select("data_points", "distance")
     assert rows_of(hours) == [(1, 0), (1, degree_m), (1, degree_m), (1, 0)]
     assert {folder.split("/")[0] for folder in set(table.folders) - before} == {"day=2024-02-27", "day=2024-02-28"}

@@ -74,7 +74,8 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _add_command(add_parser: Callable[..., argparse.ArgumentParser], name: str, function: Callable) -> None:
-    description, types = inspect.getdoc(function), typing.get_type_hints(function)
+    description = inspect.getdoc(function)
+    types = typing.get_type_hints(function)
     command = add_parser(name, help=description.splitlines()[0], description=description)
     command.set_defaults(function=function)
     for parameter in inspect.signature(function).parameters.values():
@@ -92,7 +93,9 @@ def _add_command(add_parser: Callable[..., argparse.ArgumentParser], name: str,
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
     options = vars(build_parser().parse_args(arguments))
-    function, rows, save_to = options.pop("function"), options.pop("rows", None), options.pop("save_to", None)
+    function = options.pop("function")
+    rows = options.pop("rows", None)
+    save_to = options.pop("save_to", None)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
 

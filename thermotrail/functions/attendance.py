@@ -15,7 +15,8 @@ MASKS = tuple(f"heard_in_minute_{minute}" for minute in range(TEN_MINUTES // MIN
 
 def attendance_masks() -> dict[str, Total]:
     """Totals that mark the ``epoch_s`` of each row."""
-    minute_of_row, bit = f"epoch_s % {TEN_MINUTES} div {MINUTE}", f"shiftleft(1L, int(epoch_s % {MINUTE}))"
+    minute_of_row = f"epoch_s % {TEN_MINUTES} div {MINUTE}"
+    bit = f"shiftleft(1L, int(epoch_s % {MINUTE}))"
     return {
         name: united(F.expr(f"if({minute_of_row} = {minute}, {bit}, 0L)"))
         for minute, name in enumerate(MASKS)

@@ -28,7 +28,8 @@ def short_geodesic_km(start: Point = PREVIOUS, end: Point = HERE) -> Column:
         normal = f"{EQUATORIAL_RADIUS_KM}D / sqrt(1 - {_ECCENTRICITY_SQUARED}D * pow(sin({latitude}), 2))"
         return f"({normal} * cos({latitude}))", f"({normal} * {1 - _ECCENTRICITY_SQUARED}D * sin({latitude}))"
 
-    (out_1, up_1), (out_2, up_2) = from_axis_and_equator(start), from_axis_and_equator(end)
+    out_1, up_1 = from_axis_and_equator(start)
+    out_2, up_2 = from_axis_and_equator(end)
     across = f"4 * {out_1} * {out_2} * pow(sin(radians({end.longitude} - {start.longitude}) / 2), 2)"
     chord = f"sqrt(pow({out_2} - {out_1}, 2) + pow({up_2} - {up_1}, 2) + {across})"
     return F.expr(f"{2 * EARTH_RADIUS_KM}D * asin({chord} / {2 * EARTH_RADIUS_KM}D)")
@@ -52,17 +53,20 @@ def _solve(lat_1: np.ndarray, lon_1: np.ndarray, lat_2: np.ndarray, lon_2: np.nd
     """
     wanted = np.radians(np.abs((lon_2 - lon_1 + 180) % 360 - 180))
     swap = np.abs(lat_2) > np.abs(lat_1)
-    outer, inner = np.where(swap, lat_2, lat_1), np.where(swap, lat_1, lat_2)
+    outer = np.where(swap, lat_2, lat_1)
+    inner = np.where(swap, lat_1, lat_2)
     mirror = np.where(outer > 0, -1, 1)
     start, end = (np.arctan((1 - FLATTENING) * np.tan(np.radians(lat * mirror))) for lat in (outer, inner))
     # Starting a hair south of the equator spares legs along it a case of their own.
     start = np.minimum(start, -1e-12)
 
-    low, high = np.full_like(wanted, -np.pi / 2), np.full_like(wanted, np.pi / 2)
+    low = np.full_like(wanted, -np.pi / 2)
+    high = np.full_like(wanted, np.pi / 2)
     for _ in range(_BISECTIONS):
         middle = (low + high) / 2
         falls_short = _follow(start, end, middle)[0] < wanted
-        low, high = np.where(falls_short, middle, low), np.where(falls_short, high, middle)
+        low = np.where(falls_short, middle, low)
+        high = np.where(falls_short, high, middle)
     return _follow(start, end, high)[1]
 
 
@@ -71,9 +75,12 @@ def _follow(start: np.ndarray, end: np.ndarray, south_of_east: np.ndarray) -> tu
     sin_crossing = np.cos(south_of_east) * np.cos(start)
     north_1 = -np.sin(south_of_east) * np.cos(start)
     north_2 = np.sqrt(north_1**2 + np.sin(start - end) * np.sin(start + end))
-    arc_1, arc_2 = np.arctan2(np.sin(start), north_1), np.arctan2(np.sin(end), north_2)
+    arc_1 = np.arctan2(np.sin(start), north_1)
+    arc_2 = np.arctan2(np.sin(end), north_2)
     turn = np.arctan2(sin_crossing * np.sin(end), north_2) - np.arctan2(sin_crossing * np.sin(start), north_1)
-    arc, cos_middle, tilt = arc_2 - arc_1, np.cos(arc_1 + arc_2), 1 - sin_crossing**2
+    arc = arc_2 - arc_1
+    cos_middle = np.cos(arc_1 + arc_2)
+    tilt = 1 - sin_crossing**2
     second_order = np.cos(arc) * (2 * cos_middle**2 - 1)
 
     c = FLATTENING / 16 * tilt * (4 + FLATTENING * (4 - 3 * tilt))

@@ -38,7 +38,8 @@ def _central_angle(start: Point, end: Point, half_turn: float = 180.0) -> Column
     a device that stands still. Angles are reduced first, so that two names for one place, at a pole or on the
     antimeridian, are exactly 0 apart.
     """
-    half, turn = f"{math.pi / half_turn / 2}D", f"{2 * half_turn}D"
+    half = f"{math.pi / half_turn / 2}D"
+    turn = f"{2 * half_turn}D"
     eastward = f"({end.longitude} - {start.longitude})"
     east = f"({eastward} - {turn} * rint({eastward} / {turn})) * {half}"
     north = f"({end.latitude} - {start.latitude}) * {half}"
@@ -97,13 +98,15 @@ def to_cartesian(position: Point = HERE) -> dict[str, Column]:
 
 def displacement(start: Point, end: Point) -> tuple[Column, Column]:
     """The way from one position to another as metres east and north, seen from the first."""
-    length, bearing = great_circle_m(start, end), F.radians(F.coalesce(initial_bearing(start, end), F.lit(0)))
+    length = great_circle_m(start, end)
+    bearing = F.radians(F.coalesce(initial_bearing(start, end), F.lit(0)))
     return length * F.sin(bearing), length * F.cos(bearing)
 
 
 def displaced(start: Point, east_m: str, north_m: str) -> tuple[Column, Column]:
     """The latitude and longitude reached by the displacement in two named columns."""
-    angle, bearing = f"hypot({east_m}, {north_m}) / {EARTH_RADIUS_M}D", f"atan2({east_m}, {north_m})"
+    angle = f"hypot({east_m}, {north_m}) / {EARTH_RADIUS_M}D"
+    bearing = f"atan2({east_m}, {north_m})"
     latitude = f"radians({start.latitude})"
     polar = f"sin({latitude}) * cos({angle}) + cos({latitude}) * sin({angle}) * cos({bearing})"
     outward = f"cos({latitude}) * cos({angle}) - sin({latitude}) * sin({angle}) * cos({bearing})"

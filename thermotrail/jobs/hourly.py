@@ -37,7 +37,8 @@ def _writable_copy(spark: SparkSession, data_dir: str) -> str:
 
 def load_hourly(spark: SparkSession, source: str, target: str) -> HourlyTable:
     """Roll the whole device log up into the hourly table, and set aside the rows that are not readings."""
-    log, table = DEVICE_LOG.read(spark, source), HourlyTable(spark, target)
+    log = DEVICE_LOG.read(spark, source)
+    table = HourlyTable(spark, target)
     set_aside(log, is_device_reading(), table)
     LastReadings(table).forget()
     table.upsert_hours(all_hours(device_readings(log)))
@@ -56,7 +57,8 @@ def refresh_hourly(spark: SparkSession, source: str, target: str, lookback_s: in
     ``lookback_s`` starts that much earlier, to take in readings that arrived late. Older hours stay as they are,
     so a device that returns from a silence gets empty rows only from the start on.
     """
-    readings, table = device_readings(DEVICE_LOG.read(spark, source)), HourlyTable(spark, target)
+    readings = device_readings(DEVICE_LOG.read(spark, source))
+    table = HourlyTable(spark, target)
     mark_s = table.mark()
     if mark_s is None:
         table.upsert_hours(all_hours(readings))

@@ -19,7 +19,8 @@ def unlogged_rows(uplinks: DataFrame, log: DataFrame) -> DataFrame:
     """Log rows for the first valid uplink of each device and second that the log does not have yet."""
     valid = uplinks.where(is_valid_uplink()).withColumn("epoch_s", F.unix_seconds("measured_at"))
     earliest = first_per_group(valid, ["epoch_s", "device_id"], ["uplink_id"])
-    offered, second = materialize(encode_uplinks(earliest, all_decimals), "offered"), ["device_id", "time"]
+    offered = materialize(encode_uplinks(earliest, all_decimals), "offered")
+    second = ["device_id", "time"]
     logged = log.select(*second).join(offered, second, "left_semi").distinct()
     return offered.join(logged, second, "left_anti").select(*DEVICE_LOG.columns)
 
@@ -55,5 +56,6 @@ def repair_late_data(spark: SparkSession, delivery: str, log: str, target: str)
 @query
 def late_data_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the uplinks into a copy of the device log, and show the hours that had to be recomputed."""
-    log, target = writable_log_copy(spark, data_dir), scratch_folder(spark, "hourly").path
+    log = writable_log_copy(spark, data_dir)
+    target = scratch_folder(spark, "hourly").path
     return repair_late_data(spark, UPLINKS.path_in(data_dir), log, target)

@@ -26,7 +26,8 @@ _INTERVAL = ["width_s", "interval_end"]
 
 def load_probes(spark: SparkSession, source: str, target: str, widths: Sequence[int] = WIDTHS) -> VersionedTable:
     """Roll the whole probe log up at each width, and set aside the rows that are not readings."""
-    log, table = PROBE_LOG.read(spark, source), probe_interval_table(spark, target)
+    log = PROBE_LOG.read(spark, source)
+    table = probe_interval_table(spark, target)
     set_aside(log, is_probe_reading(), table)
     LastReadings(table).forget()
     table.upsert(roll_up_probes(probe_readings(log), widths), PROBE_INTERVAL)
@@ -71,8 +72,10 @@ def catch_up_probes(spark: SparkSession, source: str, run_log: str, target: str)
     is written, so after a failure the intervals are still due and their retry adds no duplicates. Returns the
     number of intervals; if it is 0, nothing was written.
     """
-    started_at, table = datetime.now(UTC), probe_interval_table(spark, target)
-    readings, runs = probe_readings(PROBE_LOG.read(spark, source)), ROLLUP_RUNS.read_or_empty(spark, run_log)
+    started_at = datetime.now(UTC)
+    table = probe_interval_table(spark, target)
+    readings = probe_readings(PROBE_LOG.read(spark, source))
+    runs = ROLLUP_RUNS.read_or_empty(spark, run_log)
     first_s, newest_s = readings.agg(F.min("epoch_s"), F.max("epoch_s")).first()
     due = materialize(due_intervals(runs, first_s or 0, newest_s or 0), "due-intervals")
     count, start_s = due.agg(F.count("*"), F.min(F.unix_seconds("interval_end") - F.col("width_s"))).first()
@@ -95,7 +98,8 @@ def catch_up_probes(spark: SparkSession, source: str, run_log: str, target: str)
 @query
 def probe_rollup_catchup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch up on the intervals that a copy of the run log lacks, and show the rows written for them."""
-    run_log, target = scratch_folder(spark, "runs").path, scratch_folder(spark, "probes").path
+    run_log = scratch_folder(spark, "runs").path
+    target = scratch_folder(spark, "probes").path
     ROLLUP_RUNS.append(ROLLUP_RUNS.load(spark, data_dir), run_log)
     catch_up_probes(spark, PROBE_LOG.path_in(data_dir), run_log, target)
     return probe_interval_table(spark, target).read()

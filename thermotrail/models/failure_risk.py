@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from thermotrail.catalog import query
 from thermotrail.functions.clock import DAY
-from thermotrail.functions.values import is_finite
+from thermotrail.functions.values import clamp, is_finite
 from thermotrail.operators.blocks import with_recent_previous
 from thermotrail.operators.readings import device_readings
 from thermotrail.plans.stored_hours import current_hours
@@ -24,41 +24,22 @@ _MAX_PAUSE_S = 300
 _STUCK_AFTER_S = 600
 # Shares are taken as if so many healthy seconds had been seen too, so that a few readings raise no alarm.
 _BENEFIT_OF_DOUBT = 30
+# A very even history does not make a degree or two of change alarming.
+_LEAST_SPREAD_DEGREES = 2
 
 
 def score_failure_risk(readings: DataFrame, hours: DataFrame, recent_s: int = 2 * DAY) -> DataFrame:
     """Per device with readings: four warning signs, their combined ``risk`` from 0 to 1, and the main ``cause``.
 
-    Signs are taken over the ``recent_s`` seconds up to the device's last reading.
+    Signs are taken over the later half of the device's reported hours, going back ``recent_s`` seconds at most.
 
-    * ``gap_growth``: by how much the share of lost readings exceeds the device's earlier share.
+    * ``gap_growth``: by how much the share of lost readings exceeds that of its earlier hours; null without any.
     * ``stuck_share``: the share of seconds in hours throughout which the temperature did not move.
     * ``dead_share``: the share of seconds without a temperature.
     * ``temperature_drift``: how far the typical hourly maximum is from that of the device's earlier stored
-      ``hours``, in interquartile ranges of these. Null without such history.
+      ``hours``, in interquartile ranges of these; null without any.
     """
-    health = _hourly_health(readings)
-    health = health.withColumn("last_s", F.max("last_s").over(Window.partitionBy("device_id")))
-    health = health.withColumn("is_recent", F.expr(f"block_s > last_s - {recent_s}"))
-
-    def share(part: str, whole: str, period: str = "is_recent") -> str:
-        return f"sum({part}) FILTER (WHERE {period}) / (sum({whole}) FILTER (WHERE {period}) + {_BENEFIT_OF_DOUBT})"
-
-    growth = f"{share('lost', 'lost + heard')} - coalesce({share('lost', 'lost + heard', 'NOT is_recent')}, 0)"
-    devices = health.groupBy("device_id", "last_s").agg(
-        F.expr(f"greatest({growth}, 0D) AS gap_growth"),
-        F.expr(f"{share('if(is_stuck, heard, 0)', 'heard')} AS stuck_share"),
-        F.expr(f"{share('dead', 'heard')} AS dead_share"),
-        F.expr("percentile_approx(max_temperature, 0.5) FILTER (WHERE is_recent) AS recent_level"),
-    )
-
-    stored = hours.where(is_finite("max_temperature")).withColumnRenamed("device_id", "stored_id")
-    is_history = F.expr(f"stored_id = device_id AND unix_seconds(hour) <= last_s - {recent_s}")
-    compared = devices.join(stored, is_history, "left").groupBy(*devices.columns)
-    signs = compared.agg(F.percentile_approx("max_temperature", [0.25, 0.5, 0.75]).alias("usual")).withColumn(
-        "temperature_drift", F.expr("(recent_level - usual[1]) / greatest(usual[2] - usual[0], 2)")
-    )
-
+    signs = _with_drift(_recent_signs(_hourly_health(readings), recent_s), hours)
     severity = {sign: f"coalesce(pow({sign} / {half}, 2), 0)" for sign, half in HALF_RISK_AT.items()}
     worst = ", ".join(f"struct({value} AS severity, '{sign}' AS sign)" for sign, value in severity.items())
     return signs.selectExpr(
@@ -70,6 +51,40 @@ def score_failure_risk(readings: DataFrame, hours: DataFrame, recent_s: int = 2
     )
 
 
+def _recent_signs(health: DataFrame, recent_s: int) -> DataFrame:
+    def share(part: str, whole: str, period: str = "is_recent") -> str:
+        return f"sum({part}) FILTER (WHERE {period}) / (sum({whole}) FILTER (WHERE {period}) + {_BENEFIT_OF_DOUBT})"
+
+    device = Window.partitionBy("device_id")
+    in_later_half = F.cume_dist().over(device.orderBy("last_s")) > 0.5
+    is_recent = in_later_half & (F.max("last_s").over(device) - F.col("last_s") <= recent_s)
+    growth = F.expr(f"{share('lost', 'lost + heard')} - {share('lost', 'lost + heard', 'NOT is_recent')}")
+    return (
+        health.withColumn("is_recent", is_recent)
+        .groupBy("device_id")
+        .agg(
+            F.max("last_s").alias("last_s"),
+            F.expr("min(block_s) FILTER (WHERE is_recent) AS recent_from_s"),
+            clamp(growth, 0.0, 1.0).alias("gap_growth"),
+            F.expr(share("if(is_stuck, heard, 0)", "heard")).alias("stuck_share"),
+            F.expr(share("dead", "heard")).alias("dead_share"),
+            F.expr("percentile_approx(max_temperature, 0.5) FILTER (WHERE is_recent) AS recent_level"),
+        )
+    )
+
+
+def _with_drift(devices: DataFrame, hours: DataFrame) -> DataFrame:
+    stored = hours.where(is_finite("max_temperature")).withColumnRenamed("device_id", "stored_id")
+    is_history = F.expr("stored_id = device_id AND unix_seconds(hour) < recent_from_s")
+    return (
+        devices.join(stored, is_history, "left")
+        .groupBy(*devices.columns)
+        .agg(F.percentile_approx("max_temperature", [0.25, 0.5, 0.75]).alias("usual"))
+        .withColumn("spread", F.expr(f"greatest(usual[2] - usual[0], {_LEAST_SPREAD_DEGREES})"))
+        .withColumn("temperature_drift", F.expr("(recent_level - usual[1]) / spread"))
+    )
+
+
 def _hourly_health(readings: DataFrame) -> DataFrame:
     """Per device and hour: seconds ``heard``, ``dead`` and ``lost``, and whether the sensor ``is_stuck``.
 

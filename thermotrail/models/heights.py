@@ -37,7 +37,8 @@ def smooth_heights(samples: DataFrame, block_s: int = DAY) -> DataFrame:
     gives every block its true starting state.
     """
     heights = samples.where("height IS NOT NULL").select("device_id", "epoch_s", "height")
-    heights, block = heights.withColumn("block_s", floor_to("epoch_s", block_s)), ["device_id", "block_s"]
+    heights = heights.withColumn("block_s", floor_to("epoch_s", block_s))
+    block = ["device_id", "block_s"]
 
     leading_on = heights.where(F.expr("epoch_s - block_s") >= block_s - RESTART_AFTER_S).select(*block)
     summaries = map_ordered_groups(
@@ -69,7 +70,8 @@ def _track(seconds: np.ndarray, heights: np.ndarray, level: float, speed: float)
         else:
             expected = level + speed * elapsed
             error = height - expected
-            level, speed = expected + HEIGHT_GAIN * error, speed + SPEED_GAIN * error / elapsed
+            level = expected + HEIGHT_GAIN * error
+            speed = speed + SPEED_GAIN * error / elapsed
         states.append((level, speed))
     return np.array(states)
 
@@ -93,7 +95,8 @@ def _chain_blocks(summaries: pd.DataFrame, starts: np.ndarray) -> pd.DataFrame:
         for block in summaries.iloc[start:end].itertuples():
             level, speed = _track(np.array([state_s, block.epoch_s]), np.array([0, block.height]), *state)[-1]
             fresh, per_metre, per_speed = np.reshape(block.responses, (3, 2))
-            state, state_s = fresh + (level - block.height) * per_metre + speed * per_speed, block.last_s
+            state = fresh + (level - block.height) * per_metre + speed * per_speed
+            state_s = block.last_s
             states.append((block.device_id, state_s, None, *state))
     return pd.DataFrame(states, columns=["device_id", "epoch_s", "height", "smooth_height", "vertical_speed"])
 
@@ -102,7 +105,8 @@ def _filter_blocks(samples: pd.DataFrame, starts: np.ndarray) -> pd.DataFrame:
     """Filter each block, from the carried state in its first row if it has one."""
     seconds, heights = (np.split(samples[name].to_numpy(), starts[1:]) for name in ("epoch_s", "height"))
     first = samples.loc[starts]
-    levels, speeds = first["smooth_height"].fillna(first["height"]), first["vertical_speed"].fillna(0.0)
+    levels = first["smooth_height"].fillna(first["height"])
+    speeds = first["vertical_speed"].fillna(0.0)
     states = np.concatenate(list(map(_track, seconds, heights, levels, speeds)))
     filtered = samples.drop(columns="block_s").assign(smooth_height=states[:, 0], vertical_speed=states[:, 1])
     return filtered[filtered["height"].notna()]

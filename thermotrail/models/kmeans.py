@@ -35,7 +35,8 @@ def with_clusters(rows: DataFrame, columns: Sequence[str], count: int, label: st
     trials = [_settle(summary, sizes, _spread_out(summary, sizes, count, random)) for _ in range(_TRIALS)]
     centres = min(trials, key=lambda trial: sizes @ _squared_distances(summary, trial).min(axis=1))
     for _ in range(_MAX_STEPS):
-        earlier, centres = centres, _centroids(rows, scaled, _nearest(scaled, centres))[1]
+        earlier = centres
+        centres = _centroids(rows, scaled, _nearest(scaled, centres))[1]
         if earlier.shape == centres.shape and np.abs(centres - earlier).max() < _SETTLED_SHIFT:
             break
     return rows.withColumn(label, _nearest(scaled, centres))
@@ -91,7 +92,8 @@ def _spread_out(points: np.ndarray, weights: np.ndarray, count: int, random: np.
 
 def _settle(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
     for _ in range(_MAX_STEPS):
-        owner, earlier = _squared_distances(points, centres).argmin(axis=1), centres
+        owner = _squared_distances(points, centres).argmin(axis=1)
+        earlier = centres
         centres = np.array([np.average(points[owner == at], 0, weights[owner == at]) for at in np.unique(owner)])
         if np.array_equal(centres, earlier):
             break

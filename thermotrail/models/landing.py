@@ -131,7 +131,8 @@ def _waypoints(readings: DataFrame) -> DataFrame:
     ).select("device_id", "last.*", "top")
     steps = with_recent_previous(thinned, _MAX_STEP_S).where(~F.col("follows") | (leg_speed() <= _MAX_WIND_SPEED))
     east_m, north_m = displacement(PREVIOUS, HERE)
-    down_m, step_s = F.expr("prev_height - height"), F.expr("epoch_s - prev_epoch_s")
+    down_m = F.expr("prev_height - height")
+    step_s = F.expr("epoch_s - prev_epoch_s")
     drift = {"east_m": east_m, "north_m": north_m, "down_m": down_m, "step_s": step_s}
     return steps.select(*thinned.columns, *(F.when(steps.follows, value).alias(name) for name, value in drift.items()))
 

@@ -31,7 +31,8 @@ def forecast_temperatures(hours: DataFrame, train_until: datetime) -> DataFrame:
     of day moves it.
     """
     in_order = Window.partitionBy("device_id").orderBy("hour_us")
-    recent, hour_before = in_order.rowsBetween(-_HISTORY_ROWS, -1), in_order.rangeBetween(-_HOUR_US, -_HOUR_US)
+    recent = in_order.rowsBetween(-_HISTORY_ROWS, -1)
+    hour_before = in_order.rangeBetween(-_HOUR_US, -_HOUR_US)
     phase = F.expr(f"2 * pi() * pmod(unix_seconds(hour), {DAY}) / {DAY}")
     measured = hours.where(is_finite("max_temperature")).withColumn("hour_us", F.unix_micros("hour"))
     known = measured.select(
@@ -46,7 +47,8 @@ def forecast_temperatures(hours: DataFrame, train_until: datetime) -> DataFrame:
     cases = known.where("previous_temperature IS NOT NULL").withColumn("start", start)
     cases = materialize(cases.withColumn("to_level", F.expr("level - start")), "forecast-cases")
 
-    features, is_training = ["to_level", "daytime_sin", "daytime_cos"], F.unix_seconds("hour") < epoch_of(train_until)
+    features = ["to_level", "daytime_sin", "daytime_cos"]
+    is_training = F.unix_seconds("hour") < epoch_of(train_until)
     change = clamp(F.expr("max_temperature - start"), -_LARGEST_LESSON_DEGREES, _LARGEST_LESSON_DEGREES)
     sums = cases.where(is_training).withColumn("change", change).agg(*product_sums(features, "change")).first()
     weights = ridge_weights(np.array(sums), len(features)).tolist()

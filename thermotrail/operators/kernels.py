@@ -39,7 +39,8 @@ def _group_starts(frame: pd.DataFrame, keys: Sequence[str]) -> np.ndarray:
 
 def unit_vectors(frame: pd.DataFrame) -> np.ndarray:
     """The frame's positions as rows of (x, y, z) on a sphere of radius 1."""
-    latitude, longitude = np.radians(frame["latitude"].to_numpy()), np.radians(frame["longitude"].to_numpy())
+    latitude = np.radians(frame["latitude"].to_numpy())
+    longitude = np.radians(frame["longitude"].to_numpy())
     from_axis = np.cos(latitude)
     return np.column_stack([from_axis * np.cos(longitude), from_axis * np.sin(longitude), np.sin(latitude)])
 

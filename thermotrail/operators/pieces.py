@@ -42,7 +42,8 @@ def split_evenly(rows: DataFrame, width_s: int, order: Sequence[str], *, read_on
     Spark draws new range bounds for each branch of a plan, so ranges are written down, unless the caller promises
     that its plan reads the pieces only once.
     """
-    crowding, bucket_s = _measure_crowding(rows, width_s), floor_to("epoch_s", width_s)
+    crowding = _measure_crowding(rows, width_s)
+    bucket_s = floor_to("epoch_s", width_s)
     if not crowding.busy_devices:
         return split_by_time(rows, width_s)
 
@@ -118,7 +119,8 @@ def with_neighbours(
 
 def with_earlier_maximum(pieces: DataFrame, order: Sequence[str], value: str) -> DataFrame:
     """Add ``earlier_maximum``: the greatest value among all earlier rows of the device."""
-    within, before = Window.partitionBy(*PIECE).orderBy(*order), (Window.unboundedPreceding, -1)
+    within = Window.partitionBy(*PIECE).orderBy(*order)
+    before = (Window.unboundedPreceding, -1)
     inside = pieces.withColumns(
         {
             "earlier_maximum": F.max(value).over(within.rowsBetween(*before)),

@@ -83,10 +83,12 @@ def one_per_second(readings: DataFrame) -> DataFrame:
 
     The first by location, then temperature, is kept. Nulls come last, so the most complete reading wins.
     """
-    variants = readings.groupBy("time", "device_id", "temperature", "location").count()
-    seconds = variants.groupBy("time", "device_id").agg(
+    variants = readings.groupBy("epoch_s", "device_id", "temperature", "location").count()
+    seconds = variants.groupBy("epoch_s", "device_id").agg(
         F.expr("min(struct(isnull(location), location, isnull(temperature), temperature)) AS kept"),
         F.sum("count").alias("copies"),
         F.count("*").alias("variants"),
     )
-    return seconds.select("device_id", "time", "kept.temperature", "kept.location", "copies", "variants")
+    return seconds.selectExpr(
+        "device_id", "lpad(epoch_s, 10, '0') AS time", "kept.temperature", "kept.location", "copies", "variants"
+    )

@@ -93,7 +93,8 @@ def downsample_for_chart(readings: DataFrame, slices: int = 100) -> DataFrame:
 
     A line through these looks like the full line at one slice per pixel (Jugel et al., 2014).
     """
-    hour_s, device = floor_to("epoch_s", HOUR).alias("hour_s"), Window.partitionBy("device_id")
+    hour_s = floor_to("epoch_s", HOUR).alias("hour_s")
+    device = Window.partitionBy("device_id")
     # A device's span is repeated for each of its hours, so that the join does not gather its points in one task.
     spans = (
         readings.where("temperature IS NOT NULL")

@@ -115,7 +115,9 @@ def derive_wind(readings: DataFrame, min_span_s: int = 30) -> DataFrame:
     minutes = with_coordinates(readings).groupBy(minute, "device_id").agg(
         first_fix().alias("earlier"), last_fix().alias("later"), F.avg("wind_speed").alias("measured_speed")
     )
-    earlier, later, span_s = point("earlier."), point("later."), F.expr("later.epoch_s - earlier.epoch_s")
+    earlier = point("earlier.")
+    later = point("later.")
+    span_s = F.expr("later.epoch_s - earlier.epoch_s")
     return minutes.where(span_s >= min_span_s).select(
         "device_id",
         "minute",

@@ -126,7 +126,8 @@ def interpolate_holes(samples: DataFrame, max_span_s: int = 60) -> DataFrame:
     Each missing value, in added rows and in samples alike, is interpolated between the nearest values of that
     measure if those are at most ``max_span_s`` apart.
     """
-    measures, window = list(PROBE_MEASURES.values()), block_window()
+    measures = list(PROBE_MEASURES.values())
+    window = block_window()
     so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     anchors = {"next_s": F.lead("epoch_s").over(window)}
     for name in measures:

@@ -18,7 +18,8 @@ _MERGE_LANES = 256
 def estimate_quartiles(readings: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """Per day and measure: exact count and extremes, and quartiles within ``rank_error`` of their true rank."""
     measures = list(PROBE_MEASURES.values())
-    fractions, accuracy = ", ".join(map(str, QUARTILES.values())), math.ceil(1 / rank_error)
+    fractions = ", ".join(map(str, QUARTILES.values()))
+    accuracy = math.ceil(1 / rank_error)
     summaries = [
         F.expr(f"""struct('{m}' AS measure, count({m}) AS value_count, min({m}) AS min, max({m}) AS max,
                           percentile_approx({m}, array({fractions}), {accuracy}) AS quartiles) AS {m}""")
@@ -72,7 +73,8 @@ def estimate_busy_cells(
     is missed, and none is reported that falls short by more than twice that.
     """
     threshold = min_share - error_share
-    tracked, most_cells = math.ceil(4 / error_share), math.ceil(1 / (threshold - error_share))
+    tracked = math.ceil(4 / error_share)
+    most_cells = math.ceil(1 / (threshold - error_share))
     columns = 360 * cells_per_degree + 1
     cells = located(readings).withColumns(map_cell(cells_per_degree))
     numbered = cells.selectExpr(

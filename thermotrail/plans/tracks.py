@@ -42,7 +42,8 @@ def find_spikes(fixes: DataFrame, max_speed: float = IMPOSSIBLE_SPEED) -> DataFr
     """Fixes that are reached and left impossibly fast although their neighbours fit together."""
     seen = ["epoch_s", *HERE]
     triples = with_neighbours(split_by_time(fixes), ["epoch_s"], seen, seen)
-    onward_m, direct_m = great_circle_m(HERE, NEXT), great_circle_m(PREVIOUS, NEXT)
+    onward_m = great_circle_m(HERE, NEXT)
+    direct_m = great_circle_m(PREVIOUS, NEXT)
     spikes = triples.where(
         (leg_speed() > max_speed)
         & (onward_m / F.expr("next_epoch_s - epoch_s") > max_speed)
@@ -75,11 +76,13 @@ def gate_by_speed(fixes: DataFrame, max_speed: float = IMPOSSIBLE_SPEED, patienc
 
 def _gate_days(fixes: pd.DataFrame, starts: np.ndarray, max_speed: float, patience_s: int) -> pd.DataFrame:
     """Accept all consecutive steps at once, and search onward only from those that are too fast."""
-    spots, seconds = unit_vectors(fixes), fixes["epoch_s"].to_numpy()
+    spots = unit_vectors(fixes)
+    seconds = fixes["epoch_s"].to_numpy()
     added_m = EARTH_RADIUS_M * angles_between(spots, np.roll(spots, 1, axis=0))
     too_fast = added_m > max_speed * (seconds - np.roll(seconds, 1))
     added_m[starts], too_fast[starts] = 0, False
-    accepted, ends = np.ones(len(fixes), bool), np.append(starts[1:], len(fixes))
+    accepted = np.ones(len(fixes), bool)
+    ends = np.append(starts[1:], len(fixes))
 
     resumed = -1
     for jump in np.flatnonzero(too_fast):

@@ -49,7 +49,8 @@ class Folder:
 
     def rename(self, name: str, new_name: str) -> None:
         """Give a file or folder a name that is not taken yet."""
-        source, destination = self._hadoop_path(self / name), self._hadoop_path(self / new_name)
+        source = self._hadoop_path(self / name)
+        destination = self._hadoop_path(self / new_name)
         if self._file_system.exists(destination):
             raise FileExistsError(self / new_name)
         self._file_system.mkdirs(destination.getParent())

@@ -79,6 +79,8 @@ def keep_hours_current(spark: SparkSession, inbox: str, target: str, every_s: in
     each of them.
     """
     table = HourlyTable(spark, target)
+    if table.partitions and "batch" not in table.notes:
+        raise ValueError(f"{target} holds hours whose readings this stream has not seen")
     history = VersionedTable(spark, table.folder / "_readings", _HISTORY_COLUMNS, day_partition("epoch_s"))
 
     def apply(batch: DataFrame, note: Notes) -> None:

@@ -90,7 +90,8 @@ def track_legs(spark: SparkSession, inbox: str, target: str, every_s: int | None
     """
     partition = F.when(F.col("is_settled"), day_partition("epoch_s")).otherwise(OPEN)
     table = VersionedTable(spark, target, _LEG_COLUMNS, partition)
-    received_us, tolerance_us = F.unix_micros("received_at"), LATE_AFTER_S * MICROS
+    received_us = F.unix_micros("received_at")
+    tolerance_us = LATE_AFTER_S * MICROS
     in_time = received_us - F.unix_micros("measured_at") <= tolerance_us
     accepted = F.coalesce(is_valid_uplink() & on_globe() & in_time, F.lit(False))
 
@@ -139,7 +140,8 @@ def watch_for_silence(spark: SparkSession, inbox: str, target: str, every_s: int
         .otherwise(IN_CONTACT)
     )
     table = VersionedTable(spark, target, _ALERT_COLUMNS, partition)
-    received_us, silence_us = F.unix_micros("received_at"), SILENCE_S * MICROS
+    received_us = F.unix_micros("received_at")
+    silence_us = SILENCE_S * MICROS
 
     def apply(batch: DataFrame, note: Notes) -> None:
         clock_us = _advance_clock(table, *batch.agg(F.min(received_us), F.max(received_us)).first())
