@@ -1,11 +1,11 @@
 """Connected components of a graph given by its edges.
 
 This alternates the two star operations of Kiveris et al. (2014), which need a number of passes that is
-polylogarithmic in the graph's size. Each task also merges all the edges it happens to hold, which shortens
-long chains by many steps per pass.
+polylogarithmic in the graph's size. Each task also merges the edges it happens to hold, a bounded number at
+a time, which shortens long chains by many steps per pass.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -13,8 +13,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from thermotrail.operators.lookup import look_up
 from thermotrail.sources.scratch import materialize
 
+_EDGES_IN_MEMORY = 1_000_000
+
 
 def with_components(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     """Add ``component``: the smallest id that any chain of edges connects with the id in the column ``node``.
@@ -23,20 +26,21 @@ def with_components(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     """
     links = _merge_within_tasks(edges.toDF("child", "parent").distinct())
     while not _all_stars(links):
-        links = _merge_within_tasks(_skip_a_generation(links).repartition("child"))
+        links = _merge_within_tasks(_skip_a_generation(links).repartition("child").sortWithinPartitions("child"))
     labelled = nodes.join(links.withColumnRenamed("child", node), node, "left")
     return labelled.withColumn("component", F.coalesce("parent", node)).drop("parent")
 
 
 def _merge_within_tasks(links: DataFrame) -> DataFrame:
-    """Afterwards every parent is smaller than its child, and a child has at most one link per task."""
+    """Afterwards every parent is smaller than its child, and a child has at most one link per merged lot."""
     id_type = links.dtypes[0][1]
     return materialize(links.mapInArrow(_link_to_smallest, f"child {id_type}, parent {id_type}"), "links")
 
 
 def _skip_a_generation(links: DataFrame) -> DataFrame:
     upward = links.groupBy("child").agg(F.min("parent")).toDF("parent", "grandparent")
-    return links.join(upward, "parent", "left").selectExpr("child", "coalesce(grandparent, parent) AS parent")
+    lifted = look_up(links, upward, "parent", spread_by="child")
+    return lifted.selectExpr("child", "coalesce(grandparent, parent) AS parent")
 
 
 def _all_stars(links: DataFrame) -> bool:
@@ -47,10 +51,20 @@ def _all_stars(links: DataFrame) -> bool:
 
 
 def _link_to_smallest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    batches = list(batches)
-    if not batches:
-        return
-    ends = pa.chunked_array([batch.column(side) for side in (0, 1) for batch in batches])
+    lot, edges = [], 0
+    for batch in batches:
+        lot.append(batch)
+        edges += batch.num_rows
+        if edges >= _EDGES_IN_MEMORY:
+            yield star_links(lot)
+            lot, edges = [], 0
+    if lot:
+        yield star_links(lot)
+
+
+def star_links(edges: Sequence[pa.RecordBatch]) -> pa.RecordBatch:
+    """Reduce edges held in memory to one link per node, from ``child`` to the smallest id connected with it."""
+    ends = pa.chunked_array([batch.column(side) for side in (0, 1) for batch in edges])
     ids = ends.unique().sort()
     left, right = pc.index_in(ends, ids).to_numpy().reshape(2, -1)
 
@@ -60,4 +74,4 @@ def _link_to_smallest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         while (root != root[root]).any():
             root = root[root]
     children = np.flatnonzero(root != np.arange(len(ids)))
-    yield pa.record_batch({"child": ids.take(children), "parent": ids.take(root[children])})
+    return pa.record_batch({"child": ids.take(children), "parent": ids.take(root[children])})
