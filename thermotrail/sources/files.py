@@ -18,6 +18,11 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    @property
+    def uri(self) -> str:
+        """The path with its scheme, so that it means the same to any process."""
+        return self._file_system.makeQualified(self._hadoop_path(self.path)).toUri().toASCIIString()
+
     def find(self, pattern: str) -> list[str]:
         """The sorted names that match a glob pattern."""
         return [_name_of(match, pattern) for match in self._matches(pattern)]
