@@ -61,7 +61,9 @@ def search_graph(graph: NeighbourGraph, queries: DataFrame, k: int = 20, beam: i
     Queries that are not `usable_vectors` get no rows, and a repeated one is answered once. An empty graph or an empty
     table of queries gives an empty result.
     """
-    walks, finished = _first_walks(graph, queries), []
+    asking = finish_pass(usable_vectors(queries), "queries")
+    blocks = max(1, math.ceil(asking.count() / _BLOCK_QUERIES))
+    walks, finished = _first_walks(graph, asking, blocks), []
     dimensions, schema = graph.dimensions, walks.schema.toNullable()
 
     def advance(block: pa.Table, nodes: pa.Table) -> pa.Table:
@@ -70,7 +72,8 @@ def search_graph(graph: NeighbourGraph, queries: DataFrame, k: int = 20, beam: i
     while not finished or not walks.isEmpty():
         requests = walks.select("block", F.explode(F.concat("open", "wanted")).alias("node")).distinct()
         fetched = requests.join(graph.nodes, "node").selectExpr("block AS requester", "node", "vector", "neighbours")
-        both = walks.groupBy("block").cogroup(fetched.groupBy("requester"))
+        by_requester = fetched.repartitionById(blocks, "requester").groupBy("requester")
+        both = walks.repartitionById(blocks, "block").groupBy("block").cogroup(by_requester)
         walked = finish_pass(both.applyInArrow(advance, schema), "walks")
         finished.append(walked.where("size(open) + size(wanted) = 0"))
         walks = walked.where("size(open) + size(wanted) > 0")
@@ -113,14 +116,12 @@ def measure_recall(found: DataFrame, exact: DataFrame) -> float:
     return marked.selectExpr("coalesce(avg(zeroifnull(hit)), 1D)").first()[0]
 
 
-def _first_walks(graph: NeighbourGraph, queries: DataFrame) -> DataFrame:
+def _first_walks(graph: NeighbourGraph, asking: DataFrame, blocks: int) -> DataFrame:
     """Every walk starts from the same few random nodes, and from the query's own if the graph has it."""
     entries = graph.nodes.select("node").orderBy(F.xxhash64("node"), "node").limit(_ENTRY_POINTS)
     entries = F.lit(entries.toArrow()["node"].to_pylist()).cast("array<long>")
-    asking = finish_pass(usable_vectors(queries), "queries")
-    blocks = max(1, math.ceil(asking.count() / _BLOCK_QUERIES))
     walks = look_up(asking, graph.nodes.select("content", "node"), "content", spread_by="vec_id").select(
-        F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block"),
+        F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias("block"),
         F.col("vec_id").alias("query_id"),
         "vector",
         F.array().cast("array<long>").alias("beam"),

@@ -9,6 +9,7 @@ thinned to the graph's degree in every block before they travel, so no task rece
 
 import math
 from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -17,13 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermotrail.llm.arrays import dense_ranks, flat_lists, list_array, owners_of, run_offsets, scramble
-from thermotrail.llm.packets import pack, unpack
+from thermotrail.llm.packets import PACKETS, map_buckets, pack, unpack
 from thermotrail.llm.staging import finish_pass
 from thermotrail.llm.vectors import as_matrix, usable_vectors
 
 # An edge is fresh until the round in which its ends have been introduced to each other's neighbours.
 _EDGE = np.dtype([("node", "<i8"), ("other", "<i8"), ("score", "<f8"), ("fresh", "?"), ("forward", "?")])
-_PACKETS = "bucket long, records binary"
 _MIN_BLOCKS = 12
 _PROPOSALS_PER_MEETING = 3
 _PIVOTS_AT_ONCE = 256
@@ -57,17 +57,17 @@ def build_graph(
     blocks = max(_MIN_BLOCKS, math.ceil(count / block_nodes))
 
     def meet(guests: DataFrame, proposals: int) -> DataFrame:
-        by_block = guests.join(nodes.select("node", "vector"), "node").groupBy("bucket")
-        return by_block.applyInArrow(lambda block: _compare(block, dimensions, proposals, degree, blocks), _PACKETS)
+        with_vectors = guests.join(nodes.select("node", "vector"), "node")
+        return map_buckets(with_vectors, blocks, partial(_compare, dimensions, proposals, degree, blocks), PACKETS)
 
     start = edges = _keep_best(meet(_random_guests(nodes, count, degree, blocks), degree // 2 + 1), degree, blocks)
     for _ in range(max_rounds):
-        proposals = meet(_neighbouring_guests(edges, degree), _PROPOSALS_PER_MEETING)
+        proposals = meet(_neighbouring_guests(edges, degree, blocks), _PROPOSALS_PER_MEETING)
         edges = _keep_best(proposals.unionByName(edges.where("forward").select(proposals.columns)), degree, blocks)
         if (edges.agg(F.sum("fresh")).first()[0] or 0) <= _SETTLED_SHARE * degree * count:
             break
 
-    lists = _neighbour_lists(edges, degree).unionByName(_neighbour_lists(start, _FAR_LINKS))
+    lists = _neighbour_lists(edges, degree, blocks).unionByName(_neighbour_lists(start, _FAR_LINKS, blocks))
     neighbours = lists.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("others"))).alias("neighbours"))
     graph = finish_pass(nodes.join(neighbours, "node", "left"), "graph")
     return NeighbourGraph(graph, rows.select("vec_id", "content"), dimensions)
@@ -78,13 +78,14 @@ def _random_guests(nodes: DataFrame, count: int, degree: int, blocks: int) -> Da
     meetings = math.ceil(max(count, 1) / (2 * degree))
     drawn = nodes.selectExpr("node", "explode(array(0, 1)) AS draw")
     seated = drawn.selectExpr("node", f"draw * {meetings} + pmod(xxhash64(node, draw), {meetings}) AS pivot")
-    return seated.selectExpr(f"pivot % {blocks} AS bucket", "node", "array(pivot) AS pivots", "array(1Y) AS fresh")
+    bucket = f"int(pivot % {blocks}) AS bucket"
+    return seated.selectExpr(bucket, "node", "array(pivot) AS pivots", "array(1Y) AS fresh")
 
 
-def _neighbouring_guests(edges: DataFrame, degree: int) -> DataFrame:
+def _neighbouring_guests(edges: DataFrame, degree: int, blocks: int) -> DataFrame:
     """Per block of pivots and node that it needs: the ``pivots`` next to the node, and whether that is ``fresh``."""
 
-    def invite(key: tuple[pa.Scalar, ...], packets: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def invite(packets: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         around = _fold(packets, degree)
         hosts = np.zeros(len(pivots := np.unique(around["node"])), _EDGE)
         hosts["node"] = hosts["other"] = pivots
@@ -94,19 +95,23 @@ def _neighbouring_guests(edges: DataFrame, degree: int) -> DataFrame:
         guests = run_offsets(seats["other"])
         yield pa.record_batch(
             {
-                "bucket": pa.repeat(key[0], len(guests) - 1),
+                "bucket": _block_of(seats["node"][guests[:-1]], blocks),
                 "node": seats["other"][guests[:-1]],
                 "pivots": list_array(seats["node"], guests),
                 "fresh": list_array(seats["fresh"].astype(np.int8), guests),
             }
         )
 
-    return edges.groupBy("bucket").applyInArrow(invite, "bucket long, node long, pivots array<long>, fresh array<byte>")
+    return map_buckets(edges, blocks, invite, "bucket int, node long, pivots array<long>, fresh array<byte>")
 
 
-def _compare(guests: pa.Table, dimensions: int, proposals: int, degree: int, blocks: int) -> pa.Table:
+def _compare(
+    dimensions: int, proposals: int, degree: int, blocks: int, block: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """The local join: propose to each guest of a pivot the best other guests that it has not met there before."""
-    guests = guests.sort_by("node")
+    if not (batches := list(block)):
+        return
+    guests = pa.Table.from_batches(batches).sort_by("node")
     ids, vectors = guests["node"].to_numpy(), as_matrix(guests["vector"], dimensions)
     pivots, offsets = flat_lists(guests["pivots"].combine_chunks())
     order = np.argsort(pivots, kind="stable")
@@ -121,7 +126,7 @@ def _compare(guests: pa.Table, dimensions: int, proposals: int, degree: int, blo
         scores = np.where(unmet & ~np.eye(seats.shape[1], dtype=bool), at_table @ at_table.mT, -np.inf)
         found.extend(_best_partners(scores, ids[rows], proposals))
     best = _thin(np.concatenate(found), degree)
-    return pa.table(pack(best, _block_of(best["node"], blocks)))
+    yield pack(best, _block_of(best["node"], blocks))
 
 
 def _best_partners(scores: np.ndarray, ids: np.ndarray, proposals: int) -> Iterator[np.ndarray]:
@@ -148,17 +153,17 @@ def _keep_best(candidates: DataFrame, degree: int, blocks: int) -> DataFrame:
             fresh = int(records["fresh"].sum()) if forward else 0
             yield pack(records, _block_of(records["node"], blocks), forward=forward, fresh=fresh)
 
-    chosen = candidates.groupBy("bucket").applyInArrow(choose, f"{_PACKETS}, forward boolean, fresh long")
+    chosen = map_buckets(candidates, blocks, choose, f"{PACKETS}, forward boolean, fresh long")
     return finish_pass(chosen, "edges")
 
 
-def _neighbour_lists(edges: DataFrame, degree: int) -> DataFrame:
+def _neighbour_lists(edges: DataFrame, degree: int, blocks: int) -> DataFrame:
     def gather(packets: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         around = _fold(packets, degree)
         nodes = run_offsets(around["node"])
         yield pa.record_batch({"node": around["node"][nodes[:-1]], "others": list_array(around["other"], nodes)})
 
-    return edges.groupBy("bucket").applyInArrow(gather, "node long, others array<long>")
+    return map_buckets(edges, blocks, gather, "node long, others array<long>")
 
 
 def _fold(packets: Iterator[pa.RecordBatch], degree: int) -> np.ndarray:
@@ -180,4 +185,4 @@ def _thin(edges: np.ndarray, degree: int) -> np.ndarray:
 
 
 def _block_of(nodes: np.ndarray, blocks: int) -> np.ndarray:
-    return scramble(nodes.astype(np.uint64)) % np.uint64(blocks)
+    return (scramble(nodes.astype(np.uint64)) % np.uint64(blocks)).astype(np.int32)

@@ -3,11 +3,16 @@
 A Spark row costs several times as much as a record of a few numbers, in both bytes and time.
 """
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from thermotrail.llm.arrays import binary_array, flat_bytes, run_offsets
 
+PACKETS = "bucket int, records binary"
+
 
 def pack(records: np.ndarray, buckets: np.ndarray, **constants: bool | int) -> pa.RecordBatch:
     """One row per bucket with its records in their order, and a column for each of the ``constants``."""
@@ -15,9 +20,16 @@ def pack(records: np.ndarray, buckets: np.ndarray, **constants: bool | int) -> p
     groups = run_offsets(buckets[order])
     packed = binary_array(records.take(order).view(np.uint8), groups * records.itemsize).cast(pa.binary())
     columns = {name: pa.repeat(value, len(packed)) for name, value in constants.items()}
-    return pa.record_batch({"bucket": buckets[order[groups[:-1]]].astype(np.int64), "records": packed, **columns})
+    return pa.record_batch({"bucket": buckets[order[groups[:-1]]].astype(np.int32), "records": packed, **columns})
 
 
 def unpack(packets: pa.RecordBatch, record: np.dtype) -> np.ndarray:
     """The records of all rows."""
     return flat_bytes(packets["records"])[0].view(record)
+
+
+def map_buckets(
+    rows: DataFrame, buckets: int, kernel: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    """Stream each bucket, numbered from 0, through a kernel in a task of its own. That needs no sort."""
+    return rows.repartitionById(buckets, "bucket").mapInArrow(kernel, schema)
