@@ -22,6 +22,7 @@ def test_locations_are_read_strictly(spark):
     cases = {
         '{"latitude": "-1.500000", "longitude": "179.250000"}': (-1.5, 179.25),
         '{"longitude": -2.5, "latitude": 0.125}': (0.125, -2.5),
+        '{"latitude":1,"longitude":2}, {"latitude": "end of text"}] junk': None,
         '{"longitude":"2.5","latitude":"91.5"}': (91.5, 2.5),
         '{"latitude": "007.5", "longitude": "+.5"}': (7.5, 0.5),
         '{"a": 1, "a": 2, "latitude": 1e1, "longitude": " 2 "}': (10.0, 2.0),

@@ -46,15 +46,17 @@ def _shortcut(text: str, layout: str) -> str:
 def _fully_parsed(text: str) -> str:
     """Parse the text as the first item of a list that ends in a marker.
 
-    On its own ``from_json`` stops after the first object and overlooks anything that follows it.
+    On its own ``from_json`` stops after the first object and overlooks anything that follows it. The marker is a
+    hash of the text, so that no text can bring its own.
     """
-    items = f"""from_json(concat('[', {text}, ', {{"latitude": "end of text"}}]'),
+    marker = f"sha2({text}, 256)"
+    items = f"""from_json(concat('[', {text}, ', {{"latitude": "', {marker}, '"}}]'),
                           'array<struct<latitude: string, longitude: string>>', {_STRICT_JSON})"""
     fields = ", ".join(
         f"'{member}', if(items[0].{member} RLIKE r'{_DECIMAL_NUMBER}', double(items[0].{member}), NULL)"
         for member in ("latitude", "longitude")
     )
-    is_object = "size(items) = 2 AND items[0] IS NOT NULL AND items[1].latitude = 'end of text'"
+    is_object = f"size(items) = 2 AND items[0] IS NOT NULL AND items[1].latitude = {marker}"
     return f"transform(array({items}), items -> if({is_object}, named_struct({fields}), NULL))[0]"
 
 
