@@ -4,6 +4,7 @@ import math
 from itertools import product
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -150,30 +151,46 @@ def test_drift_continues_across_the_antimeridian(spark):
     assert (row.predicted_latitude, row.predicted_longitude) == pytest.approx((0, -179.6), abs=1e-9)
 
 
-def test_landings_of_flights_whose_end_is_held_back(spark, large_sample_dir):
+@pytest.fixture(scope="module")
+def landings(spark, large_sample_dir):
+    """Forecasts for every other finished flight, cut short at 30, 60 and 75 percent, with what really happened."""
     flights = select(
         large_sample_dir,
-        """SELECT device_id, max(epoch_s) AS landed_s, (0.25 * min(epoch_s) + 0.75 * landed_s)::BIGINT AS cut_s,
+        """SELECT device_id, min(epoch_s) AS launched_s, max(epoch_s) AS landed_s,
                   arg_max(latitude, epoch_s) AS north, arg_max(longitude, epoch_s) AS east
            FROM flight_readings WHERE latitude IS NOT NULL AND height IS NOT NULL
            GROUP BY device_id HAVING abs(arg_max(height, epoch_s) - arg_min(height, epoch_s)) < 30""",
     )
-    held_back = flights.sort_values("device_id")[::2]
+    held_back, forecasts = flights.sort_values("device_id")[::2], []
     readings = probe_readings(PROBE_LOG.load(spark, large_sample_dir))
-    cuts = spark.createDataFrame(held_back[["device_id", "cut_s"]])
-    known = readings.join(cuts, "device_id", "left").where("cut_s IS NULL OR epoch_s <= cut_s").drop("cut_s")
-    forecasts = as_pandas(landing.forecast_landings(known))
-
-    cases = forecasts.merge(flights)
-    assert set(cases["device_id"]) == set(held_back["device_id"])
+    for share in (0.3, 0.6, 0.75):
+        cuts = spark.createDataFrame(held_back[["device_id", "launched_s", "landed_s"]])
+        is_known = f"landed_s IS NULL OR epoch_s <= launched_s + {share} * (landed_s - launched_s)"
+        known = readings.join(cuts, "device_id", "left").where(is_known).select(readings.columns)
+        forecasts.append(as_pandas(landing.forecast_landings(known)).merge(flights).assign(share=share))
+        assert set(forecasts[-1]["device_id"]) == set(held_back["device_id"])
+    cases = pd.concat(forecasts)
     truth = (cases["north"], cases["east"])
-    missed_km = metres_between((cases["latitude"], cases["longitude"]), truth) / 1000
-    standing_km = metres_between((cases["last_latitude"], cases["last_longitude"]), truth) / 1000
-    assert np.median(missed_km) < 0.3 * np.median(standing_km)
-    assert (missed_km <= cases["radius_km"]).mean() >= 0.75
+    return cases.assign(
+        missed_km=metres_between((cases["latitude"], cases["longitude"]), truth) / 1000,
+        standing_km=metres_between((cases["last_latitude"], cases["last_longitude"]), truth) / 1000,
+    )
+
+
+def test_landings_of_flights_whose_end_is_held_back(landings):
+    cases = landings[landings["share"] == 0.75]
+    assert cases["missed_km"].median() < 0.3 * cases["standing_km"].median()
+    assert (cases["missed_km"] <= cases["radius_km"]).mean() >= 0.75
     assert ((cases["landing_time"] - cases["landed_s"]).abs() <= cases["margin_s"]).mean() >= 0.75
 
 
+def test_no_phase_is_forecast_worse_than_by_the_last_position_and_the_radius_holds(landings):
+    medians = landings.groupby(["share", "phase"])[["missed_km", "standing_km"]].median()
+    assert (medians["missed_km"] <= medians["standing_km"]).all(), medians
+    covered = (landings["missed_km"] <= landings["radius_km"]).groupby(landings["phase"].to_numpy()).mean()
+    assert covered.between(0.82, 0.98).all(), covered
+
+
 def test_a_first_flight_gets_a_landing_without_a_radius(spark):
     rows = [probe_row("p", second, height=5.0 * second, position=(0, second / 1e4)) for second in range(600)]
     (row,) = landing.forecast_landings(probe_readings(frame(spark, PROBE_LOG.columns, rows))).collect()
@@ -211,6 +228,24 @@ def test_each_fault_raises_the_risk_and_is_named(spark):
     assert failing["cause"].tolist() == failing["device_id"].tolist()
 
 
+def test_risk_rises_as_gaps_grow_however_long_they_get(spark):
+    losses = {f"{minutes} in 10": f"id % 600 < {60 * minutes}" for minutes in (0, 2, 4, 9)}
+    losses["whole hours"] = "id div 3600 % 6 > 0"
+    devices = ", ".join(f"'{name}', {is_lost}" for name, is_lost in losses.items())
+    seconds = spark.range(24 * 3600).selectExpr("id", f"stack({len(losses)}, {devices}) AS (device_id, is_lost)")
+    heard = seconds.where("id < if(device_id = 'whole hours', 3, 12) * 3600 OR NOT is_lost")
+    readings = heard.selectExpr("device_id", f"{ORIGIN} + id AS epoch_s", "int(id % 3) AS temperature")
+    scores = failure_risk.score_failure_risk(readings, frame(spark, STORED_HOURS.columns, []))
+    risk = dict(scores.select("device_id", "risk").collect())
+    assert 0 == risk["0 in 10"] < risk["2 in 10"] < risk["4 in 10"] < 0.99 < risk["9 in 10"]
+    assert risk["whole hours"] > 0.5
+
+
+def test_centres_that_have_not_settled_are_not_returned(spark):
+    with pytest.raises(RuntimeError, match="not settled"):
+        with_clusters(spark.range(9), ["id"], 2, "cluster", max_steps=0)
+
+
 def test_every_device_gets_a_risk(spark, data_dir):
     scores = as_pandas(failure_risk.device_failure_risk(spark, data_dir))
     assert sorted(scores["device_id"]) == sorted(set(select(data_dir, "FROM readings")["device_id"]))

@@ -1,25 +1,28 @@
 """Which devices to service first.
 
-No table records which devices did fail, so nothing can be trained. The risk is a score for ranking, not a
-probability, built from warning signs that a technician can check one by one.
+The risk is a score for ranking, not a probability. It needs no record of past failures, and is built from warning
+signs that a technician can check one by one.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from thermotrail.catalog import query
-from thermotrail.functions.clock import DAY
+from thermotrail.functions.clock import DAY, HOUR, floor_to
 from thermotrail.functions.values import clamp, is_finite
-from thermotrail.operators.blocks import with_recent_previous
 from thermotrail.operators.readings import device_readings
 from thermotrail.plans.stored_hours import current_hours
 from thermotrail.sources.tables import DEVICE_LOG, STORED_HOURS
 
 # For each warning sign, the value that on its own gives a risk of one half.
-HALF_RISK_AT = {"gap_growth": 0.2, "stuck_share": 0.5, "dead_share": 0.5, "temperature_drift": 3.0}
+HALF_RISK_AT = {
+    "gap_growth": 0.2,
+    "silence_growth": 0.7,
+    "stuck_share": 0.5,
+    "dead_share": 0.5,
+    "temperature_drift": 3.0,
+}
 
-# A longer pause means that the device was switched off, not that it lost readings.
-_MAX_PAUSE_S = 300
 # A live sensor shows two different values within this many seconds of reporting.
 _STUCK_AFTER_S = 600
 # Shares are taken as if so many healthy seconds had been seen too, so that a few readings raise no alarm.
@@ -29,11 +32,14 @@ _LEAST_SPREAD_DEGREES = 2
 
 
 def score_failure_risk(readings: DataFrame, hours: DataFrame, recent_s: int = 2 * DAY) -> DataFrame:
-    """Per device with readings: four warning signs, their combined ``risk`` from 0 to 1, and the main ``cause``.
+    """Per device with readings: five warning signs, their combined ``risk`` from 0 to 1, and the main ``cause``.
 
     Signs are taken over the later half of the device's reported hours, going back ``recent_s`` seconds at most.
 
-    * ``gap_growth``: by how much the share of lost readings exceeds that of its earlier hours; null without any.
+    * ``gap_growth``: by how much the share of readings lost within an hour, in gaps of any length, exceeds that of
+      its earlier hours; null without any.
+    * ``silence_growth``: the same for the share of time that passes in the silences between its reported hours; null
+      unless it has two earlier hours to show its habit.
     * ``stuck_share``: the share of seconds in hours throughout which the temperature did not move.
     * ``dead_share``: the share of seconds without a temperature.
     * ``temperature_drift``: how far the typical hourly maximum is from that of the device's earlier stored
@@ -59,6 +65,13 @@ def _recent_signs(health: DataFrame, recent_s: int) -> DataFrame:
     in_later_half = F.cume_dist().over(device.orderBy("last_s")) > 0.5
     is_recent = in_later_half & (F.max("last_s").over(device) - F.col("last_s") <= recent_s)
     growth = F.expr(f"{share('lost', 'lost + heard')} - {share('lost', 'lost + heard', 'NOT is_recent')}")
+    recent_silence, usual_silence = (
+        F.expr(
+            f"if(count_if({period}) > 1, 1 - sum(last_s - first_s + cadence_s) FILTER (WHERE {period})"
+            f" / (max(last_s + cadence_s) FILTER (WHERE {period}) - min(first_s) FILTER (WHERE {period})), NULL)"
+        )
+        for period in ("is_recent", "NOT is_recent")
+    )
     return (
         health.withColumn("is_recent", is_recent)
         .groupBy("device_id")
@@ -66,6 +79,7 @@ def _recent_signs(health: DataFrame, recent_s: int) -> DataFrame:
             F.max("last_s").alias("last_s"),
             F.expr("min(block_s) FILTER (WHERE is_recent) AS recent_from_s"),
             clamp(growth, 0.0, 1.0).alias("gap_growth"),
+            clamp(recent_silence - usual_silence, 0.0, 1.0).alias("silence_growth"),
             F.expr(share("if(is_stuck, heard, 0)", "heard")).alias("stuck_share"),
             F.expr(share("dead", "heard")).alias("dead_share"),
             F.expr("percentile_approx(max_temperature, 0.5) FILTER (WHERE is_recent) AS recent_level"),
@@ -91,11 +105,13 @@ def _hourly_health(readings: DataFrame) -> DataFrame:
     Losses are counted against the hour's shortest interval, so a device that reports slowly has none.
     """
     seconds = readings.groupBy("device_id", "epoch_s").agg(F.max("temperature").alias("temperature"))
-    steps = with_recent_previous(seconds, _MAX_PAUSE_S)
-    steps = steps.withColumn("step_s", F.expr("if(follows, epoch_s - prev_epoch_s, NULL)"))
+    previous_s = F.lag("epoch_s").over(Window.partitionBy("device_id", "block_s").orderBy("epoch_s"))
+    steps = seconds.withColumn("block_s", floor_to("epoch_s", HOUR)).withColumn("step_s", F.col("epoch_s") - previous_s)
     measuring_s = "sum(step_s) FILTER (WHERE temperature IS NOT NULL)"
     return steps.groupBy("device_id", "block_s").agg(
+        F.min("epoch_s").alias("first_s"),
         F.max("epoch_s").alias("last_s"),
+        F.expr("coalesce(min(step_s), 1) AS cadence_s"),
         F.count("*").alias("heard"),
         F.expr("count_if(temperature IS NULL) AS dead"),
         F.expr("coalesce(sum(step_s) / min(step_s) - count(step_s), 0) AS lost"),

@@ -20,12 +20,17 @@ _STEPS_PER_SIDE = 16
 _STEPS_PER_DEVIATION = 4
 
 _TRIALS = 48
-_MAX_STEPS = 50
+_TRIAL_STEPS = 50
 _SETTLED_SHIFT = 1e-3
 
 
-def with_clusters(rows: DataFrame, columns: Sequence[str], count: int, label: str, seed: int = 0) -> DataFrame:
-    """Add ``label``: the number, from 0, of the nearest of at most ``count`` centres."""
+def with_clusters(
+    rows: DataFrame, columns: Sequence[str], count: int, label: str, seed: int = 0, max_steps: int = 500
+) -> DataFrame:
+    """Add ``label``: the number, from 0, of the nearest of at most ``count`` centres.
+
+    Raises ``RuntimeError`` if the centres still move after ``max_steps`` passes over the rows.
+    """
     scaled = _standardized(rows, columns)
     sizes, summary = _centroids(rows, scaled, _grid_cell(rows, scaled))
     if not len(summary):
@@ -34,12 +39,12 @@ def with_clusters(rows: DataFrame, columns: Sequence[str], count: int, label: st
     random = np.random.default_rng(seed)
     trials = [_settle(summary, sizes, _spread_out(summary, sizes, count, random)) for _ in range(_TRIALS)]
     centres = min(trials, key=lambda trial: sizes @ _squared_distances(summary, trial).min(axis=1))
-    for _ in range(_MAX_STEPS):
+    for _ in range(max_steps):
         earlier = centres
         centres = _centroids(rows, scaled, _nearest(scaled, centres))[1]
         if earlier.shape == centres.shape and np.abs(centres - earlier).max() < _SETTLED_SHIFT:
-            break
-    return rows.withColumn(label, _nearest(scaled, centres))
+            return rows.withColumn(label, _nearest(scaled, centres))
+    raise RuntimeError(f"the {count} cluster centres have not settled in {max_steps} steps")
 
 
 def _standardized(rows: DataFrame, columns: Sequence[str]) -> list[Column]:
@@ -91,7 +96,7 @@ def _spread_out(points: np.ndarray, weights: np.ndarray, count: int, random: np.
 
 
 def _settle(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    for _ in range(_MAX_STEPS):
+    for _ in range(_TRIAL_STEPS):
         owner = _squared_distances(points, centres).argmin(axis=1)
         earlier = centres
         centres = np.array([np.average(points[owner == at], 0, weights[owner == at]) for at in np.unique(owner)])

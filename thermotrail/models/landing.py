@@ -3,6 +3,9 @@
 A balloon climbs until it bursts and then falls on a parachute through the winds that it measured on its way up.
 Until a probe shows it itself, the fleet's flights tell how high it will burst and how fast it will fall. The
 uncertainty is measured: finished flights are cut short, forecast in the same way, and compared with their landing.
+
+Nothing announces a burst, so the drift of a climb that is still to come is a guess. The same rehearsals decide how much
+of it to trust: as much as serves best at the stage of the ascent where the forecast does worst.
 """
 
 from collections.abc import Sequence
@@ -23,15 +26,15 @@ from thermotrail.plans.flights import HIGHEST_HEIGHT_M, LOWEST_HEIGHT_M
 from thermotrail.sources.scratch import materialize
 from thermotrail.sources.tables import PROBE_LOG
 
-_WAYPOINT_S = 10
 _MAX_STEP_S = 120
 _MAX_WIND_SPEED = 150
 _BAND_M = 500
 _BURST_QUANTILES = 200
 _USUAL_CLIMB_RATE = 5.0
 
-# The shares of their duration at which finished flights are cut short.
-_REHEARSALS = (0.2, 0.4, 0.6, 0.8, 0.9)
+# The shares of their ascent and of their descent at which finished flights are cut short.
+_REHEARSALS = {("launch", "peak"): (0.1, 0.3, 0.5, 0.7, 0.9, 1.0), ("peak", "last"): (0.1, 0.3, 0.5, 0.7, 0.9)}
+_TRUST_STEPS = 20
 
 # A probe first heard above any launch site is expected to land at sea level.
 _GROUND_M = "if(launch.height < 4000, launch.height, 0D)"
@@ -78,31 +81,38 @@ class _Balloons:
         return f"(greatest({burst_m} - {_GROUND_M}, {_BAND_M}) / {self.braking}D)"
 
 
-def forecast_landings(readings: DataFrame, confidence: float = 0.9) -> DataFrame:
+def forecast_landings(readings: DataFrame, confidence: float = 0.9, waypoint_s: int = 10) -> DataFrame:
     """One row per probe that has a height and position and has not landed: its last state and expected landing.
 
     In rehearsal, a share ``confidence`` of probes in the same ``phase`` came down within ``radius_km`` and
     ``margin_s`` of the forecast, in proportion to the time they had left. Both are null until a flight has
     finished. The ground is taken to be as high as the launch site.
+
+    Winds and fall rates are measured between the last readings of consecutive slots of ``waypoint_s`` seconds, which
+    averages out the noise of single positions and heights. With 1, every second is a step.
     """
-    waypoints = materialize(_waypoints(readings), "waypoints")
+    waypoints = materialize(_waypoints(readings, waypoint_s), "waypoints")
     flights = materialize(waypoints.groupBy("device_id").agg(*over_rows(_course())), "flights")
 
-    cuts = ", ".join(f"bigint(launch.epoch_s + {share} * (last.epoch_s - launch.epoch_s))" for share in _REHEARSALS)
+    cuts = ", ".join(
+        f"bigint({start}.epoch_s + {share} * ({end}.epoch_s - {start}.epoch_s))"
+        for (start, end), shares in _REHEARSALS.items()
+        for share in shares
+    )
     cases = flights.selectExpr(
         "device_id",
-        f"explode(if({_HAS_LANDED}, array_distinct(array({cuts})), array(last.epoch_s))) AS cut_s",
+        f"posexplode(if({_HAS_LANDED}, array({cuts}), array(last.epoch_s))) AS (stage, cut_s)",
         f"if({_HAS_LANDED}, last, NULL) AS truth",
     )
-    seen = waypoints.join(cases.drop("truth"), "device_id").where("epoch_s <= cut_s")
-    forecasts = _fly_on(_winds_by_band(seen), _learn_from(flights, waypoints))
-    forecasts = materialize(forecasts.join(cases, _CASE), "landings")
+    seen = waypoints.join(cases.select(*_CASE).distinct(), "device_id").where("epoch_s <= cut_s")
+    drifts = _fly_on(_winds_by_band(seen), _learn_from(flights, waypoints))
+    drifts = materialize(drifts.join(cases, _CASE), "landings")
+    forecasts = _with_landing(drifts.withColumn("trust", F.lit(_learn_trust(drifts))))
 
-    time_left_s = F.col("remaining_s") + _WAYPOINT_S
-    miss_km = great_circle_km(HERE, point("truth."))
+    time_left_s = F.col("remaining_s") + waypoint_s
     miss_s = F.expr("abs(last.epoch_s + remaining_s - truth.epoch_s)")
     errors = forecasts.groupBy("phase").agg(
-        F.percentile_approx(miss_km / time_left_s, confidence).alias("km_per_second"),
+        F.percentile_approx(great_circle_km(HERE, point("truth.")) / time_left_s, confidence).alias("km_per_second"),
         F.percentile_approx(miss_s / time_left_s, confidence).alias("seconds_per_second"),
     )
     aloft = forecasts.where("truth IS NULL").join(errors, "phase")
@@ -118,14 +128,14 @@ def forecast_landings(readings: DataFrame, confidence: float = 0.9) -> DataFrame
     )
 
 
-def _waypoints(readings: DataFrame) -> DataFrame:
+def _waypoints(readings: DataFrame, waypoint_s: int) -> DataFrame:
     """A height and position every few seconds, without jumps that no wind could explain.
 
     ``top`` is the highest reading of those seconds. Where the waypoint before is recent, ``east_m``, ``north_m``,
     ``down_m`` and ``step_s`` tell the drift since then.
     """
     plausible = located(readings.where(F.col("height").between(LOWEST_HEIGHT_M, HIGHEST_HEIGHT_M)))
-    slots = plausible.groupBy(floor_to("epoch_s", _WAYPOINT_S), "device_id")
+    slots = plausible.groupBy(floor_to("epoch_s", waypoint_s), "device_id")
     thinned = slots.agg(
         F.max(F.struct("epoch_s", "height", *HERE)).alias("last"), F.max(F.struct("height", "epoch_s")).alias("top")
     ).select("device_id", "last.*", "top")
@@ -134,6 +144,7 @@ def _waypoints(readings: DataFrame) -> DataFrame:
     down_m = F.expr("prev_height - height")
     step_s = F.expr("epoch_s - prev_epoch_s")
     drift = {"east_m": east_m, "north_m": north_m, "down_m": down_m, "step_s": step_s}
+    drift["is_sinking"] = (2 * step_s > waypoint_s) & (down_m > step_s)
     return steps.select(*thinned.columns, *(F.when(steps.follows, value).alias(name) for name, value in drift.items()))
 
 
@@ -141,7 +152,7 @@ def _course() -> dict[str, Total]:
     """Where waypoints begin, peak and end, and their latest clear step downward."""
     step = "struct(epoch_s - step_s AS since_s, height + down_m / 2 AS height, down_m / step_s AS speed)"
     return {
-        "sinking": largest(F.expr(f"if(2 * step_s > {_WAYPOINT_S} AND down_m > step_s, {step}, NULL)")),
+        "sinking": largest(F.expr(f"if(is_sinking, {step}, NULL)")),
         "launch": smallest(F.struct("epoch_s", "height")),
         "peak": largest("top"),
         "last": largest(F.struct("epoch_s", "height", *HERE)),
@@ -187,25 +198,51 @@ def _winds_by_band(seen: DataFrame) -> DataFrame:
 
 
 def _fly_on(bands: DataFrame, balloons: _Balloons) -> DataFrame:
-    """Add up the time that each case will still spend in each band, rising or falling, and its drift there."""
+    """Add up the time that each case will still spend in each band, rising or falling, and its drift there.
+
+    The ``likely`` drift is that of a climb to the usual burst height, and the ``least`` that of a burst right now.
+    """
     observed_climb = "try_divide(last.height - launch.height, last.epoch_s - launch.epoch_s)"
     climb_rate = f"if({observed_climb} >= 1, {observed_climb}, {_USUAL_CLIMB_RATE}D)"
-    highest_ahead_m = f"least(ceiling_m, if({_HAS_BURST}, last.height, burst_m))"
-    rising_s = f"greatest(0D, {highest_ahead_m} - greatest(floor_m, last.height)) / {climb_rate}"
-    slowest_fall_s = balloons.slowest_fall_s("burst_m", highest_ahead_m, f"greatest(floor_m, {_GROUND_M})")
-    falling_s = f"{slowest_fall_s} / coalesce({balloons.observed_fall_rate()}, {balloons.fall_rate}D)"
+    fall_rate = f"coalesce({balloons.observed_fall_rate()}, {balloons.fall_rate}D)"
+
+    def stay_s(burst_m: str) -> Column:
+        highest_ahead_m = f"least(ceiling_m, if({_HAS_BURST}, last.height, {burst_m}))"
+        rising_s = f"greatest(0D, {highest_ahead_m} - greatest(floor_m, last.height)) / {climb_rate}"
+        slowest_fall_s = balloons.slowest_fall_s(burst_m, highest_ahead_m, f"greatest(floor_m, {_GROUND_M})")
+        return F.expr(f"{rising_s} + {slowest_fall_s} / {fall_rate}")
+
     drifts = (
+        F.expr(f"sum({axis}_speed * {course}_s) AS {course}_{axis}_m")
+        for course in ("likely", "least")
+        for axis in ("east", "north")
+    )
+    return (
         bands.withColumn("phase", F.expr(f"if({_HAS_BURST}, 'descending', 'ascending')"))
         .withColumn("burst_m", balloons.burst_height())
-        .withColumn("stay_s", F.expr(f"{rising_s} + {falling_s}"))
+        .withColumns({"likely_s": stay_s("burst_m"), "least_s": stay_s("peak.height")})
         .groupBy(*_CASE, "phase", "last")
-        .agg(
-            F.sum("stay_s").alias("remaining_s"),
-            *(F.expr(f"sum({axis}_speed * stay_s) AS {axis}_m") for axis in ("east", "north")),
-        )
+        .agg(F.sum("likely_s").alias("remaining_s"), *drifts)
     )
-    latitude, longitude = displaced(point("last."), "east_m", "north_m")
-    return drifts.withColumns({"latitude": latitude, "longitude": longitude})
+
+
+def _with_landing(drifts: DataFrame) -> DataFrame:
+    """Move from the last position by the least drift, and by the share ``trust`` of the way on to the likely one."""
+    blend = {way: F.expr(f"(1 - trust) * least_{way} + trust * likely_{way}") for way in ("east_m", "north_m")}
+    latitude, longitude = displaced(point("last."), *blend)
+    return drifts.withColumns(blend).withColumns({"latitude": latitude, "longitude": longitude})
+
+
+def _learn_trust(drifts: DataFrame) -> float:
+    """The trust whose worst stage of ascent has the least median miss, relative to that of the last known position."""
+    rehearsed = drifts.where("truth IS NOT NULL AND phase = 'ascending'")
+    trusts = F.lit([step / _TRUST_STEPS for step in range(_TRUST_STEPS + 1)])
+    missed, standing = (F.percentile_approx(great_circle_km(at, point("truth.")), 0.5) for at in (HERE, point("last.")))
+    ascents = rehearsed.where(F.col("stage") < len(_REHEARSALS["launch", "peak"]))
+    tried = _with_landing(ascents.withColumn("trust", F.explode(trusts)))
+    stages = tried.groupBy("trust", "stage").agg(F.try_divide(missed, standing).alias("ratio"))
+    best = stages.groupBy("trust").agg(F.max("ratio").alias("worst")).orderBy("worst", "trust").first()
+    return best.trust if best else 0.0
 
 
 @query
