@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from thermotrail.catalog import query
 from thermotrail.functions.clock import MINUTE, floor_to
 from thermotrail.operators.components import with_components
+from thermotrail.operators.lookup import look_up
 from thermotrail.operators.nearest import nearest_devices
 from thermotrail.operators.proximity import Neighbourhoods
 from thermotrail.operators.readings import device_readings, first_fix, last_fix, located, probe_readings
+from thermotrail.sources.scratch import materialize
 from thermotrail.sources.tables import DEVICE_LOG, PROBE_LOG
 
 MEETING_RADIUS_M = 50
@@ -41,8 +43,10 @@ def group_by_encounters(places: DataFrame, radius_m: float = MEETING_RADIUS_M) -
     """Each device's group, named after its smallest id, under chains of meetings. No pairs are listed for this."""
     neighbourhoods = Neighbourhoods(places, radius_m)
     members = with_components(neighbourhoods.devices(), "device_id", neighbourhoods.spanning_links())
+    members = materialize(members, "members")
     sizes = members.groupBy("component").agg(F.count("*").alias("group_size"))
-    return members.join(sizes, "component").selectExpr("device_id", "component AS group_id", "group_size")
+    sized = look_up(members, sizes, "component", spread_by="device_id")
+    return sized.selectExpr("device_id", "component AS group_id", "group_size")
 
 
 @query

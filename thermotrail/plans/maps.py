@@ -11,6 +11,7 @@ from thermotrail.functions.sphere import map_cell
 from thermotrail.functions.totals import counted, largest, over_parts, over_rows, summed
 from thermotrail.operators.blocks import with_recent_previous
 from thermotrail.operators.components import with_components
+from thermotrail.operators.lookup import look_up
 from thermotrail.operators.readings import device_readings, last_fix, located, position_fixes
 from thermotrail.sources.scratch import materialize
 from thermotrail.sources.tables import DEVICE_LOG
@@ -116,14 +117,14 @@ def find_hotspots(fixes: DataFrame, cells_per_degree: int = 1024, min_fixes: int
 
     ahead = ", ".join(number(f"cell_y + {y}", f"cell_x + {x}") for y, x in ((0, 1), (1, -1), (1, 0), (1, 1)))
     touching = dense.selectExpr("cell AS origin", f"explode(array({ahead})) AS cell").join(dense, "cell", "left_semi")
-    members = with_components(dense, "cell", touching)
+    members = materialize(with_components(dense, "cell", touching), "members")
     hotspots = members.groupBy("component").agg(
         F.min("cell_y").alias("hotspot_y"),
         F.min_by("cell_x", "cell").alias("hotspot_x"),
         F.count("*").alias("hotspot_cells"),
         F.sum("fixes").alias("hotspot_fixes"),
     )
-    return members.join(hotspots, "component").drop("component", "cell")
+    return look_up(members, hotspots, "component", spread_by="cell").drop("component", "cell")
 
 
 @query
