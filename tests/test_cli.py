@@ -25,6 +25,13 @@ def test_a_report_is_printed(run, journey_dir):
     assert "111.19" in run("query", "stats_per_hour", "--data-dir", journey_dir)
 
 
+def test_all_rows_are_printed_in_order_unless_fewer_are_asked_for(run, tmp_path):
+    devices = [f"d{number:03d}" for number in range(150)]
+    command = "query", "latest_records", "--data-dir", write_tables(tmp_path, devices=[log_row(d, 0) for d in devices])
+    assert [line.split("\t")[0] for line in run(*command).splitlines()] == ["device_id", *devices]
+    assert len(run(*command, "--rows", 3).splitlines()) == 4
+
+
 def test_a_job_takes_its_parameters_as_options(spark, run, journey_dir, tmp_path):
     locations = ["--source", DEVICE_LOG.path_in(journey_dir), "--target", tmp_path / "hourly"]
     run("backfill-hourly", *locations, "--start", "2024-02-26T01:00", "--end", "2024-02-27")

@@ -11,6 +11,7 @@ from tests.support import (
     frame,
     instant,
     log_row,
+    probe_row,
     rows_of,
     run_sql,
     select,
@@ -107,6 +108,43 @@ def test_a_refresh_starts_from_a_reading_that_a_repair_has_added(spark, tmp_path
     assert newest[0].distance == pytest.approx(1000 * KM_PER_DEGREE)
 
 
+def test_a_refresh_starts_from_a_late_row_that_is_older_than_what_it_remembers(spark, tmp_path):
+    log, target = str(tmp_path / "device log"), str(tmp_path / "hourly")
+    write_file(f"{log}/old.parquet", DEVICE_LOG, [log_row("rare", 0), log_row("busy", 7200)])
+    for _ in range(2):
+        hourly.refresh_hourly(spark, log, target)
+    write_file(f"{log}/new.parquet", DEVICE_LOG, [log_row("rare", 60, 1, (0, 5)), log_row("rare", 9999, 1, (0, 6))])
+    recomputed = "hour >= TIMESTAMP '2024-02-26 02:00:00Z'"
+    whole = all_hours(device_readings(DEVICE_LOG.read(spark, log)))
+    assert_same_rows(hourly.refresh_hourly(spark, log, target).figures().where(recomputed), whole.where(recomputed))
+
+
+def test_catching_up_starts_from_a_late_row_that_is_older_than_what_it_remembers(spark, tmp_path):
+    log, run_log, target = (str(tmp_path / name) for name in ("log", "runs", "probes"))
+    deliveries = [
+        [probe_row("rare", 0), probe_row("busy", 3600)],
+        [probe_row("busy", 7200)],
+        [probe_row("rare", 60, position=(0, 5)), probe_row("rare", 7300, position=(0, 6)), probe_row("busy", 10_800)],
+    ]
+    for number, rows in enumerate(deliveries):
+        write_file(f"{log}/{number}.parquet", PROBE_LOG, rows)
+        probes.catch_up_probes(spark, log, run_log, target)
+    moved = read_table(spark, target).where("distance_travelled > 0").orderBy("width_s")
+    assert rows_of(moved.select("time_interval_end", "distance_travelled")) == [
+        (instant(7800), pytest.approx(KM_PER_DEGREE)),
+        (instant(10_800), pytest.approx(KM_PER_DEGREE)),
+    ]
+
+
+def test_a_repair_finds_neighbours_however_far_away(spark, tmp_path):
+    year_s = 365 * 86_400
+    write_file(tmp_path / "log" / "old.parquet", DEVICE_LOG, [log_row("a", years * year_s) for years in (-2, -1, 1, 2)])
+    delivery = write_file(tmp_path / "late.parquet", UPLINKS, [uplink(1, "a", 0, 0, (0.0, 1.0))])
+    hours = late_data.repair_late_data(spark, delivery, str(tmp_path / "log"), str(tmp_path / "hourly")).orderBy("hour")
+    degree_m = pytest.approx(1000 * KM_PER_DEGREE)
+    assert rows_of(hours.select("hour", "distance")) == [(instant(0), degree_m), (instant(year_s), degree_m)]
+
+
 def test_compaction_loses_nothing_and_can_be_repeated(spark, awkward_dir, stored_table):
     target = stored_table.folder.path
     without_hour = stored_table.read().where("hour IS NULL")
@@ -197,6 +235,7 @@ def test_the_archive_is_whole_sorted_and_matches_its_manifest(spark, data_dir, t
         manifest = raw_log.archive_log(spark, DEVICE_LOG.path_in(data_dir), str(tmp_path))
     archive = read_table(spark, str(tmp_path))
     assert_same_rows(archive, DEVICE_LOG.load(spark, data_dir))
+    assert spark.read.parquet(str(tmp_path)).count() == pq.read_table(tmp_path).num_rows == archive.count()
 
     expected = """SELECT ts::DATE AS day, count(*) AS readings, count(DISTINCT device_id) AS devices,
                          min(ts) AS first_time, max(ts) AS last_time, sum(temperature)::BIGINT AS temperature_sum,

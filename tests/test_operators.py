@@ -13,7 +13,9 @@ from thermotrail.catalog import all_queries, plain_sql
 from thermotrail.operators.buckets import fill_empty_buckets
 from thermotrail.operators.components import with_components
 from thermotrail.operators.kernels import map_ordered_groups
+from thermotrail.operators.lookup import look_up
 from thermotrail.operators.nearest import nearest_devices
+from thermotrail.operators.periods import covering_periods
 from thermotrail.operators.pieces import PIECE, PIECE_ROWS_SETTING, split_evenly
 from thermotrail.operators.proximity import Neighbourhoods
 from thermotrail.operators.quantiles import exact_quantiles
@@ -54,6 +56,34 @@ def test_a_crowded_bucket_is_cut_into_small_pieces(spark, capsys, seconds, step_
     assert ("rangepartitioning" in capsys.readouterr().out) == needs_ranges
 
 
+def largest_task_share(rows):
+    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+@pytest.mark.parametrize("ordered", [False, True])
+def test_a_silence_of_twenty_years_unfolds_in_all_tasks(spark, ordered):
+    buckets = frame(spark, {"device_id": "string", "bucket_s": "bigint"}, [("a", 0), ("a", 20 * 365 * 86_400)])
+    assert largest_task_share(fill_empty_buckets(buckets, 60, {}, ordered=ordered)) < 0.3
+    hours = fill_empty_buckets(buckets, 3600, {}, ordered=ordered).toArrow()["bucket_s"].to_numpy()
+    assert (np.diff(hours) == 3600).all() == ordered
+
+
+def test_one_giant_component_is_looked_up_in_all_tasks(spark):
+    members = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, id, -1) AS component")
+    settings = {**MANY_TASKS, "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "16"}
+    with overridden(spark, settings):
+        sized = look_up(members, members.groupBy("component").agg(F.count("*").alias("size")), "component", "id")
+        assert largest_task_share(sized.where("size > 0")) < 0.15
+        assert sorted(sized.groupBy("size").count().collect()) == [(1, 10_000), (20_000, 20_000)]
+
+
+def test_periods_merge_where_they_touch_and_across_the_shortest_gaps(spark):
+    spans = frame(spark, {"a": "bigint", "b": "bigint"}, [(0, 50), (10, 20), (50, 60), (70, 80), (200, 210)])
+    assert covering_periods(spans, F.col("a"), F.col("b")) == [(0, 60), (70, 80), (200, 210)]
+    assert covering_periods(spans, F.col("a"), F.col("b"), at_most=2) == [(0, 80), (200, 210)]
+
+
 def test_a_silence_of_centuries_is_filled(spark):
     hours = 2_500_000
     columns = {"device_id": "string", "bucket_s": "bigint", "n": "int"}

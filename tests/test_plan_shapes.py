@@ -4,11 +4,14 @@ import re
 
 import pytest
 
-from tests.support import ORIGIN
+from tests.support import ORIGIN, frame, uplink
 from thermotrail.catalog import all_queries
+from thermotrail.jobs.late_data import unlogged_rows
 from thermotrail.operators.readings import device_readings, in_period
+from thermotrail.operators.trajectory import last_readings, periods_with_context
 from thermotrail.session import overridden
-from thermotrail.sources.tables import DEVICE_LOG
+from thermotrail.sources.tables import DEVICE_LOG, UPLINKS
+from thermotrail.streaming.messages import with_route
 
 QUERIES = all_queries()
 ANALYSES = [name for name, function in QUERIES.items() if ".plans." in function.__module__]
@@ -35,7 +38,7 @@ def test_no_plan_pairs_all_rows_or_leaves_the_jvm_needlessly(spark, awkward_dir,
 def test_the_hourly_rollup_reads_parses_and_shuffles_the_log_once(spark, awkward_dir, plan_of):
     plan = plan_of(QUERIES["hourly_rollup"](spark, awkward_dir))
     shuffle_keys = [re.findall(r"(\w+)#", keys) for keys in re.findall(r"Exchange \w+\((.*?)\)", plan)]
-    assert shuffle_keys == [["device_id"], ["device_id", "bucket_s"]]
+    assert shuffle_keys == [["device_id", "from_s"], ["device_id"], ["device_id", "bucket_s"]]
     assert (plan.count("FileScan"), plan.count("from_json")) == (1, 1)
 
 
@@ -57,6 +60,25 @@ def test_temperature_queries_do_not_read_locations(spark, awkward_dir, plan_of):
     assert "location" not in re.search("ReadSchema: .*", plan_of(QUERIES["resample_hourly"](spark, awkward_dir)))[0]
 
 
+def test_legs_window_the_readings_once(spark, awkward_dir, plan_of):
+    assert len(re.findall(r"Window .*location#\d+ ASC", plan_of(QUERIES["leg_distances"](spark, awkward_dir)))) == 1
+
+
+@pytest.mark.parametrize("check", [with_route, unlogged_rows])
+def test_the_separate_hours_of_a_delivery_reach_the_scan_of_the_log(spark, awkward_dir, plan_of, check):
+    uplinks = frame(spark, UPLINKS.columns, [uplink(1, "a", 86_400, 10), uplink(2, "a", 86_400, 86_400)])
+    plan = plan_of(check(uplinks, DEVICE_LOG.load(spark, awkward_dir)))
+    for start_s in (ORIGIN, ORIGIN + 86_400):
+        assert f"And(GreaterThanOrEqual(time,{start_s}),LessThanOrEqual(time,{start_s + 3599}))" in plan
+
+
+def test_only_due_periods_are_rolled_up(spark, awkward_dir, plan_of):
+    readings = device_readings(DEVICE_LOG.load(spark, awkward_dir))
+    periods = [(ORIGIN, ORIGIN + 600), (ORIGIN + 7200, ORIGIN + 7800)]
+    plan = plan_of(periods_with_context(readings, periods, last_readings(readings.limit(0))))
+    assert all(f"GreaterThanOrEqual(time,{start}),LessThanOrEqual(time,{end - 1})" in plan for start, end in periods)
+
+
 def test_periods_reach_the_scan(spark, awkward_dir, plan_of):
     plan = plan_of(in_period(device_readings(DEVICE_LOG.load(spark, awkward_dir)), ORIGIN, ORIGIN + 60))
     assert f"GreaterThanOrEqual(time,{ORIGIN})" in plan

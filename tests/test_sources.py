@@ -8,7 +8,7 @@ from tests.support import ORIGIN, frame, location, write_file
 from thermotrail.plans.decoding import decode
 from thermotrail.sources.scratch import materialize, shared_folder
 from thermotrail.sources.tables import DEVICE_LOG, Table
-from thermotrail.sources.versioned import Snapshot, VersionedTable, read_table, unused_folders
+from thermotrail.sources.versioned import READABLE_VERSIONS, Snapshot, VersionedTable, read_table, unused_folders
 
 COLUMNS = {"key": "int", "value": "string"}
 
@@ -41,6 +41,17 @@ def test_an_upsert_rewrites_only_its_partitions_and_deletes_nothing(spark, tmp_p
     assert {row.value for row in earlier.read().collect()} == {"old"}
 
 
+def test_a_running_writer_expires_its_own_old_versions_and_no_others(spark, tmp_path):
+    open_table(spark, tmp_path).append(frame(spark, COLUMNS, [(1, "earlier run")]))
+    earlier, table = Snapshot(spark, str(tmp_path)), open_table(spark, tmp_path)
+    table.append(frame(spark, COLUMNS, [(2, "replaced"), (11, "kept")]))
+    for version in range(READABLE_VERSIONS + 2):
+        table.replace_partitions(frame(spark, COLUMNS, [(1, f"version {version}")]))
+    assert content(spark, tmp_path) == [(1, f"version {version}"), (11, "kept")]
+    assert len(unused_folders(spark, str(tmp_path))) == READABLE_VERSIONS
+    assert earlier.read().collect() == [(1, "earlier run")]
+
+
 def test_rows_of_a_stopped_write_never_show(spark, tmp_path):
     open_table(spark, tmp_path).stage(frame(spark, COLUMNS, [(1, "unpublished")]))
     assert content(spark, tmp_path) == []

@@ -8,7 +8,9 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support import (
     KM_PER_DEGREE,
+    ORIGIN,
     assert_same_rows,
+    forget_last_commits,
     instant,
     log_row,
     probe_row,
@@ -20,7 +22,7 @@ from tests.support import (
 )
 from thermotrail.catalog import all_queries, plain_sql
 from thermotrail.jobs.targets import HourlyTable
-from thermotrail.sources.tables import DEVICE_LOG, PROBE_LOG, UPLINKS
+from thermotrail.sources.tables import DEVICE_LOG, PROBE_LOG, UPLINKS, Table
 from thermotrail.sources.versioned import Snapshot, read_table
 from thermotrail.streaming import devices, messages, probes, tracking
 from thermotrail.streaming.replay import replay
@@ -57,14 +59,6 @@ def deliver(spark, tmp_path, target):
     return write_and_run
 
 
-def forget_last_commits(target):
-    """Leave the progress as if the streams had died after writing their last batch but before recording it."""
-    for commits in Path(target).glob("_progress/*/commits"):
-        last = max(int(path.name) for path in commits.glob("[0-9]*"))
-        for name in (str(last), f".{last}.crc"):
-            (commits / name).unlink(missing_ok=True)
-
-
 @pytest.mark.parametrize("name", STREAMS)
 def test_batches_that_come_twice_count_once(spark, awkward_dir, name):
     table, job, result = STREAMS[name]
@@ -100,7 +94,29 @@ def test_a_late_reading_corrects_its_hour_and_the_next_even_after_a_stop(spark,
     degree_m = pytest.approx(1000 * KM_PER_DEGREE)
     hours = table.figures().orderBy("hour").select("data_points", "distance")
     assert rows_of(hours) == [(1, 0), (1, degree_m), (1, degree_m), (1, 0)]
-    assert {folder.split("/")[0] for folder in set(table.folders) - before} == {"day=2024-02-27", "day=2024-02-28"}
+    rewritten = {folder.split("/")[0] for folder in set(table.folders) - before}
+    assert rewritten == {"slot=2024-02-27T00-0", "slot=2024-02-28T00-0"}
+
+
+@pytest.mark.parametrize(
+    "name", ["stream_hourly_upsert", "stream_sliding_temperature", "stream_probe_windows", "stream_latest_position"]
+)
+def test_one_late_row_rewrites_one_small_partition(spark, deliver, target, name):
+    table, job, _ = STREAMS[name]
+    row = {"devices": log_row, "probe_readings": probe_row}.get(table.name, lambda who, at: uplink(at, who, at, at))
+    deliver(partial(job, device_buckets=4), table, [row(f"d{n}", hour * 3600) for n in range(40) for hour in range(3)])
+    before = set(Snapshot(spark, target).folders)
+    deliver(job, table, [row("d0", 3601)])
+    after = Snapshot(spark, target)
+    (replaced,), (written,) = before - set(after.folders), set(after.folders) - before
+    assert replaced.split("/")[0] == written.split("/")[0]
+    assert spark.read.parquet(after.folder / written).count() < after.read().count() / (2 if table is UPLINKS else 6)
+
+
+def test_a_streamed_log_may_store_its_times_as_integers(spark, deliver, target):
+    numeric_log = Table("devices", {**DEVICE_LOG.columns, "time": "bigint"})
+    deliver(devices.land_readings, numeric_log, [("a", 1, None, ORIGIN), ("a", 2, None, ORIGIN * 1000)])
+    assert rows_of(devices.landed_readings(spark, target).select("ts", "temperature")) == [(instant(0), 1)]
 
 
 def test_each_run_reads_only_new_rows(spark, deliver, target):

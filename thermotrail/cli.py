@@ -1,8 +1,10 @@
 """The command line. Each job is a command, and its parameters are that command's options."""
 
 import argparse
+import csv
 import inspect
 import logging
+import sys
 import typing
 from collections.abc import Callable, Sequence
 from datetime import datetime
@@ -10,12 +12,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from thermotrail.catalog import all_queries
-from thermotrail.jobs import database, exports, hourly, late_data, probes, raw_log
+from thermotrail.jobs import database, database_probes, database_reports, exports, hourly, late_data, probes, raw_log
+from thermotrail.jobs.retention import expire_readings, import_log
 from thermotrail.session import build_session
 from thermotrail.sources.versioned import read_table, unused_folders
 from thermotrail.streaming import devices as device_streams
 from thermotrail.streaming import messages, tracking
 from thermotrail.streaming import probes as probe_streams
+from thermotrail.streaming.database import feed_database
 
 JOBS = (
     hourly.load_hourly,
@@ -25,6 +29,9 @@ JOBS = (
     hourly.compact_hourly,
     late_data.repair_late_data,
     database.sync_databases,
+    database_probes.sync_probe_databases,
+    database_reports.report_from_database,
+    feed_database,
     probes.load_probes,
     probes.load_probe_ten_minutes,
     probes.load_probe_hours,
@@ -33,6 +40,8 @@ JOBS = (
     raw_log.validate_log,
     raw_log.deduplicate_log,
     raw_log.archive_log,
+    import_log,
+    expire_readings,
     exports.export_tracks,
     device_streams.land_readings,
     device_streams.keep_hours_current,
@@ -50,6 +59,7 @@ JOBS = (
 
 _OPTION_OF_TYPE = {
     str: {"type": str},
+    str | None: {"type": str},
     int: {"type": int},
     int | None: {"type": int},
     bool: {"action": "store_true"},
@@ -86,10 +96,17 @@ def _add_command(add_parser: Callable[..., argparse.ArgumentParser], name: str,
             else:
                 command.add_argument(flag, default=parameter.default, help="default: %(default)s", **option)
     if types["return"] is DataFrame:
-        command.add_argument("--rows", type=int, default=100, help="how many rows to print (default: %(default)s)")
+        command.add_argument("--rows", type=int, help="print only so many rows instead of all")
         command.add_argument("--save-to", metavar="FOLDER", help="write all rows to a new Parquet folder instead")
 
 
+def print_rows(result: DataFrame) -> None:
+    """Print a header and all rows in their order, separated by tabs, holding one partition at a time."""
+    writer = csv.writer(sys.stdout, delimiter="\t", lineterminator="\n")
+    writer.writerow(result.columns)
+    writer.writerows(result.select(*(result[name].cast("string") for name in result.columns)).toLocalIterator())
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
     options = vars(build_parser().parse_args(arguments))
@@ -103,7 +120,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if save_to:
         result.write.parquet(save_to)
     elif isinstance(result, DataFrame):
-        result.show(rows, truncate=False)
+        print_rows(result if rows is None else result.limit(rows))
     elif isinstance(result, list):
         for line in result:
             print(line)

@@ -11,20 +11,20 @@ from pyspark.sql import functions as F
 
 from thermotrail.catalog import query
 from thermotrail.functions.clock import epoch_of, next_whole_hour
-from thermotrail.jobs.targets import HourlyTable, LastReadings, set_aside
+from thermotrail.jobs.targets import HourlyTable, LogMemory, screened
 from thermotrail.operators.readings import device_readings, is_device_reading
-from thermotrail.plans.hourly import DEVICE_HOUR, FIGURES, all_hours, hours_in_period
+from thermotrail.plans.hourly import DEVICE_HOUR, FIGURES, hours_in_period
 from thermotrail.plans.stored_hours import current_hours
 from thermotrail.sources.scratch import scratch_folder
-from thermotrail.sources.tables import DEVICE_LOG, STORED_HOURS
+from thermotrail.sources.tables import DEVICE_LOG, STORED_HOURS, expired_before
 from thermotrail.sources.versioned import UNDATED, VersionedTable
 
 WITHOUT_HOUR = "_without_hour"
 
 
-def import_hourly(spark: SparkSession, source: str, target: str) -> HourlyTable:
+def import_hourly(spark: SparkSession, source: str, target: str, device_buckets: int | None = None) -> HourlyTable:
     """Start an hourly table from a plain Parquet export of an existing one, ids and flaws included."""
-    table = HourlyTable(spark, target)
+    table = HourlyTable(spark, target, device_buckets=device_buckets)
     if table.partitions:
         raise ValueError(f"the hourly table at {target} already has rows")
     table.append(STORED_HOURS.read(spark, source))
@@ -35,13 +35,18 @@ def _writable_copy(spark: SparkSession, data_dir: str) -> str:
     return import_hourly(spark, STORED_HOURS.path_in(data_dir), scratch_folder(spark, "hourly").path).folder.path
 
 
-def load_hourly(spark: SparkSession, source: str, target: str) -> HourlyTable:
-    """Roll the whole device log up into the hourly table, and set aside the rows that are not readings."""
+def load_hourly(spark: SparkSession, source: str, target: str, device_buckets: int | None = None) -> HourlyTable:
+    """Roll the whole device log up into the hourly table, and set aside the rows that are not readings.
+
+    With ``device_buckets``, a new table is partitioned by hour instead of day, so that refreshes rewrite less. Hours
+    whose readings have expired from the log stay as they are.
+    """
     log = DEVICE_LOG.read(spark, source)
-    table = HourlyTable(spark, target)
-    set_aside(log, is_device_reading(), table)
-    LastReadings(table).forget()
-    table.upsert_hours(all_hours(device_readings(log)))
+    table = HourlyTable(spark, target, device_buckets=device_buckets)
+    LogMemory.forget(table)
+    with screened(log, is_device_reading(), table) as sample:
+        start_s = expired_before(spark, source)
+        table.upsert_hours(hours_in_period(device_readings(log), start_s, sample=device_readings(sample)))
     return table
 
 
@@ -57,15 +62,13 @@ def refresh_hourly(spark: SparkSession, source: str, target: str, lookback_s: in
     ``lookback_s`` starts that much earlier, to take in readings that arrived late. Older hours stay as they are,
     so a device that returns from a silence gets empty rows only from the start on.
     """
-    readings = device_readings(DEVICE_LOG.read(spark, source))
     table = HourlyTable(spark, target)
-    mark_s = table.mark()
-    if mark_s is None:
-        table.upsert_hours(all_hours(readings))
-    else:
-        start_s = next_whole_hour(mark_s - lookback_s)
-        preceding = LastReadings(table).advance(readings, start_s)
-        table.upsert_hours(hours_in_period(readings, start_s, preceding=preceding))
+    log = LogMemory(table, DEVICE_LOG, source, device_readings)
+    start_s = expired_before(spark, source)
+    if (mark_s := table.mark()) is not None:
+        start_s = max(next_whole_hour(mark_s - lookback_s), start_s or 0)
+    preceding = None if start_s is None else log.advance(start_s)
+    table.upsert_hours(hours_in_period(log.readings, start_s, preceding=preceding))
     return table
 
 
@@ -80,9 +83,11 @@ def backfill_hourly(spark: SparkSession, source: str, target: str, start: dateti
     start_s, end_s = epoch_of(start), epoch_of(end)
     if start_s >= end_s:
         raise ValueError(f"the range from {start} to {end} is empty")
+    if (expired_s := expired_before(spark, source)) and start_s < expired_s:
+        raise ValueError(f"the readings of {start} have expired from the log")
     table = HourlyTable(spark, target)
     hours = hours_in_period(device_readings(DEVICE_LOG.read(spark, source)), start_s, end_s)
-    LastReadings(table).forget()
+    LogMemory.forget(table)
     table.replace_period(hours, start_s, end_s)
     return table
 

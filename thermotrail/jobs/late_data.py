@@ -4,15 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermotrail.catalog import query
-from thermotrail.functions.clock import HOUR, floor_to
+from thermotrail.functions.clock import DAY, HOUR, LAST_EPOCH, floor_to
 from thermotrail.functions.location import all_decimals
 from thermotrail.jobs.raw_log import writable_log_copy
-from thermotrail.jobs.targets import HourlyTable, LastReadings
+from thermotrail.jobs.targets import HourlyTable
+from thermotrail.operators.periods import covering_periods, hours_of, in_periods
 from thermotrail.operators.ranking import first_per_group
 from thermotrail.operators.readings import device_readings, encode_uplinks, is_valid_uplink
 from thermotrail.plans.hourly import hours_around_changes, recompute_hours
 from thermotrail.sources.scratch import materialize, scratch_folder
-from thermotrail.sources.tables import DEVICE_LOG, UPLINKS
+from thermotrail.sources.tables import DEVICE_LOG, UPLINKS, expired_before
+
+# How far to look for a device's neighbouring hours, each time only for those that still lack one.
+_SEARCH_REACHES_S = (HOUR, 3 * DAY, LAST_EPOCH)
 
 
 def unlogged_rows(uplinks: DataFrame, log: DataFrame) -> DataFrame:
@@ -21,34 +25,57 @@ def unlogged_rows(uplinks: DataFrame, log: DataFrame) -> DataFrame:
     earliest = first_per_group(valid, ["epoch_s", "device_id"], ["uplink_id"])
     offered = materialize(encode_uplinks(earliest, all_decimals), "offered")
     second = ["device_id", "time"]
-    logged = log.select(*second).join(offered, second, "left_semi").distinct()
+    nearby = in_periods(log, hours_of(offered, F.col("time").cast("long")))
+    logged = nearby.select(*second).join(offered, second, "left_semi").distinct()
     return offered.join(logged, second, "left_anti").select(*DEVICE_LOG.columns)
 
 
 def affected_hours(old: DataFrame, new: DataFrame) -> DataFrame:
     """The rollup, over old and new readings, of the hours that the new ones change, with ``new_readings``."""
-    readings = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
-    hours = readings.groupBy("device_id", F.timestamp_seconds(floor_to("epoch_s", HOUR)).alias("hour")).agg(
-        F.count_if("is_new").alias("new_readings"),
+    touched = materialize(_reported_hours(new), "touched-hours")
+    around = _hours_around(old, touched).withColumn("is_new", F.lit(False))
+    both = around.unionByName(touched.withColumn("is_new", F.lit(True)))
+    hours = both.groupBy("device_id", F.timestamp_seconds("hour_s").alias("hour")).agg(
+        F.expr("sum(if(is_new, readings, 0)) AS new_readings"),
         F.bool_or("is_new").alias("has_new"),
-        F.max_by("is_new", "epoch_s").alias("ends_with_new"),
+        F.max_by("is_new", "last_s").alias("ends_with_new"),
     )
-    return recompute_hours(old.unionByName(new), materialize(hours_around_changes(hours), "needed-hours"))
+    needed = materialize(hours_around_changes(hours), "needed-hours")
+    return recompute_hours(in_periods(old, hours_of(needed, F.unix_seconds("hour"))).unionByName(new), needed)
+
+
+def _reported_hours(readings: DataFrame) -> DataFrame:
+    hours = readings.groupBy("device_id", floor_to("epoch_s", HOUR).alias("hour_s"))
+    return hours.agg(F.count("*").alias("readings"), F.max("epoch_s").alias("last_s"))
+
+
+def _hours_around(old: DataFrame, touched: DataFrame) -> DataFrame:
+    """Reported hours of the log that include each touched one and, however far away, its nearest on either side."""
+    lacking = touched.selectExpr("device_id AS seeker", "hour_s AS from_s", "explode(array(-1L, 1L)) AS side")
+    found = touched.limit(0)
+    for reach_s in _SEARCH_REACHES_S:
+        to_s = F.col("from_s") + F.col("side") * reach_s
+        if not (periods := covering_periods(lacking, F.least("from_s", to_s), F.greatest("from_s", to_s) + HOUR)):
+            break
+        nearby = _reported_hours(in_periods(old, periods)).join(lacking, F.expr("device_id = seeker"), "left_semi")
+        nearby = materialize(nearby, "nearby-hours")
+        is_neighbour = F.expr(f"device_id = seeker AND side * (hour_s - from_s) BETWEEN 1 AND {reach_s}")
+        lacking, found = lacking.join(nearby, is_neighbour, "left_anti"), found.unionByName(nearby)
+    return found
 
 
 def repair_late_data(spark: SparkSession, delivery: str, log: str, target: str) -> DataFrame:
     """Add a delivery of uplinks to the device log and correct the hours that it affects.
 
     Returns the corrected hours. The log is written last: until then the readings still count as new, so a run
-    that is stopped in between is completed by the next one.
+    that is stopped in between is completed by the next one. Hours whose readings have expired stay as they are.
     """
     logged = DEVICE_LOG.read(spark, log)
     new_rows = materialize(unlogged_rows(UPLINKS.read(spark, delivery), logged), "new-readings")
     hours = materialize(affected_hours(device_readings(logged), device_readings(new_rows)), "repaired-hours")
+    hours = hours.where(F.unix_seconds("hour") >= (expired_before(spark, log) or 0))
     if not new_rows.isEmpty():
-        table = HourlyTable(spark, target)
-        LastReadings(table).forget()
-        table.upsert_hours(hours.drop("new_readings"))
+        HourlyTable(spark, target).upsert_hours(hours.drop("new_readings"))
         DEVICE_LOG.append(new_rows, log)
     return hours
 

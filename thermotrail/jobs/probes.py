@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from thermotrail.catalog import query
 from thermotrail.functions.clock import HOUR, TEN_MINUTES
-from thermotrail.jobs.targets import LastReadings, probe_interval_table, set_aside
+from thermotrail.jobs.targets import LogMemory, probe_interval_table, screened
+from thermotrail.operators.periods import covering_periods
 from thermotrail.operators.ranking import fill_ids
 from thermotrail.operators.readings import is_probe_reading, probe_readings
-from thermotrail.operators.trajectory import period_with_context
+from thermotrail.operators.trajectory import periods_with_context
 from thermotrail.plans.probe_intervals import PROBE_INTERVAL, WIDTHS, roll_up_probes
 from thermotrail.sources.scratch import materialize, scratch_folder
 from thermotrail.sources.tables import PROBE_LOG, ROLLUP_RUNS
@@ -28,9 +29,9 @@ def load_probes(spark: SparkSession, source: str, target: str, widths: Sequence[
     """Roll the whole probe log up at each width, and set aside the rows that are not readings."""
     log = PROBE_LOG.read(spark, source)
     table = probe_interval_table(spark, target)
-    set_aside(log, is_probe_reading(), table)
-    LastReadings(table).forget()
-    table.upsert(roll_up_probes(probe_readings(log), widths), PROBE_INTERVAL)
+    LogMemory.forget(table)
+    with screened(log, is_probe_reading(), table) as sample:
+        table.upsert(roll_up_probes(probe_readings(log), widths, probe_readings(sample)), PROBE_INTERVAL)
     return table
 
 
@@ -65,25 +66,27 @@ def due_intervals(runs: DataFrame, first_s: int, newest_s: int) -> DataFrame:
     return finished.where("succeeded IS NOT TRUE").selectExpr(*_INTERVAL, "coalesce(tries, 0) + 1 AS try_number")
 
 
-def catch_up_probes(spark: SparkSession, source: str, run_log: str, target: str) -> int:
+def catch_up_probes(spark: SparkSession, source: str, run_log: str, target: str, device_buckets: int = 1) -> int:
     """Compute every finished interval without a successful run, and record it. Schedule this every ten minutes.
 
     An interval is finished once the log has a reading at or after its end. Rows are upserted before the run log
     is written, so after a failure the intervals are still due and their retry adds no duplicates. Returns the
-    number of intervals; if it is 0, nothing was written.
+    number of intervals; if it is 0, nothing was written. A new target gets ``device_buckets`` partitions per hour.
     """
     started_at = datetime.now(UTC)
-    table = probe_interval_table(spark, target)
-    readings = probe_readings(PROBE_LOG.read(spark, source))
+    table = probe_interval_table(spark, target, device_buckets)
+    log = LogMemory(table, PROBE_LOG, source, probe_readings)
     runs = ROLLUP_RUNS.read_or_empty(spark, run_log)
-    first_s, newest_s = readings.agg(F.min("epoch_s"), F.max("epoch_s")).first()
+    first_s, newest_s = span = log.span()
     due = materialize(due_intervals(runs, first_s or 0, newest_s or 0), "due-intervals")
-    count, start_s = due.agg(F.count("*"), F.min(F.unix_seconds("interval_end") - F.col("width_s"))).first()
+    count = due.count()
     _log.info("%d probe intervals are due", count)
     if not count:
         return 0
 
-    recent = period_with_context(readings, start_s, preceding=LastReadings(table).advance(readings, start_s))
+    end_s = F.unix_seconds("interval_end")
+    periods = covering_periods(due, end_s - F.col("width_s"), end_s)
+    recent = periods_with_context(log.readings, periods, log.advance(periods[0][0], span))
     wanted = due.withColumnRenamed("interval_end", "time_interval_end")
     table.upsert(roll_up_probes(recent).join(wanted, ["width_s", "time_interval_end"], "left_semi"), PROBE_INTERVAL)
 

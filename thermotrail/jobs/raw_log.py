@@ -89,12 +89,14 @@ def archive_log(spark: SparkSession, source: str, archive: str) -> DataFrame:
     """Archive the device log in one folder per UTC day, with every file sorted by device and time.
 
     Days that the source holds are replaced and others stay. Rows that are not readings have no day, so each
-    source gets a folder ``day=undated-...`` of its own for them. Returns the archive's manifest.
+    source gets a folder ``day=undated-...`` of its own for them. Replaced files are hidden, so that any Parquet reader
+    sees each row once. Returns the archive's manifest.
     """
     undated = f"{UNDATED}-{uuid.uuid5(uuid.NAMESPACE_URL, source).hex}"
     day = F.when(is_device_reading(), day_partition(F.expr("bigint(time)"))).otherwise(undated)
     table = VersionedTable(spark, archive, DEVICE_LOG.columns, day)
     table.replace_partitions(DEVICE_LOG.read(spark, source), sorted_by=["device_id", "time"])
+    table.hide_unused()
     return archive_manifest(table)
 
 

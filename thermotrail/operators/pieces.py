@@ -7,11 +7,11 @@ and only each piece's first and last row meet the rest of their device.
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from thermotrail.functions.clock import HOUR, floor_to
-from thermotrail.session import shuffle_tasks
+from thermotrail.session import fits_one_task, shuffle_tasks
 from thermotrail.sources.scratch import materialize
 
 PIECE = ("device_id", "bucket_s", "piece")
@@ -27,12 +27,19 @@ _PIECES_PER_TASK = 4
 
 def split_by_time(rows: DataFrame, width_s: int = HOUR) -> DataFrame:
     """Add ``bucket_s`` and ``piece``, with one piece per bucket. Enough for at most one row per second."""
-    buckets = rows.withColumn("bucket_s", floor_to("epoch_s", width_s)).repartition("device_id", "bucket_s")
+    buckets = rows.withColumn("bucket_s", _bucket_s(width_s)).repartition("device_id", "bucket_s")
     # Added after the shuffle, so that branches of a plan can share it whether or not they use the number.
     return buckets.withColumn("piece", F.lit(0))
 
 
-def split_evenly(rows: DataFrame, width_s: int, order: Sequence[str], *, read_once: bool = False) -> DataFrame:
+def sampled_fraction(spark: SparkSession) -> float:
+    """The share of the rows that `split_evenly` samples."""
+    return min(1.0, _SAMPLED_ROWS_PER_PIECE / (int(spark.conf.get(PIECE_ROWS_SETTING, "0")) or _MIN_PIECE_ROWS))
+
+
+def split_evenly(
+    rows: DataFrame, width_s: int, order: Sequence[str], *, read_once: bool = False, sample: DataFrame | None = None
+) -> DataFrame:
     """Add ``bucket_s`` and ``piece`` to rows of which any number may share a device and second.
 
     ``order`` must follow ``epoch_s``. A sample decides on the cheapest cut that is fine enough: whole buckets,
@@ -40,16 +47,16 @@ def split_evenly(rows: DataFrame, width_s: int, order: Sequence[str], *, read_on
     but they can cut anywhere, even inside one second or a heap of identical rows.
 
     Spark draws new range bounds for each branch of a plan, so ranges are written down, unless the caller promises
-    that its plan reads the pieces only once.
+    that its plan reads the pieces only once. A caller who has drawn the `sampled_fraction` passes that ``sample``.
     """
-    crowding = _measure_crowding(rows, width_s)
-    bucket_s = floor_to("epoch_s", width_s)
+    crowding = _measure_crowding(rows, width_s, sample)
+    bucket_s = _bucket_s(width_s)
     if not crowding.busy_devices:
         return split_by_time(rows, width_s)
 
     if crowding.seconds_per_piece and len(crowding.busy_devices) <= _MAX_BUSY_DEVICES:
         slice_s = max(1, crowding.seconds_per_piece // _PIECES_PER_TASK)
-        piece = F.when(F.col("device_id").isin(crowding.busy_devices), floor_to("epoch_s", slice_s)).otherwise(0)
+        piece = F.when(F.col("device_id").isin(crowding.busy_devices), _bucket_s(slice_s)).otherwise(0)
         return rows.withColumns({"bucket_s": bucket_s, "piece": piece}).repartition(*PIECE)
 
     # The input split tells identical rows apart, and unlike a random salt it is the same when a task retries.
@@ -60,6 +67,11 @@ def split_evenly(rows: DataFrame, width_s: int, order: Sequence[str], *, read_on
     return (pieces if read_once else materialize(pieces, "pieces")).repartition(*PIECE)
 
 
+def _bucket_s(width_s: int) -> Column:
+    """Declared never null, or a join on it would filter one branch of a plan and keep it from sharing the shuffle."""
+    return F.coalesce(floor_to("epoch_s", width_s), F.lit(0))
+
+
 class _Crowding(NamedTuple):
     busy_devices: list[str]
     """Devices with a bucket too large for one piece; one more than ``_MAX_BUSY_DEVICES`` at most."""
@@ -67,10 +79,13 @@ class _Crowding(NamedTuple):
     """How many times their fullest second fits into a piece."""
 
 
-def _measure_crowding(rows: DataFrame, width_s: int) -> _Crowding:
+def _measure_crowding(rows: DataFrame, width_s: int, sample: DataFrame | None) -> _Crowding:
     configured_rows = int(rows.sparkSession.conf.get(PIECE_ROWS_SETTING, "0"))
-    fraction = min(1.0, _SAMPLED_ROWS_PER_PIECE / (configured_rows or _MIN_PIECE_ROWS))
-    sample = rows.select("device_id", "epoch_s").sample(fraction, seed=0)
+    if not configured_rows and fits_one_task(rows):
+        return _Crowding([], width_s)
+    fraction = sampled_fraction(rows.sparkSession)
+    if sample is None:
+        sample = rows.select("device_id", "epoch_s").sample(fraction, seed=0)
     sizes = sample.rollup("device_id", floor_to("epoch_s", width_s).alias("bucket_s"), "epoch_s").count()
     per_device = sizes.groupBy("device_id").agg(
         F.expr(f"max(count) / {fraction}D AS total"),

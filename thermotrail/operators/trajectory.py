@@ -9,10 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from thermotrail.functions.clock import HOUR
+from thermotrail.functions.clock import HOUR, LAST_EPOCH
 from thermotrail.functions.sphere import great_circle_m
 from thermotrail.functions.totals import Total, Totals, counted, over_parts, over_rows
-from thermotrail.operators.pieces import PIECE, split_by_time, split_evenly, with_neighbours
+from thermotrail.operators.periods import Period, in_periods
+from thermotrail.operators.pieces import PIECE, split_by_time, split_evenly
 from thermotrail.operators.readings import in_period, with_coordinates
 from thermotrail.sources.scratch import materialize
 
@@ -33,14 +34,28 @@ def leg_speed() -> Column:
 
 
 def with_legs(readings: DataFrame) -> DataFrame:
-    """Give each reading its coordinates and the time and coordinates of the one before it."""
-    pieces = with_coordinates(split_evenly(readings, HOUR, READING_ORDER))
-    return with_neighbours(pieces, READING_ORDER, _LEG_END).drop("bucket_s")
+    """Give each reading its coordinates and the time and coordinates of the one before it.
 
+    The readings are parsed and windowed once. The leg into a piece starts at the last reading of the piece before,
+    which a small aggregate over the same shuffle finds.
+    """
+    pieces = split_evenly(readings, HOUR, READING_ORDER)
+    exits = pieces.groupBy(*PIECE).agg(F.max(F.struct(*READING_ORDER)).alias("exit"))
+    across = Window.partitionBy("device_id").orderBy("bucket_s", "piece")
+    entries = with_coordinates(exits.withColumn("entry", F.lag("exit").over(across)).select(*PIECE, "entry.*"))
+    entered = with_coordinates(pieces.join(entries.select(*PIECE, F.struct(*_LEG_END).alias("entry")), list(PIECE)))
+
+    within = Window.partitionBy(*PIECE).orderBy(*READING_ORDER)
+    legs = entered.withColumn("entry", F.coalesce(F.lag(F.struct(*_LEG_END)).over(within), "entry"))
+    starts = {f"prev_{name}": F.col(f"entry.{name}") for name in _LEG_END}
+    return legs.withColumns(starts).drop("entry", "bucket_s", "piece")
 
-def reading_totals(readings: DataFrame, width_s: int, totals: Totals, leg_totals: Totals) -> DataFrame:
+
+def reading_totals(
+    readings: DataFrame, width_s: int, totals: Totals, leg_totals: Totals, sample: DataFrame | None = None
+) -> DataFrame:
     """Totals over the readings and legs of each ``device_id`` and ``bucket_s`` that has readings."""
-    pieces = with_coordinates(split_evenly(readings, width_s, READING_ORDER, read_once=True))
+    pieces = with_coordinates(split_evenly(readings, width_s, READING_ORDER, read_once=True, sample=sample))
     return _path_totals(pieces, READING_ORDER, totals, leg_totals)
 
 
@@ -91,8 +106,24 @@ def period_with_context(
     if start_s is not None:
         if preceding is None:
             preceding = materialize(last_readings(in_period(readings, end_s=start_s)), "last-readings")
-        period = period.unionByName(preceding, allowMissingColumns=True)
+        period = period.unionByName(_just_before(preceding, start_s), allowMissingColumns=True)
     if end_s is not None:
         returning = materialize(in_period(readings, start_s=end_s).select("device_id").distinct(), "returning")
         period = period.unionByName(returning.withColumn("epoch_s", F.lit(end_s)), allowMissingColumns=True)
     return period
+
+
+def periods_with_context(readings: DataFrame, periods: Sequence[Period], preceding: DataFrame) -> DataFrame:
+    """Like `period_with_context` for several sorted periods. Of the time after each, a device's last reading stays."""
+    starts, ends = zip(*periods, strict=True)
+    gaps = in_periods(readings, list(zip(ends, [*starts[1:], LAST_EPOCH + 1], strict=True)))
+    gap = sum((F.col("epoch_s") >= end_s).cast("int") for end_s in ends)
+    last = gaps.groupBy("device_id", gap).agg(F.max(F.struct(*READING_ORDER)).alias("last"))
+    between = materialize(last.select("device_id", "last.*"), "stand-ins")
+    stand_ins = between.unionByName(_just_before(preceding, starts[0]))
+    return in_periods(readings, periods).unionByName(stand_ins, allowMissingColumns=True)
+
+
+def _just_before(preceding: DataFrame, start_s: int) -> DataFrame:
+    """At its true time, a leg's start would have all the empty buckets since then built for nothing."""
+    return preceding.withColumn("epoch_s", F.lit(start_s - 1))

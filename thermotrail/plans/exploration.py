@@ -1,6 +1,6 @@
 """A first look at the device log: who reports, summary statistics, and data small enough to plot."""
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -69,12 +69,21 @@ def temperature_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe_temperatures(device_readings(DEVICE_LOG.load(spark, data_dir)))
 
 
+def newest_second(readings: DataFrame) -> int:
+    """The second of the newest reading, or 0. A bound at the scan recedes from the present until there is one."""
+    now_s = epoch_of(datetime.now(UTC))
+    for start_s in (now_s - HOUR, now_s - 7 * DAY, None):
+        if (newest_s := in_period(readings, start_s).agg(F.max("epoch_s")).first()[0]) is not None:
+            return newest_s
+    return 0
+
+
 def recent_temperatures(readings: DataFrame, span_s: int = 300, as_of: datetime | None = None) -> DataFrame:
     """Each device's mean temperature per second in the ``span_s`` seconds that end with ``as_of``.
 
     ``as_of`` defaults to the newest reading, not to the wall clock, so a log that has stopped still shows.
     """
-    as_of_s = epoch_of(as_of) if as_of else readings.agg(F.max("epoch_s")).first()[0] or 0
+    as_of_s = epoch_of(as_of) if as_of else newest_second(readings)
     recent = in_period(readings, as_of_s + 1 - span_s, as_of_s + 1).where("temperature IS NOT NULL")
     seconds = recent.groupBy(F.timestamp_seconds("epoch_s").alias("time"), "device_id")
     return seconds.agg(F.avg("temperature").alias("temperature"))

@@ -21,20 +21,25 @@ def reported_hours(readings: DataFrame) -> DataFrame:
     return _as_hourly_rows(_hour_totals(readings))
 
 
-def all_hours(readings: DataFrame) -> DataFrame:
+def all_hours(readings: DataFrame, sample: DataFrame | None = None) -> DataFrame:
     """The rollup of every hour from a device's first reading to its last. Empty hours count 0 and 0 metres."""
-    return _as_hourly_rows(fill_empty_buckets(_hour_totals(readings), HOUR, {"data_points": 0}))
+    return _as_hourly_rows(fill_empty_buckets(_hour_totals(readings, sample), HOUR, {"data_points": 0}))
 
 
 def hours_in_period(
-    readings: DataFrame, start_s: int | None, end_s: int | None = None, preceding: DataFrame | None = None
+    readings: DataFrame,
+    start_s: int | None,
+    end_s: int | None = None,
+    preceding: DataFrame | None = None,
+    sample: DataFrame | None = None,
 ) -> DataFrame:
     """The rows of `all_hours` that start in a period, without sorting or parsing the readings outside it.
 
-    ``preceding`` may supply each device's last reading before the period's first whole hour.
+    ``preceding`` may supply each device's last reading before the period's first whole hour, and ``sample`` the one
+    that `split_evenly` would otherwise draw.
     """
     start_s, end_s = (None if bound is None else next_whole_hour(bound) for bound in (start_s, end_s))
-    hours = all_hours(period_with_context(readings, start_s, end_s, preceding))
+    hours = all_hours(period_with_context(readings, start_s, end_s, preceding), sample)
     if start_s is not None:
         hours = hours.where(F.unix_seconds("hour") >= start_s)
     return hours if end_s is None else hours.where(F.unix_seconds("hour") < end_s)
@@ -64,9 +69,9 @@ def recompute_hours(readings: DataFrame, needed: DataFrame) -> DataFrame:
     return rolled_up.join(needed.where("affected").drop("affected"), DEVICE_HOUR)
 
 
-def _hour_totals(readings: DataFrame) -> DataFrame:
+def _hour_totals(readings: DataFrame, sample: DataFrame | None = None) -> DataFrame:
     temperatures = {"max_temperature": largest("temperature"), "data_points": counted("temperature")}
-    return reading_totals(readings, HOUR, temperatures, {"distance": summed(great_circle_m())})
+    return reading_totals(readings, HOUR, temperatures, {"distance": summed(great_circle_m())}, sample)
 
 
 def _as_hourly_rows(totals: DataFrame) -> DataFrame:

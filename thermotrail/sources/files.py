@@ -1,5 +1,6 @@
 """Folders and small files on any storage that Spark can reach: local disk, HDFS or an object store."""
 
+import uuid
 from collections.abc import Sequence
 from typing import Any
 
@@ -52,6 +53,12 @@ class Folder:
         finally:
             stream.close()
 
+    def publish_text(self, name: str, text: str) -> None:
+        """Like `write_text`, but no reader ever sees a part of the file."""
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        self.write_text(draft, text)
+        self.rename(draft, name)
+
     def rename(self, name: str, new_name: str) -> None:
         """Give a file or folder a name that is not taken yet."""
         source = self._hadoop_path(self / name)
@@ -71,6 +78,10 @@ class Folder:
         self._file_system.deleteOnExit(path)
         return self / name
 
+    def remove_own(self, name: str) -> None:
+        """Remove a subfolder that this run has made under a random name. It is not for anything else."""
+        self._file_system.delete(self._hadoop_path(self / name), True)
+
     def _matches(self, pattern: str) -> Sequence[Any]:
         return self._file_system.globStatus(self._hadoop_path(self / pattern)) or []
 

@@ -39,6 +39,18 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def stored(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like `materialize`, for one ``with`` block only, so that a stream that runs for good leaves nothing behind."""
+    shared, name = Folder(rows.sparkSession, shared_folder(rows.sparkSession)), f"{purpose}-{uuid.uuid4().hex}"
+    path = f"{shared.make_temporary(name)}/rows"
+    try:
+        rows.write.parquet(path)
+        yield rows.sparkSession.read.schema(rows.schema).parquet(path)
+    finally:
+        shared.remove_own(name)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for one ``with`` block. Spark recomputes any that get lost."""

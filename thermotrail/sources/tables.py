@@ -1,13 +1,18 @@
 """The input tables and their declared schemas."""
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from thermotrail.sources.files import Folder
+from thermotrail.sources.schemas import Columns, no_rows, schema_of
+from thermotrail.sources.versioned import Snapshot, VersionedTable, is_versioned
 
-Columns = Mapping[str, str]
+# In a log that is a versioned table: the partition for appended rows, and the note on how far readings have expired.
+INCOMING = "incoming"
+EXPIRED_NOTE = "expired_before_s"
 
 BATCH_BYTES = 100 * 2**30
 
@@ -22,16 +27,6 @@ STATISTICS = ("min", "max", "avg")
 PROBE_STATISTICS = tuple(f"{statistic}_{measure}" for measure in PROBE_MEASURES for statistic in STATISTICS)
 
 
-def schema_of(columns: Columns) -> str:
-    """Column names and types as a Spark schema."""
-    return ", ".join(f"`{name}` {data_type}" for name, data_type in columns.items())
-
-
-def no_rows(spark: SparkSession, columns: Columns) -> DataFrame:
-    """An empty DataFrame that the optimizer knows to be empty."""
-    return spark.range(1).selectExpr(*(f"CAST(NULL AS {t}) AS `{n}`" for n, t in columns.items())).limit(0)
-
-
 @dataclass(frozen=True)
 class Table:
     """A Parquet table that is called ``<name>.parquet`` inside a data folder."""
@@ -50,9 +45,17 @@ class Table:
         return self.read(spark, self.path_in(data_dir))
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
-        """Read a file or folder with the declared schema."""
+        """Read a file, a folder or a versioned table with the declared schema."""
+        if is_versioned(spark, path):
+            return self.conform(Snapshot(spark, path).read())
         return self.conform(spark.read.schema(schema_of(self._as_stored(spark, path))).parquet(path))
 
+    def read_files(self, spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+        """Read some of the `list_files`."""
+        if not paths:
+            return no_rows(spark, self.columns)
+        return self.conform(spark.read.schema(schema_of(self._as_stored(spark, paths[0]))).parquet(*paths))
+
     def read_or_empty(self, spark: SparkSession, path: str) -> DataFrame:
         """Like `read`, for a folder that has no rows until the first `append`."""
         return self.read(spark, path) if Folder(spark, path).has_data() else no_rows(spark, self.columns)
@@ -64,22 +67,43 @@ class Table:
     def append(self, rows: DataFrame, path: str) -> None:
         """Add rows to a folder, in the types of the files already there, or create it."""
         spark = rows.sparkSession
+        if is_versioned(spark, path):
+            VersionedTable(spark, path, self.columns, F.lit(INCOMING)).append(rows)
+            return
         columns = self._as_stored(spark, path) if Folder(spark, path).has_data() else self.columns
         _cast(rows, columns).write.mode("append").parquet(path)
 
     def stream(self, spark: SparkSession, inbox: str, *, all_at_once: bool = False) -> DataFrame:
         """Read the files that arrive anywhere below ``inbox`` as a stream with the declared schema.
 
-        A backlog is worked off in batches of about ``BATCH_BYTES``, unless it must be taken ``all_at_once``.
+        A backlog is worked off in batches of about ``BATCH_BYTES``, unless it must be taken ``all_at_once``. Converted
+        columns must have the type of the files that are there at the start, or else the declared one.
         """
-        reader = spark.readStream.schema(schema_of(self.columns)).option("recursiveFileLookup", True)
-        return (reader if all_at_once else reader.option("maxBytesPerTrigger", BATCH_BYTES)).parquet(inbox)
+        columns = self._as_stored(spark, inbox) if self.converted and _listing(spark, [inbox]).inputFiles() else None
+        reader = spark.readStream.schema(schema_of(columns or self.columns)).option("recursiveFileLookup", True)
+        reader = reader if all_at_once else reader.option("maxBytesPerTrigger", BATCH_BYTES)
+        return self.conform(reader.parquet(inbox))
 
     def _as_stored(self, spark: SparkSession, path: str) -> Columns:
-        stored = dict(spark.read.parquet(path).dtypes) if self.converted else {}
+        stored = dict(spark.read.parquet(path, recursiveFileLookup=True).dtypes) if self.converted else {}
         return {**self.columns, **{name: stored[name] for name in self.converted}}
 
 
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """Each data ``file`` of a table, with a ``stamp`` that changes if the file is written again."""
+    locations = [f"{path}/{name}" for name in Snapshot(spark, path).folders] if is_versioned(spark, path) else [path]
+    return _listing(spark, locations).selectExpr("path AS file", "xxhash64(length, modificationTime) AS stamp")
+
+
+def expired_before(spark: SparkSession, log: str) -> int | None:
+    """The whole hour, in epoch seconds, before which a log has given up its readings; None if it has them all."""
+    return Snapshot(spark, log).notes.get(EXPIRED_NOTE) if is_versioned(spark, log) else None
+
+
+def _listing(spark: SparkSession, locations: list[str]) -> DataFrame:
+    return spark.read.load(locations, "binaryFile", recursiveFileLookup=True)
+
+
 def _cast(rows: DataFrame, columns: Columns) -> DataFrame:
     present = dict(rows.dtypes)
     casts = {name: rows[name].cast(data_type) for name, data_type in columns.items() if present[name] != data_type}

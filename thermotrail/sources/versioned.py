@@ -8,10 +8,13 @@ loses rows which may not be computable again. Here a change is an ordinary parti
     day=2024-02-26/write=91c7.../part-....parquet
     _versions/0000000002.json
 
-Nothing is overwritten or deleted. A table has one writer at a time and any number of readers.
+Nothing is overwritten. A writer that goes on running, such as a stream, removes its own writes a few versions after
+they stopped counting. What earlier runs wrote is never removed here; `unused_folders` lists it. A table has one writer
+at a time and any number of readers.
 """
 
 import json
+import math
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import Any
@@ -23,11 +26,14 @@ from thermotrail.functions.clock import utc_date
 from thermotrail.functions.values import ColumnOrName
 from thermotrail.session import overridden
 from thermotrail.sources.files import Folder
+from thermotrail.sources.schemas import Columns, no_rows, schema_of
 from thermotrail.sources.scratch import cached
-from thermotrail.sources.tables import Columns, no_rows, schema_of
 
 UNDATED = "undated"
 
+# A reader can finish as long as fewer than so many versions have been published since it opened the table.
+READABLE_VERSIONS = 4
+
 # Creating a file takes time however small it is, so even a few rows for many days should use all cores.
 _SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k"}
 
@@ -43,6 +49,11 @@ def _partition_of(folder: str) -> str:
     return folder.split("/")[0].partition("=")[2]
 
 
+def is_versioned(spark: SparkSession, path: str) -> bool:
+    """Whether there is a versioned table at a path."""
+    return bool(Folder(spark, path).find("_versions"))
+
+
 class Snapshot:
     """The newest version of a table at the time of opening. Later changes do not affect it."""
 
@@ -72,10 +83,7 @@ class Snapshot:
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The rows of the named partitions, or of all."""
         wanted = set(self.partitions if partitions is None else partitions)
-        return self.read_folders([f for f in self.folders if _partition_of(f) in wanted])
-
-    def read_folders(self, folders: Sequence[str]) -> DataFrame:
-        """The rows in some of the table's folders, published or not."""
+        folders = [folder for folder in self.folders if _partition_of(folder) in wanted]
         columns = self._version["columns"]
         if not folders:
             return no_rows(self.spark, columns)
@@ -101,6 +109,14 @@ class VersionedTable(Snapshot):
         self._version["columns"].update(columns)
         self._partition = partition
         self._partition_by = partition_by
+        # The folders that this object has staged, each with the last version that listed it.
+        self._own_folders: dict[str, float] = {}
+
+    def fixed_setting(self, name: str, wanted: Any) -> Any:
+        """A setting that is chosen while the table is empty and published with its first rows."""
+        if wanted is not None and not self.folders:
+            self._version["notes"][name] = wanted
+        return self.notes.get(name)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The names of the partitions that some rows belong to."""
@@ -122,10 +138,12 @@ class VersionedTable(Snapshot):
             rows = rows.repartitionByRange(key, *sorted_by, "split").drop("split")
         else:
             rows = rows.hint("rebalance", key)
-        rows = rows.withColumn("write", F.lit(write)).sortWithinPartitions(key, "write", *sorted_by)
+        rows = self._on_writing(rows).withColumn("write", F.lit(write)).sortWithinPartitions(key, "write", *sorted_by)
         with overridden(rows.sparkSession, _SPREAD_SMALL_WRITES):
             rows.write.mode("append").partitionBy(key, "write").parquet(self.folder.path)
-        return self.folder.find(f"{key}=*/write={write}")
+        staged = self.folder.find(f"{key}=*/write={write}")
+        self._own_folders |= dict.fromkeys(staged, math.inf)
+        return staged
 
     def publish(self, staged: Sequence[str], replacing: Iterable[str] = (), notes: Notes | None = None) -> None:
         """In one step: empty the ``replacing`` partitions, add the staged folders and update the notes."""
@@ -139,6 +157,7 @@ class VersionedTable(Snapshot):
                 "notes": {**self.notes, **(notes or {})},
             }
         )
+        self._expire_own_folders()
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Add rows."""
@@ -172,10 +191,26 @@ class VersionedTable(Snapshot):
         """Add rows in place of the stored ones with the same keys. The keys must decide the partition."""
         self.merge(rows, lambda stored, new: stored.join(new, list(keys), "left_anti").unionByName(new))
 
+    def hide_unused(self) -> None:
+        """Put an underscore before the folders that no longer count, so that plain Parquet readers skip them."""
+        for name in set(self.folder.find("*=*/write=*")) - set(self.folders):
+            self.folder.rename(name, name.replace("/write=", "/_write-"))
+
+    def _on_writing(self, rows: DataFrame) -> DataFrame:
+        """A hook to watch the rows in the tasks that write them."""
+        return rows
+
+    def _expire_own_folders(self) -> None:
+        number, listed = self._version["number"], set(self.folders)
+        for name, last_listed in list(self._own_folders.items()):
+            if name in listed:
+                self._own_folders[name] = number
+            elif number - last_listed >= READABLE_VERSIONS:
+                self.folder.remove_own(name)
+                del self._own_folders[name]
+
     def _save(self, version: dict[str, Any]) -> None:
-        draft = f"_versions/{uuid.uuid4().hex}.draft"
-        self.folder.write_text(draft, json.dumps(version))
-        self.folder.rename(draft, f"_versions/{version['number']:010d}.json")
+        self.folder.publish_text(f"_versions/{version['number']:010d}.json", json.dumps(version))
         self._version = version
 
 
@@ -188,4 +223,4 @@ def unused_folders(spark: SparkSession, target: str) -> list[str]:
     """List a table's folders that no longer count, for a retention job to clear while nothing writes to it."""
     table = Snapshot(spark, target)
     current = set(table.folders)
-    return [table.folder / name for name in table.folder.find("*=*/write=*") if name not in current]
+    return [table.folder / name for name in table.folder.find("*=*/*write[=-]*") if name not in current]

@@ -1,7 +1,8 @@
 """Streams over the device log.
 
 Every reading counts however late it is, so no watermark can bound the state. It is kept in the target tables
-instead, where a batch only touches the days that it brings readings for.
+instead, where a batch only rewrites the hours that it brings readings for. A large fleet should give a new target
+enough ``device_buckets`` to keep each hour's partitions small.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,12 +13,15 @@ from thermotrail.functions.clock import HOUR, MINUTE, floor_to, utc_date
 from thermotrail.functions.totals import counted, largest, over_parts, over_rows, summed
 from thermotrail.functions.values import clamp
 from thermotrail.jobs.targets import HourlyTable
+from thermotrail.operators.periods import hours_of, in_periods
 from thermotrail.operators.readings import device_readings, is_device_reading
 from thermotrail.plans.decoding import decode
 from thermotrail.plans.hourly import hours_around_changes, recompute_hours
+from thermotrail.sources.schemas import schema_of
 from thermotrail.sources.scratch import cached
-from thermotrail.sources.tables import DEVICE_LOG, schema_of
-from thermotrail.sources.versioned import Notes, Snapshot, VersionedTable, day_partition
+from thermotrail.sources.tables import DEVICE_LOG
+from thermotrail.sources.time_tables import TimeTable
+from thermotrail.sources.versioned import Notes, Snapshot
 from thermotrail.streaming.replay import replay
 from thermotrail.streaming.running import apply_batches, is_applied, run_streams
 
@@ -71,17 +75,19 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed_readings(spark, replay(DEVICE_LOG.load(spark, data_dir), land_readings))
 
 
-def keep_hours_current(spark: SparkSession, inbox: str, target: str, every_s: int | None = None) -> None:
+def keep_hours_current(
+    spark: SparkSession, inbox: str, target: str, every_s: int | None = None, device_buckets: int = 1
+) -> None:
     """Keep an hourly table of its own current from arriving log files, in whatever order they come.
 
     A late reading splits a leg in two, so totals cannot just be added to. The readings are therefore kept, in
     ``_readings`` inside the target, and each batch recomputes the hours it touches and the reported hour after
     each of them.
     """
-    table = HourlyTable(spark, target)
+    table = HourlyTable(spark, target, device_buckets=device_buckets)
     if table.partitions and "batch" not in table.notes:
         raise ValueError(f"{target} holds hours whose readings this stream has not seen")
-    history = VersionedTable(spark, table.folder / "_readings", _HISTORY_COLUMNS, day_partition("epoch_s"))
+    history = TimeTable(spark, table.folder / "_readings", _HISTORY_COLUMNS, F.col("epoch_s"))
 
     def apply(batch: DataFrame, note: Notes) -> None:
         readings = device_readings(batch).withColumn("hour_s", floor_to("epoch_s", HOUR))
@@ -108,11 +114,10 @@ def _hours_to_revisit(touched: DataFrame, stored: DataFrame) -> DataFrame:
     return hours_around_changes(hours.drop("slot_s").withColumn("ends_with_new", F.col("has_new")))
 
 
-def _readings_at(history: Snapshot, needed: DataFrame) -> DataFrame:
+def _readings_at(history: TimeTable, needed: DataFrame) -> DataFrame:
     """The readings of the clock hours that some device needs. Other days and files are skipped unread."""
-    hour_s = F.unix_seconds("hour")
-    day_of_hour = dict(needed.select(hour_s, day_partition(hour_s)).distinct().collect())
-    return history.read(day_of_hour.values()).where(F.col("hour_s").isin(list(day_of_hour)))
+    periods = hours_of(needed, F.unix_seconds("hour"))
+    return in_periods(history.read(history.partitions_during(periods)).withColumn("time", F.col("epoch_s")), periods)
 
 
 @query
@@ -121,12 +126,14 @@ def stream_hourly_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return HourlyTable(spark, replay(DEVICE_LOG.load(spark, data_dir), keep_hours_current)).figures()
 
 
-def keep_sliding_windows(spark: SparkSession, inbox: str, target: str, every_s: int | None = None) -> None:
+def keep_sliding_windows(
+    spark: SparkSession, inbox: str, target: str, every_s: int | None = None, device_buckets: int = 1
+) -> None:
     """Keep each device's five-minute temperature statistics, advancing by the minute, current from log files.
 
     Readings are totalled per minute first, and only these totals are copied into their five windows.
     """
-    table = VersionedTable(spark, target, _WINDOW_COLUMNS, day_partition(F.unix_seconds("window_end")))
+    table = TimeTable(spark, target, _WINDOW_COLUMNS, F.unix_seconds("window_end"), device_buckets)
     totals = {
         "data_points": counted("temperature"),
         "sum_temperature": summed("temperature"),

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from thermotrail.catalog import query
 from thermotrail.functions.clock import MICROS, epoch_text
 from thermotrail.functions.sphere import HERE
+from thermotrail.operators.periods import hours_of, in_periods
 from thermotrail.operators.readings import is_valid_uplink
+from thermotrail.sources.schemas import schema_of
 from thermotrail.sources.scratch import cached
-from thermotrail.sources.tables import DEVICE_LOG, UPLINKS, schema_of
+from thermotrail.sources.tables import DEVICE_LOG, UPLINKS
 from thermotrail.sources.versioned import Notes, Snapshot, VersionedTable
 from thermotrail.streaming.replay import replay
 from thermotrail.streaming.running import apply_batches, run_stateful_stream
@@ -56,12 +58,11 @@ def stream_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
 def with_route(uplinks: DataFrame, log: DataFrame) -> DataFrame:
     """Add ``route``: the first that applies of invalid, stored, early, late and on_time.
 
-    The log is narrowed to the uplinks' span of time at the scan, and to their seconds before it is shuffled.
+    The log is narrowed to the uplinks' hours at the scan, and to their seconds before it is shuffled.
     """
     second = ["device_id", "time"]
     keyed = uplinks.withColumn("time", F.when(is_valid_uplink(), epoch_text("measured_at")))
-    oldest, newest = keyed.agg(F.min("time"), F.max("time")).first()
-    logged = log.where(F.col("time").between(F.lit(oldest), F.lit(newest))).join(keyed, second, "left_semi")
+    logged = in_periods(log, hours_of(keyed, F.col("time").cast("long"))).join(keyed, second, "left_semi")
     stored = logged.select(*second).distinct().withColumn("is_stored", F.lit(True))
     lag_us = F.unix_micros("received_at") - F.unix_micros("measured_at")
     route = (

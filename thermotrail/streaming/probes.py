@@ -12,7 +12,8 @@ from thermotrail.functions.totals import counted, largest, over_parts, over_rows
 from thermotrail.operators.readings import probe_readings
 from thermotrail.plans.probe_intervals import as_interval_rows, measure_totals, widen
 from thermotrail.sources.tables import PROBE_LOG
-from thermotrail.sources.versioned import Notes, Snapshot, VersionedTable, day_partition
+from thermotrail.sources.time_tables import TimeTable
+from thermotrail.sources.versioned import Notes, Snapshot, VersionedTable
 from thermotrail.streaming.replay import replay
 from thermotrail.streaming.running import apply_batches
 
@@ -30,10 +31,13 @@ _DAILY_COLUMNS = {
 }
 
 
-def keep_probe_windows(spark: SparkSession, inbox: str, target: str, every_s: int | None = None) -> None:
+def keep_probe_windows(
+    spark: SparkSession, inbox: str, target: str, every_s: int | None = None, device_buckets: int = 1
+) -> None:
     """Keep ten-minute and hourly probe statistics and gap counts current from arriving log files.
 
-    Ten-minute rows remember which seconds were heard, so a second that comes again later counts once.
+    Ten-minute rows remember which seconds were heard, so a second that comes again later counts once. A batch rewrites
+    only its hours, each of which has ``device_buckets`` partitions in a new target.
     """
     measures = measure_totals()
     totals = {**measures, **attendance_masks()}
@@ -43,7 +47,7 @@ def keep_probe_windows(spark: SparkSession, inbox: str, target: str, every_s: in
         **{name: "bigint" if name.startswith("count_") else "double" for name in measures},
         **dict.fromkeys(("bucket_s", "seconds_heard", *MASKS), "bigint"),
     }
-    table = VersionedTable(spark, target, columns, day_partition("bucket_s"))
+    table = TimeTable(spark, target, columns, F.col("bucket_s"), device_buckets)
 
     def add_up(stored: DataFrame, new: DataFrame) -> DataFrame:
         parts = stored.where(F.col("width_s") == TEN_MINUTES).select(new.columns).unionByName(new)

@@ -17,7 +17,9 @@ from thermotrail.functions.sphere import HERE, great_circle_km
 from thermotrail.operators.pieces import split_evenly, with_neighbours
 from thermotrail.operators.ranking import first_per_group
 from thermotrail.operators.readings import is_valid_uplink
+from thermotrail.sources.scratch import stored
 from thermotrail.sources.tables import UPLINKS
+from thermotrail.sources.time_tables import device_bucket
 from thermotrail.sources.versioned import Notes, Snapshot, VersionedTable, day_partition
 from thermotrail.streaming.messages import LATE_AFTER_S
 from thermotrail.streaming.replay import replay
@@ -43,20 +45,35 @@ _LEG_COLUMNS = {
 _ALERT_COLUMNS = {"device_id": "string", "last_heard": "timestamp", "resumed_at": "timestamp"}
 
 
-def track_positions(spark: SparkSession, inbox: str, target: str, every_s: int | None = None) -> None:
+class _PositionTable(VersionedTable):
+    def __init__(self, spark: SparkSession, path: str, device_buckets: int) -> None:
+        super().__init__(spark, path, _POSITION_COLUMNS, F.lit("newest"), "positions")
+        if buckets := self.fixed_setting("device_buckets", device_buckets):
+            self._partition = device_bucket(buckets)
+
+
+def track_positions(
+    spark: SparkSession, inbox: str, target: str, every_s: int | None = None, device_buckets: int = 16
+) -> None:
     """Keep a table of each device's newest position current from arriving uplinks, which may come in any order.
 
-    Of uplinks that were measured at the same instant, the one with the lowest id counts.
+    Of uplinks that were measured at the same instant, the one with the lowest id counts. A batch rewrites only
+    those of the ``device_buckets`` in which a position has changed.
     """
-    table = VersionedTable(spark, target, _POSITION_COLUMNS, F.lit("newest"), "positions")
+    table = _PositionTable(spark, target, device_buckets)
     usable = UPLINKS.stream(spark, inbox).where(is_valid_uplink() & on_globe())
     ranked = F.struct("measured_at", F.bitwise_not("uplink_id"), "uplink_id", "temperature", *HERE)
     newest = usable.groupBy("device_id").agg(F.max(ranked).alias("best"), F.count("*").alias("positions_seen"))
     changes = newest.select("device_id", "best.*", "positions_seen").select(*_POSITION_COLUMNS)
 
-    def upsert(batch: DataFrame, _batch_id: int) -> None:
+    def newer(old: DataFrame, new: DataFrame) -> DataFrame:
         """The count only grows, so it tells which row is newer, and a repeated batch changes nothing."""
-        table.replace_all(first_per_group(table.read().unionByName(batch), ["device_id"], [F.desc("positions_seen")]))
+        return first_per_group(old.unionByName(new), ["device_id"], [F.desc("positions_seen")])
+
+    def upsert(batch: DataFrame, _batch_id: int) -> None:
+        # The merge reads the batch twice, and Spark fails to cache the output of this stateful aggregate.
+        with stored(batch, "positions") as changed:
+            table.merge(changed, newer)
 
     run_stateful_stream(spark, changes.writeStream.outputMode("update").foreachBatch(upsert), target, every_s)
 
