@@ -30,11 +30,10 @@ from thermotrail.llm.arrays import (
     run_offsets,
     scramble,
 )
-from thermotrail.llm.packets import pack, unpack
+from thermotrail.llm.packets import PACKETS, map_buckets, pack, unpack
 from thermotrail.llm.recompression import top_symbols
 from thermotrail.llm.staging import finish_pass
 from thermotrail.llm.texts import Words, bounded_batches, ids_and_texts, map_texts
-from thermotrail.session import shuffle_tasks
 
 _TEXT_BYTES_PER_BUCKET = 8 * 2**20
 _LAST_RANK = 2**63 - 1
@@ -63,7 +62,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
         raise ValueError("a window needs at least one word")
     texts = ids_and_texts(docs).selectExpr("*", f"coalesce(doc_id, {_LAST_RANK}) AS rank", "hash(text) AS variant")
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(shuffle_tasks(docs.sparkSession), math.ceil(text_bytes / _TEXT_BYTES_PER_BUCKET))
+    buckets = max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(text_bytes / _TEXT_BYTES_PER_BUCKET))
 
     suspect = _exchange(texts, partial(_symbol_records, window=window), _settle_shared, buckets)
     suspect_texts = texts.join(suspect, _DOCUMENT)
@@ -164,7 +163,6 @@ def _exchange(
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches):
             hits, pending = settle(extract(batch))
-            hits["name"], hits["check"] = scramble(hits["rank"].astype(np.uint64)), 0
             yield _pack(hits, buckets, settled=True)
             yield _pack(pending, buckets, settled=False)
 
@@ -173,22 +171,25 @@ def _exchange(
         for batch in packets:
             settled = batch["settled"].to_numpy(zero_copy_only=False)
             hits, pending = settle(np.concatenate([pending, unpack(batch.filter(~settled), _RECORD)]))
-            yield _by_document(np.concatenate([hits, unpack(batch.filter(settled), _RECORD)]))
+            yield _pack(np.concatenate([hits, unpack(batch.filter(settled), _RECORD)]), buckets, settled=True)
 
-    packed = texts.mapInArrow(scatter, "bucket long, records binary, settled boolean")
-    found = packed.groupBy("bucket").applyInArrow(gather, "rank long, variant int, stretches array<int>")
-    merged = F.flatten(F.collect_list("stretches")).alias("stretches")
-    return finish_pass(found.repartition(*_DOCUMENT).groupBy(*_DOCUMENT).agg(merged), "passages")
+    schema = f"{PACKETS}, settled boolean"
+    hits = map_buckets(texts.mapInArrow(scatter, schema), buckets, gather, schema)
+    listed = map_buckets(hits, buckets, _by_document, "rank long, variant int, stretches array<int>")
+    return finish_pass(listed, "passages")
 
 
 def _pack(records: np.ndarray, buckets: int, settled: bool) -> pa.RecordBatch:
-    # Records in order of their documents compress better.
+    """Address pending records by their name and hits by their document. In order of documents they compress best."""
     records = records.take(np.argsort(records["rank"]))
+    if settled:
+        records["name"], records["check"] = scramble((records["rank"] ^ records["variant"]).astype(np.uint64)), 0
     return pack(records, records["name"] % np.uint64(buckets), settled=settled)
 
 
-def _by_document(records: np.ndarray) -> pa.RecordBatch:
-    records = records.take(np.argsort(records["rank"]))
+def _by_document(packets: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    records = np.concatenate([np.empty(0, _RECORD), *(unpack(batch, _RECORD) for batch in packets)])
+    records = records.take(np.lexsort((records["variant"], records["rank"])))
     groups = run_offsets(records["rank"], records["variant"])
     stretches = list_array(np.column_stack([records["first"], records["windows"]]).ravel(), 2 * groups)
-    return pa.record_batch({**{field: records[field][groups[:-1]] for field in _DOCUMENT}, "stretches": stretches})
+    yield pa.record_batch({**{field: records[field][groups[:-1]] for field in _DOCUMENT}, "stretches": stretches})
