@@ -101,16 +101,18 @@ def test_a_late_reading_corrects_its_hour_and_the_next_even_after_a_stop(spark,
 @pytest.mark.parametrize(
     "name", ["stream_hourly_upsert", "stream_sliding_temperature", "stream_probe_windows", "stream_latest_position"]
 )
-def test_one_late_row_rewrites_one_small_partition(spark, deliver, target, name):
+def test_one_late_row_rewrites_one_small_partition_per_changed_hour(spark, deliver, target, name):
     table, job, _ = STREAMS[name]
     row = {"devices": log_row, "probe_readings": probe_row}.get(table.name, lambda who, at: uplink(at, who, at, at))
     deliver(partial(job, device_buckets=4), table, [row(f"d{n}", hour * 3600) for n in range(40) for hour in range(3)])
     before = set(Snapshot(spark, target).folders)
     deliver(job, table, [row("d0", 3601)])
     after = Snapshot(spark, target)
-    (replaced,), (written,) = before - set(after.folders), set(after.folders) - before
-    assert replaced.split("/")[0] == written.split("/")[0]
-    assert spark.read.parquet(after.folder / written).count() < after.read().count() / (2 if table is UPLINKS else 6)
+    replaced, written = before - set(after.folders), set(after.folders) - before
+    # In the hourly table, a late reading also changes where the next hour's first leg starts.
+    assert len(replaced) == len(written) == (2 if job is devices.keep_hours_current else 1)
+    small = after.read().count() / (2 if table is UPLINKS else 6)
+    assert all(spark.read.parquet(after.folder / name).count() < small for name in written)
 
 
 def test_a_streamed_log_may_store_its_times_as_integers(spark, deliver, target):

@@ -35,7 +35,9 @@ def plain_sql(function: Query) -> str | None:
     These statements ignore scale on purpose. They say what the result is, and the tests hold the Spark
     code to them. Each lies in the ``sql`` folder next to its query and may use the shared definitions.
     """
-    statement = resources.files(inspect.getmodule(function).__package__) / "sql" / f"{function.__name__}.sql"
+    if not (package := inspect.getmodule(function).__package__):
+        return None
+    statement = resources.files(package) / "sql" / f"{function.__name__}.sql"
     return with_definitions(statement.read_text("utf-8")) if statement.is_file() else None
 
 
