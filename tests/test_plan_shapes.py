@@ -48,6 +48,16 @@ def test_looking_across_pieces_does_not_read_the_log_twice(spark, awkward_dir, p
         assert plan_of(QUERIES[name](spark, awkward_dir)).count("FileScan") == 1
 
 
+def test_flights_are_summarized_in_one_scan(spark, awkward_dir, plan_of):
+    assert plan_of(QUERIES["flight_summary"](spark, awkward_dir)).count("FileScan") == 1
+
+
+def test_the_live_chart_scans_only_its_five_minutes(spark, sample_dir, plan_of):
+    plan = plan_of(QUERIES["recent_temperature"](spark, sample_dir))
+    first_s, last_s = re.search(r"GreaterThanOrEqual\(time,(\d+)\).*LessThanOrEqual\(time,(\d+)\)", plan).groups()
+    assert int(last_s) - int(first_s) == 299
+
+
 def test_filtering_on_coordinates_does_not_parse_again(spark, awkward_dir, plan_of):
     assert plan_of(QUERIES["cell_flows"](spark, awkward_dir)).count("from_json") == 1
 

@@ -126,7 +126,7 @@ def temperature_points(readings: DataFrame) -> DataFrame:
     return measured.groupBy("device_id", "epoch_s").agg(F.max("temperature").alias("temperature"))
 
 
-def probe_samples(readings: DataFrame) -> DataFrame:
-    """Samples: ``device_id``, ``epoch_s`` and the four measures."""
+def probe_samples(readings: DataFrame, *further: Column) -> DataFrame:
+    """Samples: ``device_id``, ``epoch_s``, the four measures, and any ``further`` aggregates of the second."""
     measures = [F.max(name).alias(name) for name in PROBE_MEASURES.values()]
-    return readings.groupBy("device_id", "epoch_s").agg(*measures)
+    return readings.groupBy("device_id", "epoch_s").agg(*measures, *further)

@@ -12,7 +12,6 @@ from thermotrail.operators.blocks import with_recent_previous
 from thermotrail.operators.readings import (
     first_fix,
     last_fix,
-    located,
     probe_readings,
     probe_samples,
     with_coordinates,
@@ -30,7 +29,9 @@ HIGHEST_HEIGHT_M = 50_000
 def summarize_flights(readings: DataFrame) -> DataFrame:
     """Per probe: when it was heard, its peak, its mean rates up and down in m/s, extremes, and net drift."""
     with_height = "FILTER (WHERE height IS NOT NULL)"
-    flights = probe_samples(readings).groupBy("device_id").agg(
+    fix = F.expr("min(struct(latitude, longitude)) FILTER (WHERE latitude IS NOT NULL) AS fix")
+    seconds = probe_samples(with_coordinates(readings), fix).select("*", "fix.*")
+    flights = seconds.groupBy("device_id").agg(
         F.expr("timestamp_seconds(min(epoch_s)) AS first_heard"),
         F.expr("timestamp_seconds(max(epoch_s)) AS last_heard"),
         F.expr(f"min(struct(epoch_s, height)) {with_height} AS launch"),
@@ -38,9 +39,10 @@ def summarize_flights(readings: DataFrame) -> DataFrame:
         F.expr(f"max(struct(epoch_s, height)) {with_height} AS final"),
         F.min("temperature").alias("min_temperature"),
         F.max("wind_speed").alias("max_wind_speed"),
+        first_fix().alias("origin"),
+        last_fix().alias("destination"),
     )
-    ends = located(readings).groupBy("device_id").agg(first_fix().alias("origin"), last_fix().alias("destination"))
-    return flights.join(ends, "device_id", "left").select(
+    return flights.select(
         "device_id",
         "first_heard",
         "last_heard",
