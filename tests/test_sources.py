@@ -59,10 +59,23 @@ def test_rows_of_a_stopped_write_never_show(spark, tmp_path):
     assert content(spark, tmp_path) == [(2, "published")]
 
 
-def test_a_writer_that_missed_a_change_cannot_publish(spark, tmp_path):
+def test_a_running_writer_keeps_few_version_files_and_all_of_earlier_runs(spark, tmp_path):
+    open_table(spark, tmp_path).append(frame(spark, COLUMNS, [(1, "earlier run")]))
+    table = open_table(spark, tmp_path)
+    for batch in range(2, 30):
+        table.publish([], notes={"batch": batch})
+    numbers = sorted(int(path.stem) for path in tmp_path.glob("_versions/*.json"))
+    assert numbers == [0, 1, *range(30 - READABLE_VERSIONS, 30)]
+    assert content(spark, tmp_path) == [(1, "earlier run")]
+
+
+@pytest.mark.parametrize("further_changes", [0, 2 * READABLE_VERSIONS])
+def test_a_writer_that_missed_a_change_cannot_publish(spark, tmp_path, further_changes):
     first = open_table(spark, tmp_path)
     second = open_table(spark, tmp_path)
     first.append(frame(spark, COLUMNS, [(1, "first")]))
+    for _ in range(further_changes):
+        first.publish([])
     with pytest.raises(FileExistsError):
         second.append(frame(spark, COLUMNS, [(1, "second")]))
     assert content(spark, tmp_path) == [(1, "first")]

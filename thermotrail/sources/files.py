@@ -79,7 +79,7 @@ class Folder:
         return self / name
 
     def remove_own(self, name: str) -> None:
-        """Remove a subfolder that this run has made under a random name. It is not for anything else."""
+        """Remove a file or subfolder that this run has made itself. It is not for anything else."""
         self._file_system.delete(self._hadoop_path(self / name), True)
 
     def _matches(self, pattern: str) -> Sequence[Any]:

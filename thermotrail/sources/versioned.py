@@ -8,9 +8,9 @@ loses rows which may not be computable again. Here a change is an ordinary parti
     day=2024-02-26/write=91c7.../part-....parquet
     _versions/0000000002.json
 
-Nothing is overwritten. A writer that goes on running, such as a stream, removes its own writes a few versions after
-they stopped counting. What earlier runs wrote is never removed here; `unused_folders` lists it. A table has one writer
-at a time and any number of readers.
+Nothing is overwritten. A writer that goes on running, such as a stream, removes its own folders and version files a few
+versions after they stopped counting. What earlier runs wrote is never removed here; `unused_folders` lists it. A table
+has one writer at a time and any number of readers.
 """
 
 import json
@@ -34,6 +34,8 @@ UNDATED = "undated"
 # A reader can finish as long as fewer than so many versions have been published since it opened the table.
 READABLE_VERSIONS = 4
 
+_VERSION_FILES = "_versions/*.json"
+
 # Creating a file takes time however small it is, so even a few rows for many days should use all cores.
 _SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k"}
 
@@ -60,7 +62,7 @@ class Snapshot:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
-        newest = self.folder.find_last("_versions/*.json")
+        newest = self.folder.find_last(_VERSION_FILES)
         if newest is None:
             raise FileNotFoundError(f"there is no versioned table at {path}")
         self._version = json.loads(self.folder.read_text(newest))
@@ -100,6 +102,8 @@ class VersionedTable(Snapshot):
     def __init__(
         self, spark: SparkSession, path: str, columns: Columns, partition: Column, partition_by: str = "day"
     ) -> None:
+        # The version files that this object has written, oldest first.
+        self._own_versions: list[str] = []
         try:
             super().__init__(spark, path)
         except FileNotFoundError:
@@ -210,8 +214,15 @@ class VersionedTable(Snapshot):
                 del self._own_folders[name]
 
     def _save(self, version: dict[str, Any]) -> None:
-        self.folder.publish_text(f"_versions/{version['number']:010d}.json", json.dumps(version))
+        name = f"_versions/{version['number']:010d}.json"
+        # A free name proves nothing, since another writer may have used and expired it.
+        if (self.folder.find_last(_VERSION_FILES) or "") >= name:
+            raise FileExistsError(f"another writer has changed the table at {self.folder.path}")
+        self.folder.publish_text(name, json.dumps(version))
         self._version = version
+        self._own_versions.append(name)
+        if len(self._own_versions) > READABLE_VERSIONS:
+            self.folder.remove_own(self._own_versions.pop(0))
 
 
 def read_table(spark: SparkSession, target: str) -> DataFrame:
