@@ -19,7 +19,7 @@ from thermotrail.operators.periods import covering_periods
 from thermotrail.operators.pieces import PIECE, PIECE_ROWS_SETTING, split_evenly
 from thermotrail.operators.proximity import Neighbourhoods
 from thermotrail.operators.quantiles import exact_quantiles
-from thermotrail.operators.ranking import fill_ids
+from thermotrail.operators.ranking import fill_ids, with_places
 from thermotrail.operators.readings import device_readings
 from thermotrail.operators.trajectory import READING_ORDER
 from thermotrail.session import overridden
@@ -191,3 +191,11 @@ def test_nearest_devices(spark, fleet_size):
     seeking = frame(spark, SITE, seekers).withColumnRenamed("device_id", "seeker")
     found = nearest_devices(seeking, "seeker", frame(spark, SITE, devices), 3, cell_devices=8)
     assert sorted(found.drop("distance_km").collect()) == sorted(expected)
+
+
+@pytest.mark.parametrize("count", [0, 2, 5000])
+def test_places_follow_the_order_across_tasks(spark, count):
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        placed = with_places(spark.range(count).repartition(3), [F.desc("id")])
+    assert sorted(map(tuple, placed.collect())) == [(n, count - 1 - n) for n in range(count)]
+    assert len(placed.inputFiles()) > 1 or count < 5000

@@ -1,13 +1,17 @@
-"""Numbering rows: the best few of each group, and ids for new rows."""
+"""Numbering rows: the best few of each group, places in a whole table, and ids for new rows."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermotrail.functions.values import ColumnOrName
+from thermotrail.sources.scratch import materialize
 
 _ID_LANES = 4096
+# Spark's increasing ids count a partition's rows in so many bits, below the number of the partition.
+_ROW_BITS = 33
 
 
 def first_per_group(
@@ -22,6 +26,18 @@ def first_per_group(
     return numbered.where(F.col(place) <= count)
 
 
+def with_places(rows: DataFrame, order: Sequence[ColumnOrName], place: str = "place") -> DataFrame:
+    """Store the rows, numbered from 0 without holes in an ``order`` that has no ties.
+
+    Each task numbers one range of the order, and only the sizes of the ranges are collected to shift these numbers.
+    """
+    ranges = materialize(rows.orderBy(*order).withColumn(place, F.monotonically_increasing_id()), "places")
+    number, within = F.shiftright(place, _ROW_BITS).cast("int"), F.col(place) % 2**_ROW_BITS
+    sizes = dict(ranges.groupBy(number).count().collect())
+    starts = accumulate((sizes.get(earlier, 0) for earlier in range(max(sizes, default=0))), initial=0)
+    return ranges.withColumn(place, F.expr(f"array({', '.join(map(str, starts))})")[number] + within)
+
+
 def fill_ids(rows: DataFrame, id_column: str, keys: Sequence[str], after: int) -> DataFrame:
     """Give each row whose id is null a unique one above ``after``. The keys must be unique.
 
