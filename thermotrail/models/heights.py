@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermotrail.catalog import query
-from thermotrail.functions.clock import DAY, floor_to
+from thermotrail.functions.clock import DAY, HOUR, floor_to
 from thermotrail.functions.values import clamp
 from thermotrail.models.least_squares import product_sums, ridge_weights
 from thermotrail.operators.kernels import map_ordered_groups
+from thermotrail.operators.lookup import look_up
 from thermotrail.operators.readings import probe_readings, probe_samples
 from thermotrail.sources.scratch import materialize
 from thermotrail.sources.tables import PROBE_LOG
@@ -125,7 +126,8 @@ def estimate_heights(samples: DataFrame) -> DataFrame:
     probe's own sums are subtracted from the fleet's, so a faulty altimeter cannot vouch for itself. Sums are
     decimals to make that exact, and inputs are clamped so that no glitch outweighs a flight.
     """
-    standard = samples.where("air_pressure > 0").withColumn("standard_m", clamp(F.expr(_STANDARD_HEIGHT), -5e3, 1e5))
+    measured = materialize(samples.where("air_pressure > 0").drop("wind_speed"), "samples")
+    standard = measured.withColumn("standard_m", clamp(F.expr(_STANDARD_HEIGHT), -5e3, 1e5))
     excess = clamp(F.expr(f"coalesce(temperature - {_STANDARD_TEMPERATURE}, 0)"), -30.0, 30.0)
     described = standard.withColumns(
         {
@@ -147,7 +149,7 @@ def estimate_heights(samples: DataFrame) -> DataFrame:
     models = others.where("others[0] > 0").select("device_id", fit("others").alias("weights"))
 
     departure = " + ".join(f"weights[{at}] * {feature}" for at, feature in enumerate(_FEATURES))
-    return described.join(models, "device_id", "left").selectExpr(
+    return look_up(described, models, "device_id", spread_by=floor_to("epoch_s", HOUR)).selectExpr(
         "device_id", "timestamp_seconds(epoch_s) AS time", "height", f"standard_m + {departure} AS predicted_height"
     )
 

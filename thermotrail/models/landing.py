@@ -16,10 +16,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from thermotrail.catalog import query
-from thermotrail.functions.clock import floor_to
+from thermotrail.functions.clock import HOUR, floor_to
 from thermotrail.functions.sphere import HERE, PREVIOUS, displaced, displacement, great_circle_km, point
 from thermotrail.functions.totals import Total, largest, over_rows, smallest
 from thermotrail.operators.blocks import with_recent_previous
+from thermotrail.operators.lookup import look_up
 from thermotrail.operators.readings import located, probe_readings
 from thermotrail.operators.trajectory import leg_speed
 from thermotrail.plans.flights import HIGHEST_HEIGHT_M, LOWEST_HEIGHT_M
@@ -104,8 +105,8 @@ def forecast_landings(readings: DataFrame, confidence: float = 0.9, waypoint_s:
         f"posexplode(if({_HAS_LANDED}, array({cuts}), array(last.epoch_s))) AS (stage, cut_s)",
         f"if({_HAS_LANDED}, last, NULL) AS truth",
     )
-    seen = waypoints.join(cases.select(*_CASE).distinct(), "device_id").where("epoch_s <= cut_s")
-    drifts = _fly_on(_winds_by_band(seen), _learn_from(flights, waypoints))
+    in_cases = look_up(waypoints, cases.select(*_CASE).distinct(), "device_id", floor_to("epoch_s", HOUR), "inner")
+    drifts = _fly_on(_winds_by_band(in_cases.where("epoch_s <= cut_s")), _learn_from(flights, waypoints))
     drifts = materialize(drifts.join(cases, _CASE), "landings")
     forecasts = _with_landing(drifts.withColumn("trust", F.lit(_learn_trust(drifts))))
 
@@ -161,7 +162,8 @@ def _course() -> dict[str, Total]:
 
 def _learn_from(flights: DataFrame, waypoints: DataFrame) -> _Balloons:
     """Fit the fleet's balloons. What no flight has shown yet keeps its default."""
-    descents = waypoints.join(flights.where(_HAS_LANDED), "device_id").where("epoch_s > peak.epoch_s")
+    landed = look_up(waypoints, flights.where(_HAS_LANDED), "device_id", floor_to("epoch_s", HOUR), "inner")
+    descents = landed.where("epoch_s > peak.epoch_s")
     halfway = descents.where("try_divide(peak.height - height, peak.height - last.height) BETWEEN 0.4 AND 0.6")
     # The lower half of a fall takes exp(braking / 2) times as long as the upper half.
     braking = F.expr("2 * ln((last.epoch_s - epoch_s) / (epoch_s - peak.epoch_s))")

@@ -1,4 +1,6 @@
-"""Attach one row per key to many rows, however unevenly those are spread over the keys."""
+"""Attach a few rows per key to many rows, however unevenly those are spread over the keys."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +10,9 @@ from thermotrail.session import shuffle_tasks
 _SALTS_PER_TASK = 4
 
 
-def look_up(rows: DataFrame, per_key: DataFrame, key: str, spread_by: str | Column, how: str = "left") -> DataFrame:
+def look_up(
+    rows: DataFrame, per_key: DataFrame, key: str | Sequence[str], spread_by: str | Column, how: str = "left"
+) -> DataFrame:
     """Join ``rows`` with ``per_key`` on ``key``, with each key's rows salted over all tasks by ``spread_by``.
 
     A row of ``per_key`` is copied only to the salts that its key uses, so rare keys stay single. ``rows`` is read
@@ -16,5 +20,6 @@ def look_up(rows: DataFrame, per_key: DataFrame, key: str, spread_by: str | Colu
     """
     salts = _SALTS_PER_TASK * shuffle_tasks(rows.sparkSession)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
-    copies = salted.select(key, "_salt").distinct().join(per_key, key)
-    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+    columns = [key] if isinstance(key, str) else list(key)
+    copies = salted.select(*columns, "_salt").distinct().join(per_key, columns)
+    return salted.join(copies, [*columns, "_salt"], how).drop("_salt")

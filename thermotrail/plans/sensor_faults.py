@@ -7,6 +7,7 @@ from thermotrail.catalog import query
 from thermotrail.functions.clock import HOUR, floor_to
 from thermotrail.functions.sphere import map_cell
 from thermotrail.functions.totals import counted, largest
+from thermotrail.operators.lookup import look_up
 from thermotrail.operators.quantiles import exact_quantiles
 from thermotrail.operators.readings import device_readings, located, temperature_points
 from thermotrail.operators.runs import find_runs
@@ -60,7 +61,7 @@ def estimate_bias(readings: DataFrame, min_devices: int = 3) -> DataFrame:
     visits = measured.withColumns({"hour_s": floor_to("epoch_s", HOUR), **map_cell(1)}).groupBy(*group, "device_id")
     means = materialize(visits.agg(F.avg("temperature").alias("mean")), "visits")
     medians = exact_quantiles(means, group, "mean", {"median": 0.5}, bin_width=1 / 64)
-    offsets = means.join(medians.where(F.col("size") >= min_devices), group)
+    offsets = look_up(means, medians.where(F.col("size") >= min_devices), group, spread_by="device_id", how="inner")
     return offsets.groupBy("device_id").agg(
         F.count("*").alias("comparisons"), F.expr("round(avg(mean - median), 9) AS bias")
     )
