@@ -22,9 +22,10 @@ _EDGES_IN_MEMORY = 1_000_000
 def with_components(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     """Add ``component``: the smallest id that any chain of edges connects with the id in the column ``node``.
 
-    ``edges`` has two columns of non-null ids, text or integers. Their direction does not matter.
+    ``edges`` has two columns of non-null ids, text or integers. Their direction and repeats do not matter. They are
+    merged in the tasks that produce them, so only a forest per task is ever shuffled.
     """
-    links = _merge_within_tasks(edges.toDF("child", "parent").distinct())
+    links = _merge_within_tasks(edges.toDF("child", "parent"))
     while not _all_stars(links):
         links = _merge_within_tasks(_skip_a_generation(links).repartition("child").sortWithinPartitions("child"))
     labelled = nodes.join(links.withColumnRenamed("child", node), node, "left")
