@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from thermotrail.llm.arrays import flat_lists, ranges
 from thermotrail.llm.nn_descent import NeighbourGraph, build_graph
+from thermotrail.llm.packets import bucket_tasks
 from thermotrail.llm.staging import finish_pass
 from thermotrail.llm.vectors import as_matrix, inner_products, usable_vectors
 from thermotrail.operators.lookup import look_up
@@ -63,6 +64,7 @@ def search_graph(graph: NeighbourGraph, queries: DataFrame, k: int = 20, beam: i
     """
     asking = finish_pass(usable_vectors(queries), "queries")
     blocks = max(1, math.ceil(asking.count() / _BLOCK_QUERIES))
+    tasks = bucket_tasks(asking.sparkSession, blocks)
     walks, finished = _first_walks(graph, asking, blocks), []
     dimensions, schema = graph.dimensions, walks.schema.toNullable()
 
@@ -72,8 +74,8 @@ def search_graph(graph: NeighbourGraph, queries: DataFrame, k: int = 20, beam: i
     while not finished or not walks.isEmpty():
         requests = walks.select("block", F.explode(F.concat("open", "wanted")).alias("node")).distinct()
         fetched = requests.join(graph.nodes, "node").selectExpr("block AS requester", "node", "vector", "neighbours")
-        by_requester = fetched.repartitionById(blocks, "requester").groupBy("requester")
-        both = walks.repartitionById(blocks, "block").groupBy("block").cogroup(by_requester)
+        by_requester = fetched.repartitionById(tasks, "requester").groupBy("requester")
+        both = walks.repartitionById(tasks, "block").groupBy("block").cogroup(by_requester)
         walked = finish_pass(both.applyInArrow(advance, schema), "walks")
         finished.append(walked.where("size(open) + size(wanted) = 0"))
         walks = walked.where("size(open) + size(wanted) > 0")

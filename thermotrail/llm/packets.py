@@ -4,15 +4,22 @@ A Spark row costs several times as much as a record of a few numbers, in both by
 """
 
 from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from thermotrail.llm.arrays import binary_array, flat_bytes, run_offsets
 
 PACKETS = "bucket int, records binary"
 
+MAX_TASKS_SETTING = "spark.thermotrail.maxBucketTasks"
+_DEFAULT_MAX_TASKS = 2**15
+
+Kernel = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 
 def pack(records: np.ndarray, buckets: np.ndarray, **constants: bool | int) -> pa.RecordBatch:
     """One row per bucket with its records in their order, and a column for each of the ``constants``."""
@@ -28,8 +35,25 @@ def unpack(packets: pa.RecordBatch, record: np.dtype) -> np.ndarray:
     return flat_bytes(packets["records"])[0].view(record)
 
 
-def map_buckets(
-    rows: DataFrame, buckets: int, kernel: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
-) -> DataFrame:
-    """Stream each bucket, numbered from 0, through a kernel in a task of its own. That needs no sort."""
-    return rows.repartitionById(buckets, "bucket").mapInArrow(kernel, schema)
+def bucket_tasks(spark: SparkSession, buckets: int) -> int:
+    """How many tasks share the buckets.
+
+    Buckets have a fixed size, so a large corpus has millions. Spark tracks a shuffle block for each pair of a writing
+    and a reading task, and cannot have as many tasks.
+    """
+    return min(buckets, int(spark.conf.get(MAX_TASKS_SETTING, str(_DEFAULT_MAX_TASKS))))
+
+
+def map_buckets(rows: DataFrame, buckets: int, kernel: Kernel, schema: str) -> DataFrame:
+    """Stream each bucket, numbered from 0, through its own call of a kernel. Only a task with several sorts them."""
+    tasks = bucket_tasks(rows.sparkSession, buckets)
+    dealt = rows.repartitionById(tasks, "bucket")
+    if tasks == buckets:
+        return dealt.mapInArrow(kernel, schema)
+    return dealt.sortWithinPartitions("bucket").mapInArrow(partial(_bucket_by_bucket, kernel), schema)
+
+
+def _bucket_by_bucket(kernel: Kernel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    runs = (batch[start:end] for batch in batches for start, end in pairwise(run_offsets(batch["bucket"].to_numpy())))
+    for _, bucket in groupby(runs, lambda run: run["bucket"][0].as_py()):
+        yield from kernel(bucket)
