@@ -7,6 +7,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, in_order, stored_rows, words_
 from thermotrail.llm import queries
 from thermotrail.llm.cube import LANDING_UNITS, fly, land, undecided
 from thermotrail.llm.mixing import apply_mix, named_weights, plan_mix
+from thermotrail.session import overridden
 
 
 def reshared_targets(sizes):
@@ -78,5 +79,20 @@ def test_odd_rows_are_planned_and_taken_with_all_their_columns(spark):
     assert Counter(row.doc_id for row in mixed.collect()) == totals((row.doc_id, row.copies) for row in planned)
 
 
+def test_many_sources_get_their_targets_in_many_tasks(spark):
+    draw = np.random.default_rng(2)
+    rows = [(n, "w " * int(draw.lognormal(3, 2)), f"{'aZé😀'[n % 4]}{n}" if n else None) for n in range(300)]
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        planned = queries.standard_mix(documents(spark, rows)).collect()
+    targets = reshared_targets({source: len(words_of(text)) for _, text, source in rows})
+    assert {row.source: row.target for row in planned} == pytest.approx(targets)
+
+
+def test_a_budget_beyond_all_caps_fills_the_sources_that_have_weight(spark):
+    docs = documents(spark, [(1, "a b c", "x"), (2, "d", "y"), (3, "e f", "unused")])
+    plan = plan_mix(docs, named_weights({"x": 1, "y": 9}), total_share=10)
+    assert in_order(plan.select("source", "target", "copies").collect()) == [("unused", 0, 0), ("x", 6, 2), ("y", 2, 2)]
+
+
 def test_an_empty_table(spark):
     assert queries.standard_mix(documents(spark, [])).collect() == []

@@ -11,12 +11,13 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermotrail.llm.cube import LANDING_UNITS, fly, land
 from thermotrail.llm.staging import finish_pass
 from thermotrail.llm.texts import WORD_PATTERN
+from thermotrail.operators.ranking import with_places
 
 _DECIDED = "chance IN (0, 1)"
 
@@ -31,8 +32,7 @@ def named_weights(weights: Mapping[str | None, float], default: float = 0.0) ->
 
 def cyclic_weights(cycle: Sequence[float]) -> Column:
     """Weights for `plan_mix` that repeat over the sources in order of code points, with the null source last."""
-    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
-    return F.lit([float(weight) for weight in cycle])[place % len(cycle)]
+    return F.lit([float(weight) for weight in cycle])[F.col("place") % len(cycle)]
 
 
 def plan_mix(
@@ -50,6 +50,9 @@ def plan_mix(
     ``source``, ``size`` (its words), ``source_size``, ``target`` (its source's words in the mix) and ``copies``.
     The result depends on the rows and the seed, not on their order or partitioning.
 
+    ``weight`` is an expression over ``source``, ``source_size`` and ``place``, the source's number in order of code
+    points. No task holds all sources, so they may be as many as the hosts of a crawl.
+
     A null or empty text has size 0, and a source without words or weight gives nothing. Null is a source, and an id,
     like any other. Rows that agree in id, source and size are all taken equally often. A long document is taken whole
     or not at all. An empty table gives an empty result.
@@ -59,7 +62,8 @@ def plan_mix(
     sized = docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), _size(docs).alias("size"))
     units = finish_pass(sized.groupBy("doc_id", "source", "size").agg(F.count("*").alias("rows")), "sizes")
     sources = units.groupBy("source").agg(F.expr("sum(size * rows) AS source_size"), F.count("*").alias("units"))
-    targets = finish_pass(_with_targets(sources.withColumn("weight", weight), total_share, max_repeats), "targets")
+    weighted = with_places(sources, [F.col("source").asc_nulls_last()]).withColumn("weight", weight.cast("double"))
+    targets = _with_targets(weighted, total_share, max_repeats)
 
     # Both sides are stored tables, so Spark broadcasts the targets if they are small and splits a large source if not.
     joined = units.join(targets.withColumnRenamed("source", "named"), F.expr("source <=> named"))
@@ -95,19 +99,20 @@ def _size(docs: DataFrame) -> Column:
 
 
 def _with_targets(sources: DataFrame, total_share: float, max_repeats: int) -> DataFrame:
-    """Share the budget by weight under each source's cap, in closed form, on one row per source.
+    """Share the budget by weight under each source's cap, on a stored table with one row per source.
 
-    Sources fill up in order of cap per weight. Supposing that all before a given one are full yields a number of
-    words per weight for the rest, and the true number is the largest of these.
+    The *level* is the number of words per weight. Each step fills the sources whose cap it has reached, and raises it
+    to what that leaves for the others. This is Newton's method on a concave function, so a few sums settle it.
     """
-    cap, weight = F.col("source_size") * float(max_repeats), F.col("weight")
-    filling = Window.orderBy(F.try_divide(cap, weight).asc_nulls_last(), "source")
-    everything = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    earlier = filling.rowsBetween(Window.unboundedPreceding, -1)
-    words_left = total_share * F.sum("source_size").over(everything) - F.zeroifnull(F.sum(cap).over(earlier))
-    weight_left = F.sum(weight).over(everything) - F.zeroifnull(F.sum(weight).over(earlier))
-    levels = sources.withColumn("level", F.when(weight > 0, F.try_divide(words_left, weight_left)))
-    return levels.withColumn("target", F.least(cap, weight * F.zeroifnull(F.max("level").over(everything))))
+    cap, weight = F.col("source_size") * float(max_repeats), F.greatest("weight", F.lit(0.0))
+    level, were_open = 0.0, None
+    while True:
+        is_open, is_full = (weight > 0) & (weight * level < cap), (weight > 0) & (weight * level >= cap)
+        words_left = total_share * F.sum("source_size") - F.zeroifnull(F.sum(F.when(is_full, cap)))
+        are_open, raised = sources.agg(F.count_if(is_open), words_left / F.sum(F.when(is_open, weight))).first()
+        if are_open in (0, were_open):
+            return sources.withColumn("target", F.least(cap, weight * level))
+        level, were_open = max(level, raised), are_open
 
 
 def _decide(flying: DataFrame, fan_in: int) -> DataFrame:
