@@ -250,3 +250,12 @@ def test_every_device_gets_a_risk(spark, data_dir):
     scores = as_pandas(failure_risk.device_failure_risk(spark, data_dir))
     assert sorted(scores["device_id"]) == sorted(set(select(data_dir, "FROM readings")["device_id"]))
     assert scores["risk"].between(0, 1).all()
+
+
+def test_the_riskiest_devices_fail_more_often_after_the_log_ends(spark, large_sample_dir):
+    scored = failure_risk.device_failure_risk(spark, large_sample_dir)
+    devices = scored.selectExpr("device_id", "risk", "unix_seconds(last_seen) AS last_s").toPandas()
+    tickets = spark.read.parquet(f"{large_sample_dir}/device_failures.parquet")
+    later = tickets.where(f"unix_seconds(timestamp(failed_at)) > {devices.last_s.max()}").select("device_id").toPandas()
+    failed, riskiest = devices.device_id.isin(later.device_id), devices.risk >= devices.risk.quantile(0.8)
+    assert failed[riskiest].mean() > 1.25 * failed[~riskiest].mean()
