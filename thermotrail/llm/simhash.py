@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermotrail.llm.arrays import ranges
@@ -33,13 +33,17 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
     any other. A bit that is set in exactly half of the hashes is 0. Texts of any length are hashed whole. Repeated rows
     are all returned. ``component_id`` is null only if all ids of the group are. An empty table gives an empty result.
     """
-    groups = _groups(docs, shingle_words, max_distance)
-    return groups.selectExpr("key.doc_id", "code AS fingerprint", "keeper.doc_id AS component_id")
+    coded = _coded(docs, F.col("doc_id").cast("long"), shingle_words)
+    components = finish_pass(_components(coded, max_distance), "components")
+    by_code = look_up(components, _keepers(components), "component", spread_by="code").select("code", "keeper")
+    groups = look_up(coded, by_code, "code", spread_by="key")
+    return groups.selectExpr("key AS doc_id", "code AS fingerprint", "keeper AS component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """Keep exactly one whole row of each group of `group_near_duplicates`: one with the smallest id."""
-    keepers = finish_pass(_groups(docs, shingle_words, max_distance).where("key = keeper").select("key"), "keepers")
+    components = _components(_coded(docs, row_key(), shingle_words), max_distance)
+    keepers = finish_pass(_keepers(components).selectExpr("keeper AS key"), "keepers")
     rows = docs.select(row_key().alias("key"), F.struct("*").alias("row"))
     return rows.join(keepers, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
@@ -62,17 +66,21 @@ def fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
     return np.packbits(2 * np.hstack(votes) > shingles[:, None]).view(np.int64)
 
 
-def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    """Per row: its ``key``, its fingerprint as ``code``, and the smallest key of its group as ``keeper``."""
-    texts = docs.select(row_key().alias("key"), whole_text().alias("text"))
+def _coded(docs: DataFrame, key: Column, shingle_words: int) -> DataFrame:
+    """A stored table with each row's ``key`` and its fingerprint as ``code``."""
+    texts = docs.select(key.alias("key"), whole_text().alias("text"))
     schema = f"key {texts.schema['key'].dataType.simpleString()}, code long"
-    coded = finish_pass(map_texts(texts, partial(_fingerprint_batch, shingle_words), schema), "fingerprints")
+    return finish_pass(map_texts(texts, partial(_fingerprint_batch, shingle_words), schema), "fingerprints")
+
+
+def _components(coded: DataFrame, max_distance: int) -> DataFrame:
+    """Per distinct ``code``: the ``first`` key that has it, and its ``component``."""
     codes = finish_pass(coded.groupBy("code").agg(F.min("key").alias("first")), "codes")
+    return with_components(codes, "code", link_close_codes(codes, max_distance))
+
 
-    components = finish_pass(with_components(codes, "code", link_close_codes(codes, max_distance)), "components")
-    keepers = components.groupBy("component").agg(F.min("first").alias("keeper"))
-    by_code = look_up(components, keepers, "component", spread_by="code").select("code", "keeper")
-    return look_up(coded, by_code, "code", spread_by="key")
+def _keepers(components: DataFrame) -> DataFrame:
+    return components.groupBy("component").agg(F.min("first").alias("keeper"))
 
 
 def _fingerprint_batch(shingle_words: int, batch: pa.RecordBatch) -> pa.RecordBatch:
