@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose, stored_rows, words_of
-from thermotrail.llm import queries
+from thermotrail.llm import queries, substrings
 from thermotrail.llm.arrays import scramble
 from thermotrail.llm.recompression import top_symbols
 from thermotrail.llm.substrings import remove_repeated_passages
@@ -64,6 +64,14 @@ def test_odd_rows_and_boundaries_match_brute_force(spark):
     assert in_order(remove_repeated_passages(documents(spark, rows)).collect()) == in_order(brute_force(rows, 13))
 
 
+def test_passages_are_found_across_the_cuts_in_a_long_text(spark):
+    cut = substrings._WINDOWS_AT_ONCE
+    words = [f"w{number}" for number in range(cut + 100)]
+    around_cut = [(at, " ".join(words[cut + at : cut + at + 13])) for at in (-14, -13, -6, -1, 1, 2, 40)]
+    rows = [(0, " ".join(words)), *around_cut, (50, " ".join(words[5:]))]
+    assert in_order(remove_repeated_passages(documents(spark, rows)).collect()) == in_order(brute_force(rows, 13))
+
+
 def test_the_sample_corpus_matches_brute_force_and_its_statement(spark, sample_dir):
     result = in_order(queries.repeated_passages(spark, sample_dir).collect())
     expected = brute_force(stored_rows(sample_dir, "documents", "doc_id", "text"), 13)

@@ -36,6 +36,7 @@ from thermotrail.llm.staging import finish_pass
 from thermotrail.llm.texts import Words, bounded_batches, ids_and_texts, map_texts
 
 _TEXT_BYTES_PER_BUCKET = 8 * 2**20
+_WINDOWS_AT_ONCE = 2**18
 _LAST_RANK = 2**63 - 1
 
 # A record stands for ``windows`` consecutive windows from word ``first`` on. ``rank`` orders the documents, and
@@ -45,6 +46,9 @@ _RECORD = np.dtype(
 )
 _DOCUMENT = ["rank", "variant"]
 
+Extract = Callable[[pa.RecordBatch], Iterator[np.ndarray]]
+"""Make the records of a batch of texts, a bounded number at a time."""
+
 Settle = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 """Split records into those known to be hits, and those that must still meet the rest of the corpus."""
 
@@ -71,33 +75,40 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     return map_texts(texts.join(repeated, _DOCUMENT, "left"), partial(_cut, window=window), schema)
 
 
-def _symbol_records(batch: pa.RecordBatch, window: int) -> np.ndarray:
+def _symbol_records(batch: pa.RecordBatch, window: int) -> Iterator[np.ndarray]:
     """One record per stretch of windows with the same top symbol.
 
     Short symbols recur by chance, so each is named together with half a window of words from its start on or, where
     the window ends before that, up to its end.
     """
     words = Words(batch["text"])
-    word_names = words.hashes()[0]
-    starts, _ = words.windows(window)
-    top = top_symbols(word_names, starts, window)
-    half = (window + 1) // 2
-    context = np.where(top.start + half <= starts + window, top.start, top.end - half)
-
-    stretches = run_offsets(top.name, context)
-    heads = stretches[:-1]
-    records = _records(batch, words, starts[heads], np.diff(stretches))
-    records["name"] = scramble(top.name[heads] + _fingerprints(word_names, context[heads], half))
-    return records
+    word_names, half = words.hashes()[0], (window + 1) // 2
+    for lot in _in_lots(words.windows(window)[0]):
+        names, starts = word_names[lot[0] : lot[-1] + window], lot - lot[0]
+        top = top_symbols(names, starts, window)
+        context = np.where(top.start + half <= starts + window, top.start, top.end - half)
+
+        stretches = run_offsets(top.name, context)
+        heads = stretches[:-1]
+        records = _records(batch, words, lot[heads], np.diff(stretches))
+        records["name"] = scramble(top.name[heads] + _fingerprints(names, context[heads], half))
+        yield records
 
 
-def _window_records(batch: pa.RecordBatch, window: int) -> np.ndarray:
+def _window_records(batch: pa.RecordBatch, window: int) -> Iterator[np.ndarray]:
     """One record per suspect window, named by its words."""
     words = Words(batch["text"])
-    starts = np.flatnonzero(_marked_words(batch, words, reach=1))
-    records = _records(batch, words, starts, 1)
-    records["name"], records["check"] = (_fingerprints(half, starts, window) for half in words.hashes())
-    return records
+    word_names = words.hashes()
+    for lot in _in_lots(np.flatnonzero(_marked_words(batch, words, reach=1))):
+        records = _records(batch, words, lot, 1)
+        records["name"], records["check"] = (_fingerprints(half, lot, window) for half in word_names)
+        yield records
+
+
+def _in_lots(window_starts: np.ndarray) -> Iterator[np.ndarray]:
+    """A window's names depend on its own words alone, so the windows of a long text need not be named together."""
+    for first in range(0, len(window_starts), _WINDOWS_AT_ONCE):
+        yield window_starts[first : first + _WINDOWS_AT_ONCE]
 
 
 def _cut(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
@@ -155,16 +166,14 @@ def _compare_with_earliest(records: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return records, groups, records["rank"] > np.repeat(earliest, np.diff(groups))
 
 
-def _exchange(
-    texts: DataFrame, extract: Callable[[pa.RecordBatch], np.ndarray], settle: Settle, buckets: int
-) -> DataFrame:
+def _exchange(texts: DataFrame, extract: Extract, settle: Settle, buckets: int) -> DataFrame:
     """Bring equal names together. Returns each document's hits as ``stretches``: first word and count, in turns."""
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches):
-            hits, pending = settle(extract(batch))
-            yield _pack(hits, buckets, settled=True)
-            yield _pack(pending, buckets, settled=False)
+            for hits, pending in map(settle, extract(batch)):
+                yield _pack(hits, buckets, settled=True)
+                yield _pack(pending, buckets, settled=False)
 
     def gather(packets: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending = np.empty(0, _RECORD)
