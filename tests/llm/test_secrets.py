@@ -77,6 +77,13 @@ def test_redaction_replaces_secrets_and_nothing_else(spark, tmp_path):
     assert in_order(redacted.select("doc_id", "text", "n_chars").collect()) == in_order(expected)
 
 
+def test_a_long_text_full_of_secrets_is_redacted_at_every_offset(spark, tmp_path):
+    gaps = [f" {'😀é' * (n % 7)}\n" for n in range(50_000)] + [" " * size for size in (511, 512, 513, 3000)]
+    texts = {HEX.join(gaps): "#".join(gaps), **{HEX.rjust(size): "#".rjust(size - 23) for size in (512, 1024)}}
+    redacted = redact_secrets(documents(spark, enumerate(texts)), str(tmp_path), marker="#")
+    assert dict(redacted.select("doc_id", "text").collect()) == dict(enumerate(texts.values()))
+
+
 def test_the_sample_corpus(spark, sample_dir):
     expected = []
     for doc_id, text in stored_rows(sample_dir, "documents", "doc_id", "text"):

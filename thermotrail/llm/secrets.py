@@ -26,6 +26,8 @@ LEDGER = Table(
     {"blob": "binary", "rules": "array<string>", "spans": "array<struct<rule:string,start:bigint,end:bigint>>"},
 )
 
+_CHUNK_CHARS = 512
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -100,19 +102,37 @@ def redact_secrets(
     affected = finish_pass(found.dropDuplicates(["blob", "holder"]), "affected")
     rows = docs.select(F.struct("*").alias("row"), *address).drop("text").join(affected, ["blob", "holder"], "left")
 
-    # With starts and ends sorted separately, an end that does not exceed the next start opens a clean stretch.
-    text = F.col("row.text")
-    opens = F.array_prepend(F.array_sort("findings.end"), F.lit(0).cast("long"))
-    closes = F.array_append("findings.start", F.length(text).cast("long"))
-    clean = F.zip_with(opens, closes, lambda at, to: F.when(at <= to, F.substring(text, at + 1, to - at)))
-    rows = rows.withColumn("redacted", F.array_join(clean, marker))
-
+    text, findings = F.col("row.text"), F.col("findings")
+    rows = rows.withColumn("redacted", F.when(findings.isNotNull(), F.array_join(_between(findings, text), marker)))
     row = F.col("row").withField("text", F.coalesce("redacted", text))
     if "n_chars" in docs.columns:
         row = row.withField("n_chars", F.coalesce(F.length("redacted"), "row.n_chars"))
     return rows.select(row.alias("row")).select("row.*")
 
 
+def _between(findings: Column, text: Column) -> Column:
+    """The stretches of a text that no finding covers.
+
+    ``substring`` counts code points from the start of its string, which would take quadratic time in a long text with
+    many findings. So the text is cut into chunks once, and each stretch is taken from just the chunks that it touches.
+    """
+    # With starts and ends sorted separately, an end that does not exceed the next start opens a clean stretch.
+    opens = F.array_prepend(F.array_sort(findings.end), F.lit(0).cast("long"))
+    closes = F.array_append(findings.start, F.length(text).cast("long"))
+
+    def stretches(chunks: Column) -> Column:
+        def stretch(at: Column, to: Column) -> Column:
+            numbers = F.sequence((at / _CHUNK_CHARS).cast("int"), (to / _CHUNK_CHARS).cast("int"))
+            touched = F.array_join(F.transform(numbers, lambda number: F.get(chunks, number)), "")
+            return F.when(at <= to, F.substring(touched, at % _CHUNK_CHARS + 1, to - at))
+
+        return F.zip_with(opens, closes, stretch)
+
+    # As the only element of an array, the chunks are computed once. A column would be inlined into every stretch.
+    chunked = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_CHUNK_CHARS}}}+"), 0)
+    return F.transform(F.array(chunked), stretches)[0]
+
+
 def _address(path: Sequence[str]) -> list[Column]:
     """The text, its blob, and a number for its ``holder`` that spreads the paths of one blob over all tasks."""
     blob = F.unhex(F.sha2(whole_text(), 256))
