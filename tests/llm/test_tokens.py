@@ -1,5 +1,6 @@
 import hashlib
 import random
+import string
 import sys
 from itertools import product
 
@@ -78,6 +79,27 @@ def test_ids_equal_the_librarys_with_a_cold_and_a_warm_cache(hard_texts, name):
         assert pa.ListArray.from_arrays(offsets, ids).to_pylist() == expected
 
 
+@pytest.mark.parametrize("name", [RANKS_FILE, "byte_bpe_multi_50k.tiktoken"])
+def test_ids_equal_the_librarys_wherever_parts_and_windows_are_cut(hard_texts, name):
+    mixed = "".join(hard_texts[3900:4100])
+    text = " ".join([mixed, "".join(filter(str.isalpha, mixed)), "=" * 700, "ab" * 300, "0" * 500, "字é" * 100])
+    vocabulary, expected = Vocabulary(read_ranks(tokenizer_file(name))), library_encoding(name).encode_ordinary(text)
+    for size in (1, 7, 64, 1000):
+        ids, offsets = Encoder(vocabulary, compile_pretokenizer(), size, size).encode(pa.array([text]))
+        assert (ids.tolist(), offsets.tolist()) == (expected, [0, len(expected)])
+
+
+def test_a_window_reopens_all_tokens_that_its_last_byte_changes():
+    # In this made-up vocabulary later pairs merge first, so each further letter shifts all pairs before it.
+    letters = string.ascii_letters
+    pairs = [letters[at : at + 2].encode() for at in reversed(range(len(letters) - 1))]
+    ranks = {token: rank for rank, token in enumerate([*(bytes([value]) for value in range(256)), *pairs])}
+    library = tiktoken.Encoding("pairs", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoder = Encoder(Vocabulary(ranks), compile_pretokenizer(), window_bytes=3)
+    for text in (letters * 2, letters * 2 + letters[:-1]):
+        assert encoder.encode(pa.array([text]))[0].tolist() == library.encode_ordinary(text)
+
+
 def test_counts_equal_the_librarys_wherever_chunks_are_cut(hard_texts):
     counter = compile_tokenizer(tokenizer_file(TOKENIZER_FILE))
     assert counter.count(pa.array(hard_texts), 2**18).tolist() == library_counts(hard_texts)

@@ -1,12 +1,15 @@
 """Byte-level BPE encoding and decoding with a ``.tiktoken`` rank file.
 
 A batch of texts is split into pieces by array operations. Each distinct piece is looked up in the task's cache, and
-all that are new are merged side by side. Nothing is shuffled.
+all that are new are merged side by side. A long text is encoded in parts and a long piece in windows, with the same
+ids. Nothing is shuffled.
 """
 
 import base64
 import heapq
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache, partial
 from pathlib import Path
 
 import numpy as np
@@ -16,8 +19,8 @@ from pyspark.sql import functions as F
 
 from thermotrail.llm.arrays import binary_array, flat_bytes, offsets_of, ranges
 from thermotrail.llm.pair_table import PairTable
-from thermotrail.llm.pretokenizer import Pretokenizer, compile_pretokenizer
-from thermotrail.llm.texts import bounded_batches, ids_and_texts
+from thermotrail.llm.pretokenizer import Pretokenizer, compile_pretokenizer, independent_parts
+from thermotrail.llm.texts import BATCH_BYTES, bounded_batches, ids_and_texts
 
 PACKED = np.dtype("<u4")
 """How ids and offsets are stored in binary columns. Read one with ``numpy.frombuffer(value, PACKED)``."""
@@ -25,6 +28,8 @@ PACKED = np.dtype("<u4")
 _NO_MERGE = 2**31 - 1
 _CACHED_PIECES = 200_000
 _SHORT_PIECE_BYTES = 64
+_CACHED_WINDOWS = 256
+_REOPENED_TOKENS = 4
 
 
 class Vocabulary:
@@ -45,15 +50,33 @@ class Vocabulary:
 
 
 class Encoder:
-    """Encodes batch after batch, remembering the ids of a bounded number of short pieces."""
+    """Encodes batch after batch, remembering the ids of a bounded number of short pieces.
 
-    def __init__(self, vocabulary: Vocabulary, pretokenizer: Pretokenizer):
+    ``part_chars`` and ``window_bytes`` bound the working memory for a long text and a long piece, and change no id.
+    """
+
+    def __init__(
+        self,
+        vocabulary: Vocabulary,
+        pretokenizer: Pretokenizer,
+        part_chars: int = BATCH_BYTES,
+        window_bytes: int = 1024,
+    ):
         self._vocabulary, self._pretokenizer = vocabulary, pretokenizer
+        self._part_chars, self._window_bytes = part_chars, window_bytes
+        self._merge_window = lru_cache(_CACHED_WINDOWS)(partial(_merge_by_heap, ranks=vocabulary.ranks))
         # A piece that is a token stays whole, whatever merging would make of it.
         self._cache = {token: rank.to_bytes(PACKED.itemsize, "little") for token, rank in vocabulary.ranks.items()}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, and the offsets of each text's ids."""
+        """The ids of all texts, and the offsets of each text's ids. A long text should come in a batch of its own."""
+        if len(texts) != 1:
+            return self._encode_at_once(texts)
+        parts = independent_parts(texts[0].as_py(), self._part_chars)
+        ids = np.concatenate([self._encode_at_once(pa.array([part]))[0] for part in parts])
+        return ids, np.array([0, len(ids)])
+
+    def _encode_at_once(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         pieces = self._pretokenizer.split(texts)
         packed, bounds = flat_bytes(self._packed_ids(pieces.distinct).take(pieces.indices))
         return packed.view(PACKED), bounds[pieces.offsets] // PACKED.itemsize
@@ -65,12 +88,31 @@ class Encoder:
         short = np.flatnonzero(new & ~long)
         packed[short] = _merge_side_by_side(distinct.take(short), self._vocabulary).to_numpy(zero_copy_only=False)
         for index in np.flatnonzero(new & long):
-            packed[index] = _merge_by_heap(pieces[index], self._vocabulary.ranks)
+            packed[index] = self._merge_in_windows(pieces[index])
         # Frequent pieces turn up early, so a full cache simply stays as it is.
         admitted = short[: max(0, len(self._vocabulary.ranks) + _CACHED_PIECES - len(self._cache))]
         self._cache.update(zip(pieces[admitted], packed[admitted], strict=True))
         return pa.array(packed, pa.large_binary())
 
+    def _merge_in_windows(self, piece: bytes) -> bytes:
+        """Extend the ids of a long piece's beginning by one window after the other.
+
+        Tokens are the encoding of their text exactly if every two neighbours are the encoding of theirs. So each window
+        reopens the last few tokens, and fits if it begins with the same token again. If not, it reopens twice as many.
+        """
+        ids = array("I")
+        for start in range(0, len(piece), self._window_bytes):
+            reopened = _REOPENED_TOKENS
+            while True:
+                kept = max(len(ids) - reopened, 0)
+                overlap = int(self._vocabulary.lengths.take(ids[kept:]).sum())
+                window = self._merge_window(piece[start - overlap : start + self._window_bytes])
+                if not kept or window[0] == ids[kept]:
+                    break
+                reopened *= 2
+            ids[kept:] = window
+        return np.asarray(ids, PACKED).tobytes()
+
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """Read a rank file on the submitting machine: per line, a token in base 64 and its rank."""
@@ -166,8 +208,8 @@ def _merge_side_by_side(pieces: pa.Array, vocabulary: Vocabulary) -> pa.Array:
     return _pack(result[ranges(bounds[:-1], counts)], offsets_of(counts))
 
 
-def _merge_by_heap(piece: bytes, ranks: dict[bytes, int]) -> bytes:
-    """Merge one piece of any length in O(n log n). Tokens are known by the byte at which they start."""
+def _merge_by_heap(piece: bytes, ranks: dict[bytes, int]) -> array:
+    """The ids of one stretch of bytes, in O(n log n). Tokens are known by the byte at which they start."""
     size = len(piece)
     following, preceding = list(range(1, size + 2)), list(range(-1, size))
     heap = [(ranks[piece[at : at + 2]], at, at + 2) for at in range(size - 1) if piece[at : at + 2] in ranks]
@@ -180,5 +222,4 @@ def _merge_by_heap(piece: bytes, ranks: dict[bytes, int]) -> bytes:
         for left, right in ((preceding[start], end), (start, following[end])):
             if left >= 0 and right <= size and (rank := ranks.get(piece[left:right])) is not None:
                 heapq.heappush(heap, (rank, left, right))
-    ids = [ranks[piece[start:end]] for start, end in enumerate(following[:size]) if end is not None]
-    return np.array(ids, PACKED).tobytes()
+    return array("I", (ranks[piece[start:end]] for start, end in enumerate(following[:size]) if end is not None))

@@ -8,7 +8,9 @@ Code points are mapped to classes by one array lookup, and a transducer over the
 The pattern never looks more than one character ahead, so a signal is either for this character or the one before.
 """
 
+import re
 import sys
+from collections.abc import Iterator
 from enum import IntEnum
 from functools import cache
 from typing import NamedTuple
@@ -32,6 +34,9 @@ _NAMED = {"'": _Class.APOSTROPHE, " ": _Class.SPACE, "stmd": _Class.STMD, "rv":
 _PROPERTIES = {r"\p{L}": _Class.LETTER, r"\p{N}": _Class.NUMBER, r"\s": _Class.WHITE}
 _SURROGATES = range(0xD800, 0xE000)
 
+RESET = r"\S(?=[ \t\r\n])"
+"""Where white space follows anything else, a piece ends whatever came before. A long text can be cut there."""
+
 
 class Pieces(NamedTuple):
     """The pieces of a batch of texts: the distinct ones, each piece's index into them, and each text's first piece."""
@@ -60,6 +65,15 @@ class Pretokenizer:
         return Pieces(pieces.dictionary, pieces.indices.to_numpy(), np.searchsorted(starts, bounds))
 
 
+def independent_parts(text: str, min_chars: int) -> Iterator[str]:
+    """Cut a text at the first `RESET` after every ``min_chars``, so that its parts have the same pieces as it has."""
+    reset, start = re.compile(RESET), 0
+    while cut := reset.search(text, start + min_chars):
+        yield text[start : cut.end()]
+        start = cut.end()
+    yield text[start:]
+
+
 @cache
 def compile_pretokenizer() -> Pretokenizer:
     """Build the tables, about 1 MB, that tasks need to split texts."""

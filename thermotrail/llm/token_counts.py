@@ -6,7 +6,8 @@ of tokens that they emit, and a text's count is the sum of those. The cascade is
 which would need a state for every pair of tokens.
 
 Every transducer runs by a prefix scan over chunk state maps. A long text is also cut into chunks blindly, each is
-summarised on its own, and the summaries compose in the same way. So working memory does not grow with the text.
+summarised on its own, and the summaries compose in the same way. So working memory grows with the longest word, not
+with the text.
 """
 
 import json
@@ -24,15 +25,15 @@ from pyspark.sql import DataFrame
 from thermotrail.llm.arrays import flat_bytes, sums_between
 from thermotrail.llm.automata import Transducer
 from thermotrail.llm.pair_table import PairTable
-from thermotrail.llm.pretokenizer import Pretokenizer, compile_pretokenizer
+from thermotrail.llm.pretokenizer import RESET, Pretokenizer, compile_pretokenizer
 from thermotrail.llm.texts import ids_and_texts, map_texts
 
 # The bytes that tokenizer.json files spell as themselves. The others take the code points from 256 on, in order.
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
-# Where white space follows anything else, every transducer is back in its first state, whatever came before.
-_UP_TO_FIRST_RESET = re.compile(r".*?\S(?=[ \t\r\n])", re.DOTALL)
-_UP_TO_LAST_RESET = re.compile(r".*\S(?=[ \t\r\n])", re.DOTALL)
+# At a reset, every transducer is back in its first state.
+_UP_TO_FIRST_RESET = re.compile(f".*?{RESET}", re.DOTALL)
+_UP_TO_LAST_RESET = re.compile(f".*{RESET}", re.DOTALL)
 
 _HOLDING, _SPENT = 0, 1
 
