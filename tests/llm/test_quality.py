@@ -50,6 +50,14 @@ def test_a_score_does_not_depend_on_the_other_texts_of_its_batch(model):
     assert model.probabilities(Words(pa.array(texts))) == pytest.approx(alone, abs=1e-12)
 
 
+@pytest.mark.parametrize("positions", [1, 3, 50])
+def test_a_score_does_not_depend_on_where_a_long_text_is_cut(model, monkeypatch, positions):
+    words = Words(pa.array([*ODD_TEXTS, prose(1, 80), "a", prose(2, 30)]))
+    uncut = model.margins(words)
+    monkeypatch.setattr("thermotrail.llm.classifier._POSITIONS_AT_ONCE", positions)
+    assert model.margins(words) == pytest.approx(uncut, abs=1e-9)
+
+
 def test_measures_match_brute_force_and_the_filter_follows_the_verdicts(spark, sample_dir, model):
     texts = [*ODD_TEXTS, prose(1, 49), prose(1, 50), prose(2, 250_000), "a a a a", "x\n\n \nx\n \nx\r\nx <#>"]
     texts += [f"{prose(3, 25)} {prose(3, 25)} {prose(4, unique)}" for unique in (49, 50)]

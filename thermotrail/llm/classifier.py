@@ -1,7 +1,7 @@
 """Logistic regression on hashed word and character n-grams, with probabilities calibrated by Platt's method."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +22,7 @@ FEATURES = 2**FEATURE_BITS
 _ONE_HELD_OUT_IN = 5
 _PENALTY = 1.0
 _SHARD_BYTES = 2 * 2**20
+_POSITIONS_AT_ONCE = 2**16
 
 
 class Classifier(NamedTuple):
@@ -35,8 +36,8 @@ class Classifier(NamedTuple):
     def margins(self, words: Words) -> np.ndarray:
         """The uncalibrated log odds of the label 1 for each text."""
         weights, margins = np.append(self.weights, 0.0), np.full(len(words.counts), self.intercept)
-        for features, offsets in _ngrams(words):
-            margins += sums_between(weights.take(features), offsets) * _percent_each(offsets)
+        for features, offsets, percent_each in _ngrams(words):
+            margins += sums_between(weights.take(features), offsets) * percent_each
         return margins
 
     def probabilities(self, words: Words) -> np.ndarray:
@@ -44,6 +45,17 @@ class Classifier(NamedTuple):
         return sigmoid(self.slope * self.margins(words) + self.shift)
 
 
+class _NGrams(NamedTuple):
+    """The n-grams of one kind that start in some consecutive positions of a batch of texts."""
+
+    features: np.ndarray
+    """The feature at each position, or ``FEATURES`` where the text ends too soon."""
+    offsets: np.ndarray
+    """Where each text's positions begin among them."""
+    percent_each: np.ndarray
+    """Per text, the value of one n-gram: its share of the whole text, so that long and short texts score alike."""
+
+
 def fit_classifier(examples: DataFrame) -> Classifier:
     """Fit a model to a bounded number of rows with a ``text`` and a ``label`` of 0 or 1.
 
@@ -73,28 +85,26 @@ def fit_classifier(examples: DataFrame) -> Classifier:
     return Classifier(model.weights, model.intercept, *calibrate(scored[0].to_numpy(), scored[1].to_numpy()))
 
 
-def _percent_each(offsets: np.ndarray) -> np.ndarray:
-    """A feature's value is its share of the text in percent, so that long and short texts score alike."""
-    return 100 / np.maximum(np.diff(offsets), 1)
+def _ngrams(words: Words) -> Iterator[_NGrams]:
+    yield from _hash_ngrams(words.hashes()[0], words.offsets, WORD_ORDERS)
+    yield from _hash_ngrams(code_points(words.spaced), offsets_of(words.characters), CHARACTER_ORDERS)
 
 
-def _ngrams(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Per kind of n-gram: the feature at each position, or ``FEATURES`` for none, and the offsets of the texts."""
-    characters = code_points(words.spaced).astype(np.uint64)
-    for units, offsets, orders in (
-        (words.hashes()[0], words.offsets, WORD_ORDERS),
-        (characters, offsets_of(words.characters), CHARACTER_ORDERS),
-    ):
-        hashes = np.zeros(len(units), np.uint64)
+def _hash_ngrams(units: np.ndarray, offsets: np.ndarray, orders: Sequence[int]) -> Iterator[_NGrams]:
+    """Go through all words or characters a bounded number at a time, however long a text is."""
+    percent_each = 100 / np.maximum(np.diff(offsets), 1)
+    for start in range(0, len(units), _POSITIONS_AT_ONCE):
+        size = min(_POSITIONS_AT_ONCE, len(units) - start)
+        hashes = np.zeros(size, np.uint64)
         for order in range(1, max(orders) + 1):
-            following = units[order - 1 :]
+            following = units[start + order - 1 :][:size]
             hashes[: len(following)] ^= following
             hashes *= GOLDEN_GAMMA
             if order in orders:
                 features = (hashes >> (64 - FEATURE_BITS)).view(np.int64)
-                overhanging = (offsets[1:, None] - np.arange(1, order)).ravel()
-                features[overhanging[overhanging >= 0]] = FEATURES
-                yield features, offsets
+                overhanging = (offsets[1:, None] - start - np.arange(1, order)).ravel()
+                features[overhanging[(overhanging >= 0) & (overhanging < size)]] = FEATURES
+                yield _NGrams(features, np.clip(offsets - start, 0, size), percent_each)
 
 
 def _fit_shard(shard: pa.Table) -> pa.Table:
@@ -111,9 +121,9 @@ def _sparse_rows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The features that the texts have, their values, and how many of them belong to each text."""
     width = FEATURES + 1
     cells, values = [np.arange(len(texts)) * width + FEATURES], [np.ones(len(texts))]
-    for features, offsets in _ngrams(Words(texts)):
+    for features, offsets, percent_each in _ngrams(Words(texts)):
         distinct, counts = np.unique((owners_of(offsets) * width + features)[features < FEATURES], return_counts=True)
         cells.append(distinct)
-        values.append(counts * _percent_each(offsets)[distinct // width])
+        values.append(counts * percent_each[distinct // width])
     cells, merged = np.unique(np.concatenate(cells), return_inverse=True)
     return cells % width, np.bincount(merged, np.concatenate(values)), np.bincount(cells // width)
