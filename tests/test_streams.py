@@ -23,8 +23,8 @@ from tests.support import (
 from thermotrail.catalog import all_queries, plain_sql
 from thermotrail.jobs.targets import HourlyTable
 from thermotrail.sources.tables import DEVICE_LOG, PROBE_LOG, UPLINKS, Table
-from thermotrail.sources.versioned import Snapshot, read_table
-from thermotrail.streaming import devices, messages, probes, tracking
+from thermotrail.sources.versioned import Snapshot, VersionedTable, read_table
+from thermotrail.streaming import arrivals, devices, messages, probes, tracking
 from thermotrail.streaming.replay import replay
 from thermotrail.streaming.running import is_applied
 
@@ -140,6 +140,32 @@ def test_a_backlog_is_worked_off_in_several_batches(spark, tmp_path, deliver, ta
     assert sum(row.distance for row in table.read().collect()) == pytest.approx(2000 * KM_PER_DEGREE)
 
 
+@pytest.mark.parametrize("name", ["stream_legs", "stream_silence_alerts"])
+def test_an_ordered_backlog_goes_in_steps_and_resumes_after_the_last(spark, awkward_dir, monkeypatch, name):
+    _, job, result = STREAMS[name]
+    uplinks, publish, published = UPLINKS.load(spark, awkward_dir), VersionedTable.publish, []
+
+    def stop_after_the_first_step(table, staged, replacing, notes):
+        publish(table, staged, replacing, notes)
+        published.append(notes)
+        if len(published) == 1:
+            raise OSError("stopped")
+
+    def run_with_a_stop(spark, inbox, target):
+        with pytest.raises(StreamingQueryException, match="stopped"):
+            job(spark, inbox, target)
+        job(spark, inbox, target)
+
+    monkeypatch.setattr(arrivals, "STEP_UPLINKS", uplinks.count() * 2 // 5)
+    monkeypatch.setattr(VersionedTable, "publish", stop_after_the_first_step)
+    target = replay(uplinks, run_with_a_stop, deliveries=1)
+    assert [notes.get("batch") for notes in published] == [None, None, 0]
+    expected = run_sql(awkward_dir, plain_sql(all_queries()[name]))
+    assert_same_rows(result(spark, target).select(expected.column_names), expected)
+    if job is tracking.track_legs:
+        assert published[-1]["refused"] == uplinks.count() - len(expected)
+
+
 def test_a_batch_older_than_the_tables_last_is_refused(spark, target):
     table = HourlyTable(spark, target)
     table.publish([], notes={"batch": 5})

@@ -21,9 +21,10 @@ from thermotrail.sources.scratch import stored
 from thermotrail.sources.tables import UPLINKS
 from thermotrail.sources.time_tables import device_bucket
 from thermotrail.sources.versioned import Notes, Snapshot, VersionedTable, day_partition
+from thermotrail.streaming.arrivals import CLOCK, apply_in_order_of_arrival
 from thermotrail.streaming.messages import LATE_AFTER_S
 from thermotrail.streaming.replay import replay
-from thermotrail.streaming.running import apply_batches, run_stateful_stream
+from thermotrail.streaming.running import run_stateful_stream
 
 _log = logging.getLogger(__name__)
 
@@ -84,19 +85,6 @@ def stream_latest_position(spark: SparkSession, data_dir: str) -> DataFrame:
     return Snapshot(spark, replay(UPLINKS.load(spark, data_dir), track_positions)).read()
 
 
-def _in_order_of_arrival(spark: SparkSession, inbox: str) -> DataFrame:
-    """The uplinks in batches of whole deliveries, since the files of one delivery have no order among them."""
-    return UPLINKS.stream(spark, inbox, all_at_once=True)
-
-
-def _advance_clock(table: VersionedTable, first_us: int | None, last_us: int | None) -> int | None:
-    """The newest arrival after a batch whose arrivals span the given microseconds, or None before any."""
-    clock_us = table.notes.get("clock_us")
-    if None not in (clock_us, first_us) and first_us < clock_us:
-        raise ValueError(f"uplinks for {table.folder.path} must be delivered in order of received_at")
-    return clock_us if last_us is None else last_us
-
-
 def track_legs(spark: SparkSession, inbox: str, target: str, every_s: int | None = None) -> int:
     """Append the leg from each arriving position's predecessor, tolerating ten minutes of disorder.
 
@@ -107,22 +95,20 @@ def track_legs(spark: SparkSession, inbox: str, target: str, every_s: int | None
     """
     partition = F.when(F.col("is_settled"), day_partition("epoch_s")).otherwise(OPEN)
     table = VersionedTable(spark, target, _LEG_COLUMNS, partition)
-    received_us = F.unix_micros("received_at")
     tolerance_us = LATE_AFTER_S * MICROS
-    in_time = received_us - F.unix_micros("measured_at") <= tolerance_us
+    in_time = F.unix_micros("received_at") - F.unix_micros("measured_at") <= tolerance_us
     accepted = F.coalesce(is_valid_uplink() & on_globe() & in_time, F.lit(False))
 
-    def apply(batch: DataFrame, note: Notes) -> None:
-        first_us, last_us, refused = batch.agg(F.min(received_us), F.max(received_us), F.count_if(~accepted)).first()
-        clock_us = _advance_clock(table, first_us, last_us)
-        positions = table.read([OPEN]).unionByName(batch.where(accepted), allowMissingColumns=True)
+    def step(uplinks: DataFrame, notes: Notes) -> None:
+        refused = uplinks.where(~accepted).count()
+        positions = table.read([OPEN]).unionByName(uplinks.where(accepted), allowMissingColumns=True)
         legs = _relink(positions.select(*_LEG_COLUMNS))
-        is_settled = F.unix_micros("next_measured_at") + tolerance_us < F.lit(clock_us)
-        notes = {**note, "clock_us": clock_us, "refused": table.notes.get("refused", 0) + refused}
+        is_settled = F.unix_micros("next_measured_at") + tolerance_us < F.lit(notes[CLOCK])
+        notes = {**notes, "refused": table.notes.get("refused", 0) + refused}
         table.publish(table.stage(legs.withColumn("is_settled", is_settled)), [OPEN], notes)
-        _log.info("refused %d uplinks of batch %d", refused, note["batch"])
+        _log.info("refused %d uplinks, %d in all", refused, notes["refused"])
 
-    apply_batches(_in_order_of_arrival(spark, inbox), table, apply, every_s)
+    apply_in_order_of_arrival(spark, inbox, table, step, every_s)
     return table.notes.get("refused", 0)
 
 
@@ -157,24 +143,22 @@ def watch_for_silence(spark: SparkSession, inbox: str, target: str, every_s: int
         .otherwise(IN_CONTACT)
     )
     table = VersionedTable(spark, target, _ALERT_COLUMNS, partition)
-    received_us = F.unix_micros("received_at")
     silence_us = SILENCE_S * MICROS
 
-    def apply(batch: DataFrame, note: Notes) -> None:
-        clock_us = _advance_clock(table, *batch.agg(F.min(received_us), F.max(received_us)).first())
+    def step(uplinks: DataFrame, notes: Notes) -> None:
         carried = table.read([OPEN, IN_CONTACT]).selectExpr("device_id", "last_heard AS received_at")
-        contacts = carried.unionByName(batch.select(carried.columns).where("device_id IS NOT NULL"))
+        contacts = carried.unionByName(uplinks.select(carried.columns).where("device_id IS NOT NULL"))
         # No silence fits inside a slot of its own length, so only each slot's first and last contact matter.
         slots = contacts.groupBy("device_id", F.expr(f"unix_micros(received_at) div {silence_us}")).agg(
             F.min("received_at").alias("first_heard"), F.max("received_at").alias("last_heard")
         )
         resumed_at = F.lead("first_heard").over(Window.partitionBy("device_id").orderBy("first_heard"))
-        waited_us = F.coalesce(F.unix_micros("resumed_at"), F.lit(clock_us)) - F.unix_micros("last_heard")
+        waited_us = F.coalesce(F.unix_micros("resumed_at"), F.lit(notes[CLOCK])) - F.unix_micros("last_heard")
         pauses = slots.withColumn("resumed_at", resumed_at).withColumn("is_overdue", waited_us > silence_us)
         staged = table.stage(pauses.where("is_overdue OR resumed_at IS NULL"))
-        table.publish(staged, [OPEN, IN_CONTACT], {**note, "clock_us": clock_us})
+        table.publish(staged, [OPEN, IN_CONTACT], notes)
 
-    apply_batches(_in_order_of_arrival(spark, inbox), table, apply, every_s)
+    apply_in_order_of_arrival(spark, inbox, table, step, every_s)
 
 
 def silence_alerts(spark: SparkSession, target: str) -> DataFrame:
