@@ -1,11 +1,12 @@
 import math
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import in_order, stored_rows, table
-from thermotrail.llm import queries
+from thermotrail.llm import graph_search, queries
 from thermotrail.llm.graph_search import exact_neighbours, measure_recall, search_graph
 from thermotrail.llm.nn_descent import build_graph
 
@@ -61,3 +62,34 @@ def test_odd_rows_and_ties(spark):
 @pytest.mark.parametrize("rows", [[], [(1, [1.0])]])
 def test_graphs_without_any_candidate(spark, rows):
     assert search_graph(build_graph(embeddings(spark, rows)), embeddings(spark, [(1, [1.0])])).collect() == []
+
+
+def test_long_walks_take_no_more_passes_than_short_ones(spark):
+    rows = embeddings(spark, enumerate(np.random.default_rng(2).normal(size=(6000, 32)).tolist()))
+    graph, asking, passes = build_graph(rows), rows.where("vec_id = 0"), []
+    for beam in (1, 6000):
+        with mock.patch.object(graph_search, "finish_pass", wraps=graph_search.finish_pass) as finished:
+            assert search_graph(graph, asking, 1, beam).count() == 1
+        passes.append(finished.call_count)
+    assert passes == [2, 2]
+
+
+def test_every_block_of_queries_meets_every_shard_at_any_magnitude(spark):
+    draw = np.random.default_rng(3)
+    vectors = dict(enumerate((draw.normal(size=(400, 8)) * draw.choice([1e-30, 1, 1e30], (400, 1))).tolist()))
+    rows = embeddings(spark, vectors.items())
+    graph = build_graph(rows, block_nodes=25)
+    with mock.patch.object(graph_search, "_BLOCK_QUERIES", 150):
+        found = search_graph(graph, rows, 5).collect()
+    assert graph.shards == 16
+    assert sorted(row[:3] for row in found) == sorted(row[:3] for row in brute_force(vectors, vectors, 5))
+
+
+def test_descent_leads_nodes_to_their_nearest_in_the_shard(spark):
+    rows = embeddings(spark, enumerate(np.random.default_rng(4).normal(size=(30_000, 12)).tolist()))
+    shard = build_graph(rows).nodes.where("bucket = 0").orderBy("node").collect()
+    matrix = np.array([row.vector for row in shard])
+    scores = matrix @ matrix.T
+    np.fill_diagonal(scores, -np.inf)
+    assert len(shard) < 3000
+    assert np.mean(scores.argmax(axis=1) == [row.neighbours[0] for row in shard]) >= 0.98
