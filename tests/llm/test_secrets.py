@@ -1,5 +1,7 @@
 import hashlib
+import random
 import re
+from dataclasses import replace
 
 from pyspark.sql import functions as F
 
@@ -19,11 +21,11 @@ LEAKY_TEXTS = [
 ]
 
 
-def plain_findings(text):
+def plain_findings(text, whole=False):
     assignment = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [("assign", assignment, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole else group))
         for kind, pattern, group, least in kinds
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -87,12 +89,34 @@ def test_a_long_text_full_of_secrets_is_redacted_at_every_offset(spark, tmp_path
 def test_the_sample_corpus(spark, sample_dir):
     expected = []
     for doc_id, text in stored_rows(sample_dir, "documents", "doc_id", "text"):
-        listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in plain_findings(text))
+        listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in plain_findings(text, whole=True))
         counts = [listed.count(rule.kind) for rule in BASE_RULES]
         expected.append((doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed))
     assert any(row[-1] for row in expected)
     assert in_order(queries.secret_findings(spark, sample_dir).collect()) == in_order(expected)
 
 
+def test_the_report_places_whole_matches(spark, tmp_path):
+    names = ["password", "PassWd", "secret", "TOKEN", "api_key", "apiKey", "ſecret"]
+    parts = [*names, *"=:=:\"' \t\n\0-😀é", " = ", "12345", "made.up", HEX, HEX[:-1], ACCESS, ACCESS[:-1]]
+    draw = random.Random(0)
+    texts = ['é token = "made.up" token=short', *ODD_TEXTS, *LEAKY_TEXTS]
+    texts += ["".join(draw.choices(parts, k=40)) for _ in range(2000)]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    found = sorted(queries.secret_findings(spark, str(tmp_path)).collect())
+    for row, text in zip(found, texts, strict=True):
+        kinds = [kind for kind, *_ in plain_findings(text)]
+        assert row[1:4] == tuple(kinds.count(rule.kind) for rule in BASE_RULES)
+    assert found[0].spans == "assign:2:18"
+    listed = (",".join(":".join(map(str, span)) for span in plain_findings(text, whole=True)) for text in texts)
+    assert [row.base_sha256 for row in found] == [hashlib.sha256(spans.encode()).hexdigest() for spans in listed]
+
+
+def test_one_ledger_keeps_whole_matches_and_bare_secrets_apart(spark, tmp_path):
+    docs, bare = documents(spark, [(1, "token=made.up")]), BASE_RULES[0]
+    assert scanned(docs, tmp_path, rules=[bare]) == [(1, [("assign", 6, 13)])]
+    assert scanned(docs, tmp_path, rules=[replace(bare, with_lead=True)]) == [(1, [("assign", 0, 13)])]
+
+
 def test_an_empty_table(spark, tmp_path):
     assert scanned(documents(spark, []), tmp_path / "new") == []
