@@ -45,3 +45,12 @@ def test_legs_are_windowed_by_as_many_tasks_as_the_log_needs(spark, checked_plan
     with overridden(spark, {PIECE_ROWS_SETTING: piece_rows}):
         plan = checked_plan("leg_distances")
     assert int(re.search(rf"\(device_id, bucket_s{keys}, (\d+)\), REPARTITION", plan)[1]) > 4
+
+
+@pytest.mark.parametrize("crowded", [False, True])
+def test_chart_points_are_grouped_only_once_they_are_spread(spark, checked_plan, crowded):
+    with overridden(spark, {PIECE_ROWS_SETTING: "50" if crowded else "0"}):
+        plan = checked_plan("chart_downsample")
+    below = plan.partition(f"(device_id, epoch_s, {'split, ' * crowded}{TASKS})")[2].partition("FileScan")[0]
+    assert below and "Aggregate" not in below
+    assert f"(device_id, hour_s, {TASKS})" in plan

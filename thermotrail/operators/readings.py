@@ -5,8 +5,8 @@
 * A *point* is a device's temperature in one second: the highest that it reported.
 * A *sample* is a probe's second, with the largest finite value of each measure.
 
-The last three are reduced before they are shuffled, and leave a device at most one row per second however
-many it sent. Device ids are compared exactly: case and blanks matter.
+The last three leave a device at most one row per second however many it sent, and no task receives a crowded
+second whole. Device ids are compared exactly: case and blanks matter.
 """
 
 from collections.abc import Callable
@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from thermotrail.functions.clock import LAST_EPOCH, epoch_text, is_epoch_number, is_epoch_text
 from thermotrail.functions.location import encode_location, on_globe, parse_location, six_decimals
 from thermotrail.functions.values import ColumnOrName, finite_or_null
+from thermotrail.operators.pieces import has_crowded_second
+from thermotrail.session import spread
 from thermotrail.sources.tables import PROBE_MEASURES
 
 
@@ -121,9 +123,17 @@ def last_fix() -> Column:
 
 
 def temperature_points(readings: DataFrame) -> DataFrame:
-    """Points: ``device_id``, ``epoch_s``, ``temperature``."""
-    measured = readings.where("temperature IS NOT NULL")
-    return measured.groupBy("device_id", "epoch_s").agg(F.max("temperature").alias("temperature"))
+    """Points: ``device_id``, ``epoch_s``, ``temperature``.
+
+    Most seconds have one reading, so grouping a large log where it is read would only hold each input split in memory.
+    It is spread first. If some second is crowded, each split's share of it is reduced on its own before that.
+    """
+    second, highest = ("device_id", "epoch_s"), F.max("temperature").alias("temperature")
+    measured = readings.where("temperature IS NOT NULL").select(*second, "temperature")
+    if has_crowded_second(measured):
+        shares = spread(measured.withColumn("split", F.spark_partition_id()), *second, "split")
+        measured = shares.groupBy(*second, "split").agg(highest)
+    return spread(measured, *second).groupBy(*second).agg(highest)
 
 
 def probe_samples(readings: DataFrame, *further: Column) -> DataFrame:

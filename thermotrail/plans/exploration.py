@@ -11,6 +11,7 @@ from thermotrail.operators.pieces import split_by_time, with_neighbours
 from thermotrail.operators.quantiles import QUARTILES, quantile_of_ranked, with_ranks
 from thermotrail.operators.ranking import first_per_group
 from thermotrail.operators.readings import device_readings, in_period, temperature_points
+from thermotrail.session import spread
 from thermotrail.sources.tables import DEVICE_LOG
 
 
@@ -117,8 +118,7 @@ def downsample_for_chart(readings: DataFrame, slices: int = 100) -> DataFrame:
         for rank in ("epoch_s", "-epoch_s", "temperature", "-bigint(temperature)")
     ]
     return (
-        temperature_points(readings)
-        .select("*", hour_s)
+        spread(temperature_points(readings).select("*", hour_s), "device_id", "hour_s")
         .join(spans, ["device_id", "hour_s"])
         .groupBy("device_id", slice_number)
         .agg(F.array_distinct(F.array(*candidates)).alias("kept"))
