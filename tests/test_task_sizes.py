@@ -54,3 +54,8 @@ def test_chart_points_are_grouped_only_once_they_are_spread(spark, checked_plan,
     below = plan.partition(f"(device_id, epoch_s, {'split, ' * crowded}{TASKS})")[2].partition("FileScan")[0]
     assert below and "Aggregate" not in below
     assert f"(device_id, hour_s, {TASKS})" in plan
+
+
+@pytest.mark.parametrize("name", ["stuck_sensors", "time_weighted_temperature"])
+def test_blocks_are_windowed_by_as_many_tasks_as_the_log_needs(checked_plan, name):
+    assert f"(device_id, block_s, {TASKS})" in checked_plan(name)

@@ -10,13 +10,17 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from thermotrail.functions.clock import HOUR, floor_to
+from thermotrail.session import spread
 
 
-def in_blocks(rows: DataFrame, before_s: int, after_s: int = 0, width_s: int = HOUR) -> DataFrame:
+def in_blocks(
+    rows: DataFrame, before_s: int, after_s: int = 0, width_s: int = HOUR, keys: Sequence[str] = ("device_id",)
+) -> DataFrame:
     """Add ``block_s``. Each block also gets the rows up to ``before_s`` before and ``after_s`` after it."""
     first = floor_to(F.col("epoch_s") - after_s, width_s)
     last = floor_to(F.col("epoch_s") + before_s, width_s)
-    return rows.withColumn("block_s", F.explode(F.sequence(first, last, F.lit(width_s).cast("long"))))
+    blocks = rows.withColumn("block_s", F.explode(F.sequence(first, last, F.lit(width_s).cast("long"))))
+    return spread(blocks, *keys, "block_s")
 
 
 def block_window(keys: Sequence[str] = ("device_id",)) -> WindowSpec:
@@ -39,5 +43,5 @@ def with_recent_previous(
     """
     window = block_window(keys)
     previous = {f"prev_{name}": F.lag(name).over(window) for name in rows.columns if name not in keys}
-    paired = in_blocks(rows, within_s, width_s=width_s).withColumns(previous).where(is_own_row(width_s))
+    paired = in_blocks(rows, within_s, width_s=width_s, keys=keys).withColumns(previous).where(is_own_row(width_s))
     return paired.withColumn("follows", F.expr(f"coalesce(epoch_s - prev_epoch_s <= {within_s}, false)"))
