@@ -1,9 +1,11 @@
 """A log that counts as large is sorted and grouped by more tasks than the session would give it, to the same result."""
 
 import re
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.support import as_arrow, assert_same_rows, log_row, run_sql, write_tables
 from thermotrail.catalog import all_queries, plain_sql
@@ -59,3 +61,21 @@ def test_chart_points_are_grouped_only_once_they_are_spread(spark, checked_plan,
 @pytest.mark.parametrize("name", ["stuck_sensors", "time_weighted_temperature"])
 def test_blocks_are_windowed_by_as_many_tasks_as_the_log_needs(checked_plan, name):
     assert f"(device_id, block_s, {TASKS})" in checked_plan(name)
+
+
+@pytest.fixture
+def open_file_limits(spark):
+    """For each Parquet write, how many open files make a task sort its rows instead; 0 if it always sorts."""
+    limits, write = [], DataFrameWriter.parquet
+
+    def watched(*arguments):
+        limits.append(int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        write(*arguments)
+
+    with mock.patch.object(DataFrameWriter, "parquet", watched):
+        yield limits
+
+
+def test_the_log_is_not_sorted_by_verdict(checked_plan, open_file_limits):
+    checked_plan("quarantine_readings")
+    assert open_file_limits == [3]
