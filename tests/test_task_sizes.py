@@ -79,3 +79,8 @@ def open_file_limits(spark):
 def test_the_log_is_not_sorted_by_verdict(checked_plan, open_file_limits):
     checked_plan("quarantine_readings")
     assert open_file_limits == [3]
+
+
+def test_a_large_day_is_archived_by_as_many_tasks_as_it_needs(spark, large_dir):
+    (day,) = QUERIES["sorted_archive"](spark, large_dir).collect()
+    assert (day.readings, day.devices, day.files) == (6004, 7, TASKS)
