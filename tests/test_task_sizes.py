@@ -12,6 +12,7 @@ from thermotrail.catalog import all_queries, plain_sql
 from thermotrail.operators.pieces import PIECE_ROWS_SETTING
 from thermotrail.session import TASK_BYTES_SETTING, overridden
 from thermotrail.sources.tables import DEVICE_LOG
+from thermotrail.streaming.devices import land_readings
 
 QUERIES = all_queries()
 TASKS = 20
@@ -84,3 +85,12 @@ def test_the_log_is_not_sorted_by_verdict(checked_plan, open_file_limits):
 def test_a_large_day_is_archived_by_as_many_tasks_as_it_needs(spark, large_dir):
     (day,) = QUERIES["sorted_archive"](spark, large_dir).collect()
     assert (day.readings, day.devices, day.files) == (6004, 7, TASKS)
+
+
+def test_a_large_delivery_is_landed_in_small_splits(spark, large_dir, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox/log.parquet").write_bytes((tmp_path / "devices.parquet").read_bytes())
+    land_readings(spark, f"{large_dir}/inbox", f"{large_dir}/target")
+    sizes = [pq.read_metadata(file).num_rows for file in tmp_path.glob("target/readings/day=*/*.parquet")]
+    assert sum(sizes) == 6004
+    assert max(sizes) < 2000

@@ -17,6 +17,7 @@ from thermotrail.operators.periods import hours_of, in_periods
 from thermotrail.operators.readings import device_readings, is_device_reading
 from thermotrail.plans.decoding import decode
 from thermotrail.plans.hourly import hours_around_changes, recompute_hours
+from thermotrail.session import overridden, task_bytes
 from thermotrail.sources.schemas import schema_of
 from thermotrail.sources.scratch import cached
 from thermotrail.sources.tables import DEVICE_LOG
@@ -27,6 +28,9 @@ from thermotrail.streaming.running import apply_batches, is_applied, run_streams
 
 SLIDING_WINDOW_S = 300
 
+# Landed rows are narrow and sorted only once, so a task can take several times the usual share.
+_SHARES_PER_SPLIT = 4
+
 _LANDED_COLUMNS = {
     "device_id": "string",
     "ts": "timestamp",
@@ -61,7 +65,9 @@ def land_readings(spark: SparkSession, inbox: str, target: str, every_s: int | N
         "readings": landed.writeStream.format("parquet").partitionBy("day").option("path", f"{target}/readings"),
         "rejected": rejected.writeStream.format("parquet").option("path", f"{target}/rejected"),
     }
-    run_streams(writers, target, every_s)
+    # A task sorts its whole input split by day, so splits must not grow with a backlog.
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": str(_SHARES_PER_SPLIT * task_bytes(spark))}):
+        run_streams(writers, target, every_s)
 
 
 def landed_readings(spark: SparkSession, target: str) -> DataFrame:
