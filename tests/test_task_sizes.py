@@ -94,3 +94,9 @@ def test_a_large_delivery_is_landed_in_small_splits(spark, large_dir, tmp_path):
     sizes = [pq.read_metadata(file).num_rows for file in tmp_path.glob("target/readings/day=*/*.parquet")]
     assert sum(sizes) == 6004
     assert max(sizes) < 2000
+
+
+@pytest.mark.parametrize("name", ["stream_ingest", "stream_sliding_temperature"])
+def test_the_log_is_not_sorted_by_delivery(checked_plan, open_file_limits, name):
+    checked_plan(name)
+    assert open_file_limits[0] == 4
