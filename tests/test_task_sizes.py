@@ -9,7 +9,9 @@ from pyspark.sql import DataFrameWriter
 
 from tests.support import as_arrow, assert_same_rows, log_row, run_sql, write_tables
 from thermotrail.catalog import all_queries, plain_sql
+from thermotrail.operators import trajectory
 from thermotrail.operators.pieces import PIECE_ROWS_SETTING
+from thermotrail.operators.readings import device_readings
 from thermotrail.session import TASK_BYTES_SETTING, overridden
 from thermotrail.sources.tables import DEVICE_LOG
 from thermotrail.streaming.devices import land_readings
@@ -100,3 +102,10 @@ def test_a_large_delivery_is_landed_in_small_splits(spark, large_dir, tmp_path):
 def test_the_log_is_not_sorted_by_delivery(checked_plan, open_file_limits, name):
     checked_plan(name)
     assert open_file_limits[0] == 4
+
+
+@pytest.mark.parametrize(("small_fleet", "join"), [(True, "BroadcastHashJoin"), (False, "ShuffledHashJoin")])
+def test_only_the_last_minutes_are_ranked(spark, large_dir, checked_plan, small_fleet, join):
+    with mock.patch.object(trajectory, "fits_one_task", return_value=small_fleet):
+        assert re.search(f"(?s)11, Partial.*{join} .*LeftSemi", checked_plan("latest_records"))
+        assert trajectory.final_stretches(device_readings(DEVICE_LOG.load(spark, large_dir)), 11).count() == 181

@@ -14,6 +14,7 @@ from thermotrail.functions.clock import HOUR, epoch_of
 from thermotrail.jobs.targets import REJECTED, HourlyTable
 from thermotrail.operators.ranking import first_per_group
 from thermotrail.operators.readings import device_readings, in_period, is_device_reading
+from thermotrail.operators.trajectory import final_stretches
 from thermotrail.plans.hourly import hours_in_period
 from thermotrail.sources.scratch import scratch_folder
 from thermotrail.sources.tables import DEVICE_LOG, EXPIRED_NOTE, INCOMING
@@ -56,7 +57,7 @@ def expire_readings(spark: SparkSession, log: str, target: str, cutoff: datetime
     touched = [name for name in table.partitions if name == INCOMING or name <= last_day]
     readings = device_readings(table.read(touched))
     newest_first = [F.desc(name) for name in ("epoch_s", "location", "temperature")]
-    leg_starts = first_per_group(in_period(readings, end_s=cutoff_s), ["device_id"], newest_first)
+    leg_starts = first_per_group(final_stretches(in_period(readings, end_s=cutoff_s), 1), ["device_id"], newest_first)
     kept = in_period(readings, cutoff_s).unionByName(leg_starts.select(readings.columns))
     table.publish(table.stage(kept), touched, {EXPIRED_NOTE: cutoff_s, "expiries": number})
 
