@@ -109,3 +109,7 @@ def test_only_the_last_minutes_are_ranked(spark, large_dir, checked_plan, small_
     with mock.patch.object(trajectory, "fits_one_task", return_value=small_fleet):
         assert re.search(f"(?s)11, Partial.*{join} .*LeftSemi", checked_plan("latest_records"))
         assert trajectory.final_stretches(device_readings(DEVICE_LOG.load(spark, large_dir)), 11).count() == 181
+
+
+def test_the_old_report_ranks_only_the_last_minutes_too(checked_plan):
+    assert re.search("(?s)11, Partial.*LeftSemi", checked_plan("legacy_latest_records"))
