@@ -7,14 +7,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.support import as_arrow, assert_same_rows, log_row, run_sql, write_tables
+from tests.support import as_arrow, assert_same_rows, log_row, run_sql, write_file, write_tables
 from thermotrail.catalog import all_queries, plain_sql
 from thermotrail.operators import trajectory
 from thermotrail.operators.pieces import PIECE_ROWS_SETTING
 from thermotrail.operators.readings import device_readings
-from thermotrail.session import TASK_BYTES_SETTING, overridden
+from thermotrail.session import TASK_BYTES_SETTING, overridden, task_bytes
 from thermotrail.sources.tables import DEVICE_LOG
-from thermotrail.streaming.devices import land_readings
+from thermotrail.sources.versioned import read_table
+from thermotrail.streaming.devices import keep_sliding_windows, land_readings
 
 QUERIES = all_queries()
 TASKS = 20
@@ -113,3 +114,45 @@ def test_only_the_last_minutes_are_ranked(spark, large_dir, checked_plan, small_
 
 def test_the_old_report_ranks_only_the_last_minutes_too(checked_plan):
     assert re.search("(?s)11, Partial.*LeftSemi", checked_plan("legacy_latest_records"))
+
+
+@pytest.fixture
+def writes(capsys):
+    """For each Parquet write, its plan and the size up to which Spark may merge its shuffle partitions."""
+    seen, write = [], DataFrameWriter.parquet
+
+    def watched(writer, path):
+        writer._df.explain()
+        plan = re.sub(r"#\d+L?", "", capsys.readouterr().out)
+        seen.append((plan, writer._df.sparkSession.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")))
+        write(writer, path)
+
+    with mock.patch.object(DataFrameWriter, "parquet", watched):
+        yield seen
+
+
+def shuffle_width(plan, keys):
+    return int(re.search(rf"hashpartitioning\({keys}, (\d+)\)", plan)[1])
+
+
+def test_sliding_windows_are_added_up_by_as_many_tasks_as_batch_and_table_need(spark, large_dir, tmp_path, writes):
+    settings, inbox, target = spark.conf.getAll, tmp_path / "inbox", f"{large_dir}/target"
+    inbox.mkdir()
+    (inbox / "log.parquet").write_bytes((tmp_path / "devices.parquet").read_bytes())
+    keep_sliding_windows(spark, str(inbox), target)
+    write_file(inbox / "late.parquet", DEVICE_LOG, [log_row("d0", hour * 3600, 99) for hour in range(4)])
+    late_bytes = (inbox / "late.parquet").stat().st_size
+    stored_bytes = sum(file.stat().st_size for file in tmp_path.glob("target/slot=*/*/*.parquet"))
+    with overridden(spark, {TASK_BYTES_SETTING: str(late_bytes)}):
+        keep_sliding_windows(spark, str(inbox), target)
+
+    (backlog, merged_bytes), (late, _) = writes
+    assert shuffle_width(backlog, "device_id, _groupingexpression") == TASKS
+    assert shuffle_width(backlog, "device_id, window_end") >= TASKS
+    assert merged_bytes == str(task_bytes(spark))
+    assert shuffle_width(late, "device_id, window_end") > stored_bytes / late_bytes > 4
+    assert spark.conf.getAll == settings
+
+    pq.write_table(pq.read_table(inbox), tmp_path / "devices.parquet")
+    expected = run_sql(large_dir, plain_sql(QUERIES["stream_sliding_temperature"]))
+    assert_same_rows(read_table(spark, target).drop("sum_temperature"), expected)

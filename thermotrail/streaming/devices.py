@@ -17,7 +17,7 @@ from thermotrail.operators.periods import hours_of, in_periods
 from thermotrail.operators.readings import device_readings, is_device_reading
 from thermotrail.plans.decoding import decode
 from thermotrail.plans.hourly import hours_around_changes, recompute_hours
-from thermotrail.session import overridden, task_bytes
+from thermotrail.session import sized_shuffles, small_splits, spread
 from thermotrail.sources.schemas import schema_of
 from thermotrail.sources.scratch import cached
 from thermotrail.sources.tables import DEVICE_LOG
@@ -28,9 +28,6 @@ from thermotrail.streaming.running import apply_batches, is_applied, run_streams
 
 SLIDING_WINDOW_S = 300
 
-# Landed rows are narrow and sorted only once, so a task can take several times the usual share.
-_SHARES_PER_SPLIT = 4
-
 _LANDED_COLUMNS = {
     "device_id": "string",
     "ts": "timestamp",
@@ -66,7 +63,7 @@ def land_readings(spark: SparkSession, inbox: str, target: str, every_s: int | N
         "rejected": rejected.writeStream.format("parquet").option("path", f"{target}/rejected"),
     }
     # A task sorts its whole input split by day, so splits must not grow with a backlog.
-    with overridden(spark, {"spark.sql.files.maxPartitionBytes": str(_SHARES_PER_SPLIT * task_bytes(spark))}):
+    with small_splits(spark):
         run_streams(writers, target, every_s)
 
 
@@ -137,7 +134,8 @@ def keep_sliding_windows(
 ) -> None:
     """Keep each device's five-minute temperature statistics, advancing by the minute, current from log files.
 
-    Readings are totalled per minute first, and only these totals are copied into their five windows.
+    Readings are totalled per minute first, and only these totals are copied into their five windows. A larger batch,
+    or more stored windows to add it to, means more tasks, not larger ones.
     """
     table = TimeTable(spark, target, _WINDOW_COLUMNS, F.unix_seconds("window_end"), device_buckets)
     totals = {
@@ -147,7 +145,9 @@ def keep_sliding_windows(
     }
 
     def add_up(stored: DataFrame, new: DataFrame) -> DataFrame:
-        windows = stored.drop("avg_temperature").unionByName(new).groupBy("device_id", "window_end")
+        # A union runs in the session of its first frame, and only the batch's session is sized for it.
+        parts = new.unionByName(stored.drop("avg_temperature"))
+        windows = spread(parts, "device_id", "window_end").groupBy("device_id", "window_end")
         return windows.agg(*over_parts(totals)).withColumn("avg_temperature", F.expr("sum_temperature / data_points"))
 
     def apply(batch: DataFrame, note: Notes) -> None:
@@ -155,9 +155,11 @@ def keep_sliding_windows(
         minutes = measured.groupBy("device_id", floor_to("epoch_s", MINUTE).alias("minute_s")).agg(*over_rows(totals))
         ends = F.expr(f"explode(sequence(minute_s + {MINUTE}, minute_s + {SLIDING_WINDOW_S}, {MINUTE}L))")
         shares = minutes.withColumn("end_s", ends).withColumn("window_end", F.timestamp_seconds("end_s"))
-        table.merge(shares.select("device_id", "window_end", *totals), add_up, note)
+        with sized_shuffles(batch):
+            table.merge(shares.select("device_id", "window_end", *totals), add_up, note)
 
-    apply_batches(DEVICE_LOG.stream(spark, inbox), table, apply, every_s)
+    with small_splits(spark):
+        apply_batches(DEVICE_LOG.stream(spark, inbox), table, apply, every_s)
 
 
 @query
