@@ -156,3 +156,13 @@ def test_sliding_windows_are_added_up_by_as_many_tasks_as_batch_and_table_need(s
     pq.write_table(pq.read_table(inbox), tmp_path / "devices.parquet")
     expected = run_sql(large_dir, plain_sql(QUERIES["stream_sliding_temperature"]))
     assert_same_rows(read_table(spark, target).drop("sum_temperature"), expected)
+
+
+@pytest.mark.parametrize("name", ["latest_records", "legacy_latest_records"])
+def test_minutes_are_counted_and_ranked_by_as_many_tasks_as_the_log_needs(spark, checked_plan, writes, name):
+    settings = spark.conf.getAll
+    checked_plan(name)
+    ((plan, merged_bytes),) = writes
+    assert shuffle_width(plan, "device_id, minute_s") == shuffle_width(plan, "device_id") == TASKS
+    assert merged_bytes == str(task_bytes(spark))
+    assert spark.conf.getAll == settings
