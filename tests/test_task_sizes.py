@@ -7,15 +7,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.support import as_arrow, assert_same_rows, log_row, run_sql, write_file, write_tables
+from tests.support import ORIGIN, as_arrow, assert_same_rows, log_row, run_sql, stopped_at, write_file, write_tables
 from thermotrail.catalog import all_queries, plain_sql
+from thermotrail.jobs.targets import HourlyTable
 from thermotrail.operators import trajectory
 from thermotrail.operators.pieces import PIECE_ROWS_SETTING
 from thermotrail.operators.readings import device_readings
 from thermotrail.session import TASK_BYTES_SETTING, overridden, task_bytes
 from thermotrail.sources.tables import DEVICE_LOG
 from thermotrail.sources.versioned import read_table
-from thermotrail.streaming.devices import keep_sliding_windows, land_readings
+from thermotrail.streaming.devices import keep_hours_current, keep_sliding_windows, land_readings
 
 QUERIES = all_queries()
 TASKS = 20
@@ -166,3 +167,75 @@ def test_minutes_are_counted_and_ranked_by_as_many_tasks_as_the_log_needs(spark,
     assert shuffle_width(plan, "device_id, minute_s") == shuffle_width(plan, "device_id") == TASKS
     assert merged_bytes == str(task_bytes(spark))
     assert spark.conf.getAll == settings
+
+
+@pytest.fixture
+def deliver_hours(spark, tmp_path, capsys):
+    """Stream rows into an hourly table with pieces of 50 rows, and hold it against the SQL.
+
+    Returns the plans of the sample that the batch was cut by, and of its pieces.
+    """
+    inbox, target, split = tmp_path / "inbox", str(tmp_path / "target"), trajectory.split_evenly
+    delivered, plans = [], []
+
+    def watched(*arguments, sample, **options):
+        pieces = split(*arguments, sample=sample, **options)
+        for rows in (arguments[0] if sample is None else sample, pieces):
+            with overridden(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "1000"}):
+                rows.explain()
+            plans.append(re.sub(r"#\d+L?", "", capsys.readouterr().out))
+        return pieces
+
+    def deliver(rows):
+        if rows:
+            write_file(inbox / f"{len(delivered)}.parquet", DEVICE_LOG, rows)
+        delivered.extend(rows)
+        keep_hours_current(spark, str(inbox), target)
+        expected = run_sql(write_tables(tmp_path, devices=delivered), plain_sql(QUERIES["stream_hourly_upsert"]))
+        assert_same_rows(HourlyTable(spark, target).figures(), expected)
+        return plans[-2:]
+
+    with overridden(spark, {PIECE_ROWS_SETTING: "50"}), mock.patch.object(trajectory, "split_evenly", watched):
+        yield deliver
+
+
+def scanned_hours(plan):
+    bounds = re.findall(r"GreaterThanOrEqual\(epoch_s,(\d+)\), ?LessThanOrEqual\(epoch_s,(\d+)\)", plan)
+    return {(second - ORIGIN) // 3600 for first, last in bounds for second in range(int(first), int(last), 3600)}
+
+
+def test_small_hours_get_their_tasks_without_a_second_scan_of_the_kept_readings(spark, tmp_path, deliver_hours):
+    rows = [log_row(f"d{at % 20}", at * 12, None if at % 7 else at, (at / 100, 0)) for at in range(900)]
+    # Faulty rows, made up for the test.
+    faulty = [log_row(None, 0), log_row("", 0, None, None), ("d1", 1, "{", "soon"), ("d1", 1, "{", None)]
+    with overridden(spark, {TASK_BYTES_SETTING: "100"}):
+        sample, pieces = deliver_hours(rows + faulty)
+    assert "/_readings/" not in sample
+    assert shuffle_width(pieces, "device_id, bucket_s") == 19
+
+    with stopped_at(HourlyTable, "publish"):
+        deliver_hours([rows[300], rows[300], log_row("d0", 3601, None, None)])
+    sample, _ = deliver_hours([])
+    assert "/_readings/" not in sample
+    hours = read_table(spark, str(tmp_path / "target")).where("device_id = 'd0'").orderBy("hour")
+    assert [hour.readings for hour in hours.collect()] == [15, 18, 15]
+
+
+@pytest.mark.parametrize(("step_s", "cut_inside_seconds"), [(1, False), (0, True)])
+def test_an_hour_that_fills_up_over_several_batches_is_cut(deliver_hours, step_s, cut_inside_seconds):
+    crowd = [log_row("a", 3600 + at * step_s, None, (at / 100, 0)) for at in range(80)]
+    _, pieces = deliver_hours([*crowd[::2], log_row("a", 0), log_row("a", 7200)])
+    assert "hashpartitioning(device_id, bucket_s, piece" not in pieces
+    sample, pieces = deliver_hours(crowd[1::2])
+    assert scanned_hours(sample) == {1}
+    assert "hashpartitioning(device_id, bucket_s, piece" in pieces
+    assert ("rangepartitioning" in pieces) == cut_inside_seconds
+
+
+def test_hours_that_were_stored_without_a_count_are_sampled(spark, tmp_path, deliver_hours):
+    deliver_hours([log_row("a", 0, None, (at / 100, 0)) for at in range(80)])
+    table = HourlyTable(spark, str(tmp_path / "target"))
+    table.upsert_hours(table.figures())
+    sample, pieces = deliver_hours([log_row("a", 1), log_row("b", 7200)])
+    assert scanned_hours(sample) == {0}
+    assert "rangepartitioning" in pieces

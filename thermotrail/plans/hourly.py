@@ -16,9 +16,9 @@ DEVICE_HOUR = ["device_id", "hour"]
 FIGURES = ("max_temperature", "data_points", "distance")
 
 
-def reported_hours(readings: DataFrame) -> DataFrame:
+def reported_hours(readings: DataFrame, sample: DataFrame | None = None) -> DataFrame:
     """The rollup of the hours that have readings."""
-    return _as_hourly_rows(_hour_totals(readings))
+    return _as_hourly_rows(_hour_totals(readings, sample))
 
 
 def all_hours(readings: DataFrame, sample: DataFrame | None = None) -> DataFrame:
@@ -62,10 +62,13 @@ def hours_around_changes(hours: DataFrame) -> DataFrame:
     return marked.where("affected OR precedes_new").drop("precedes_new", "has_new", "ends_with_new")
 
 
-def recompute_hours(readings: DataFrame, needed: DataFrame) -> DataFrame:
-    """Roll up the affected hours of `hours_around_changes`, keeping any further columns of that list."""
+def recompute_hours(readings: DataFrame, needed: DataFrame, sample: DataFrame | None = None) -> DataFrame:
+    """Roll up the affected hours of `hours_around_changes`, keeping any further columns of that list.
+
+    Without a ``sample`` of the needed readings, `split_evenly` scans and joins them a second time to draw one.
+    """
     by_hour = readings.withColumn("hour", F.timestamp_seconds(floor_to("epoch_s", HOUR)))
-    rolled_up = reported_hours(by_hour.join(needed, DEVICE_HOUR, "left_semi"))
+    rolled_up = reported_hours(by_hour.join(needed, DEVICE_HOUR, "left_semi"), sample)
     return rolled_up.join(needed.where("affected").drop("affected"), DEVICE_HOUR)
 
 

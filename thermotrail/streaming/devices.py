@@ -14,6 +14,7 @@ from thermotrail.functions.totals import counted, largest, over_parts, over_rows
 from thermotrail.functions.values import clamp
 from thermotrail.jobs.targets import HourlyTable
 from thermotrail.operators.periods import hours_of, in_periods
+from thermotrail.operators.pieces import fits_one_piece, sampled_fraction
 from thermotrail.operators.readings import device_readings, is_device_reading
 from thermotrail.plans.decoding import decode
 from thermotrail.plans.hourly import hours_around_changes, recompute_hours
@@ -85,9 +86,9 @@ def keep_hours_current(
 
     A late reading splits a leg in two, so totals cannot just be added to. The readings are therefore kept, in
     ``_readings`` inside the target, and each batch recomputes the hours it touches and the reported hour after
-    each of them.
+    each of them. Each hour is stored with its number of ``readings``, which shows the crowded ones without a scan.
     """
-    table = HourlyTable(spark, target, device_buckets=device_buckets)
+    table = HourlyTable(spark, target, {"readings": "bigint"}, device_buckets)
     if table.partitions and "batch" not in table.notes:
         raise ValueError(f"{target} holds hours whose readings this stream has not seen")
     history = TimeTable(spark, table.folder / "_readings", _HISTORY_COLUMNS, F.col("epoch_s"))
@@ -97,21 +98,29 @@ def keep_hours_current(
         if not is_applied(note, history):
             history.append(readings, note)
         with (
-            cached(readings.select("device_id", "hour_s").distinct()) as touched,
+            cached(readings.groupBy("device_id", "hour_s").agg(F.count("*").alias("readings"))) as touched,
             cached(_hours_to_revisit(touched, table.read())) as needed,
         ):
-            table.upsert_hours(recompute_hours(_readings_at(history, needed), needed), note)
+            hours = recompute_hours(_readings_at(history, needed), needed, _sample_at(history, needed))
+            table.upsert_hours(hours, note)
 
     apply_batches(DEVICE_LOG.stream(spark, inbox), table, apply, every_s)
 
 
 def _hours_to_revisit(touched: DataFrame, stored: DataFrame) -> DataFrame:
-    """The touched hours and their neighbours. Outside the batch's span, only a device's nearest hours are shuffled."""
+    """The touched hours and their neighbours. Outside the batch's span, only a device's nearest hours are shuffled.
+
+    ``readings`` counts an hour's old and new readings. It is null for an hour that was stored without a count.
+    """
     first_s, last_s = touched.agg(F.min("hour_s"), F.max("hour_s")).fillna(0).first()
-    known = stored.selectExpr("device_id", "unix_seconds(hour) AS hour_s", "false AS has_new")
+    known = stored.selectExpr("device_id", "unix_seconds(hour) AS hour_s", "readings", "false AS has_new")
     reported = touched.withColumn("has_new", F.lit(True)).unionByName(known)
     hours = reported.groupBy("device_id", clamp(F.col("hour_s"), first_s - HOUR, last_s + HOUR).alias("slot_s")).agg(
         F.expr(f"timestamp_seconds(if(max(hour_s) < {first_s}, max(hour_s), min(hour_s))) AS hour"),
+        F.when(F.max("hour_s") < first_s, F.max_by("readings", "hour_s"))
+        .when(F.min("hour_s") > last_s, F.min_by("readings", "hour_s"))
+        .when(F.every(F.isnotnull("readings")), F.sum("readings"))
+        .alias("readings"),
         F.bool_or("has_new").alias("has_new"),
     )
     return hours_around_changes(hours.drop("slot_s").withColumn("ends_with_new", F.col("has_new")))
@@ -123,6 +132,23 @@ def _readings_at(history: TimeTable, needed: DataFrame) -> DataFrame:
     return in_periods(history.read(history.partitions_during(periods)).withColumn("time", F.col("epoch_s")), periods)
 
 
+def _sample_at(history: TimeTable, needed: DataFrame) -> DataFrame:
+    """The sample from which `split_evenly` sizes its tasks and learns where to cut crowded hours.
+
+    Of an hour that stays whole only the size matters, so it gets as many stand-ins as a sample would draw from it.
+    Only crowded hours and those without a count are read.
+    """
+    fraction, stays_whole = sampled_fraction(history.spark), fits_one_piece(history.spark, F.col("readings"))
+    hours = needed.withColumn("hour_s", F.unix_seconds("hour"))
+    whole = hours.where(stays_whole).withColumn("draws", F.floor(F.col("readings") * fraction + F.rand(0)))
+    seconds = F.expr("explode(sequence(hour_s, hour_s + draws - 1)) AS epoch_s")
+    stand_ins = whole.where("draws > 0").select("device_id", "hour_s", seconds)
+
+    others = hours.where(~stays_whole)
+    drawn = _readings_at(history, others).select(stand_ins.columns).sample(fraction=fraction, seed=0)
+    return drawn.join(others, ["device_id", "hour_s"], "left_semi").unionByName(stand_ins)
+
+
 @query
 def stream_hourly_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the device log out of order into an hourly table, and show that table."""
