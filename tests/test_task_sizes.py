@@ -13,6 +13,7 @@ from thermotrail.jobs.targets import HourlyTable
 from thermotrail.operators import trajectory
 from thermotrail.operators.pieces import PIECE_ROWS_SETTING
 from thermotrail.operators.readings import device_readings
+from thermotrail.plans.temperature import trailing_statistics
 from thermotrail.session import TASK_BYTES_SETTING, overridden, task_bytes
 from thermotrail.sources.tables import DEVICE_LOG
 from thermotrail.sources.versioned import read_table
@@ -239,3 +240,50 @@ def test_hours_that_were_stored_without_a_count_are_sampled(spark, tmp_path, del
     sample, pieces = deliver_hours([log_row("a", 1), log_row("b", 7200)])
     assert scanned_hours(sample) == {0}
     assert "rangepartitioning" in pieces
+
+
+def shuffle_keys(plan):
+    return re.findall(r"Exchange hashpartitioning\((.*), \d+\)", plan)
+
+
+def test_rolling_windows_shuffle_the_readings_once_and_before_doubling_them(checked_plan):
+    plan = checked_plan("rolling_temperature")
+    assert shuffle_keys(plan) == ["device_id, block_s"]
+    assert shuffle_width(plan, "device_id, block_s") == 4 * TASKS
+    assert plan.index("stack(") < plan.index("Exchange")
+    assert (plan.count("FileScan"), plan.count("Sort "), plan.count("Window ")) == (1, 2, 2)
+
+
+@pytest.fixture(params=["no device", "one device", "every device"])
+def flooding(request, spark, tmp_path, monkeypatch):
+    """Fill ``tmp_path`` with a log of repeats and gaps, and say which of its devices count as flooding it."""
+    seconds = (0, 1, 299, 300, 3299, 3300, 3301, 3599, 3600, 3601, 3899, 3900, 7199, 7200, 86_399, 86_400)
+    rows = [log_row(device, at, at % 11 or None) for device in ("a", "A", "a ", "", "stuck") for at in seconds]
+    # A stuck clock and faulty rows, made up for the test.
+    rows += [log_row("stuck", 3599, at % 7 or None, (at % 40, 0) if at % 3 else None) for at in range(300)]
+    texts, temperatures = (None, "", "{", "z", "é"), (None, -(2**31), 2**31 - 1, 2**31 - 1)
+    rows += [("a", temperature, text, str(ORIGIN + 3599)) for text in texts for temperature in temperatures]
+    rows += [("a", None, None, "0000000007")] * 2 + [("a", 1, None, "0000000008"), ("a", None, "z", "0000000008")]
+    rows += [log_row(None, 0), ("a", 1, "{", "soon"), ("a", 1, "{", None), *rows[:3]]
+    write_tables(tmp_path, devices=rows)
+    if request.param == "every device":
+        monkeypatch.setattr("thermotrail.operators.pieces._MAX_BUSY_DEVICES", 0)
+    with overridden(spark, {PIECE_ROWS_SETTING: "0" if request.param == "no device" else "500"}):
+        yield request.param
+
+
+def test_only_flooding_devices_are_totalled_before_their_rolling_windows(spark, tmp_path, capsys, flooding):
+    result = QUERIES["rolling_temperature"](spark, tmp_path)
+    result.explain()
+    plan = re.sub(r"#\d+L?", "", capsys.readouterr().out)
+    assert_same_rows(result, run_sql(tmp_path, plain_sql(QUERIES["rolling_temperature"])))
+    assert ("device_id, epoch_s" in shuffle_keys(plan)) == (flooding != "no device")
+    assert ("device_id = stuck" in plan or "device_id,stuck" in plan) == (flooding == "one device")
+
+
+@pytest.mark.parametrize("flooding", ["one device"], indirect=True)
+@pytest.mark.parametrize("span_s", [1, 301, 5000])
+def test_a_rolling_span_need_not_divide_an_hour(spark, tmp_path, flooding, span_s):
+    statement = plain_sql(QUERIES["rolling_temperature"]).replace("299 PRECEDING", f"{span_s - 1} PRECEDING")
+    result = trailing_statistics(device_readings(DEVICE_LOG.load(spark, tmp_path)), span_s)
+    assert_same_rows(result, run_sql(tmp_path, statement))

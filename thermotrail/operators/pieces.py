rolling_temperature: shuffle the readings once, by device and hour

Symptom: The query shuffled 299 MB to process a log of 52 MB.
Evidence: Grouping by second shuffled 85 MB and only shrank 4,998,380 rows to 4,910,026; every second was then doubled into two events before a second shuffle of 213 MB.
Fix: Shuffle the readings once in overlapping hourly blocks, over as many tasks as the log needs, and make the events afterwards; only devices that a sample shows to flood the log are still totalled per second first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 636 -> 654 s, shuffle 5.16 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.45 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 3908 -> 2060 s, shuffle 29.99 -> 2.70 GB, spill 3.95 -> 0.00 GB, read 0.96 -> 2.67 GB, longest task 20 -> 6 s, peak JVM execution memory of a task 1007 -> 705 MB; with hot keys, at 1 GB of input CPU 601 -> 744 s, shuffle 4.51 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.44 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 604 -> 470 MB.

@@ -24,6 +24,8 @@ _MIN_PIECE_ROWS = 100_000
 _SAMPLED_ROWS_PER_PIECE = 100
 _MAX_BUSY_DEVICES = 100
 _PIECES_PER_TASK = 4
+# A piece should have room for so many of a device's hours. By default that allows five to six rows a second.
+_HOURS_PER_PIECE = 5
 
 
 def split_by_time(rows: DataFrame, width_s: int = HOUR) -> DataFrame:
@@ -87,6 +89,23 @@ def has_crowded_second(rows: DataFrame) -> bool:
     return not _measure_crowding(rows, HOUR, None).seconds_per_piece
 
 
+def is_flooding_device(rows: DataFrame) -> Column:
+    """Whether a sample shows that a row's device sent many times one row a second in some hour. Never null.
+
+    Such a device's rows should be reduced where they are read, while a task can take any other's hours as they are.
+    If there are too many to name, every device counts as flooding.
+    """
+    spark = rows.sparkSession
+    fraction = sampled_fraction(spark)
+    sample = rows.select("device_id", "epoch_s").sample(fraction=fraction, seed=0).dropna()
+    hours = sample.groupBy("device_id", floor_to("epoch_s", HOUR)).count()
+    floods = hours.where(~fits_one_piece(spark, F.col("count") / fraction * _HOURS_PER_PIECE))
+    devices = [device for (device,) in floods.select("device_id").distinct().take(_MAX_BUSY_DEVICES + 1)]
+    if len(devices) > _MAX_BUSY_DEVICES:
+        return F.lit(True)
+    return F.isnotnull("device_id") & F.col("device_id").isin(devices) if devices else F.lit(False)
+
+
 def _bucket_s(width_s: int) -> Column:
     """Declared never null, or a join on it would filter one branch of a plan and keep it from sharing the shuffle."""
     return F.coalesce(floor_to("epoch_s", width_s), F.lit(0))

@@ -5,20 +5,27 @@ from pyspark.sql import functions as F
 
 from thermotrail.catalog import query
 from thermotrail.functions.clock import HOUR, floor_to
-from thermotrail.functions.totals import counted, largest, over_rows, smallest, summed
+from thermotrail.functions.totals import Totals, counted, largest, over_rows, smallest, summed
 from thermotrail.operators.blocks import block_window, in_blocks
+from thermotrail.operators.pieces import is_flooding_device
 from thermotrail.operators.readings import device_readings, temperature_points
 from thermotrail.operators.runs import find_runs
+from thermotrail.session import fixed_partitions, tasks_for
 from thermotrail.sources.tables import DEVICE_LOG
 
+# For trailing statistics a task holds each reading as two events, in each of two sorts.
+_SORTED_COPIES = 4
+
 
 def trailing_statistics(readings: DataFrame, span_s: int = 300) -> DataFrame:
     """For every second with a reading, the device's temperatures in the ``span_s`` seconds ending with it.
 
     Spark would aggregate a sliding frame afresh for each row. Instead, time is cut into tiles of one span, so
-    that a window is the start of its own tile plus the rest of the tile before (van Herk, 1992). Each second
+    that a window is the start of its own tile plus the rest of the tile before (van Herk, 1992). Each reading
     appears once when it enters the windows and once, a tile later, when it leaves them. A window is then what
     has entered so far plus what has yet to leave: two running aggregates, whatever the span.
+
+    Readings are shuffled once, in blocks of whole tiles, and only those of a block's last tile travel twice.
     """
     totals = {
         "data_points": counted("temperature"),
@@ -26,24 +33,29 @@ def trailing_statistics(readings: DataFrame, span_s: int = 300) -> DataFrame:
         "max_temperature": largest("temperature"),
         "sum_temperature": summed("temperature"),
     }
-    seconds = readings.groupBy("device_id", "epoch_s").agg(*over_rows(totals))
-    events = seconds.selectExpr(
-        "device_id", *totals, f"stack(2, epoch_s, true, epoch_s + {span_s}, false) AS (event_s, enters)"
-    ).withColumn("tile_s", floor_to("event_s", span_s))
-
-    tile = Window.partitionBy("tile_s", "device_id")
-    forwards = tile.orderBy("event_s", "enters").rowsBetween(Window.unboundedPreceding, 0)
+    width_s = span_s * max(1, HOUR // span_s)
+    blocks = in_blocks(_parts_of_seconds(readings, totals), span_s, width_s=width_s)
+    if partitions := fixed_partitions(readings.sparkSession, _SORTED_COPIES * tasks_for(readings)):
+        blocks = blocks.repartition(partitions, "device_id", "block_s")
+    events = blocks.selectExpr(
+        "device_id", "block_s", *totals, f"stack(2, epoch_s, true, epoch_s + {span_s}, false) AS (event_s, enters)"
+    ).where(floor_to("event_s", width_s) == F.col("block_s"))
+    events = events.withColumn("tile_s", floor_to("event_s", span_s))
+
+    tile = Window.partitionBy("tile_s", "device_id", "block_s")
+    in_order = tile.orderBy("event_s", "enters")
+    forwards = in_order.rowsBetween(Window.unboundedPreceding, 0)
     backwards = tile.orderBy(F.desc("event_s"), F.desc("enters")).rowsBetween(Window.unboundedPreceding, 0)
-    windows = events.withColumns(
-        {
-            name: total.combine(
-                total.aggregate(f"if(enters, {name}, NULL)").over(forwards),
-                total.aggregate(f"if(enters, NULL, {name})").over(backwards),
-            )
-            for name, total in totals.items()
-        }
-    )
-    return windows.where("enters").selectExpr(
+    figures = {
+        name: total.combine(
+            total.aggregate(f"if(enters, {name}, NULL)").over(forwards),
+            total.aggregate(f"if(enters, NULL, {name})").over(backwards),
+        )
+        for name, total in totals.items()
+    }
+    ends_second = ~F.lead("event_s").over(in_order).eqNullSafe(F.col("event_s"))
+    windows = events.withColumns({**figures, "ends_second": ends_second})
+    return windows.where("enters AND ends_second").selectExpr(
         "device_id",
         "timestamp_seconds(event_s) AS time",
         "data_points",
@@ -53,6 +65,16 @@ def trailing_statistics(readings: DataFrame, span_s: int = 300) -> DataFrame:
     )
 
 
+def _parts_of_seconds(readings: DataFrame, totals: Totals) -> DataFrame:
+    """The totals of each single reading or, for a device that floods the log, of each second.
+
+    Other devices' seconds mostly have one reading, so grouping them would cost a shuffle and save next to no rows.
+    """
+    second, floods = ("device_id", "epoch_s"), is_flooding_device(readings)
+    single = readings.where(~floods).select(*second, *(total.value.alias(name) for name, total in totals.items()))
+    return single.unionByName(readings.where(floods).groupBy(*second).agg(*over_rows(totals)))
+
+
 @query
 def rolling_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's temperature statistics over the trailing five minutes, at every second it reports."""
