@@ -287,3 +287,20 @@ def test_a_rolling_span_need_not_divide_an_hour(spark, tmp_path, flooding, span_
     statement = plain_sql(QUERIES["rolling_temperature"]).replace("299 PRECEDING", f"{span_s - 1} PRECEDING")
     result = trailing_statistics(device_readings(DEVICE_LOG.load(spark, tmp_path)), span_s)
     assert_same_rows(result, run_sql(tmp_path, statement))
+
+
+def test_repeats_are_removed_in_one_shuffle_by_as_many_tasks_as_the_log_needs(checked_plan, writes):
+    checked_plan("dedupe_readings")
+    ((plan, _),) = writes
+    assert shuffle_keys(plan) == ["device_id, bucket_s"]
+    assert shuffle_width(plan, "device_id, bucket_s") == TASKS
+    assert (plan.count("FileScan"), plan.count("Sort "), plan.count("Window ")) == (1, 1, 1)
+
+
+def test_only_flooding_devices_have_their_repeats_reduced_in_two_steps(spark, tmp_path, writes, flooding):
+    result = QUERIES["dedupe_readings"](spark, tmp_path)
+    assert_same_rows(result, run_sql(tmp_path, plain_sql(QUERIES["dedupe_readings"])))
+    ((plan, _),) = writes
+    assert ("epoch_s, device_id, temperature, location" in shuffle_keys(plan)) == (flooding != "no device")
+    assert ("device_id, bucket_s" in shuffle_keys(plan)) == (flooding != "every device")
+    assert ("device_id = stuck" in plan or "device_id,stuck" in plan) == (flooding == "one device")

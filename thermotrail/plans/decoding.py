dedupe_readings: remove repeats in one shuffle, by device and hour

Symptom: The query shuffled 392 MB to deduplicate a log of 52 MB.
Evidence: Two groupings each moved 4.9 million rows with their location text, 165 and 226 MB; hashing by second scattered similar rows, so they compressed badly.
Fix: Shuffle once by device and hour, and get the kept reading, copies and variants from one window; only devices that a sample shows to flood the log keep the two groupings.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 654 -> 569 s, shuffle 5.63 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 1.78 -> 1.85 GB, longest task 17 -> 7 s, peak JVM execution memory of a task 839 -> 168 MB; at 6 GB of input CPU 3566 -> 2080 s, shuffle 35.51 -> 5.48 GB, spill 11.13 -> 0.00 GB, read 15.45 -> 11.06 GB, longest task 25 -> 9 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 648 -> 601 s, shuffle 5.39 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 1.61 -> 1.76 GB, longest task 17 -> 7 s, peak JVM execution memory of a task 839 -> 403 MB.

@@ -1,12 +1,13 @@
 """Typed views of the raw logs, and what is wrong with the rows that do not decode."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from thermotrail.catalog import query
 from thermotrail.functions.clock import is_epoch_text, utc_text
 from thermotrail.functions.location import on_globe
 from thermotrail.functions.sphere import HERE
+from thermotrail.operators.pieces import is_flooding_device, split_by_time
 from thermotrail.operators.readings import (
     device_readings,
     is_device_reading,
@@ -83,12 +84,38 @@ def one_per_second(readings: DataFrame) -> DataFrame:
 
     The first by location, then temperature, is kept. Nulls come last, so the most complete reading wins.
     """
+    floods = is_flooding_device(readings)
+    seconds = _ranked_seconds(readings.where(~floods)).unionByName(_reduced_seconds(readings.where(floods)))
+    return seconds.selectExpr(
+        "device_id", "lpad(epoch_s, 10, '0') AS time", "temperature", "location", "copies", "variants"
+    )
+
+
+def _ranked_seconds(readings: DataFrame) -> DataFrame:
+    """`one_per_second` in one shuffle. A device's hour travels together, as its similar rows compress well.
+
+    The reading to keep is ranked last, where its row number counts the copies and its dense rank the variants.
+    """
+    second = Window.partitionBy("epoch_s", "device_id", "bucket_s")
+    kept_last = second.orderBy(F.desc_nulls_first("location"), F.desc_nulls_first("temperature"))
+    ranked = split_by_time(readings).select(
+        "device_id",
+        "epoch_s",
+        "temperature",
+        "location",
+        F.row_number().over(kept_last).cast("long").alias("copies"),
+        F.dense_rank().over(kept_last).cast("long").alias("variants"),
+        F.lead("epoch_s").over(kept_last).isNull().alias("is_kept"),
+    )
+    return ranked.where("is_kept").drop("is_kept")
+
+
+def _reduced_seconds(readings: DataFrame) -> DataFrame:
+    """`one_per_second` in two shuffles, neither of which brings a crowded second to one task whole."""
     variants = readings.groupBy("epoch_s", "device_id", "temperature", "location").count()
     seconds = variants.groupBy("epoch_s", "device_id").agg(
         F.expr("min(struct(isnull(location), location, isnull(temperature), temperature)) AS kept"),
         F.sum("count").alias("copies"),
         F.count("*").alias("variants"),
     )
-    return seconds.selectExpr(
-        "device_id", "lpad(epoch_s, 10, '0') AS time", "kept.temperature", "kept.location", "copies", "variants"
-    )
+    return seconds.select("device_id", "epoch_s", "kept.temperature", "kept.location", "copies", "variants")
